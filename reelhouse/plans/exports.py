@@ -34,7 +34,9 @@ def land_days(records: DataFrame, folder: str, dates: Iterable[dt.date] | None =
 def read_landed_days(spark: SparkSession, folder: str) -> DataFrame:
     """The records that ``land_days`` wrote, with their snapshot and its name."""
     name = snapshot_name(F.col("snapshot_date")).alias("snapshot_name")
-    return _daily_csv(spark, folder).read().select(*schemas.SNAPSHOT, name, *schemas.LANDING_COLUMNS)
+    # CSV reads empty text as null, but a handle is never null.
+    records = _daily_csv(spark, folder).read().fillna("", ["handle"])
+    return records.select(*schemas.SNAPSHOT, name, *schemas.LANDING_COLUMNS)
 
 
 def export_catalog(landed: DataFrame, path: str, header: bool = True) -> None:

@@ -15,6 +15,11 @@ def stated_queries() -> list[str]:
     return sorted({name.removesuffix(".sql") for name in files if name.endswith(".sql")} - {_SHARED})
 
 
+def with_shared_steps(select: str) -> str:
+    """Make SQL that uses the steps in ``shared_steps.sql`` self-contained."""
+    return f"{_text(_SHARED)}SELECT * FROM (\n{select})"
+
+
 def statement(name: str) -> str:
     """The self-contained SQL for one query."""
-    return f"{_text(_SHARED)}SELECT * FROM (\n{_text(name)})"
+    return with_shared_steps(_text(name))

@@ -24,15 +24,22 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _sorted_rows(frame.toArrow())
 
 
-def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """The same columns, types and rows. Doubles may differ by rounding."""
-    actual, expected = frame.toArrow(), connection.execute(sql).to_arrow_table()
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over the input tables, in the form of ``rows_of``."""
+    with connect(data_dir) as connection:
+        return _sorted_rows(connection.sql(sql).to_arrow_table())
+
+
+def assert_matches_sql(actual: pa.Table, data_dir: str, sql: str) -> None:
+    """The same columns, types and rows. Doubles may differ in their last digits."""
+    with connect(data_dir) as connection:
+        expected = connection.sql(sql).to_arrow_table()
     assert _layout(actual) == _layout(expected)
     assert_same_rows(_sorted_rows(actual), _sorted_rows(expected))
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    """The same rows in any order. Doubles may differ by rounding."""
+    """The same rows in any order. Doubles may differ in their last digits."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for left, right in zip(actual, expected):
         assert left == right or all(map(_close, left, right)), f"{left} != {right}"
