@@ -27,7 +27,8 @@ def part_value(duration: Column, letter: str) -> Column:
     digits = part_digits(duration, letter)
     # Nearly every duration is too short to hold an overlong run, which saves a second search.
     fits = (F.octet_length(duration) <= MAX_DIGITS + 1) | (F.length(digits) <= MAX_DIGITS)
-    return F.when(fits, F.concat(F.lit("0"), digits).try_cast("bigint"))
+    value = F.concat(F.lit("0"), digits).try_cast("bigint")
+    return F.when(~duration.contains(letter), 0).when(fits, value)
 
 
 def duration_parts(duration: Column) -> dict[str, Column]:

@@ -23,7 +23,7 @@ def normal_tags(tags: Column) -> Column:
 
 
 def mentioned_handles(description: Column) -> Column:
-    """The distinct ``@handles`` in a text, in normal form. A full stop after one is no part of it."""
+    """The distinct ``@handles`` in a text, in normal form and without trailing full stops."""
     written = F.regexp_extract_all(description, F.lit(_MENTION), 1)
     handles = F.transform(written, lambda handle: F.lower(F.rtrim(handle, F.lit("."))))
     return F.array_distinct(F.array_remove(handles, ""))

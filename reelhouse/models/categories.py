@@ -43,7 +43,7 @@ def classify_videos(video_calls: DataFrame, landed: DataFrame) -> DataFrame:
     train = labelled.where("role = 'train'").withColumn("words", words)
     videos = labelled.unionByName(unlabelled, allowMissingColumns=True).withColumn("words", words)
     if train.isEmpty():
-        return videos.select("video_id", "role", "category", F.lit(None).cast("string").alias("predicted"))
+        return videos.withColumn("predicted", F.lit(None).cast("string")).drop("title", "words")
 
     labels = StringIndexer(inputCol="category", outputCol="label").fit(train)
     stages = [

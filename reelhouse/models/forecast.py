@@ -5,13 +5,15 @@ table of the median growth that past videos had in each band of the two. The med
 guess under an absolute error, and the odd viral video doesn't move it.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.models.holdout import mean_log_error
 from reelhouse.operators.rows import lookup
-from reelhouse.operators.snapshots import VIDEO_DAY, distinct_numbers, latest_date
-from reelhouse.sinks.scratch import checkpoint
+from reelhouse.operators.snapshots import by_date, daily_rows, days_away
+from reelhouse.sinks.scratch import checkpoint, save
 
 HORIZON_DAYS = 7
 
@@ -21,30 +23,37 @@ _MIN_EXAMPLES = 10
 # Growth is learnt to this many decimals. That bounds how many values an exact median holds.
 _GROWTH_DECIMALS = 4
 
+# Slower daily growth than this counts as standing still.
+_SLOWEST_PACE = 5e-5
+
 _BANDS = ("age_band", "pace_band")
 
 
-def backtest_views(landed: DataFrame) -> DataFrame:
-    """Forecast the latest date's views from what was known a week before, beside the outcome."""
-    days = distinct_numbers(landed, VIDEO_DAY).select(*VIDEO_DAY, "views", "published_on")
-    today, last_day = F.col("snapshot_date"), latest_date(landed)
-    origin = F.date_sub(last_day, HORIZON_DAYS)
-    observations = checkpoint(
-        _with_features(days.dropna(subset="views"))
-        .where(today <= origin)
-        .withColumns({"is_origin": today == origin, "is_known": F.date_add(today, HORIZON_DAYS) <= origin})
-    )
-    model = _median_growth(observations.where("is_known"))
+def forecast_views(landed: DataFrame, origin: dt.date) -> DataFrame:
+    """Forecast the views a week after ``origin`` of every video that has views on that date.
+
+    Nothing dated after ``origin`` informs the forecast. If ``landed`` reaches that far, the
+    outcome is given as ``actual_views``.
+    """
+    day = F.col("snapshot_date")
+    observed = _with_features(daily_rows(landed).dropna(subset="views"))
+    known = save(observed.where(day <= origin))
+    model = _median_growth(known.where(F.date_add(day, HORIZON_DAYS) <= origin))
     growth = F.coalesce("by_age_and_pace", "by_age", "overall", F.lit(0.0))
-    predicted = F.greatest(F.expm1(F.log1p("views") + growth), F.lit(0.0))
-    return _with_medians(observations.where("is_origin"), model).select(
+    return _with_medians(known.where(day == origin), model).select(
         "video_id",
         F.col("views").alias("base_views"),
         F.col("views_ahead").alias("actual_views"),
-        predicted.alias("predicted_views"),
+        F.greatest(F.expm1(F.log1p("views") + growth), F.lit(0.0)).alias("predicted_views"),
     )
 
 
+def backtest_views(landed: DataFrame) -> DataFrame:
+    """Forecast the latest date's views from what was known a week before."""
+    origin = landed.agg(F.date_sub(F.max("snapshot_date"), HORIZON_DAYS)).first()[0]
+    return forecast_views(landed, origin or dt.date.min)
+
+
 def forecast_errors(backtest: DataFrame) -> DataFrame:
     """The forecast's error beside that of assuming no change, over the videos with an outcome."""
     actual = F.col("actual_views")
@@ -57,31 +66,34 @@ def forecast_errors(backtest: DataFrame) -> DataFrame:
 
 def _with_features(observations: DataFrame) -> DataFrame:
     """Add the two bands, from this and earlier rows only, and the views one horizon later."""
-    by_day = Window.partitionBy("video_id").orderBy(F.unix_date("snapshot_date"))
-    published_on = F.last("published_on", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
-    age = F.greatest(F.datediff("snapshot_date", published_on), F.lit(0))
-    elapsed = F.datediff("snapshot_date", F.lag("snapshot_date").over(by_day))
-    pace = (F.log1p("views") - F.log1p(F.lag("views").over(by_day))) / elapsed
-    return observations.select(
-        *VIDEO_DAY,
+    video = by_date()
+    so_far = video.rowsBetween(Window.unboundedPreceding, 0)
+    age = F.datediff("snapshot_date", F.last("published_on", ignorenulls=True).over(so_far))
+    elapsed = F.datediff("snapshot_date", F.lag("snapshot_date").over(video))
+    pace = (F.log1p("views") - F.log1p(F.lag("views").over(video))) / elapsed
+    ahead = F.max("views").over(days_away(HORIZON_DAYS, HORIZON_DAYS))
+    return observations.withColumns({"age": age, "pace": pace, "views_ahead": ahead}).select(
+        "video_id",
+        "snapshot_date",
         "views",
-        F.max("views").over(by_day.rangeBetween(HORIZON_DAYS, HORIZON_DAYS)).alias("views_ahead"),
-        F.when(published_on.isNotNull(), _log_band(age, per_doubling=3)).alias("age_band"),
-        F.when(pace.isNotNull(), _log_band(F.greatest(pace, F.lit(0)) * 20_000, per_doubling=2)).alias("pace_band"),
+        "views_ahead",
+        _log_band(F.col("age"), per_doubling=3).alias("age_band"),
+        _log_band(F.col("pace") / _SLOWEST_PACE, per_doubling=2).alias("pace_band"),
     )
 
 
 def _log_band(value: Column, per_doubling: int) -> Column:
-    return F.floor(F.log2(1 + value) * per_doubling)
+    """Bands that widen with the value. Negative values fall in band 0, and null is its own."""
+    return F.when(value < 0, 0).otherwise(F.floor(F.log2(1 + value) * per_doubling))
 
 
 def _median_growth(examples: DataFrame) -> DataFrame:
     """The median log growth per pair of bands (``level`` 0), per age band (1) and overall (3)."""
-    growth = F.bround(F.log1p("views_ahead") - F.log1p("views"), _GROWTH_DECIMALS)
-    counts = examples.groupBy(*_BANDS, growth.alias("growth")).count().dropna(subset="growth")
+    steps = F.floor((F.log1p("views_ahead") - F.log1p("views")) * 10**_GROWTH_DECIMALS + 0.5)
+    counts = examples.groupBy(*_BANDS, steps.alias("steps")).count().dropna(subset="steps")
     cells = counts.rollup(*_BANDS).agg(
         F.grouping_id().alias("level"),
-        F.percentile("growth", 0.5, F.col("count")).alias("median"),
+        (F.percentile("steps", 0.5, F.col("count")) / 10**_GROWTH_DECIMALS).alias("median"),
         F.sum("count").alias("n_examples"),
     )
     return checkpoint(cells.where(F.col("n_examples") >= _MIN_EXAMPLES))

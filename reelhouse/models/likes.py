@@ -24,24 +24,24 @@ _TRAITS = ("comment_rate", "log_views", "log_length")
 
 
 def impute_likes(landed: DataFrame) -> DataFrame:
-    """``predicted_likes`` for every video with views. Only ``train`` videos' likes are learnt from."""
+    """``predicted_likes`` for every video with views, learnt from ``train`` videos' likes only."""
     role = F.when(F.col("likes").isNull(), "hidden").otherwise(holdout_role(F.col("video_id")))
     log_views = F.log1p("views")
-    videos = checkpoint(
-        current_videos(landed).dropna(subset="views").select(
-            "video_id",
-            "handle",
-            role.alias("role"),
-            "views",
-            "likes",
-            F.when(role == "train", F.log1p("likes") - log_views).alias("like_rate"),
-            (F.log1p("comments") - log_views).alias("comment_rate"),
-            log_views.alias("log_views"),
-            F.log1p("length").alias("log_length"),
-        )
+    videos = current_videos(landed).select(
+        "video_id",
+        "handle",
+        role.alias("role"),
+        "views",
+        "likes",
+        F.when(role == "train", F.log1p("likes") - log_views).alias("like_rate"),
+        (F.log1p("comments") - log_views).alias("comment_rate"),
+        log_views.alias("log_views"),
+        F.log1p("length").alias("log_length"),
     )
+    videos = checkpoint(videos.dropna(subset="views"))
     overall = videos.agg(*(F.avg(name).alias(name) for name in ("like_rate", *_TRAITS))).first()
     if overall["like_rate"] is None:
+        # With nothing to learn from, the estimate is no likes at all.
         predicted = videos.withColumn("prediction", F.lit(float("-inf")))
     else:
         examples = _with_features(videos, overall.asDict())
@@ -62,8 +62,9 @@ def _with_features(videos: DataFrame, overall: dict[str, float | None]) -> DataF
     for name in measures:
         # A video's own value is left out, or the model would learn to trust a leaked label.
         own = F.col(name)
-        total = F.col(f"{name}_sum") - F.coalesce(own, F.lit(0.0)) + _PRIOR_VIDEOS * (overall[name] or 0.0)
-        usual = total / (F.col(f"{name}_count") - own.isNotNull().cast("int") + _PRIOR_VIDEOS)
+        total = F.col(f"{name}_sum") - F.coalesce(own, F.lit(0.0))
+        count = F.col(f"{name}_count") - own.isNotNull().cast("int")
+        usual = (total + _PRIOR_VIDEOS * (overall[name] or 0.0)) / (count + _PRIOR_VIDEOS)
         features[f"usual_{name}"] = usual
         if name in _TRAITS:
             features[f"unusual_{name}"] = F.coalesce(own - usual, F.lit(0.0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators.snapshots import current_videos
 from reelhouse.sinks.scratch import checkpoint
 
-# A smaller spread is rounding noise in a feature that is really constant.
+# A smaller spread is floating-point noise in a feature that is really constant.
 _LEAST_SPREAD = 1e-9
 
 
@@ -39,4 +39,5 @@ def segment_channels(landed: DataFrame, n_segments: int = 5, seed: int = 7) -> D
     model = KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.01).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(points).select(*channels.columns, F.get(numbers, "prediction").alias("segment"))
+    segment = F.get(numbers, "prediction").alias("segment")
+    return model.transform(points).select(*channels.columns, segment)

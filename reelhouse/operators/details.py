@@ -88,17 +88,18 @@ def batch_details(batches: DataFrame, video_calls: DataFrame) -> DataFrame:
     An id that the API left out, such as a private video's, gives no record and is no failure.
     """
 
-    def record(video_id: Column, index: Column) -> Column:
-        return F.struct(
-            (F.col("batch_no") * PAGE_SIZE + index).alias("pos"),
-            F.get("reply.items", F.array_position("answered", video_id) - 1).alias("item"),
-        )
-
-    listed = F.filter(F.transform("video_ids", record), lambda entry: entry["item"].isNotNull())
-    records = F.transform(listed, lambda e: F.struct(e["pos"].alias("pos"), *landing_fields(e["item"])))
+    def item_for(video_id: Column) -> Column:
+        return F.get("reply.items", F.array_position("answered", video_id) - 1)
+
+    def record(item: Column, index: Column) -> Column:
+        pos = (F.col("batch_no") * PAGE_SIZE + index).alias("pos")
+        return F.when(item.isNotNull(), F.struct(pos, *landing_fields(item)))
+
+    keys = batches.drop("video_ids", "ids").columns
+    records = F.array_compact(F.transform(F.transform("video_ids", item_for), record))
     failure = F.when(F.col("response_id").isNull(), "no_reply").otherwise(video_reply_failure())
     return (
         look_up_batches(batches, video_calls)
         .withColumn("answered", F.col("reply.items.id"))
-        .select(*batches.drop("video_ids", "ids").columns, failure.alias("failure"), records.alias("records"))
+        .select(*keys, failure.alias("failure"), records.alias("records"))
     )

@@ -9,6 +9,9 @@ from reelhouse.functions.csv_text import csv_cells, csv_records, csv_value, csv_
 from reelhouse.operators.rows import evaluate_once, lookup
 from reelhouse.schemas import LANDING_COLUMNS, SNAPSHOT
 
+# Above the size of a full part that an extraction lands, so those need no shuffle.
+LARGE_FILE_BYTES = 32 << 20
+
 
 def with_verdict(files: DataFrame) -> DataFrame:
     """Add the ``verdict`` on each file's ``content``; only ``ok`` files can be read."""
@@ -20,14 +23,22 @@ def is_sound() -> Column:
     return F.col("verdict") == "ok"
 
 
-def file_records(sound_files: DataFrame, keep: Sequence[str]) -> DataFrame:
+def file_records(
+    sound_files: DataFrame, keep: Sequence[str], large_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
     """The records of sound files: the file's ``keep`` columns, ``record_no`` and all seven fields.
 
-    Empty fields are null. All other text is kept as it stands.
+    Empty fields are null. All other text is kept as it stands. Most files are parsed where they
+    are read. A large one is only cut into records there, which are then spread over many tasks.
     """
-    records = sound_files.select(
-        *keep, F.posexplode(csv_records(F.col("content"))).alias("record_no", "record")
-    ).where(F.col("record_no") > 0)
+
+    def split(files: DataFrame) -> DataFrame:
+        numbered = F.posexplode(csv_records(F.col("content"))).alias("record_no", "record")
+        return files.select(*keep, numbered).where(F.col("record_no") > 0)
+
+    is_large = F.octet_length("content") > large_bytes
+    spread = split(sound_files.where(is_large)).repartition(*keep, "record_no")
+    records = split(sound_files.where(~is_large)).unionByName(spread)
     return evaluate_once(records, cells=csv_cells(F.col("record"))).select(
         *keep,
         F.col("record_no").cast("bigint"),
@@ -49,8 +60,10 @@ def validate_files(files: DataFrame) -> DataFrame:
     """
     latest = files.groupBy(*SNAPSHOT).agg(F.max("file_id").alias("latest_id"))
     n_records = (F.size(csv_records(F.col("content"))) - 1).cast("bigint")
-    judged = with_verdict(files).withColumns(
-        {"n_records": F.when(is_sound(), n_records), "content": F.when(~is_sound(), F.col("content"))}
+    judged = (
+        with_verdict(files)
+        .withColumn("n_records", F.when(is_sound(), n_records))
+        .withColumn("content", F.when(~is_sound(), F.col("content")))
     )
     replaced = F.col("file_id") < F.col("latest_id")
     return lookup(judged, latest, SNAPSHOT).withColumn("replaced", replaced).drop("latest_id")

@@ -17,7 +17,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so
     a chain of any length takes about a logarithmic number of steps.
     """
-    links = _links(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")))
+    links = _links(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
     while not _is_flat(links):
         links = _small_star(_large_star(links))
     return links
@@ -47,11 +47,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _is_flat(links: DataFrame) -> bool:
     """Whether every node has one root and no root has a root of its own."""
-    roles = links.select("node", F.lit(True).alias("is_child")).unionByName(
-        links.select(F.col("root").alias("node"), F.lit(False).alias("is_child"))
-    )
-    tangled = F.bool_or("is_child") & (F.count("*") > 1)
-    return roles.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    ends = links.unpivot([], ["node", "root"], "role", "name")
+    tangled = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
+    return ends.groupBy("name").agg(tangled.alias("tangled")).where("tangled").isEmpty()
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -67,19 +65,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     Only nodes with outgoing edges take part until the last iteration.
     """
     edges = save(edges)
-    ends = F.inline(
-        F.array(
-            F.struct(F.col("source").alias("node"), F.lit(True).alias("leaves")),
-            F.struct(F.col("target").alias("node"), F.lit(False).alias("leaves")),
-        )
-    )
-    nodes = save(
-        edges.select(ends)
-        .groupBy("node")
-        .agg(F.count_if("leaves").alias("out_degree"), F.count_if(~F.col("leaves")).alias("in_degree"))
-    )
+    nodes = save(_degrees(edges))
     senders = nodes.where(F.col("out_degree") > 0)
-    flows = lookup(edges, senders.selectExpr("node AS source", "1 / out_degree AS share"), ["source"])
+    shares = senders.selectExpr("node AS source", "1 / out_degree AS share")
+    flows = lookup(edges, shares, ["source"])
     inner_flows = save(lookup(flows, senders.selectExpr("node AS target"), ["target"]))
     walks = _walks(senders.select("node"), inner_flows, iterations - 1)
 
@@ -95,6 +84,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
 
 
+def _degrees(edges: DataFrame) -> DataFrame:
+    ends = edges.unpivot([], ["source", "target"], "end", "node")
+    return ends.groupBy("node").agg(
+        F.count_if(F.col("end") == "source").alias("out_degree"),
+        F.count_if(F.col("end") == "target").alias("in_degree"),
+    )
+
+
 def _propagate(amounts: DataFrame, flows: DataFrame) -> DataFrame:
     sent = lookup(flows, amounts.selectExpr("node AS source", "amount"), ["source"])
     received = F.sum(F.col("amount") * F.col("share")).alias("amount")

@@ -1,8 +1,11 @@
 """Positions, running totals and exact medians within groups of any size.
 
-A window over a group sorts the whole group in one task. Here each group is cut into blocks that
-follow its order. Windows run inside the blocks, and one summary row per block carries the
-totals from block to block.
+A window sorts a whole group in one task, and Spark's ``median`` keeps it in that task's memory.
+Ordinary groups are handled that way, in one shuffle. Hot groups are cut into ranges of their
+order instead: windows run inside the ranges, and one summary row per range carries the totals
+from each range to the next.
+
+Every function here reads its rows more than once, so they should be a scan or stored.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,113 +14,111 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.values import whole_quotient
-from reelhouse.sinks.scratch import checkpoint
-
-BLOCK_BITS = 16
-
+from reelhouse.operators.rows import lookup
+from reelhouse.operators.skew import by_key_size
+from reelhouse.sinks.scratch import save
 
-def number_block(number: Column) -> Column:
-    """Blocks for ordering by a whole number. Each holds at most 65,536 different values."""
-    return F.shiftright(number, BLOCK_BITS)
+Names = Sequence[str]
+Measures = Mapping[str, Column]
 
 
-def running_totals(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    measures: Mapping[str, Column],
-    block: Column | None,
-) -> DataFrame:
+def running_totals(rows: DataFrame, group: Names, order: Names, measures: Measures) -> DataFrame:
     """Add ``<name>_before``, the sum over the group's earlier rows, and ``<name>_total``.
 
     Args:
-        rows: Read twice, so it should be cheap or stored. The group columns are never null.
         group: The columns that form a group.
         order: Ascending columns that leave no ties in a group.
-        measures: What to sum, by name; never null.
-        block: Never decreases along ``order``. None if the groups are known to be small.
+        measures: What to sum, by name.
     """
-    if block is None:
-        return rows.withColumns(_window_totals(group, order, measures))
-    blocked, keys = rows.withColumn("_block", block), [*group, "_block"]
-    starts = {f"{name}_before": f"_{name}_start" for name in measures}
-    summaries = _block_summaries(blocked, group, measures).withColumnsRenamed(starts)
-    inside = _window_totals(keys, order, measures)
-    return (
-        blocked.join(summaries.drop(*(f"{name}_size" for name in measures)), keys)
-        .withColumns({before: F.col(start) + inside[before] for before, start in starts.items()})
-        .drop("_block", *starts.values())
+    return by_key_size(
+        rows,
+        group,
+        ordinary=lambda small: totals_in_windows(small, group, order, measures),
+        hot=lambda large: totals_in_ranges(large, group, order, measures),
     )
 
 
-def with_position(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], block: Column | None = None
-) -> DataFrame:
-    """Add ``pos``, each row's position in its group from 0.
+def totals_in_windows(rows: DataFrame, group: Names, order: Names, measures: Measures) -> DataFrame:
+    """``running_totals`` for groups that are known to be small."""
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    frames = {
+        "before": in_order.rowsBetween(Window.unboundedPreceding, -1),
+        "total": in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    totals = {
+        f"{name}_{kind}": F.coalesce(F.sum(measure).over(frame), F.lit(0))
+        for name, measure in measures.items()
+        for kind, frame in frames.items()
+    }
+    return rows.withColumns(totals)
+
+
+def totals_in_ranges(rows: DataFrame, group: Names, order: Names, measures: Measures) -> DataFrame:
+    """``running_totals`` for groups that are too large for one task."""
+    # Spark picks the range bounds anew in each execution, so the ranges are stored.
+    ranges = rows.repartitionByRange(*group, *order)
+    ranged, keys = save(ranges.withColumn("_range", F.spark_partition_id())), [*group, "_range"]
+    sums = {f"_{name}": F.sum(measure) for name, measure in measures.items()}
+    summaries = totals_in_windows(
+        ranged.groupBy(*keys).agg(*(total.alias(name) for name, total in sums.items())),
+        group,
+        ["_range"],
+        {name: F.col(name) for name in sums},
+    )
+    totals = {}
+    for name in measures:
+        totals[f"{name}_before"] = F.col(f"_{name}_before") + F.col(f"{name}_before")
+        totals[f"{name}_total"] = F.col(f"_{name}_total")
+    inside = totals_in_windows(ranged, keys, order, measures)
+    return lookup(inside, summaries, keys).withColumns(totals).select(*rows.columns, *totals)
 
-    Without a ``block`` expression the rows are cut at sampled points of the order, which gives
-    even blocks for any kind of column at the cost of storing the rows once.
-    """
-    if block is None:
-        ranges = rows.repartitionByRange(*group, *order)
-        rows, block = checkpoint(ranges.withColumn("_range", F.spark_partition_id())), F.col("_range")
-    counted = running_totals(rows, group, order, {"rows": F.lit(1)}, block)
-    return counted.withColumnRenamed("rows_before", "pos").drop("rows_total", "_range")
+
+def with_position(rows: DataFrame, group: Names, order: Names) -> DataFrame:
+    """Add ``pos``, each row's position in its group from 0."""
+    return _positions(running_totals(rows, group, order, {"rows": F.lit(1)}))
 
 
 def with_preceding(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    n: int,
-    chunk_rows: int = 1 << BLOCK_BITS,
+    rows: DataFrame, group: Names, order: Names, value: str, n: int, chunk_rows: int = 50_000
 ) -> DataFrame:
     """Add ``preceding``, the array of ``value`` in the up to ``n`` rows directly before each row.
 
-    Groups are processed in chunks, each with a copy of the last ``n`` rows of the chunk before.
+    A hot group is processed in chunks, each with a copy of the last ``n`` rows of the one before.
     """
     if n > chunk_rows:
         raise ValueError("a chunk must be at least as long as the look back")
-    own_chunk, next_chunk = (whole_quotient(F.col("pos") + ahead, chunk_rows) for ahead in (0, n))
-    frame = Window.partitionBy(*group, "_chunk").orderBy("pos").rowsBetween(-n, -1)
-    return (
-        with_position(rows, group, order)
-        .withColumn("_chunk", F.explode(F.sequence(own_chunk, next_chunk)))
-        .withColumn("preceding", F.collect_list(value).over(frame))
-        .where(F.col("_chunk") == own_chunk)
-        .drop("_chunk", "pos")
-    )
 
+    def look_back(within: DataFrame, keys: Names) -> DataFrame:
+        frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-n, -1)
+        return within.withColumn("preceding", F.collect_list(value).over(frame))
 
-def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """The median of a whole-number column per group, as ``name``. Nulls are ignored.
+    def in_chunks(large: DataFrame) -> DataFrame:
+        own, following = (whole_quotient(F.col("pos") + ahead, chunk_rows) for ahead in (0, n))
+        placed = _positions(totals_in_ranges(large, group, order, {"rows": F.lit(1)}))
+        chunks = placed.withColumn("_chunk", F.explode(F.sequence(own, following)))
+        looked = look_back(chunks, [*group, "_chunk"])
+        return looked.where(F.col("_chunk") == own).drop("_chunk", "pos")
 
-    Spark's own ``median`` keeps all of a group's values in one task's memory. This counts the
-    values per block, finds the one or two blocks that hold the middle, and sorts only those.
-    """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*group, value)
-        .agg(F.count("*").alias("_count"))
-        .withColumn("_block", number_block(F.col(value)))
-    )
-    keys, measures = [*group, "_block"], {"n": F.col("_count")}
+    return by_key_size(rows, group, lambda small: look_back(small, group), in_chunks)
 
-    def holds_middle(before: Column, size: Column) -> Column:
-        return (2 * before <= F.col("n_total")) & (2 * (before + size) >= F.col("n_total"))
 
-    middle_blocks = _block_summaries(counts, group, measures).where(
-        holds_middle(F.col("n_before"), F.col("n_size"))
-    )
-    before = F.col("n_before") + _window_totals(keys, [value], measures)["n_before"]
-    return (
-        counts.join(middle_blocks, keys)
-        .withColumn("_before", before)
-        .where(holds_middle(F.col("_before"), F.col("_count")))
-        .groupBy(*group)
-        .agg(F.avg(value).alias(name))
-    )
+def aggregate_with_median(
+    rows: DataFrame, group: Names, value: str, name: str, *aggregates: Column
+) -> DataFrame:
+    """Each group's ``aggregates`` and, as ``name``, the exact median of its non-null ``value``."""
+
+    def in_memory(small: DataFrame) -> DataFrame:
+        return small.groupBy(*group).agg(*aggregates, F.median(value).alias(name))
+
+    def by_rank(large: DataFrame) -> DataFrame:
+        counts = large.dropna(subset=value).groupBy(*group, value).count()
+        ranked = totals_in_ranges(counts, group, [value], {"n": F.col("count")})
+        before, total = F.col("n_before"), F.col("n_total")
+        middle = ranked.where((2 * before <= total) & (2 * (before + F.col("count")) >= total))
+        medians = middle.groupBy(*group).agg(F.avg(value).alias(name))
+        return lookup(large.groupBy(*group).agg(*aggregates), medians, group, "left")
+
+    return by_key_size(rows, group, in_memory, by_rank)
 
 
 def array_median(values: Column) -> Column:
@@ -127,27 +128,5 @@ def array_median(values: Column) -> Column:
     return (low + high) / 2
 
 
-def _window_totals(
-    group: Sequence[str], order: Sequence[str], measures: Mapping[str, Column]
-) -> dict[str, Column]:
-    whole = Window.partitionBy(*group).orderBy(*order)
-    frames = {
-        "before": whole.rowsBetween(Window.unboundedPreceding, -1),
-        "total": whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
-    return {
-        f"{name}_{kind}": F.coalesce(F.sum(measure).over(frame), F.lit(0))
-        for name, measure in measures.items()
-        for kind, frame in frames.items()
-    }
-
-
-def _block_summaries(
-    blocked: DataFrame, group: Sequence[str], measures: Mapping[str, Column]
-) -> DataFrame:
-    """One row per block, with each measure's ``_size``, ``_before`` and ``_total``."""
-    sizes = blocked.groupBy(*group, "_block").agg(
-        *(F.sum(measure).alias(f"{name}_size") for name, measure in measures.items())
-    )
-    per_block = {name: F.col(f"{name}_size") for name in measures}
-    return sizes.withColumns(_window_totals(group, ["_block"], per_block))
+def _positions(counted: DataFrame) -> DataFrame:
+    return counted.withColumnRenamed("rows_before", "pos").drop("rows_total")

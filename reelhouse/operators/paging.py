@@ -5,12 +5,14 @@ inside a single row. A listing of more than ``MAX_PAGES_IN_ROW`` pages is never
 place: it is walked by joins that double their stride, in a logarithmic number of steps.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
 from reelhouse.endpoints import PLAYLIST_ITEMS
-from reelhouse.operators.ordered import running_totals
+from reelhouse.operators.ordered import totals_in_ranges, totals_in_windows
 from reelhouse.operators.replies import deciding_replies
 from reelhouse.operators.rows import evaluate_once, lookup
 from reelhouse.sinks.scratch import checkpoint, save
@@ -45,10 +47,10 @@ def walk_pages(pages: DataFrame, max_pages_in_row: int = MAX_PAGES_IN_ROW) -> Da
     pages = checkpoint(pages)
     long_listings = pages.groupBy(*LISTING).count().where(F.col("count") > max_pages_in_row)
     if long_listings.isEmpty():
-        return _describe(_walk_in_rows(pages), block=None)
+        return _describe(_walk_in_rows(pages), totals_in_windows)
     short, long = (lookup(pages, long_listings, LISTING, how) for how in ("anti", "semi"))
-    return _describe(_walk_in_rows(short), block=None).unionByName(
-        _describe(_walk_by_doubling(save(long)), F.floor(F.col("page_no") / max_pages_in_row))
+    return _describe(_walk_in_rows(short), totals_in_windows).unionByName(
+        _describe(_walk_by_doubling(save(long)), totals_in_ranges)
     )
 
 
@@ -66,15 +68,10 @@ def listing_entries(walked: DataFrame) -> DataFrame:
 
 def _walk_in_rows(pages: DataFrame) -> DataFrame:
     """Number the reachable pages, and add the number of the page that each one names."""
-    listings = pages.groupBy(*LISTING).agg(F.collect_list(F.struct(*_PAGE)).alias("pages"))
+
     # Pages are addressed by their place in the array, from 1. Place 0 is a page that isn't there.
-    linked = evaluate_once(
-        listings.withColumn("tokens", F.col("pages.page_token")),
-        first=F.array_position(F.transform("tokens", lambda token: token.isNull()), True).cast("int"),
-        successors=F.transform(
-            "pages", lambda page: F.array_position("tokens", page["next_token"]).cast("int")
-        ),
-    ).where(F.col("first") > 0)
+    def place_of(token: Column) -> Column:
+        return F.array_position("tokens", token).cast("int")
 
     def extend(path: Column, _: Column) -> Column:
         successor = F.element_at("successors", F.element_at(path, -1))
@@ -86,50 +83,52 @@ def _walk_in_rows(pages: DataFrame) -> DataFrame:
         page = F.element_at("pages", place)
         return page.withField("next_page_no", F.when(next_page_no >= 0, next_page_no))
 
-    paths = evaluate_once(linked, path=F.aggregate("successors", F.array("first"), extend))
-    walked = paths.select(*LISTING, F.posexplode(F.transform("path", page_at)).alias("index", "page"))
-    return walked.select(*LISTING, F.col("index").cast("bigint").alias("page_no"), "page.*")
+    # Sorting puts the first page, whose token is null, in place 1.
+    gathered = F.sort_array(F.collect_list(F.struct(*_PAGE))).alias("pages")
+    listings = pages.groupBy(*LISTING).agg(gathered).withColumn("tokens", F.col("pages.page_token"))
+    linked = evaluate_once(
+        listings.where(F.element_at("tokens", 1).isNull()),
+        successors=F.transform("pages.next_token", place_of),
+    )
+    paths = evaluate_once(linked, path=F.aggregate("successors", F.array(F.lit(1)), extend))
+    walked = paths.select(*LISTING, F.posexplode(F.transform("path", page_at)))
+    return walked.select(*LISTING, F.col("pos").cast("bigint").alias("page_no"), "col.*")
 
 
 def _walk_by_doubling(pages: DataFrame) -> DataFrame:
-    """As ``_walk_in_rows``, with joins.
-
-    Every page knows the page one stride ahead. In each step the numbered pages number those,
-    and the stride doubles. In a loop a page may be reached again, so it keeps its lowest number.
-    """
+    """As ``_walk_in_rows``, with joins. A page is known by its ``response_id``."""
     by_token = [*LISTING, "next_token"]
-    named = pages.where(F.col("page_token").isNotNull()).withColumn("next_token", F.col("page_token"))
-    state = save(
-        lookup(pages, named.select(*by_token, F.col("response_id").alias("ahead")), by_token, "left").select(
-            "response_id",
-            F.when(F.col("page_token").isNull(), F.lit(0).cast("bigint")).alias("page_no"),
-            "ahead",
-        )
-    )
-    stride = 1
+    named = pages.dropna(subset="page_token").withColumn("next_token", F.col("page_token"))
+    linked = lookup(pages, named.selectExpr(*by_token, "response_id AS ahead"), by_token, "left")
+    first_number = F.when(F.col("page_token").isNull(), F.lit(0).cast("bigint"))
+    state, stride = save(linked.select("response_id", first_number.alias("page_no"), "ahead")), 1
     while not state.where(F.col("page_no") == stride - 1).isEmpty():
-        moving = state.where(F.col("ahead").isNotNull())
-        reached = moving.select(
-            F.col("ahead").alias("response_id"), (F.col("page_no") + stride).alias("page_no")
-        )
-        further = lookup(moving, moving.selectExpr("response_id AS ahead", "ahead AS beyond"), ["ahead"])
-        state = save(
-            state.select("response_id", "page_no")
-            .unionByName(reached)
-            .where(F.col("page_no").isNotNull())
-            .unionByName(further.selectExpr("response_id", "beyond AS ahead"), allowMissingColumns=True)
-            .groupBy("response_id")
-            .agg(F.min("page_no").alias("page_no"), F.max("ahead").alias("ahead"))
-        )
-        stride *= 2
-
-    numbers = state.where(F.col("page_no").isNotNull()).select("response_id", "page_no")
+        state, stride = save(_double_stride(state, stride)), 2 * stride
+
+    numbers = state.dropna(subset="page_no").select("response_id", "page_no")
     successors = named.join(numbers, "response_id").selectExpr(*by_token, "page_no AS next_page_no")
     walked = lookup(pages.join(numbers, "response_id"), successors, by_token, "left")
     return save(walked.select(*LISTING, "page_no", *_PAGE, "next_page_no"))
 
 
-def _describe(walked: DataFrame, block: Column | None) -> DataFrame:
+def _double_stride(state: DataFrame, stride: int) -> DataFrame:
+    """Let each numbered page number the page ``stride`` steps ``ahead``, and look twice as far.
+
+    In a loop a page may be reached again, so it keeps its lowest number.
+    """
+    moving = state.dropna(subset="ahead")
+    reached = moving.select("ahead", F.col("page_no") + stride).toDF("response_id", "page_no")
+    numbered = state.select("response_id", "page_no").union(reached).dropna()
+    beyond = moving.selectExpr("response_id AS ahead", "ahead AS beyond")
+    further = lookup(moving, beyond, ["ahead"]).selectExpr("response_id", "beyond AS ahead")
+    return (
+        numbered.unionByName(further, allowMissingColumns=True)
+        .groupBy("response_id")
+        .agg(F.min("page_no").alias("page_no"), F.max("ahead").alias("ahead"))
+    )
+
+
+def _describe(walked: DataFrame, running_totals: Callable[..., DataFrame]) -> DataFrame:
     next_state = (
         F.when(F.col("next_token").isNull(), "end")
         .when(F.col("next_page_no").isNull(), "broken")
@@ -145,7 +144,7 @@ def _describe(walked: DataFrame, block: Column | None) -> DataFrame:
         "page_unavailable": F.col("next_state") == "broken",
     }
     measures = {"items": F.col("n_items"), **{name: f.cast("int") for name, f in faults.items()}}
-    return running_totals(pages, LISTING, ["page_no"], measures, block).select(
+    return running_totals(pages, LISTING, ["page_no"], measures).select(
         *LISTING,
         "page_no",
         "page_token",

@@ -67,13 +67,14 @@ def latest_video_items(video_calls: DataFrame, layout: str) -> DataFrame:
 
 def all_calls(logs: Mapping[Endpoint, DataFrame]) -> DataFrame:
     """The logs of all endpoints in one layout, with the columns of ``REQUEST``."""
+    no_page = F.lit(None).cast("string").alias("page_token")
     return union_all(
         calls.select(
             F.lit(endpoint.name).alias("endpoint"),
             "response_id",
             "run_id",
             F.col(endpoint.subject).alias("subject"),
-            (F.col("page_token") if endpoint.paged else F.lit(None).cast("string")).alias("page_token"),
+            "page_token" if endpoint.paged else no_page,
             "fetched_at",
             "logged_at",
             "status",

@@ -7,43 +7,66 @@ row per day, so a window over one video is bounded by the calendar.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelhouse.functions.durations import length_seconds
 from reelhouse.functions.values import counter, utc_date, utc_time
 from reelhouse.operators.rows import newest
+from reelhouse.operators.skew import by_key_size
 from reelhouse.schemas import COUNTERS
 
-VIDEO_DAY = ("video_id", "snapshot_date")
-SNAPSHOT_VIDEO = ("handle", "snapshot_date", "video_id")
+VIDEO = ("video_id",)
+CHANNEL_VIDEO = ("handle", "video_id")
 
 
-def typed_values() -> dict[str, Column]:
-    """The typed readings of a landed row by name. Those that nothing uses cost nothing."""
+def with_typed_values(landed: DataFrame) -> DataFrame:
+    """Add the typed readings of a landed row. Those that nothing uses cost nothing."""
     published_at = utc_time(F.col("publishedAt"))
-    return {
-        **{name: counter(F.col(text)) for name, text in COUNTERS.items()},
-        "length": length_seconds(F.col("duration")),
-        "published_at": published_at,
-        "published_on": utc_date(published_at),
-    }
+    return landed.withColumns(
+        {
+            **{name: counter(F.col(text)) for name, text in COUNTERS.items()},
+            "length": length_seconds(F.col("duration")),
+            "published_at": published_at,
+            "published_on": utc_date(published_at),
+        }
+    )
 
 
 def current_videos(landed: DataFrame) -> DataFrame:
-    """Each video's row in the latest snapshot that has it, with its ``typed_values``."""
-    return newest(landed, ["video_id"], "snapshot_date", "row_id").withColumns(typed_values())
+    """Each video's row in the latest snapshot that has it, with typed values."""
+    return with_typed_values(newest(landed, VIDEO, "snapshot_date", "row_id"))
 
 
-def distinct_rows(landed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row that counts for each key, with its ``typed_values``."""
-    return newest(landed, keys, "row_id").withColumns(typed_values())
+def snapshot_videos(landed: DataFrame) -> DataFrame:
+    """Each snapshot's videos without repeats, with typed values."""
+    return with_typed_values(_without_repeats(landed, CHANNEL_VIDEO))
 
 
-def distinct_numbers(landed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """As ``distinct_rows`` without the text columns, which lets Spark hash instead of sort."""
-    numbers = (F.max_by(value, "row_id").alias(name) for name, value in typed_values().items())
-    return landed.groupBy(*keys).agg(*numbers)
+def daily_rows(landed: DataFrame, owner: Sequence[str] = VIDEO) -> DataFrame:
+    """One row per date of each video, or of each video in a channel, with typed values.
+
+    The rows come partitioned and sorted for ``by_date(owner)``, so windows and aggregates per
+    video need no shuffle beyond this one.
+    """
+    gathered = thin_hot_videos(landed, owner).repartition(*owner)
+    return with_typed_values(_without_repeats(gathered, owner))
+
+
+def thin_hot_videos(landed: DataFrame, owner: Sequence[str] = VIDEO) -> DataFrame:
+    """Remove the repeats of videos that have so many that one task couldn't gather them."""
+    return by_key_size(landed, owner, lambda rows: rows, lambda hot: _without_repeats(hot, owner))
+
+
+def by_date(owner: Sequence[str] = VIDEO) -> WindowSpec:
+    """The rows of one owner in date order."""
+    return Window.partitionBy(*owner).orderBy("snapshot_date")
+
+
+def days_away(first: int, last: int, owner: Sequence[str] = VIDEO) -> WindowSpec:
+    """One owner's rows from ``first`` through ``last`` calendar days after the current one."""
+    by_day = Window.partitionBy(*owner).orderBy(F.unix_date("snapshot_date"))
+    return by_day.rangeBetween(first, last)
 
 
 def latest_date(rows: DataFrame) -> Column:
@@ -55,3 +78,7 @@ def snapshot_calendar(landed: DataFrame) -> DataFrame:
     """Each handle with the ascending ``dates`` of its snapshots."""
     days = landed.select("handle", "snapshot_date").distinct()
     return days.groupBy("handle").agg(F.sort_array(F.collect_list("snapshot_date")).alias("dates"))
+
+
+def _without_repeats(landed: DataFrame, owner: Sequence[str]) -> DataFrame:
+    return newest(landed, [*owner, "snapshot_date"], "row_id")

@@ -10,7 +10,7 @@ from reelhouse.schemas import COUNTERS, LANDING_COLUMNS, NARROW_COLUMNS
 
 
 def time_only(records: DataFrame) -> DataFrame:
-    """The records that get staged: those whose duration has neither a date part nor is missing."""
+    """The records that get staged: those with a duration that starts with ``PT``."""
     return records.where(durations.is_time_only(F.col("duration")))
 
 
@@ -24,7 +24,8 @@ def wide_layout(records: DataFrame) -> DataFrame:
 def narrow_layout(records: DataFrame, *keep: str) -> DataFrame:
     """Stage records in the eight narrow columns, after the ``keep`` columns."""
     total = durations.total_seconds(F.col("duration"))
-    return time_only(records).withColumn("duration_total_seconds", total).select(*keep, *NARROW_COLUMNS)
+    staged = time_only(records).withColumn("duration_total_seconds", total)
+    return staged.select(*keep, *NARROW_COLUMNS)
 
 
 def missing_words_as_null(records: DataFrame) -> DataFrame:

@@ -21,7 +21,10 @@ def compact_archive(logs: Mapping[Endpoint, DataFrame], target: str) -> Table:
     calls = all_calls(logs)
     retried = (
         calls.groupBy(*REQUEST)
-        .agg(F.count_distinct("response_id").alias("attempts"), F.max("response_id").alias("response_id"))
+        .agg(
+            F.count_distinct("response_id").alias("attempts"),
+            F.max("response_id").alias("response_id"),
+        )
         .where(F.col("attempts") > 1)
         .select("endpoint", "response_id", "attempts")
     )

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 def arrival_batches(rows: DataFrame, arrival: Column, n_batches: int) -> list[DataFrame]:
     """``n_batches`` of about equal size that together hold every row, by ascending ``arrival``.
 
-    Each batch is a range filter, so it reads only the files that hold its rows.
+    ``arrival`` is never null. Each batch is a range filter, so it reads only its own files.
     """
     fractions = [i / n_batches for i in range(1, n_batches)]
-    cuts = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or [None] * len(fractions)
+    cuts = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0]
+    if cuts is None:
+        return [rows] * n_batches
     from_cut = [F.lit(True), *(arrival > cut for cut in cuts)]
     to_cut = [*(arrival <= cut for cut in cuts), F.lit(True)]
     return [rows.where(low & high) for low, high in zip(from_cut, to_cut)]

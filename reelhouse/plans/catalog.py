@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.values import counter
+from reelhouse.operators.snapshots import with_typed_values
 from reelhouse.schemas import COUNTERS
 from reelhouse.sinks.table import Table
 
@@ -25,12 +25,11 @@ class VideoCatalog:
         """Insert new videos and update known ones. A batch that is already merged is skipped."""
         if self.table.has_batch(batch_id):
             return
-        counters = {name: counter(F.col(text)) for name, text in COUNTERS.items()}
-        rows = landed.withColumns(counters).select(
+        rows = with_typed_values(landed).select(
             "video_id",
             F.col("snapshot_date").alias("first_seen"),
             _stamped(*_DESCRIPTION).alias("latest"),
-            *(F.when(F.col(c).isNotNull(), _stamped(F.col(c).alias("value"))).alias(c) for c in COUNTERS),
+            *(F.when(F.col(c).isNotNull(), _stamped(c)).alias(c) for c in COUNTERS),
         )
         if self.table.exists():
             rows = rows.unionByName(self.table.read())
@@ -45,11 +44,11 @@ class VideoCatalog:
         return self.table.read().select(
             "video_id",
             *(f"latest.{name}" for name in _DESCRIPTION),
-            *(F.col(f"{name}.value").alias(name) for name in COUNTERS),
+            *(f"{name}.{name}" for name in COUNTERS),
             "first_seen",
             F.col("latest.snapshot_date").alias("last_seen"),
         )
 
 
-def _stamped(*values: Column | str) -> Column:
-    return F.struct("snapshot_date", "row_id", *values)
+def _stamped(*columns: str) -> Column:
+    return F.struct("snapshot_date", "row_id", *columns)

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.endpoints import CHANNELS, PLAYLIST_ITEMS, VIDEOS
+from reelhouse.endpoints import CHANNELS, PAGE_SIZE, PLAYLIST_ITEMS, VIDEOS
 from reelhouse.functions.file_names import landing_file_name
 from reelhouse.functions.values import whole_quotient
 from reelhouse.operators import paging
@@ -21,8 +21,8 @@ log = logging.getLogger(__name__)
 
 TASKS = ("resolve", "list", "details", "land")
 
-# A larger snapshot is landed in parts, so that no task has to write or read all of it.
-RECORDS_PER_FILE = 100_000
+# A snapshot of more batches is landed in parts, so that no task writes or reads all of it.
+BATCHES_PER_FILE = 2000
 
 
 class ExtractionFailed(RuntimeError):
@@ -53,11 +53,11 @@ class Extraction:
         source: ReplySource,
         work_dir: str,
         landing_dir: str,
-        records_per_file: int = RECORDS_PER_FILE,
+        batches_per_file: int = BATCHES_PER_FILE,
     ):
         self._runs = runs.select("run_id", "handle", "run_date")
         self._source = source
-        self._records_per_file = records_per_file
+        self._batches_per_file = batches_per_file
         self._saved = {task: Table(runs.sparkSession, f"{work_dir}/{task}") for task in TASKS}
         self._outcomes = Table(runs.sparkSession, f"{work_dir}/outcomes")
         self.landing_dir = landing_dir
@@ -86,26 +86,22 @@ class Extraction:
             return self._outcomes.read()
         runs = self._saved["resolve"].read()
         causes = {"resolve": F.nullif("outcome", F.lit("ok"))}
-        counts = dict.fromkeys(["n_listed", "n_detailed"], F.lit(None).cast("bigint"))
+        n_listed = n_detailed = F.lit(None).cast("bigint")
         if self._saved["list"].exists():
-            first_pages = self._saved["list"].read().where(F.col("page_no") == 0)
-            runs = runs.join(first_pages.select("run_id", "n_listed", "fault"), "run_id", "left")
-            causes["list"] = F.when(F.col("n_listed").isNull(), "page_unavailable").otherwise(F.col("fault"))
-            counts["n_listed"] = F.col("n_listed")
+            runs = runs.join(_listing_results(self._saved["list"].read()), "run_id", "left")
+            n_listed = F.col("n_listed")
+            causes["list"] = F.when(n_listed.isNull(), "page_unavailable").otherwise(F.col("fault"))
         if self._saved["details"].exists():
-            per_run = self._saved["details"].read().groupBy("run_id").agg(
-                F.min_by("failure", F.when(F.col("failure").isNotNull(), F.col("batch_no"))).alias("failure"),
-                F.sum(F.size("records.pos")).alias("n_detailed"),
-            )
-            runs = runs.join(per_run, "run_id", "left")
+            runs = runs.join(_detail_results(self._saved["details"].read()), "run_id", "left")
+            n_detailed = F.coalesce("n_detailed", F.lit(0))
             causes["details"] = F.col("failure")
-            counts["n_detailed"] = F.coalesce("n_detailed", F.lit(0))
         failed_task = F.coalesce(*(F.when(c.isNotNull(), task) for task, c in causes.items()))
         return runs.select(
             *self._runs.columns,
             failed_task.alias("failed_task"),
             F.coalesce(*causes.values()).alias("cause"),
-            *(count.alias(name) for name, count in counts.items()),
+            n_listed.alias("n_listed"),
+            n_detailed.alias("n_detailed"),
         )
 
     def failures(self) -> DataFrame:
@@ -114,8 +110,9 @@ class Extraction:
         return failed.select(*self._runs.columns, "failed_task", "cause")
 
     def task_states(self) -> DataFrame:
-        """The ``state`` of each ``task`` of each run, and ``n_out``, how much a success produced."""
-        produced = (F.lit(1).cast("bigint"), F.col("n_listed"), F.col("n_detailed"), F.col("n_detailed"))
+        """The ``state`` of each ``task`` of each run, and ``n_out``, what a success produced."""
+        n_detailed = F.col("n_detailed")
+        produced = (F.lit(1).cast("bigint"), F.col("n_listed"), n_detailed, n_detailed)
 
         def describe(index: int, task: str) -> Column:
             state = (
@@ -138,11 +135,9 @@ class Extraction:
 
     def records(self) -> DataFrame:
         """The records of ``snapshots``, each with its ``pos`` in the playlist."""
-        return self._records().select(*SNAPSHOT, "pos", "run_id", *LANDING_COLUMNS)
-
-    def _records(self) -> DataFrame:
         batches = lookup(self._saved["details"].read(), self.snapshots(), ["run_id"])
-        return batches.select(*SNAPSHOT, "run_id", "n_listed", F.inline("records"))
+        records = batches.select(*SNAPSHOT, "run_id", F.inline("records"))
+        return records.select(*SNAPSHOT, "pos", "run_id", *LANDING_COLUMNS)
 
     def _resolve(self) -> DataFrame:
         return resolve_handles(self._runs, self._source.calls(CHANNELS, self._runs))
@@ -160,23 +155,41 @@ class Extraction:
     def _land(self, all_or_nothing: bool) -> DataFrame:
         if not self._outcomes.exists():
             self._outcomes.replace(self.outcomes())
-        causes = self.failures().groupBy("failed_task", "cause").count().collect()
+        self._report_failures(all_or_nothing)
+
+        def part_of(batch_no: Column) -> Column:
+            return whole_quotient(batch_no, self._batches_per_file) + 1
+
+        n_parts = part_of(whole_quotient(F.greatest(F.col("n_listed") - 1, F.lit(0)), PAGE_SIZE))
+        file_name = landing_file_name(*map(F.col, (*SNAPSHOT, "run_id", "part")), n_parts)
+        snapshots = self.snapshots()
+        parts = snapshots.withColumn("part", F.explode(F.sequence(F.lit(1), n_parts)))
+        records = (
+            lookup(self._saved["details"].read(), snapshots, ["run_id"])
+            .withColumn("part", part_of(F.col("batch_no")))
+            .withColumn("file_name", file_name)
+            .select("file_name", F.inline("records"))
+            .withColumnRenamed("pos", "position")
+        )
+        files = parts.withColumn("file_name", file_name)
+        return write_named_csv_files(files, records, LANDING_COLUMNS, self.landing_dir)
+
+    def _report_failures(self, abort: bool) -> None:
+        causes = sorted(self.failures().groupBy("failed_task", "cause").count().collect())
+        summary = ", ".join(f"{n} in {task} ({cause})" for task, cause, n in causes)
+        if causes and abort:
+            raise ExtractionFailed(f"nothing was landed, because runs failed: {summary}")
         if causes:
-            summary = ", ".join(f"{n} in {task} ({cause})" for task, cause, n in sorted(causes))
-            if all_or_nothing:
-                raise ExtractionFailed(f"nothing was landed, because runs failed: {summary}")
             log.warning("failed runs land nothing: %s; see %s", summary, self._outcomes.root)
 
-        def part_of(pos: Column) -> Column:
-            return whole_quotient(pos, self._records_per_file) + 1
-
-        n_parts = part_of(F.greatest(F.col("n_listed") - 1, F.lit(0)))
-        name = landing_file_name(*map(F.col, (*SNAPSHOT, "run_id", "part")), n_parts)
-        files = self.snapshots().withColumn("part", F.explode(F.sequence(F.lit(1), n_parts)))
-        records = self._records().withColumn("part", part_of(F.col("pos")))
-        return write_named_csv_files(
-            files.withColumn("file_name", name),
-            records.withColumns({"file_name": name, "position": F.col("pos")}),
-            LANDING_COLUMNS,
-            self.landing_dir,
-        )
+
+def _listing_results(walked: DataFrame) -> DataFrame:
+    return walked.where(F.col("page_no") == 0).select("run_id", "n_listed", "fault")
+
+
+def _detail_results(batches: DataFrame) -> DataFrame:
+    failed_batch_no = F.when(F.col("failure").isNotNull(), F.col("batch_no"))
+    return batches.groupBy("run_id").agg(
+        F.min_by("failure", failed_batch_no).alias("failure"),
+        F.sum(F.size("records.pos")).alias("n_detailed"),
+    )

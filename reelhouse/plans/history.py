@@ -1,13 +1,15 @@
 """The versions that each video's title and duration went through."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.rows import newest
-from reelhouse.operators.snapshots import VIDEO_DAY
+from reelhouse.operators.snapshots import thin_hot_videos
 from reelhouse.sinks.table import Table
 
 _TRACKED = ("title", "duration")
+_DAY = ("snapshot_date", "row_id")
 
 
 class VideoHistory:
@@ -15,8 +17,7 @@ class VideoHistory:
 
     A late snapshot may fall inside a version and split it, or replace one of its days. So each
     stored version keeps the ``days`` that attest it, as pairs of date and row id. A merge takes
-    apart only the versions that reach as far as a video's earliest new row; for a batch that
-    arrives in order, that is none.
+    apart only the days from the batch's earliest date on; for a batch in order, that is none.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -26,48 +27,45 @@ class VideoHistory:
         """Close, open and correct versions. A batch that is already merged is skipped."""
         if self.table.has_batch(batch_id):
             return
-        day = F.struct("snapshot_date", "row_id")
-        spans = newest(landed, VIDEO_DAY, "row_id").select(
-            "video_id", *_TRACKED, F.array(day).alias("days"), F.col("snapshot_date").alias("new_on")
-        )
+        days = F.array(F.struct(*_DAY)).alias("days")
+        spans = thin_hot_videos(landed).select("video_id", *_TRACKED, days)
         if self.table.exists():
-            stored = self.table.read().select("video_id", *_TRACKED, "days")
-            spans = _take_apart(spans.unionByName(stored, allowMissingColumns=True))
+            earliest = landed.agg(F.min("snapshot_date")).first()[0] or dt.date.max
+            spans = spans.unionByName(_take_apart(self.table.read(), earliest))
         self.table.replace(_versions(spans), batch_id)
 
     def read(self) -> DataFrame:
-        """The versions, numbered from 1. ``valid_to`` is exclusive, and null for the current one."""
+        """The versions, numbered from 1. ``valid_to`` is exclusive, and null for the last."""
         return self.table.read().drop("days")
 
 
-def _take_apart(spans: DataFrame) -> DataFrame:
-    """Split the spans that new rows may affect into single days, keeping each day's latest row."""
-    video = Window.partitionBy("video_id")
-    affected = F.element_at("days", -1)["snapshot_date"] >= F.col("earliest_new")
-    pieces = F.when(affected, F.transform("days", lambda day: F.array(day))).otherwise(F.array("days"))
-    start = F.get("days", 0)
-    following = F.lead(start["snapshot_date"]).over(video.orderBy(start))
-    return (
-        spans.withColumn("earliest_new", F.min("new_on").over(video))
-        .select("video_id", *_TRACKED, F.explode(pieces).alias("days"))
-        .withColumn("superseded", following.eqNullSafe(start["snapshot_date"]))
-        .where(~F.col("superseded"))
-    )
+def _take_apart(versions: DataFrame, since: dt.date) -> DataFrame:
+    """Split versions into spans: the days before ``since`` together, each later day alone."""
+    settled = F.filter("days", lambda day: day["snapshot_date"] < since)
+    unsettled = F.filter("days", lambda day: day["snapshot_date"] >= since)
+    pieces = F.array_append(F.transform(unsettled, lambda day: F.array(day)), settled)
+    spans = versions.select("video_id", *_TRACKED, F.explode(pieces).alias("days"))
+    return spans.where(F.size("days") > 0)
 
 
 def _versions(spans: DataFrame) -> DataFrame:
-    """Join a video's consecutive spans of equal content into numbered versions."""
-    by_start = Window.partitionBy("video_id").orderBy(F.get("days", 0))
+    """Keep the latest row of each day, and join consecutive spans of equal content."""
+    by_start = Window.partitionBy("video_id").orderBy(*_DAY)
+    superseded = F.lead("snapshot_date").over(by_start).eqNullSafe(F.col("snapshot_date"))
     content = F.struct(*_TRACKED)
-    opens = ~F.lag(content).over(by_start).eqNullSafe(content)
     so_far = by_start.rowsBetween(Window.unboundedPreceding, 0)
-    valid_to = F.lead("valid_from").over(Window.partitionBy("video_id").orderBy("version"))
+    by_version = Window.partitionBy("video_id").orderBy("version")
     return (
-        spans.withColumn("opens", opens)
+        spans.withColumns({name: F.get("days", 0)[name] for name in _DAY})
+        .withColumn("superseded", superseded)
+        .where(~F.col("superseded"))
+        .withColumn("opens", ~F.lag(content).over(by_start).eqNullSafe(content))
         .withColumn("version", F.count_if("opens").over(so_far))
         .groupBy("video_id", "version", *_TRACKED)
-        .agg(F.sort_array(F.flatten(F.collect_list("days"))).alias("days"))
-        .withColumn("valid_from", F.get("days", 0)["snapshot_date"])
-        .withColumn("valid_to", valid_to)
+        .agg(
+            F.min("snapshot_date").alias("valid_from"),
+            F.sort_array(F.flatten(F.collect_list("days"))).alias("days"),
+        )
+        .withColumn("valid_to", F.lead("valid_from").over(by_version))
         .withColumn("is_current", F.col("valid_to").isNull())
     )

@@ -42,7 +42,8 @@ class SnapshotStore:
         """Fill a new store with earlier history, which has no file ids and yields to any file."""
         if self.ledger.exists():
             return
-        rows = landed.withColumns(dict.fromkeys(["file_id", "record_no"], F.lit(None).cast("bigint")))
+        unknown = F.lit(None).cast("bigint")
+        rows = landed.withColumns({"file_id": unknown, "record_no": unknown})
         self._records.replace(self._prepare(rows.select(*FILE_SET, "record_no", *LANDING_COLUMNS)))
         self.ledger.replace(rows.select(*FILE_SET).distinct().withColumn("verdict", F.lit("ok")))
 
@@ -51,13 +52,22 @@ class SnapshotStore:
         if self.ledger.has_batch(batch_id):
             return
         if self.ledger.exists():
-            files = files.join(self.ledger.read(), list(FILE_SET), "anti")
+            # File ids grow with time, so this range skips nearly all of a long ledger.
+            least, greatest = files.agg(F.min("file_id"), F.max("file_id")).first()
+            recent = self.ledger.read().where(F.col("file_id").between(least, greatest))
+            files = files.join(recent, list(FILE_SET), "anti")
         judged = checkpoint(with_verdict(files))
         records = file_records(judged.where(is_sound()), FILE_SET)
         self._records.append(self._prepare(records), batch_id)
         self.quarantine.append(judged.where(~is_sound()), batch_id)
         self.ledger.append(judged.select(*FILE_SET, "verdict"), batch_id)
 
+    def compact(self) -> None:
+        """Rewrite the tables in few files and without replaced records. Run it between loads."""
+        self._records.replace(self.read())
+        for table in (self.quarantine, self.ledger):
+            table.compact()
+
     def snapshots(self) -> DataFrame:
         """Each snapshot with the ``file_id`` in force, which is null for earlier history."""
         landings = self.ledger.read().groupBy(*FILE_SET).agg(F.bool_and(is_sound()).alias("sound"))
@@ -77,4 +87,5 @@ class SnapshotStore:
             F.count_if(F.col("video_id") != "").alias("n_videos"),
             F.max("max_views").alias("max_views"),
         )
-        return lookup(self.snapshots(), contents, FILE_SET, "left").fillna(0, ["n_rows", "n_videos"])
+        held = lookup(self.snapshots(), contents, FILE_SET, "left")
+        return held.fillna(0, ["n_rows", "n_videos"])

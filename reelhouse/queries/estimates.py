@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.models import categories, forecast, likes, segments
 from reelhouse.reports import sketches, tags
-from reelhouse.sinks.scratch import checkpoint, work_folder
+from reelhouse.sinks.scratch import work_folder
 from reelhouse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -31,9 +31,9 @@ def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_gain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the latest day's views from a week before, and log how well that went."""
-    backtest = checkpoint(forecast.backtest_views(read_table(spark, data_dir, "landing_videos")))
+    backtest = forecast.backtest_views(read_table(spark, data_dir, "landing_videos"))
     errors = forecast.forecast_errors(backtest).first()
-    log.warning("over %d videos the forecast errs by %s, and assuming no change by %s", *errors)
+    log.info("over %d videos the forecast errs by %s, and assuming no change by %s", *errors)
     return backtest
 
 

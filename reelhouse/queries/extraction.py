@@ -46,9 +46,11 @@ def uploads_playlist_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def playlist_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages of each listing in order, with a running count and where a chain breaks or loops."""
-    walked = paging.walk_pages(paging.usable_pages(read_table(spark, data_dir, "playlist_responses")))
-    return walked.select(*paging.LISTING, "page_no", "page_token", "n_items", "running_items", "next_state")
+    """Each listing's pages in order, with a running count and where the chain breaks or loops."""
+    pages = paging.usable_pages(read_table(spark, data_dir, "playlist_responses"))
+    return paging.walk_pages(pages).select(
+        *paging.LISTING, "page_no", "page_token", "n_items", "running_items", "next_state"
+    )
 
 
 def first_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +70,8 @@ def video_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed videos that are new, were live or have stale data, batched for fetching."""
-    return coverage.plan_fetches(
-        read_table(spark, data_dir, "playlist_responses"), read_table(spark, data_dir, "landing_videos")
-    )
+    landed = read_table(spark, data_dir, "landing_videos")
+    return coverage.plan_fetches(read_table(spark, data_dir, "playlist_responses"), landed)
 
 
 def response_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ def _text(name: str) -> str:
 def stated_queries() -> list[str]:
     """The names of the queries that have a statement. Estimates and models have none."""
     files = (file.name for file in resources.files(__name__).iterdir())
-    return sorted({name.removesuffix(".sql") for name in files if name.endswith(".sql")} - {_SHARED})
+    names = {name.removesuffix(".sql") for name in files if name.endswith(".sql")}
+    return sorted(names - {_SHARED})
 
 
 def with_shared_steps(select: str) -> str:

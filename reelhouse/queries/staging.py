@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
+from reelhouse.functions.csv_text import header_line
 from reelhouse.operators.files import file_records, is_sound, validate_files, with_verdict
-from reelhouse.operators.rows import distinct_dates, newest
-from reelhouse.operators.snapshots import SNAPSHOT_VIDEO
+from reelhouse.operators.rows import distinct_dates
+from reelhouse.operators.snapshots import snapshot_videos
 from reelhouse.plans import exports, staging
 from reelhouse.sinks.scratch import checkpoint, work_folder
+from reelhouse.sinks.storage import Storage
 from reelhouse.sinks.table import Table
 from reelhouse.sources.tables import read_table, table_path
 
@@ -69,16 +71,15 @@ def landing_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     landed, folder = read_table(spark, data_dir, "landing_videos"), work_folder(spark, "landing")
     dates = distinct_dates(landed)
     exports.land_days(landed, folder, dates)
-    exports.land_days(newest(landed, SNAPSHOT_VIDEO, "row_id"), folder, dates[-1:])
+    exports.land_days(snapshot_videos(landed), folder, dates[-1:])
     return exports.read_landed_days(spark, folder)
 
 
 def single_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the current catalog as one ordered file over an earlier export, and read it."""
-    landed = read_table(spark, data_dir, "landing_videos")
+    """Export the current catalog as one ordered file over an empty export, and read it."""
     path = f"{work_folder(spark, 'export')}/catalog.csv"
-    exports.export_catalog(landed.limit(0), path)
-    exports.export_catalog(landed, path)
+    Storage(spark, path).write_text(path, header_line(schemas.LANDING_COLUMNS))
+    exports.export_catalog(read_table(spark, data_dir, "landing_videos"), path)
     return exports.read_catalog_export(spark, path)
 
 

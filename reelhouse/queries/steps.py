@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.endpoints import CHANNELS, PLAYLIST_ITEMS, VIDEOS
+from reelhouse.endpoints import CHANNELS, PLAYLIST_ITEMS, VIDEOS, Endpoint
 from reelhouse.functions import durations, file_names
 from reelhouse.operators import details, paging, replies, staging
 from reelhouse.operators.channels import look_up_channels, uploads_playlist
@@ -16,13 +16,22 @@ from reelhouse.sinks.scratch import work_folder
 from reelhouse.sinks.table import Table
 from reelhouse.sources.tables import read_call_logs, read_table
 
-_BATCH = (*paging.LISTING, "batch_no")
+_LAYOUTS = {
+    CHANNELS: schemas.CHANNEL_REPLY,
+    PLAYLIST_ITEMS: schemas.PAGE_REPLY,
+    VIDEOS: schemas.VIDEO_REPLY,
+}
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_videos")
 
 
+def _usable(spark: SparkSession, data_dir: str, endpoint: Endpoint) -> DataFrame:
+    log = read_table(spark, data_dir, endpoint.table)
+    return replies.without_copies(replies.usable_replies(log, _LAYOUTS[endpoint]))
+
+
 def _walked(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.walk_pages(paging.usable_pages(read_table(spark, data_dir, "playlist_responses")))
 
@@ -37,8 +46,8 @@ def channel_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uploads_playlist_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads playlist that each usable channel reply names."""
-    usable = replies.usable_replies(read_table(spark, data_dir, "channel_responses"), schemas.CHANNEL_REPLY)
-    return replies.without_copies(usable).select("response_id", "handle", uploads_playlist().alias("playlist_id"))
+    playlist_id = uploads_playlist().alias("playlist_id")
+    return _usable(spark, data_dir, CHANNELS).select("response_id", "handle", playlist_id)
 
 
 def playlist_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +58,8 @@ def playlist_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playlist_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The video id of every entry on every usable page, reachable or not."""
-    usable = replies.usable_replies(read_table(spark, data_dir, "playlist_responses"), schemas.PAGE_REPLY)
-    entries = replies.reply_items(replies.without_copies(usable), "response_id", "playlist_id")
+    pages = _usable(spark, data_dir, PLAYLIST_ITEMS)
+    entries = replies.reply_items(pages, "response_id", "playlist_id")
     video_id = F.col("item.contentDetails.videoId").alias("video_id")
     return entries.select("response_id", "item_pos", "playlist_id", video_id)
 
@@ -71,13 +80,15 @@ def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_details_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call that answers each batch of each complete listing."""
-    answered = details.look_up_batches(_batches(spark, data_dir), read_table(spark, data_dir, "video_responses"))
-    return answered.select(*_BATCH, "ids", "response_id", "status")
+    log = read_table(spark, data_dir, "video_responses")
+    answered = details.look_up_batches(_batches(spark, data_dir), log)
+    return answered.select(*paging.LISTING, "batch_no", "ids", "response_id", "status")
 
 
 def video_details_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed entries with their details, for every batch that was answered soundly."""
-    batches = details.batch_details(_batches(spark, data_dir), read_table(spark, data_dir, "video_responses"))
+    log = read_table(spark, data_dir, "video_responses")
+    batches = details.batch_details(_batches(spark, data_dir), log)
     return batches.where(F.col("failure").isNull()).select(*paging.LISTING, F.inline("records"))
 
 
@@ -86,13 +97,13 @@ def optional_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     counters = list(schemas.COUNTERS.values())
     items = details.flatten_replies(read_table(spark, data_dir, "video_responses"))
     hides_one = F.exists(F.array(*counters), lambda counter: counter.isNull())
-    return items.where(F.col("complete") & hides_one).select("response_id", "item_pos", "video_id", *counters)
+    hiding = items.where(F.col("complete") & hides_one)
+    return hiding.select("response_id", "item_pos", "video_id", *counters)
 
 
 def response_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each call's body decodes: its number of items, or why it is of no use."""
     logs = read_call_logs(spark, data_dir)
-    layouts = {CHANNELS: schemas.CHANNEL_REPLY, PLAYLIST_ITEMS: schemas.PAGE_REPLY, VIDEOS: schemas.VIDEO_REPLY}
     return union_all(
         replies.decode(logs[endpoint], layout).select(
             F.lit(endpoint.name).alias("endpoint"),
@@ -100,7 +111,7 @@ def response_decode(spark: SparkSession, data_dir: str) -> DataFrame:
             replies.call_failure().alias("failure"),
             F.array_size("reply.items").cast("bigint").alias("n_items"),
         )
-        for endpoint, layout in layouts.items()
+        for endpoint, layout in _LAYOUTS.items()
     ).distinct()
 
 
@@ -148,7 +159,8 @@ def duration_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parts of each kept duration as numbers, with 0 for an absent one."""
-    return time_only_filter(spark, data_dir).withColumns(durations.duration_parts(F.col("duration")))
+    parts = durations.duration_parts(F.col("duration"))
+    return time_only_filter(spark, data_dir).withColumns(parts)
 
 
 def duration_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +171,8 @@ def duration_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def na_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows as a reader sees them that takes words such as ``NA`` for missing values."""
-    return staging.missing_words_as_null(_landed(spark, data_dir)).select("row_id", *schemas.LANDING_COLUMNS)
+    rows = staging.missing_words_as_null(_landed(spark, data_dir))
+    return rows.select("row_id", *schemas.LANDING_COLUMNS)
 
 
 def wide_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from reelhouse import schemas
 from reelhouse.endpoints import (
     CHANNELS,
     DEFAULT_BASE_URL,
+    ENDPOINTS,
     PLAYLIST_ITEMS,
     VIDEOS,
     Endpoint,
@@ -38,19 +39,22 @@ _CALL_COUNTS = {CHANNELS: "channel_calls", PLAYLIST_ITEMS: "playlist_calls", VID
 
 def call_addresses(logs: Logs, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Every archived call with the key-free ``url`` of its request."""
-
-    def with_url(endpoint: Endpoint, calls: DataFrame) -> DataFrame:
-        url = page_url(endpoint.url(F.col("subject"), base_url), F.col("page_token"))
-        return all_calls({endpoint: calls}).select("endpoint", "response_id", "run_id", url.alias("url"))
-
-    return union_all(with_url(endpoint, calls) for endpoint, calls in logs.items())
+    return _with_url(all_calls(logs), base_url).select("endpoint", "response_id", "run_id", "url")
 
 
 def address_usage(logs: Logs, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Each distinct request address, with how many runs and calls used it."""
-    calls = call_addresses(logs, base_url)
-    per_run = calls.groupBy("url", "endpoint", "run_id").agg(F.count_distinct("response_id").alias("n"))
-    return per_run.groupBy("url", "endpoint").agg(F.count("*").alias("n_runs"), F.sum("n").alias("n_calls"))
+    requests = all_calls(logs).groupBy(*REQUEST).agg(F.count_distinct("response_id").alias("n"))
+    usage = requests.groupBy("endpoint", "subject", "page_token").agg(
+        F.count("*").alias("n_runs"), F.sum("n").alias("n_calls")
+    )
+    return _with_url(usage, base_url).select("url", "endpoint", "n_runs", "n_calls")
+
+
+def _with_url(requests: DataFrame, base_url: str) -> DataFrame:
+    subject, name = F.col("subject"), F.col("endpoint")
+    url = F.coalesce(*(F.when(name == e.name, e.url(subject, base_url)) for e in ENDPOINTS))
+    return requests.withColumn("url", page_url(url, F.col("page_token")))
 
 
 def failed_calls(logs: Logs) -> DataFrame:
@@ -71,9 +75,9 @@ def failed_calls(logs: Logs) -> DataFrame:
         F.count("failure").alias("n_failures"),
     )
     failed = judged.where(F.col("failure").isNotNull()).distinct()
-    return lookup(failed, requests.where(F.col("n_failures") > 0), REQUEST).select(
-        "endpoint", "response_id", "run_id", "fetched_at", "status", "failure", "reason", "recovered"
-    )
+    reported = lookup(failed, requests.where(F.col("n_failures") > 0), REQUEST)
+    details = ("fetched_at", "status", "failure", "reason", "recovered")
+    return reported.select("endpoint", "response_id", "run_id", *details)
 
 
 def refused_requests(logs: Logs) -> DataFrame:
@@ -83,23 +87,25 @@ def refused_requests(logs: Logs) -> DataFrame:
 
 
 def missing_required_fields(logs: Logs) -> DataFrame:
-    """Each required ``field`` that an otherwise usable reply lacks, with the item it is missing in."""
-
-    def violations(endpoint: Endpoint, items: DataFrame, fields: Column) -> DataFrame:
-        name = F.lit(endpoint.name).alias("endpoint")
-        return items.select(name, "response_id", "item_pos", F.explode(fields).alias("field"), "run_id")
+    """Each required ``field`` that an otherwise usable reply lacks, and in which item."""
 
     def items_of(endpoint: Endpoint, layout: str) -> DataFrame:
         return reply_items(usable_replies(logs[endpoint], layout), "response_id", "run_id")
 
-    channels = usable_replies(logs[CHANNELS], schemas.CHANNEL_REPLY).where(uploads_playlist().isNull())
-    entries = items_of(PLAYLIST_ITEMS, schemas.PAGE_REPLY).where("item.contentDetails.videoId IS NULL")
+    violations = {
+        CHANNELS: usable_replies(logs[CHANNELS], schemas.CHANNEL_REPLY)
+        .where(uploads_playlist().isNull())
+        .withColumns({"item_pos": F.lit(0), "field": F.lit("uploads")}),
+        PLAYLIST_ITEMS: items_of(PLAYLIST_ITEMS, schemas.PAGE_REPLY)
+        .where(F.col("item.contentDetails.videoId").isNull())
+        .withColumn("field", F.lit("videoId")),
+        VIDEOS: items_of(VIDEOS, schemas.VIDEO_REPLY).withColumn(
+            "field", F.explode(missing_fields(F.col("item")))
+        ),
+    }
     return union_all(
-        [
-            violations(CHANNELS, channels.withColumn("item_pos", F.lit(0)), F.lit(["uploads"])),
-            violations(PLAYLIST_ITEMS, entries, F.lit(["videoId"])),
-            violations(VIDEOS, items_of(VIDEOS, schemas.VIDEO_REPLY), missing_fields(F.col("item"))),
-        ]
+        rows.select(F.lit(e.name).alias("endpoint"), "response_id", "item_pos", "field", "run_id")
+        for e, rows in violations.items()
     ).distinct()
 
 
@@ -113,7 +119,8 @@ def quota_usage(runs: DataFrame, logs: Logs) -> DataFrame:
         "elapsed_ms",
     )
     # Summing per request and day first bounds the window, however often a request was retried.
-    request_days = calls.distinct().groupBy(*REQUEST, "day").agg(
+    by_request_and_day = calls.distinct().groupBy(*REQUEST, "day")
+    request_days = by_request_and_day.agg(
         F.count("*").alias("n_calls"),
         F.count_if("failed").alias("failed_calls"),
         F.sum("elapsed_ms").alias("elapsed_ms"),
@@ -130,9 +137,8 @@ def quota_usage(runs: DataFrame, logs: Logs) -> DataFrame:
     }
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
     run_days = request_days.withColumns(measures).groupBy("run_id", "day").agg(*sums)
-    usage = checkpoint(
-        run_days.join(runs.select("run_id", "handle"), "run_id", "left").groupBy("day", "handle").agg(*sums)
-    )
+    named = run_days.join(runs.select("run_id", "handle"), "run_id", "left")
+    usage = checkpoint(named.groupBy("day", "handle").agg(*sums))
     days = usage.groupBy("day").agg(F.sum("n_calls").alias("day_calls"))
     shared = lookup(usage, days, ["day"]).withColumn("day_share", n_calls / F.col("day_calls"))
     return shared.drop("n_calls", "day_calls")
@@ -141,13 +147,14 @@ def quota_usage(runs: DataFrame, logs: Logs) -> DataFrame:
 def field_drift(video_calls: DataFrame) -> DataFrame:
     """How many video items had each field on each day, two levels deep, and which are new."""
 
-    def paths_below(key: Column, value: Column) -> Column:
-        inner = F.map_keys(F.try_variant_get(value, "$", "map<string, variant>"))
+    def paths_below(entry: Column) -> Column:
+        key = entry["key"]
+        inner = F.map_keys(F.try_variant_get(entry["value"], "$", "map<string, variant>"))
         deeper = F.transform(inner, lambda subkey: F.concat(key, F.lit("."), subkey))
         return F.array_append(F.coalesce(deeper, F.array().cast("array<string>")), key)
 
     def paths(item: Column) -> Column:
-        found = F.transform(F.map_entries(item), lambda entry: paths_below(entry["key"], entry["value"]))
+        found = F.transform(F.map_entries(item), paths_below)
         return F.sort_array(F.array_distinct(F.flatten(found)))
 
     replies = usable_replies(video_calls, schemas.OPEN_ITEMS_REPLY).select(
@@ -161,7 +168,8 @@ def field_drift(video_calls: DataFrame) -> DataFrame:
     days = shapes.groupBy("day").agg(F.sum("count").alias("day_items"))
     counts = shapes.withColumn("path", F.explode("paths")).groupBy("day", "path")
     first_day = F.min("day").over(Window.partitionBy("path"))
-    is_new = (F.col("day") == F.col("first_day")) & (F.col("day") > shapes.agg(F.min("day")).scalar())
+    day, earliest = F.col("day"), shapes.agg(F.min("day")).scalar()
+    is_new = (day == F.col("first_day")) & (day > earliest)
     return (
         lookup(counts.agg(F.sum("count").alias("n_items")), days, ["day"])
         .withColumns({"share": F.col("n_items") / F.col("day_items"), "first_day": first_day})

@@ -4,52 +4,46 @@ Nearly every row is followed by an equal one on the next calendar day. Such rows
 before the channel's snapshot dates are looked up, so the join sees only a small remainder.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.rows import lookup, newest
-from reelhouse.operators.snapshots import SNAPSHOT_VIDEO, snapshot_calendar
-
-
-def _video_in_channel() -> WindowSpec:
-    return Window.partitionBy("handle", "video_id").orderBy("snapshot_date")
+from reelhouse.operators.rows import lookup
+from reelhouse.operators.snapshots import CHANNEL_VIDEO, by_date, daily_rows, snapshot_calendar
 
 
 def change_feed(landed: DataFrame) -> DataFrame:
     """The videos ``added``, ``removed`` or ``changed`` since the channel's previous snapshot."""
-    by_date, today = _video_in_channel(), F.col("snapshot_date")
-    rows = newest(landed, SNAPSHOT_VIDEO, "row_id").select(
-        *SNAPSHOT_VIDEO,
+    in_channel, today = by_date(CHANNEL_VIDEO), F.col("snapshot_date")
+    rows = daily_rows(landed, CHANNEL_VIDEO).select(
+        *CHANNEL_VIDEO,
+        today,
         F.struct("title", "duration").alias("content"),
-        F.lag(F.struct("title", "duration")).over(by_date).alias("old_content"),
-        F.lag(today).over(by_date).alias("seen_before"),
-        F.lead(today).over(by_date).alias("seen_next"),
+        F.lag(F.struct("title", "duration")).over(in_channel).alias("old_content"),
+        F.lag(today).over(in_channel).alias("seen_before"),
+        F.lead(today).over(in_channel).alias("seen_next"),
     )
-    same = F.col("content").eqNullSafe(F.col("old_content"))
+    content, old_content = F.col("content"), F.col("old_content")
+    seen_before, seen_next = F.col("seen_before"), F.col("seen_next")
     steady = (
-        same
-        & F.col("seen_before").eqNullSafe(F.date_sub(today, 1))
-        & F.col("seen_next").eqNullSafe(F.date_add(today, 1))
+        content.eqNullSafe(old_content)
+        & seen_before.eqNullSafe(F.date_sub(today, 1))
+        & seen_next.eqNullSafe(F.date_add(today, 1))
     )
+
     index = F.array_position("dates", today) - 1
     previous_date, next_date = F.get("dates", index - 1), F.get("dates", index + 1)
-
-    def event(change: str, on: Column, since: Column, old: Column, new: Column) -> Column:
-        fields = {"noticed_on": on, "previous_date": since, "change": F.lit(change), "old": old, "new": new}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    content, absent = F.col("content"), F.lit(None).cast("struct<title: string, duration: string>")
-    arrival = F.when(
-        ~previous_date.eqNullSafe(F.col("seen_before")), event("added", today, previous_date, absent, content)
-    ).when(
-        previous_date.isNotNull() & ~same, event("changed", today, previous_date, F.col("old_content"), content)
-    )
-    departure = F.when(
-        ~next_date.eqNullSafe(F.col("seen_next")), event("removed", next_date, today, content, absent)
+    absent = F.lit(None).cast("struct<title: string, duration: string>")
+    added = _change("added", today, previous_date, absent, content)
+    changed = _change("changed", today, previous_date, old_content, content)
+    removed = _change("removed", next_date, today, content, absent)
+    changes = F.array(
+        F.when(~previous_date.eqNullSafe(seen_before), added),
+        F.when((previous_date == seen_before) & ~content.eqNullSafe(old_content), changed),
+        F.when(~next_date.eqNullSafe(seen_next), removed),
     )
     return (
         lookup(rows.where(~steady), snapshot_calendar(landed), ["handle"])
-        .select("handle", "video_id", F.inline(F.array_compact(F.array(arrival, departure))))
+        .select(*CHANNEL_VIDEO, F.inline(F.array_compact(changes)))
         .selectExpr(
             "handle",
             "noticed_on AS snapshot_date",
@@ -66,11 +60,10 @@ def change_feed(landed: DataFrame) -> DataFrame:
 
 def absence_spans(landed: DataFrame) -> DataFrame:
     """Each stretch of a channel's snapshots that lacks a video it had before."""
-    sightings = landed.select(*SNAPSHOT_VIDEO).distinct().select(
-        "handle",
-        "video_id",
+    sightings = daily_rows(landed, CHANNEL_VIDEO).select(
+        *CHANNEL_VIDEO,
         F.col("snapshot_date").alias("last_seen"),
-        F.lead("snapshot_date").over(_video_in_channel()).alias("returned_on"),
+        F.lead("snapshot_date").over(by_date(CHANNEL_VIDEO)).alias("returned_on"),
     )
     gaps = sightings.where(~F.col("returned_on").eqNullSafe(F.date_add("last_seen", 1)))
     # Indexes into the channel's dates, from 0; the end is exclusive.
@@ -80,8 +73,7 @@ def absence_spans(landed: DataFrame) -> DataFrame:
         lookup(gaps, snapshot_calendar(landed), ["handle"])
         .where(end > start)
         .select(
-            "handle",
-            "video_id",
+            *CHANNEL_VIDEO,
             F.get("dates", start).alias("missing_from"),
             F.get("dates", end - 1).alias("missing_to"),
             (end - start).alias("n_snapshots"),
@@ -89,3 +81,13 @@ def absence_spans(landed: DataFrame) -> DataFrame:
             "returned_on",
         )
     )
+
+
+def _change(kind: str, on: Column, since: Column, old: Column, new: Column) -> Column:
+    return F.struct(
+        on.alias("noticed_on"),
+        since.alias("previous_date"),
+        F.lit(kind).alias("change"),
+        old.alias("old"),
+        new.alias("new"),
+    )

@@ -1,31 +1,42 @@
-"""Figures per channel. Videos are summed or cut into blocks before any window sees a channel."""
+"""Figures per channel. A plain window over a channel only ever sees its dates, not its videos."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.values import ratio, whole_quotient, wide_number
-from reelhouse.operators.ordered import exact_median, number_block, running_totals, with_preceding
+from reelhouse.operators.ordered import aggregate_with_median, running_totals, with_preceding
 from reelhouse.operators.rows import lookup, top
+from reelhouse.operators.skew import by_key_size
 from reelhouse.operators.snapshots import (
-    SNAPSHOT_VIDEO,
+    CHANNEL_VIDEO,
+    by_date,
     current_videos,
-    distinct_numbers,
-    distinct_rows,
+    daily_rows,
+    days_away,
+    snapshot_videos,
 )
 from reelhouse.schemas import COUNTERS, SNAPSHOT
-from reelhouse.sinks.scratch import checkpoint
+from reelhouse.sinks.scratch import checkpoint, save
 
 
 def daily_summary(landed: DataFrame) -> DataFrame:
     """Each snapshot's number of videos, running time, total counters and median views."""
-    videos = checkpoint(distinct_numbers(landed, SNAPSHOT_VIDEO).select(*SNAPSHOT, "length", *COUNTERS))
-    totals = videos.groupBy(*SNAPSHOT).agg(
+    totals = (
         F.count("*").alias("n_videos"),
         F.sum("length").alias("total_seconds"),
         *(F.sum(name).alias(name) for name in COUNTERS),
-        F.count_if(F.col("likes").isNull()).alias("n_likes_hidden"),
+        (F.count("*") - F.count("likes")).alias("n_likes_hidden"),
     )
-    return totals.join(exact_median(videos, SNAPSHOT, "views", "median_views"), list(SNAPSHOT), "left")
+
+    def in_one_shuffle(rows: DataFrame) -> DataFrame:
+        videos = snapshot_videos(rows.repartition(*SNAPSHOT))
+        return videos.groupBy(*SNAPSHOT).agg(*totals, F.median("views").alias("median_views"))
+
+    def spread_by_video(rows: DataFrame) -> DataFrame:
+        videos = save(snapshot_videos(rows).select(*SNAPSHOT, "length", *COUNTERS))
+        return aggregate_with_median(videos, SNAPSHOT, "views", "median_views", *totals)
+
+    return by_key_size(landed, SNAPSHOT, in_one_shuffle, spread_by_video)
 
 
 def rolling_growth(landed: DataFrame) -> DataFrame:
@@ -33,72 +44,59 @@ def rolling_growth(landed: DataFrame) -> DataFrame:
 
     Only videos that are in both a snapshot and the previous one add to its gain.
     """
-    video = Window.partitionBy("handle", "video_id").orderBy("snapshot_date")
-    steps = distinct_numbers(landed, SNAPSHOT_VIDEO).select(
+    video, channel = by_date(CHANNEL_VIDEO), ["handle"]
+    steps = daily_rows(landed, CHANNEL_VIDEO).select(
         *SNAPSHOT,
         F.lag("snapshot_date").over(video).alias("since"),
         (F.col("views") - F.lag("views").over(video)).alias("gain"),
     )
-    spans = steps.groupBy(*SNAPSHOT, "since").agg(F.sum("gain").alias("gain"))
-    by_day = Window.partitionBy("handle").orderBy(F.unix_date("snapshot_date"))
-    previous_date = F.max("snapshot_date").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+    previous_date = F.max("snapshot_date").over(days_away(Window.unboundedPreceding, -1, channel))
     gains = (
-        spans.withColumn("counts", F.col("since") == previous_date)
+        steps.groupBy(*SNAPSHOT, "since")
+        .agg(F.sum("gain").alias("gain"))
+        .withColumn("consecutive", F.col("since") == previous_date)
         .groupBy(*SNAPSHOT)
-        .agg(_sum_or_zero(F.when(F.col("counts"), F.col("gain"))).alias("gain"))
+        .agg(_or_zero(F.sum(F.when(F.col("consecutive"), F.col("gain")))).alias("gain"))
     )
-    return gains.withColumns(
-        {
-            "gain_7d": F.sum("gain").over(by_day.rangeBetween(-6, 0)),
-            "gain_prior_7d": F.coalesce(F.sum("gain").over(by_day.rangeBetween(-13, -7)), F.lit(0)),
-        }
-    ).withColumn("growth", ratio(F.col("gain_7d"), F.col("gain_prior_7d")))
+    weeks = {
+        "gain_7d": F.sum("gain").over(days_away(-6, 0, channel)),
+        "gain_prior_7d": _or_zero(F.sum("gain").over(days_away(-13, -7, channel))),
+    }
+    return gains.withColumns(weeks).withColumn("growth", ratio(*map(F.col, weeks)))
 
 
 def top_videos(landed: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most viewed videos in each channel's latest snapshot, with their share of views."""
-    latest = landed.groupBy("handle").agg(F.max("snapshot_date").alias("snapshot_date"))
-    rows = distinct_rows(lookup(landed, latest, SNAPSHOT, "semi"), SNAPSHOT_VIDEO)
-    videos = checkpoint(rows.select(*SNAPSHOT_VIDEO, "title", "views").dropna(subset="views"))
+    # Stored, so that the planner knows its size before it decides to shuffle the whole history.
+    latest = save(landed.groupBy("handle").agg(F.max("snapshot_date").alias("snapshot_date")))
+    rows = snapshot_videos(lookup(landed, latest, SNAPSHOT, "semi"))
+    videos = checkpoint(rows.select(*SNAPSHOT, "video_id", "title", "views").dropna(subset="views"))
     totals = videos.groupBy("handle").agg(F.sum(wide_number(F.col("views"))).alias("total"))
-    ranked = top(videos, ["handle"], [F.desc("views"), "video_id"], n, "place").join(totals, "handle")
+    ranked = top(videos, ["handle"], [F.desc("views"), "video_id"], n, "place")
     share = ratio(F.col("views"), F.col("total")).alias("view_share")
-    return ranked.select("handle", "place", "snapshot_date", "video_id", "title", "views", share)
+    return ranked.join(totals, "handle").select(
+        "handle", "place", "snapshot_date", "video_id", "title", "views", share
+    )
 
 
 def cadence(landed: DataFrame) -> DataFrame:
     """How regularly each channel publishes: gaps between uploads, and the longest weekly streak."""
-    uploads = current_videos(landed).dropna(subset="published_at").select(
-        "handle",
-        "video_id",
-        F.unix_seconds("published_at").alias("second"),
-        F.next_day("published_on", "Monday").alias("week_end"),
+    uploads = checkpoint(
+        current_videos(landed).select(*CHANNEL_VIDEO, "published_at", "published_on").dropna()
     )
-    gap = F.col("second") - F.get("preceding", 0)
-    spaced = with_preceding(uploads, ["handle"], ["second", "video_id"], "second", 1)
-    spaced = checkpoint(spaced.select("handle", "second", "week_end", gap.alias("gap")))
-    weeks = spaced.groupBy("handle", "week_end").agg(
+    gap = F.unix_seconds("published_at") - F.unix_seconds(F.get("preceding", 0))
+    spaced = with_preceding(uploads, ["handle"], ["published_at", "video_id"], "published_at", 1)
+    channels = aggregate_with_median(
+        spaced.withColumn("gap", gap),
+        ["handle"],
+        "gap",
+        "median_gap_seconds",
         F.count("*").alias("n_uploads"),
-        F.min("second").alias("first"),
-        F.max("second").alias("last"),
-        F.max("gap").alias("gap"),
+        F.min("published_at").alias("first_upload"),
+        F.max("published_at").alias("last_upload"),
+        F.max("gap").alias("max_gap_seconds"),
     )
-    # Consecutive weeks share the date that lies as many weeks back as there are weeks before.
-    week_no = F.row_number().over(Window.partitionBy("handle").orderBy("week_end"))
-    channels = (
-        weeks.withColumn("streak", F.date_sub("week_end", 7 * week_no))
-        .withColumn("streak_weeks", F.count("*").over(Window.partitionBy("handle", "streak")))
-        .groupBy("handle")
-        .agg(
-            F.sum("n_uploads").alias("n_uploads"),
-            F.timestamp_seconds(F.min("first")).alias("first_upload"),
-            F.timestamp_seconds(F.max("last")).alias("last_upload"),
-            F.max("gap").alias("max_gap_seconds"),
-            F.max("streak_weeks").alias("longest_week_streak"),
-        )
-    )
-    medians = exact_median(spaced, ["handle"], "gap", "median_gap_seconds")
-    return channels.join(medians, "handle", "left").select(
+    return channels.join(_longest_streaks(uploads), "handle").select(
         "handle",
         "n_uploads",
         "first_upload",
@@ -109,14 +107,23 @@ def cadence(landed: DataFrame) -> DataFrame:
     )
 
 
+def _longest_streaks(uploads: DataFrame) -> DataFrame:
+    weeks = uploads.select("handle", F.next_day("published_on", "Monday").alias("end")).distinct()
+    # Going back one week for each earlier week with an upload leads a whole streak to one date.
+    week_no = F.row_number().over(Window.partitionBy("handle").orderBy("end"))
+    streaks = weeks.withColumn("streak", F.date_sub("end", 7 * week_no)).groupBy("handle", "streak")
+    return streaks.count().groupBy("handle").agg(F.max("count").alias("longest_week_streak"))
+
+
 def upload_totals(landed: DataFrame) -> DataFrame:
-    """Uploads, running time and views by channel, year and month, with subtotals at each ``level``."""
+    """Uploads, running time and views by channel, year and month, with a subtotal per ``level``."""
     published = F.col("published_on")
+    measures = {"n_videos": F.count("*"), "total_seconds": F.sum("length"), "views": F.sum("views")}
     months = (
         current_videos(landed)
         .where(published.isNotNull())
         .groupBy("handle", F.year(published).alias("year"), F.month(published).alias("month"))
-        .agg(F.count("*").alias("n_videos"), F.sum("length").alias("total_seconds"), F.sum("views").alias("views"))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     # A row without videos gives the grand total something to sum even if there are none at all.
     nothing = landed.sparkSession.range(1).select(F.lit(0).alias("n_videos"))
@@ -126,11 +133,10 @@ def upload_totals(landed: DataFrame) -> DataFrame:
         .when(F.grouping("month") == 1, "year")
         .otherwise("month")
     )
-    measures = ("n_videos", "total_seconds", "views")
     return (
         months.unionByName(nothing, allowMissingColumns=True)
         .rollup("handle", "year", "month")
-        .agg(level.alias("level"), *(_sum_or_zero(F.col(name)).alias(name) for name in measures))
+        .agg(level.alias("level"), *(_or_zero(F.sum(name)).alias(name) for name in measures))
         .where((F.col("n_videos") > 0) | (F.col("level") == "all"))
         .select("level", "handle", "year", "month", *measures)
     )
@@ -138,32 +144,24 @@ def upload_totals(landed: DataFrame) -> DataFrame:
 
 def concentration(landed: DataFrame) -> DataFrame:
     """How much of each channel's views its few biggest videos hold."""
-    views, count = F.col("views"), F.col("count")
-    counts = checkpoint(current_videos(landed).dropna(subset="views").groupBy("handle", "views").count())
-    measures = {"n": count, "sum": count * views}
-    ascending = running_totals(counts, ["handle"], ["views"], measures, number_block(views))
-    n, total = F.col("n_total"), F.col("sum_total")
+    videos = checkpoint(current_videos(landed).select(*CHANNEL_VIDEO, "views").dropna())
+    views, n, total = F.col("views"), F.col("n_videos"), F.col("total_views")
+    ascending = running_totals(
+        videos, ["handle"], ["views", "video_id"], {"n": F.lit(1), "sum": views}
+    ).withColumnsRenamed({"n_total": "n_videos", "sum_total": "total_views"})
     # The least viewed videos can be left out for as long as they hold at most a fifth of the views.
-    room = whole_quotient(total, 5) - F.col("sum_before")
-    spare = F.when(views == 0, count).otherwise(
-        F.greatest(F.least(whole_quotient(room, F.greatest(views, F.lit(1))), count), F.lit(0))
-    )
-    # The weights 2i - n - 1 of equally viewed videos at consecutive places i, summed.
-    gini_weight = wide_number(count) * (2 * F.col("n_before") + count - n)
+    needed = F.col("sum_before") + views > whole_quotient(total, 5)
+    spread = wide_number(2 * F.col("n_before") + 1 - n) * views
     return (
         ascending.where(total > 0)
-        .groupBy("handle", n.alias("n_videos"), total.alias("total_views"))
-        .agg(F.max(views).alias("most"), F.sum(spare).alias("spare"), F.sum(gini_weight * views).alias("spread"))
-        .select(
-            "handle",
-            "n_videos",
-            "total_views",
-            (F.col("most") / F.col("total_views")).alias("top_share"),
-            (F.col("n_videos") - F.col("spare")).alias("n_for_80_percent"),
-            (F.col("spread").cast("double") / F.col("n_videos") / F.col("total_views")).alias("gini"),
+        .groupBy("handle", n, total)
+        .agg(
+            (F.max(views) / total).alias("top_share"),
+            F.count_if(needed).alias("n_for_80_percent"),
+            (F.sum(spread).cast("double") / n / total).alias("gini"),
         )
     )
 
 
-def _sum_or_zero(value: Column) -> Column:
-    return F.coalesce(F.sum(value), F.lit(0))
+def _or_zero(total: Column) -> Column:
+    return F.coalesce(total, F.lit(0))

@@ -8,10 +8,11 @@ from reelhouse.endpoints import PAGE_SIZE, VIDEOS
 from reelhouse.functions.values import whole_quotient
 from reelhouse.operators import paging
 from reelhouse.operators.details import batch_ids
-from reelhouse.operators.ordered import number_block, with_position
+from reelhouse.operators.ordered import with_position
 from reelhouse.operators.replies import deciding_replies, usable_replies
 from reelhouse.operators.rows import lookup
 from reelhouse.operators.snapshots import current_videos, latest_date
+from reelhouse.sinks.scratch import checkpoint
 
 # The duration that the API reports while a video is being streamed.
 LIVE_DURATION = "P0D"
@@ -34,7 +35,8 @@ def reconcile_listings(playlist_calls: DataFrame, video_calls: DataFrame) -> Dat
         F.when(F.col("page_no") == 0, F.col("announced")).alias("announced"),
         F.explode_outer("video_ids").alias("video_id"),
     )
-    listed = entries.groupBy(*paging.LISTING, "n_listed", "video_id").agg(F.max("announced").alias("announced"))
+    facts = [F.max(name).alias(name) for name in ("announced", "n_listed")]
+    listed = entries.groupBy(*paging.LISTING, "video_id").agg(*facts)
     detailed = (
         usable_replies(video_calls, schemas.VIDEO_ID_REPLY)
         .select("run_id", F.explode("reply.items.id").alias("video_id"))
@@ -45,10 +47,7 @@ def reconcile_listings(playlist_calls: DataFrame, video_calls: DataFrame) -> Dat
         listed.join(detailed, ["run_id", "video_id"], "left")
         .groupBy(*paging.LISTING)
         .agg(
-            F.max("announced").alias("announced"),
-            F.max("n_listed").alias("n_listed"),
-            F.count("video_id").alias("n_distinct"),
-            F.count("detailed").alias("n_detailed"),
+            *facts, F.count("video_id").alias("n_distinct"), F.count("detailed").alias("n_detailed")
         )
     )
     n_distinct = F.col("n_distinct")
@@ -71,7 +70,7 @@ def find_omitted(video_calls: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def plan_fetches(playlist_calls: DataFrame, landed: DataFrame, max_age_days: int = 2) -> DataFrame:
-    """The listed videos worth a details request, in batches: ``new``, ``live`` or ``stale`` ones."""
+    """The listed videos worth a request, in batches: the ``new``, ``live`` and ``stale`` ones."""
     listed = (
         usable_replies(playlist_calls, schemas.PAGE_REPLY)
         .select("playlist_id", F.explode("reply.items.contentDetails.videoId").alias("video_id"))
@@ -84,7 +83,7 @@ def plan_fetches(playlist_calls: DataFrame, landed: DataFrame, max_age_days: int
         .when(F.col("duration") == LIVE_DURATION, "live")
         .when(F.datediff(latest_date(landed), "last_seen") > max_age_days, "stale")
     )
-    wanted = (
+    wanted = checkpoint(
         lookup(listed, known, ["video_id"], "left")
         .select("playlist_id", "video_id", reason.alias("reason"), "last_seen")
         .where(F.col("reason").isNotNull())
@@ -96,6 +95,6 @@ def plan_fetches(playlist_calls: DataFrame, landed: DataFrame, max_age_days: int
 def snapshot_batches(landed: DataFrame) -> DataFrame:
     """The requests that would fetch each landed snapshot's videos again, in their landed order."""
     rows = landed.select(*schemas.SNAPSHOT, "row_id", "video_id")
-    entries = with_position(rows, schemas.SNAPSHOT, ["row_id"], number_block(F.col("row_id")))
+    batches = batch_ids(with_position(rows, schemas.SNAPSHOT, ["row_id"]), schemas.SNAPSHOT)
     n_ids = F.size("video_ids").cast("bigint").alias("n_ids")
-    return batch_ids(entries, schemas.SNAPSHOT).select(*schemas.SNAPSHOT, "batch_no", n_ids, "ids")
+    return batches.select(*schemas.SNAPSHOT, "batch_no", n_ids, "ids")

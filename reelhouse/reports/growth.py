@@ -3,29 +3,25 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelhouse.functions.values import ratio
-from reelhouse.operators.rows import lookup, top
-from reelhouse.operators.snapshots import VIDEO_DAY, current_videos, distinct_numbers, distinct_rows
+from reelhouse.functions.values import ratio, utc_date, utc_time
+from reelhouse.operators.rows import top
+from reelhouse.operators.snapshots import by_date, daily_rows, days_away
 
 _GAINS = {"views": "view_gain", "likes": "like_gain", "comments": "comment_gain"}
 
 
-def _by_day() -> WindowSpec:
-    return Window.partitionBy("video_id").orderBy(F.unix_date("snapshot_date"))
-
-
 def counter_deltas(landed: DataFrame) -> DataFrame:
     """The gains of each video since its previous observation, and whether a total ``fell``."""
-    by_day = _by_day()
-    deltas = distinct_rows(landed, VIDEO_DAY).select(
-        *VIDEO_DAY,
-        "handle",
-        F.lag("snapshot_date").over(by_day).alias("previous_date"),
-        *((F.col(total) - F.lag(total).over(by_day)).alias(gain) for total, gain in _GAINS.items()),
+    deltas = daily_rows(landed).withColumns(
+        {
+            "previous_date": _previous("snapshot_date"),
+            **{gain: F.col(total) - _previous(total) for total, gain in _GAINS.items()},
+        }
     )
     days = F.datediff("snapshot_date", "previous_date").cast("bigint")
     return deltas.where(F.col("previous_date").isNotNull()).select(
-        *VIDEO_DAY,
+        "video_id",
+        "snapshot_date",
         "handle",
         "previous_date",
         days.alias("days"),
@@ -39,13 +35,12 @@ def trending(landed: DataFrame, n: int = 100) -> DataFrame:
     """Each day's ``n`` videos with the greatest gain in views, and their place the day before."""
 
     def the_day_before(column: str) -> Column:
-        consecutive = F.lag("snapshot_date").over(_by_day()) == F.date_sub("snapshot_date", 1)
-        return F.when(consecutive, F.lag(column).over(_by_day()))
+        consecutive = _previous("snapshot_date") == F.date_sub("snapshot_date", 1)
+        return F.when(consecutive, _previous(column))
 
-    gains = distinct_rows(landed, VIDEO_DAY).withColumn("gain", F.col("views") - the_day_before("views"))
-    rising = gains.where(F.col("gain") > 0).select(*VIDEO_DAY, "handle", "title", "gain")
-    ranked = top(rising, ["snapshot_date"], [F.desc("gain"), "video_id"], n, "place")
-    return ranked.select(
+    gains = daily_rows(landed).withColumn("gain", F.col("views") - the_day_before("views"))
+    rising = gains.where(F.col("gain") > 0)
+    return top(rising, ["snapshot_date"], [F.desc("gain"), "video_id"], n, "place").select(
         "snapshot_date",
         "place",
         "video_id",
@@ -57,54 +52,41 @@ def trending(landed: DataFrame, n: int = 100) -> DataFrame:
 
 
 def views_after_a_week(landed: DataFrame) -> DataFrame:
-    """Each video's views seven days after publication, between the observations around that day."""
-    targets = current_videos(landed).select(
-        "video_id", "handle", F.date_add("published_on", 7).alias("target_date")
-    )
-    # Most videos are older than the history, so they can have no observation before their target.
-    reachable = targets.where(F.col("target_date") >= landed.agg(F.min("snapshot_date")).scalar())
-    rows = lookup(landed.drop("handle"), reachable, ["video_id"])
-    observations = distinct_numbers(rows, [*VIDEO_DAY, "handle", "target_date"]).dropna(subset="views")
-    day, target, observation = F.col("snapshot_date"), F.col("target_date"), F.struct("snapshot_date", "views")
-    around = observations.groupBy("video_id", "handle", "target_date").agg(
-        F.max(F.when(day <= target, observation)).alias("before"),
-        F.min(F.when(day >= target, observation)).alias("after"),
+    """Each video's views seven days after publication, between the observations nearest to it."""
+    newest = {name: F.last(name).over(_whole_video()) for name in ("handle", "publishedAt")}
+    target, day = F.col("target_date"), F.col("snapshot_date")
+    rows = (
+        daily_rows(landed)
+        .withColumns({**newest, "first_date": F.first(day).over(_whole_video())})
+        .withColumn("target_date", F.date_add(utc_date(utc_time(F.col("publishedAt"))), 7))
+        # Most videos are older than the history, so their target precedes all observations.
+        .where((target >= F.col("first_date")) & F.col("views").isNotNull())
     )
-    before, after = F.col("before"), F.col("after")
-    progress = ratio(
-        F.datediff(target, before["snapshot_date"]),
-        F.datediff(after["snapshot_date"], before["snapshot_date"]),
-    )
-    views = before["views"] + (after["views"] - before["views"]) * F.coalesce(progress, F.lit(0.0))
-    return around.where(before.isNotNull() & after.isNotNull()).select(
-        "video_id",
-        "handle",
-        "target_date",
-        before["snapshot_date"].alias("before_date"),
-        after["snapshot_date"].alias("after_date"),
-        views.alias("views_day7"),
+    before, after = (F.when(side, day) for side in (day <= target, day >= target))
+    nearest = rows.groupBy("video_id", "handle", "target_date").agg(
+        F.max(before).alias("before_date"),
+        F.min(after).alias("after_date"),
+        F.max_by("views", before).alias("before"),
+        F.min_by("views", after).alias("after"),
     )
+    progress = ratio(F.datediff(target, "before_date"), F.datediff("after_date", "before_date"))
+    views = F.col("before") + (F.col("after") - F.col("before")) * F.coalesce(progress, F.lit(0.0))
+    return nearest.dropna().withColumn("views_day7", views).drop("before", "after")
 
 
 def retitle_effects(landed: DataFrame) -> DataFrame:
     """Each change of title, with the video's view gains over the three days before and after."""
 
     def views_on(offset: int) -> Column:
-        return F.max("views").over(_by_day().rangeBetween(offset, offset))
+        return F.max("views").over(days_away(offset, offset))
 
-    whole_video = _by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = distinct_rows(landed, VIDEO_DAY).select(
-        *VIDEO_DAY,
-        "views",
-        F.lag("title").over(_by_day()).alias("old_title"),
-        F.col("title").alias("new_title"),
-        (F.min("title").over(whole_video) != F.max("title").over(whole_video)).alias("ever_retitled"),
-    )
+    ever_retitled = F.min("title").over(_whole_video()) != F.max("title").over(_whole_video())
+    rows = daily_rows(landed).withColumn("ever_retitled", ever_retitled)
     gains = rows.where("ever_retitled").select(
         "video_id",
         F.col("snapshot_date").alias("changed_on"),
-        "old_title",
-        "new_title",
+        _previous("title").alias("old_title"),
+        F.col("title").alias("new_title"),
         (views_on(-1) - views_on(-4)).alias("gain_before"),
         (views_on(3) - F.col("views")).alias("gain_after"),
     )
@@ -116,8 +98,9 @@ def growth_curves(
     landed: DataFrame, max_age: int = 60, min_points: int = 5, projected_age: int = 90
 ) -> DataFrame:
     """A power law of views over age in days, fitted to each video's first weeks and projected."""
-    age, views = F.datediff("snapshot_date", "published_on"), F.col("views")
-    points = distinct_numbers(landed, VIDEO_DAY).where((views > 0) & age.between(1, max_age))
+    age, views = F.col("age"), F.col("views")
+    rows = daily_rows(landed).withColumn("age", F.datediff("snapshot_date", "published_on"))
+    points = rows.where(age.between(1, max_age) & (views > 0))
     x, y = F.ln(age), F.ln(views)
     fits = points.groupBy("video_id").agg(
         F.count("*").alias("n_points"),
@@ -129,3 +112,11 @@ def growth_curves(
     projected = F.exp(F.col("intercept") + F.col("slope") * F.ln(F.lit(projected_age)))
     fitted = fits.where(F.col("varies") & (F.col("n_points") >= min_points)).drop("varies")
     return fitted.withColumn(f"views_day{projected_age}", projected)
+
+
+def _previous(column: str) -> Column:
+    return F.lag(column).over(by_date())
+
+
+def _whole_video() -> WindowSpec:
+    return by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -20,7 +20,8 @@ def alias_groups(channel_calls: DataFrame) -> DataFrame:
     """
     links = checkpoint(
         usable_replies(channel_calls, schemas.CHANNEL_REPLY)
-        .select(normal_handle(F.col("handle")).alias("handle"), first_channel()["id"].alias("channel_id"))
+        .select(normal_handle(F.col("handle")), first_channel()["id"])
+        .toDF("handle", "channel_id")
         .dropna()
         .distinct()
     )
@@ -28,7 +29,9 @@ def alias_groups(channel_calls: DataFrame) -> DataFrame:
     channels = links.groupBy("channel_id").agg(F.min("handle").alias("least"))
     tied = checkpoint(lookup(links, channels, ["channel_id"]))
     roots = component_roots(tied.selectExpr("handle AS a", "least AS b"))
-    per_handle = tied.groupBy("handle").agg(F.count_if(F.col("handle") == F.col("least")).alias("n_led"))
+    # Each channel is counted once, for its least handle.
+    n_led = F.count_if(F.col("handle") == F.col("least")).alias("n_led")
+    per_handle = tied.groupBy("handle").agg(n_led)
     members = per_handle.join(roots.withColumnRenamed("node", "handle"), "handle", "left").select(
         "handle", F.coalesce("root", "handle").alias("group_handle"), "n_led"
     )
@@ -41,11 +44,12 @@ def alias_groups(channel_calls: DataFrame) -> DataFrame:
 def mention_ranking(
     runs: DataFrame, video_calls: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """PageRank over who mentions whom in video descriptions, and whether a handle is ``tracked``."""
+    """PageRank over who mentions whom in descriptions, and whether a handle is ``tracked``."""
     run_handles = runs.select("run_id", normal_handle(F.col("handle")).alias("handle"))
+    mentioned = mentioned_handles(F.col("item.snippet.description"))
     mentions = (
         latest_video_items(video_calls, schemas.VIDEO_DESCRIPTION_REPLY)
-        .select("run_id", F.explode(mentioned_handles(F.col("item.snippet.description"))).alias("target"))
+        .select("run_id", F.explode(mentioned).alias("target"))
         .distinct()
     )
     edges = (

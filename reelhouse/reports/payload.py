@@ -1,6 +1,6 @@
 """The fields of video replies that landing discards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
@@ -11,10 +11,6 @@ from reelhouse.operators.replies import latest_video_items
 def video_details(video_calls: DataFrame) -> DataFrame:
     """One typed row per video with its channel, category, tags, captions and widest thumbnail."""
     snippet, content = F.col("item.snippet"), F.col("item.contentDetails")
-    sized = F.filter(F.map_entries(snippet["thumbnails"]), lambda t: t["value"]["width"].isNotNull())
-    widest_first = F.transform(
-        sized, lambda t: F.struct(F.bitwise_not(t["value"]["width"]), t["key"], t["value"]["url"].alias("url"))
-    )
     caption = content["caption"]
     return latest_video_items(video_calls, schemas.VIDEO_DETAILS_REPLY).select(
         "video_id",
@@ -29,10 +25,20 @@ def video_details(video_calls: DataFrame) -> DataFrame:
         content["licensedContent"].alias("licensed"),
         F.when(caption.isin("true", "false"), caption == "true").alias("has_caption"),
         F.coalesce(F.size(content["contentRating"]) > 0, F.lit(False)).alias("is_rated"),
-        F.array_min(widest_first)["url"].alias("thumbnail_url"),
+        _widest_url(snippet["thumbnails"]).alias("thumbnail_url"),
     )
 
 
+def _widest_url(thumbnails: Column) -> Column:
+    """The address of the widest thumbnail that states its width; ties go to the least name."""
+
+    def rank(entry: Column) -> Column:
+        width, url = entry["value"]["width"], entry["value"]["url"]
+        return F.when(width.isNotNull(), F.struct(-width, entry["key"], url.alias("url")))
+
+    return F.array_min(F.transform(F.map_entries(thumbnails), rank))["url"]
+
+
 def catalog_cube(video_calls: DataFrame) -> DataFrame:
     """The catalog by category, audio language and definition, in every combination with totals."""
     facets = {

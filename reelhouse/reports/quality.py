@@ -12,7 +12,7 @@ SHRUNK_BELOW_PERCENT = 90
 
 
 def inventory(landed: DataFrame) -> DataFrame:
-    """Each snapshot with its size, the days missed before it, and whether it shrank or came late."""
+    """Each snapshot with its size, the days missed before it, and if it shrank or came late."""
     snapshots = landed.groupBy(*SNAPSHOT).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("video_id").alias("n_videos"),
@@ -20,7 +20,8 @@ def inventory(landed: DataFrame) -> DataFrame:
         F.min("row_id").alias("first_row"),
     )
     by_date = Window.partitionBy("handle").orderBy("snapshot_date")
-    later = Window.partitionBy("handle").orderBy(F.desc("snapshot_date")).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy("handle").orderBy(F.desc("snapshot_date"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     previous_date = F.lag("snapshot_date").over(by_date)
     shrunk = 100 * F.col("n_videos") < SHRUNK_BELOW_PERCENT * F.lag("n_videos").over(by_date)
     loaded_late = F.min("first_row").over(later) < F.col("first_row")
@@ -44,9 +45,10 @@ def column_profile(landed: DataFrame) -> DataFrame:
         "n_empty": value == "",
         "n_na_word": is_missing_word(value),
     }
+    counts = {name: F.when(kind, F.col("count")).otherwise(0) for name, kind in kinds.items()}
     values = cells.groupBy("snapshot_date", "column_name", "value").count()
     return values.groupBy("snapshot_date", "column_name").agg(
-        *(F.sum(F.when(kind, F.col("count")).otherwise(0)).alias(name) for name, kind in kinds.items()),
+        *(F.sum(count).alias(name) for name, count in counts.items()),
         F.count(value).alias("n_distinct"),
         F.max(F.length(value)).cast("bigint").alias("max_chars"),
     )

@@ -25,7 +25,7 @@ class DailyVideoSketches:
         self.table = Table(spark, root)
 
     def update(self, landed: DataFrame) -> None:
-        """Summarise the dates in ``landed``, which must hold all of their rows, and keep the others."""
+        """Summarise the dates in ``landed``, which holds all their rows, and keep the others."""
         days = landed.groupBy("snapshot_date").agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg(F.xxhash64("video_id"), _LOG_BUCKETS).alias("sketch"),

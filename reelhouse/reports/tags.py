@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.functions.text import normal_tags
 from reelhouse.functions.values import counter
-from reelhouse.operators.ordered import exact_median
+from reelhouse.operators.ordered import aggregate_with_median
 from reelhouse.operators.replies import latest_video_items
 from reelhouse.operators.rows import lookup
 from reelhouse.sinks.scratch import checkpoint
@@ -32,15 +32,16 @@ def tag_statistics(videos: DataFrame) -> DataFrame:
     """For each tag of ``tagged_videos``: how widely it is used and how its videos do."""
     uses = checkpoint(videos).withColumn("tag", F.explode("tags"))
     most_viewed_first = F.when(F.col("views").isNotNull(), F.struct(-F.col("views"), "video_id"))
-    totals = uses.groupBy("tag").agg(
+    return aggregate_with_median(
+        uses,
+        ["tag"],
+        "views",
+        "median_views",
         F.count("*").alias("n_videos"),
         F.count_distinct("channel_id").alias("n_channels"),
         F.sum("views").alias("total_views"),
         F.min(most_viewed_first)["video_id"].alias("top_video_id"),
-    )
-    return totals.join(exact_median(uses, ["tag"], "views", "median_views"), "tag", "left").select(
-        "tag", "n_videos", "n_channels", "total_views", "median_views", "top_video_id"
-    )
+    ).select("tag", "n_videos", "n_channels", "total_views", "median_views", "top_video_id")
 
 
 def tags_used_together(
@@ -93,12 +94,10 @@ def frequent_tags(videos: DataFrame, min_share: float = 0.0015) -> DataFrame:
 
     Every task feeds a frequent-items sketch of fixed size, and only the sketches are shuffled.
     """
-    most_possible = F.lit(int(1 / min_share) + 1)
+    most_possible = int(1 / min_share) + 1
     sketch = videos.select(F.explode("tags").alias("tag")).agg(
-        F.call_function("approx_top_k", F.col("tag"), most_possible, F.lit(_TRACKED_TAGS)).alias("top"),
+        F.expr(f"approx_top_k(tag, {most_possible}, {_TRACKED_TAGS})").alias("top"),
         F.count("*").alias("total_pairs"),
     )
-    return (
-        sketch.select(F.inline("top").alias("tag", "est_videos"), "total_pairs")
-        .where(F.col("est_videos") >= min_share * F.col("total_pairs"))
-    )
+    estimates = sketch.select(F.inline("top").alias("tag", "est_videos"), "total_pairs")
+    return estimates.where(F.col("est_videos") >= min_share * F.col("total_pairs"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import normal_title
 from reelhouse.functions.values import ratio, utc_hour, wide_number
-from reelhouse.operators.ordered import array_median, exact_median, with_preceding
-from reelhouse.operators.rows import lookup
+from reelhouse.operators.ordered import aggregate_with_median, array_median, with_preceding
+from reelhouse.operators.rows import evaluate_once, lookup
 from reelhouse.operators.snapshots import current_videos
 from reelhouse.schemas import COUNTERS
 from reelhouse.sinks.scratch import checkpoint
@@ -20,25 +20,25 @@ def engagement_by_length(landed: DataFrame) -> DataFrame:
     band = F.when(F.col("length").isNull(), "unknown")
     for name, longest in LENGTH_BANDS.items():
         band = band.when(F.col("length") <= longest, name)
-    videos = checkpoint(current_videos(landed).select(band.otherwise("very_long").alias("band"), *COUNTERS))
+    videos = current_videos(landed).select(band.otherwise("very_long").alias("band"), *COUNTERS)
 
     def per_view(name: str) -> Column:
         both = F.col(name).isNotNull() & F.col("views").isNotNull()
         return ratio(*(F.sum(F.when(both, wide_number(F.col(c)))) for c in (name, "views")))
 
-    rates = videos.groupBy("band").agg(
+    return aggregate_with_median(
+        checkpoint(videos),
+        ["band"],
+        "views",
+        "median_views",
         F.count("*").alias("n_videos"),
         per_view("likes").alias("like_rate"),
         per_view("comments").alias("comment_rate"),
-    )
-    medians = exact_median(videos, ["band"], "views", "median_views")
-    return rates.join(medians, "band", "left").select(
-        "band", "n_videos", "median_views", "like_rate", "comment_rate"
-    )
+    ).select("band", "n_videos", "median_views", "like_rate", "comment_rate")
 
 
 def publishing_hours(landed: DataFrame) -> DataFrame:
-    """Videos per UTC weekday (1 is Monday) and hour, and their views against their channel's mean."""
+    """Videos per UTC weekday (1 is Monday) and hour, with views against their channel's mean."""
     slot = {"weekday": F.weekday("published_on") + 1, "hour": utc_hour(F.col("published_at"))}
     slots = (
         current_videos(landed)
@@ -47,16 +47,17 @@ def publishing_hours(landed: DataFrame) -> DataFrame:
         .groupBy("handle", *slot)
         .agg(F.count("*").alias("n"), F.sum(wide_number(F.col("views"))).alias("views"))
     )
+    # By now a channel has at most one row for each hour of the week.
     channel = Window.partitionBy("handle")
     mean_views = ratio(F.sum("views").over(channel), F.sum("n").over(channel))
-    relative = F.col("relative")
+    n_compared = F.sum(F.when(F.col("relative").isNotNull(), F.col("n")))
     return (
         slots.withColumn("relative", ratio(F.col("views"), mean_views))
         .groupBy(*slot)
         .agg(
             F.sum("n").alias("n_videos"),
             F.count("*").alias("n_channels"),
-            ratio(F.sum(relative), F.sum(F.when(relative.isNotNull(), F.col("n")))).alias("mean_relative_views"),
+            ratio(F.sum("relative"), n_compared).alias("mean_relative_views"),
         )
     )
 
@@ -64,31 +65,34 @@ def publishing_hours(landed: DataFrame) -> DataFrame:
 def breakouts(
     landed: DataFrame, factor: int = 5, look_back: int = 10, min_predecessors: int = 5
 ) -> DataFrame:
-    """Videos with at least ``factor`` times the median views of their channel's preceding uploads."""
+    """Videos with at least ``factor`` times the median views of their channel's last uploads."""
     videos = current_videos(landed).select("video_id", "handle", "title", "views", "published_at")
-    dated = videos.dropna(subset=["views", "published_at"])
+    dated = checkpoint(videos.dropna(subset=["views", "published_at"]))
     views, baseline = F.col("views"), F.col("baseline")
     return (
         with_preceding(dated, ["handle"], ["published_at", "video_id"], "views", look_back)
         .where(F.size("preceding") >= min_predecessors)
         .withColumn("baseline", array_median(F.col("preceding")))
         .where((baseline > 0) & (views >= factor * baseline))
-        .select("video_id", "handle", "title", "views", "baseline", ratio(views, baseline).alias("ratio"))
+        .withColumn("ratio", ratio(views, baseline))
+        .drop("published_at", "preceding")
     )
 
 
 def reuploads(landed: DataFrame) -> DataFrame:
     """Videos that share their title and length with another, each with the earliest of them."""
+    content = ["words", "length"]
     videos = checkpoint(
-        current_videos(landed)
-        .select("video_id", "handle", "published_at", "length", normal_title(F.col("title")).alias("title"))
-        .where((F.col("title") != "") & (F.col("length") > 0))
+        evaluate_once(current_videos(landed), words=normal_title(F.col("title")))
+        .where((F.col("words") != "") & (F.col("length") > 0))
+        .select("video_id", "handle", "published_at", *content)
     )
-    earliest = F.struct(F.col("published_at").isNull().alias("undated"), "published_at", "video_id", "handle")
-    groups = videos.groupBy("title", "length").agg(
-        F.min(earliest).alias("original"), F.count("*").alias("group_size")
+    undated = F.col("published_at").isNull().alias("undated")
+    groups = videos.groupBy(*content).agg(
+        F.min(F.struct(undated, "published_at", "video_id", "handle")).alias("original"),
+        F.count("*").alias("group_size"),
     )
-    return lookup(videos, groups.where(F.col("group_size") > 1), ["title", "length"]).select(
+    return lookup(videos, groups.where(F.col("group_size") > 1), content).select(
         "video_id",
         "handle",
         F.col("original.video_id").alias("original_id"),

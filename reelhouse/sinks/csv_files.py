@@ -1,5 +1,6 @@
 """CSV files under names of the caller's choosing, which Spark's own writer can't give."""
 
+import functools
 import itertools
 import posixpath
 import re
@@ -96,12 +97,21 @@ def _file_writer(staging: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
             storage, drafts = LocalFileSystem(), staging.removeprefix("file:")
         else:
             storage, drafts = FileSystem.from_uri(re.sub("^s3a:", "s3:", staging))
-        for name, texts in itertools.groupby(pieces(), key=lambda piece: piece[0]):
-            draft, target = f"{drafts}/{uuid.uuid4().hex}", f"{posixpath.dirname(drafts)}/{name}"
+        # A folder per task attempt keeps attempts apart, and tasks from waiting on one folder.
+        own_folder = f"{drafts}/{uuid.uuid4().hex}"
+        make_folder = functools.cache(storage.create_dir)
+
+        def write(name: str, texts: Iterable[tuple[str, pa.Scalar]]) -> dict:
+            draft, target = f"{own_folder}/draft", f"{posixpath.dirname(drafts)}/{name}"
+            make_folder(own_folder)
             with storage.open_output_stream(draft) as output:
                 n_bytes = sum(output.write(text.as_buffer()) for _, text in texts)
-            storage.create_dir(posixpath.dirname(target))
+            make_folder(posixpath.dirname(target))
             storage.move(draft, target)
-            yield pa.record_batch({"file_name": [name], "n_bytes": [n_bytes]})
+            return {"file_name": name, "n_bytes": n_bytes}
+
+        written = itertools.starmap(write, itertools.groupby(pieces(), key=lambda piece: piece[0]))
+        while chunk := list(itertools.islice(written, 1000)):
+            yield pa.RecordBatch.from_pylist(chunk)
 
     return write_files

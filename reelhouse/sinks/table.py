@@ -110,6 +110,11 @@ class Table:
         kept = [folder for folder in before.folders if _date_of(folder) not in dates]
         self._commit(before, rows, kept + written, None)
 
+    def compact(self) -> None:
+        """Rewrite the rows of many appends as one commit, so that reading lists fewer folders."""
+        if len(self._manifest().folders) > 1:
+            self.replace(self.read())
+
     def _write(self, before: _Manifest, rows: DataFrame) -> str:
         folder = f"commit={before.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         if self._partition_by:

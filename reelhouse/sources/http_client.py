@@ -69,8 +69,12 @@ class Caller:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
             fetched_at, started = dt.datetime.now(dt.timezone.utc), time.monotonic()
             status, body = self.transport(url)
-            elapsed_ms = int((time.monotonic() - started) * 1000)
-            yield {"fetched_at": fetched_at, "status": status, "elapsed_ms": elapsed_ms, "body": body}
+            yield {
+                "fetched_at": fetched_at,
+                "status": status,
+                "elapsed_ms": int((time.monotonic() - started) * 1000),
+                "body": body,
+            }
             if not _is_transient(status, body):
                 return
 

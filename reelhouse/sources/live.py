@@ -76,7 +76,7 @@ class LiveReplies:
             {
                 "response_id": F.monotonically_increasing_id() + next_id,
                 endpoint.subject: F.col("subject"),
-                "logged_at": F.timestamp_add("MILLISECOND", F.col("elapsed_ms"), F.col("fetched_at")),
+                "logged_at": F.timestamp_millis(F.unix_millis("fetched_at") + F.col("elapsed_ms")),
             }
         )
         archive.append(calls.select(StructType.fromDDL(schemas.TABLES[endpoint.table]).names))

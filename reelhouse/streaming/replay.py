@@ -20,5 +20,5 @@ def _as_stream(spark: SparkSession, data_dir: str, name: str, n_batches: int) ->
     n_files = len(rows.inputFiles())
     if n_files < n_batches:
         n_files, folder = n_batches * max(rows.rdd.getNumPartitions(), 1), work_folder(spark, name)
-        rows.repartition(n_files).write.parquet(folder)
+        rows.repartition(n_files, rows.columns[0]).write.parquet(folder)
     return stream_table(spark, folder, name, files_per_batch=n_files // n_batches)

@@ -70,8 +70,9 @@ class LatestVideoStats(StreamJob):
 
     def plan(self, calls: DataFrame) -> DataFrame:
         replies = usable_replies(calls, schemas.VIDEO_REPLY).dropDuplicates(["response_id"])
-        items = reply_items(replies.withColumn("ids", F.col("reply.items.id")), "response_id", "fetched_at", "ids")
-        is_first_of_its_id = F.array_position("ids", F.col("item.id")) == F.col("item_pos") + 1
+        replies = replies.withColumn("given", F.col("reply.items.id"))
+        items = reply_items(replies, "response_id", "fetched_at", "given")
+        is_first_of_its_id = F.array_position("given", F.col("item.id")) == F.col("item_pos") + 1
         observations = (
             items.where(is_first_of_its_id)
             .select("response_id", "fetched_at", *landing_fields(F.col("item")))

@@ -1,11 +1,12 @@
 """One Spark session for all tests, and the folders of input tables."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from reelhouse.operators import skew
 from tests.awkward_data import AwkwardData
 from tests.tables import write_tables
 
@@ -30,6 +31,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Changes a setting of the session for one test."""
+    changed = []
+    yield lambda key, value: changed.append(key) or spark.conf.set(key, value)
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def hot_above(configure, monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
+    """Makes keys hot above a few rows, and keeps Spark from merging their small ranges again."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return lambda n_rows: monkeypatch.setattr(skew, "HOT_ROWS", n_rows)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables."""

@@ -117,13 +117,13 @@ def test_a_restart_reuses_finished_tasks(spark, tmp_path):
 
 
 def test_a_large_snapshot_lands_in_parts_and_counts_only_when_whole(spark, tmp_path):
-    video_ids = [f"v{n:03d}" for n in range(40)] + ["private"] * 40 + ["last"]
-    extraction = Archive(spark).add_run(1, "a", video_ids).extraction(tmp_path, records_per_file=40)
-    assert [row[2] for row in staged_ids(extraction, tmp_path)] == ["last", *video_ids[:40]]
-    assert [len(records) - 1 for _, records in sorted(landed_files(tmp_path).items())] == [40, 0, 1]
+    video_ids = [f"v{n:03d}" for n in range(50)] + ["private"] * 50 + ["last"]
+    extraction = Archive(spark).add_run(1, "a", video_ids).extraction(tmp_path, batches_per_file=1)
+    assert [row[2] for row in staged_ids(extraction, tmp_path)] == ["last", *video_ids[:50]]
+    assert [len(records) - 1 for _, records in sorted(landed_files(tmp_path).items())] == [50, 0, 1]
 
     unfinished = tmp_path / "landing" / "snapshot_date=2024-03-01" / "2.1-of-2.a.csv"
     unfinished.write_text(",".join(LANDING_COLUMNS) + "\n")
-    assert len(staged_ids(extraction, tmp_path)) == 41
+    assert len(staged_ids(extraction, tmp_path)) == 51
     unfinished.with_name("2.2-of-2.a.csv").write_text('"damaged for this test')
     assert staged_ids(extraction, tmp_path) == []

@@ -90,6 +90,10 @@ def test_snapshot_store_keeps_the_latest_sound_file(spark, tmp_path, monkeypatch
     load(1, rerun, landing_file(4, csv_content([record("late")])), landing_file(6, HEADER, "b"), broken)
     assert held() == [("a", 5, "new"), ("c", None, "seed")]
     assert rows_of(store.summary().select("handle", "n_rows")) == [("a", 1), ("b", 0), ("c", 1)]
+    store.compact()
+    load(1, rerun)
+    assert held() == [("a", 5, "new"), ("c", None, "seed")]
+    assert len(store.ledger.folders()) == 1
     quarantined = store.quarantine.read().select("content", "verdict")
     assert rows_of(quarantined) == [(broken["content"], "bad_quoting")]
 

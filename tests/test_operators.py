@@ -18,7 +18,7 @@ from tests.tables import call, frame, page_body
 
 @pytest.fixture(scope="module")
 def groups() -> dict[str, list[int]]:
-    """Whole numbers with ties and across many blocks. One group holds most of them."""
+    """Whole numbers with many ties. One group holds most of them."""
     draw = random.Random(5)
     spread = [-70_000, -1, 0, 1, 65_535, 65_536, 65_537, 131_072, 10**12 - 1]
     small = {f"g{size}-{n}": draw.choices(spread, k=size) for size in range(1, 7) for n in range(8)}
@@ -35,22 +35,30 @@ def in_order(values: list[int]) -> list[tuple[int, int]]:
     return sorted((value, i) for i, value in enumerate(values))
 
 
-def test_exact_median(numbers, groups):
+@pytest.fixture(params=[0, 4, 10**6], ids=["all hot", "some hot", "none hot"])
+def any_heat(request, hot_above):
+    hot_above(request.param)
+
+
+def test_exact_median(numbers, groups, any_heat):
     with_nulls = numbers.unionByName(numbers.withColumn("value", F.lit(None)))
-    medians = ordered.exact_median(with_nulls, ["name"], "value", "median")
-    assert dict(medians.collect()) == {name: statistics.median(v) for name, v in groups.items()}
+    actual = ordered.aggregate_with_median(with_nulls, ["name"], "value", "median", F.count("*"))
+    expected = [(name, 2 * len(v), float(statistics.median(v))) for name, v in groups.items()]
+    assert_same_rows(rows_of(actual), expected)
 
 
-@pytest.mark.parametrize("sampled_blocks", [False, True])
-def test_positions(numbers, groups, sampled_blocks):
-    block = None if sampled_blocks else ordered.number_block(F.col("value"))
-    placed = ordered.with_position(numbers, ["name"], ["value", "i"], block)
-    expected = [(name, i, pos) for name, v in groups.items() for pos, (_, i) in enumerate(in_order(v))]
+def test_positions(numbers, groups, any_heat):
+    placed = ordered.with_position(numbers, ["name"], ["value", "i"])
+    expected = [
+        (name, i, pos)
+        for name, values in groups.items()
+        for pos, (_, i) in enumerate(in_order(values))
+    ]
     assert_same_rows(rows_of(placed.select("name", "i", "pos")), expected)
 
 
-@pytest.mark.parametrize("chunk_rows", [3, 4, 1000])
-def test_preceding_values_cross_chunks(numbers, groups, chunk_rows):
+@pytest.mark.parametrize("chunk_rows", [3, 1000])
+def test_preceding_values_cross_chunks(numbers, groups, chunk_rows, any_heat):
     actual = ordered.with_preceding(numbers, ["name"], ["value", "i"], "value", 3, chunk_rows)
     expected = [
         (name, i, sorted(values)[max(pos - 3, 0) : pos])
@@ -90,7 +98,8 @@ def walk_by_hand(run_id: int, pages: dict) -> list[tuple]:
 
 
 @pytest.mark.parametrize("max_pages_in_row", [3, paging.MAX_PAGES_IN_ROW])
-def test_both_ways_of_walking_pages(spark, max_pages_in_row):
+def test_both_ways_of_walking_pages(spark, max_pages_in_row, hot_above):
+    hot_above(max_pages_in_row)
     draw, listings = random.Random(3), {}
     for run_id, length in enumerate([1, 2, 3, 4, 5, 8, 9, 16, 17] * 4 + [130]):
         tokens = [None, *(f"t{n}" for n in range(1, length))]

@@ -60,6 +60,14 @@ def test_export_never_takes_the_place_of_a_folder(spark, tmp_path):
     assert files_below(tmp_path) == {"folder/keep": b"kept"}
 
 
+def test_export_to_storage_other_than_the_local_disk(spark, tmp_path, configure):
+    configure("fs.viewfs.mounttable.elsewhere.link./out", tmp_path.as_uri())
+    for n_rows in (30, 3):
+        write_single_csv(spark.range(0, n_rows, 1, 3), "viewfs://elsewhere/out/new/ids.csv")
+    assert (tmp_path / "new" / "ids.csv").read_text() == "id\n0\n1\n2\n"
+    assert [name for name in os.listdir(tmp_path / "new") if not name.startswith(".")] == ["ids.csv"]
+
+
 def test_named_files(spark, tmp_path):
     (tmp_path / "empty.csv").write_text("old")
     (tmp_path / "foreign.txt").write_text("kept")
