@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.endpoints import DEFAULT_BASE_URL
 from reelhouse.plans import exports, staging
 from reelhouse.plans.archive import compact_archive
+from reelhouse.plans.catalog import VideoCatalog
 from reelhouse.plans.extraction import TASKS, Extraction
+from reelhouse.plans.history import VideoHistory
+from reelhouse.plans.snapshot_store import SnapshotStore
 from reelhouse.queries.directory import all_queries
 from reelhouse.sources.archive import ArchivedReplies
+from reelhouse.sources.landing import read_landing_files
 from reelhouse.sources.live import LiveReplies
 from reelhouse.sources.tables import read_call_logs, read_table, stream_table
 from reelhouse.streaming.errors import ErrorWindows
@@ -25,6 +29,8 @@ from reelhouse.streaming.replies import FlattenReplies, LatestVideoStats
 
 Arguments = argparse.Namespace
 
+MERGED_TABLES = {"catalog": VideoCatalog, "history": VideoHistory}
+
 STREAMS = {
     "stage-files": StageLandingFiles,
     "flatten-replies": FlattenReplies,
@@ -70,6 +76,22 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
     staging.backfill(_landed(spark, args), args.target, args.start, args.end)
 
 
+def load_typed(spark: SparkSession, args: Arguments) -> None:
+    """Load the landed history as typed rows, with a quarantine for unreadable values."""
+    staging.load_typed(_landed(spark, args), args.target)
+
+
+def merge(spark: SparkSession, args: Arguments) -> None:
+    """Merge a batch of landed rows into the catalog or the history of versions."""
+    MERGED_TABLES[args.table](spark, args.target).merge(_landed(spark, args), args.batch_id)
+
+
+def load_files(spark: SparkSession, args: Arguments) -> None:
+    """Load landed files into the snapshot store, each replacing its snapshot."""
+    files = read_landing_files(spark, args.landing, args.dates)
+    SnapshotStore(spark, args.target).load(files, args.batch_id)
+
+
 def export_catalog(spark: SparkSession, args: Arguments) -> None:
     """Export the current catalog as one ordered CSV file."""
     exports.export_catalog(_landed(spark, args), args.target, header=not args.no_header)
@@ -161,6 +183,12 @@ def _parser() -> argparse.ArgumentParser:
     history = add(backfill, "data", "target")
     history.add_argument("--start", type=date, default=dt.date.min)
     history.add_argument("--end", type=date, default=dt.date.max)
+    add(load_typed, "data", "target")
+    merging, loading = add(merge, "data", "target"), add(load_files, "landing", "target")
+    merging.add_argument("table", choices=MERGED_TABLES)
+    loading.add_argument("--dates", type=date, nargs="+", help="default: all")
+    for command in (merging, loading):
+        command.add_argument("--batch-id", type=int, required=True, help="grows with each batch")
     add(export_catalog, "data", "target").add_argument("--no-header", action="store_true")
     add(export_channels, "data", "target")
     add(compact, "data", "target")

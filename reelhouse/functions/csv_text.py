@@ -1,7 +1,7 @@
 """The CSV dialect of all landed and published files: RFC 4180 in UTF-8, written with LF.
 
 Spark's own CSV reader repairs bad quoting without saying so. Files from outside are therefore
-judged and split with the patterns below. Their repetitions are possessive, so matching takes
+checked and split with the patterns below. Their repetitions are possessive, so matching takes
 linear time and constant stack however large a file is.
 """
 
@@ -33,7 +33,7 @@ _RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
 
 
 def csv_verdict(content: Column, header: Sequence[str]) -> Column:
-    """Judge the text of a whole file that should have exactly the given columns.
+    """Check the text of a whole file that should have exactly the given columns.
 
     The verdict is ``ok`` or the first fault that applies: ``unreadable``, ``empty``,
     ``bad_quoting``, ``bad_header``, ``bad_field_count``. Blank lines are skipped, lines end in

@@ -6,7 +6,8 @@ columns don't::
     snapshot_date=2024-03-21/4711.1-of-1.~40some.handle.csv
                              file id, part, handle
 
-A plain ``<name>_2024-03-21.csv`` is understood too, as a snapshot of the handle ``<name>``.
+A plain ``<name>_2024-03-21.csv`` is understood too, as a snapshot of the handle ``<name>``. A
+rerun overwrites such a file, so the time it was written serves as its id.
 """
 
 from pyspark.sql import Column
@@ -42,7 +43,7 @@ def landing_file_name(
     )
 
 
-def landing_file_identity(path: Column) -> dict[str, Column]:
+def landing_file_identity(path: Column, written_at: Column) -> dict[str, Column]:
     """What a landing file's path says about it. The date is null for a path of neither form."""
 
     def field(landed_group: int, if_plain: Column) -> Column:
@@ -51,7 +52,7 @@ def landing_file_identity(path: Column) -> dict[str, Column]:
 
     escaped = field(5, F.url_encode(F.regexp_extract(path, _PLAIN, 1)))
     return {
-        "file_id": field(2, F.lit("0")).try_cast("bigint"),
+        "file_id": field(2, F.unix_micros(written_at).cast("string")).try_cast("bigint"),
         "handle": F.try_url_decode(F.translate(F.replace(escaped, F.lit(_FOLD)), "~", "%")),
         "snapshot_date": field(1, F.regexp_extract(path, _PLAIN, 2)).try_cast("date"),
         "part": field(3, F.lit("1")).try_cast("int"),

@@ -1,4 +1,4 @@
-"""Judging landed CSV files and turning the sound ones into records."""
+"""Checking landed CSV files and turning the sound ones into records."""
 
 from collections.abc import Sequence
 
@@ -60,10 +60,10 @@ def validate_files(files: DataFrame) -> DataFrame:
     """
     latest = files.groupBy(*SNAPSHOT).agg(F.max("file_id").alias("latest_id"))
     n_records = (F.size(csv_records(F.col("content"))) - 1).cast("bigint")
-    judged = (
+    checked = (
         with_verdict(files)
         .withColumn("n_records", F.when(is_sound(), n_records))
         .withColumn("content", F.when(~is_sound(), F.col("content")))
     )
     replaced = F.col("file_id") < F.col("latest_id")
-    return lookup(judged, latest, SNAPSHOT).withColumn("replaced", replaced).drop("latest_id")
+    return lookup(checked, latest, SNAPSHOT).withColumn("replaced", replaced).drop("latest_id")

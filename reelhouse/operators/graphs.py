@@ -17,14 +17,14 @@ def component_roots(edges: DataFrame) -> DataFrame:
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so
     a chain of any length takes about a logarithmic number of steps.
     """
-    links = _links(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
+    links = save(_links(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")))
     while not _is_flat(links):
-        links = _small_star(_large_star(links))
+        links = save(_small_star(_large_star(links)))
     return links
 
 
 def _links(pairs: DataFrame) -> DataFrame:
-    return save(pairs.where(F.col("node") != F.col("root")).distinct())
+    return pairs.where(F.col("node") != F.col("root")).distinct()
 
 
 def _least_root(links: DataFrame) -> DataFrame:

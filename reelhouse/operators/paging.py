@@ -18,7 +18,9 @@ from reelhouse.operators.rows import evaluate_once, lookup
 from reelhouse.sinks.scratch import checkpoint, save
 
 LISTING = ("run_id", "playlist_id")
-MAX_PAGES_IN_ROW = 1024
+
+# With 50 ids on each, this many pages make a row of about 5 MB.
+MAX_PAGES_IN_ROW = 4096
 
 _PAGE = ("page_token", "next_token", "announced", "video_ids")
 
@@ -46,11 +48,12 @@ def walk_pages(pages: DataFrame, max_pages_in_row: int = MAX_PAGES_IN_ROW) -> Da
     """
     pages = checkpoint(pages)
     long_listings = pages.groupBy(*LISTING).count().where(F.col("count") > max_pages_in_row)
-    if long_listings.isEmpty():
+    longest = long_listings.agg(F.max("count")).first()[0]
+    if longest is None:
         return _describe(_walk_in_rows(pages), totals_in_windows)
     short, long = (lookup(pages, long_listings, LISTING, how) for how in ("anti", "semi"))
     return _describe(_walk_in_rows(short), totals_in_windows).unionByName(
-        _describe(_walk_by_doubling(save(long)), totals_in_ranges)
+        _describe(_walk_by_doubling(save(long), longest), totals_in_ranges)
     )
 
 
@@ -95,15 +98,15 @@ def _walk_in_rows(pages: DataFrame) -> DataFrame:
     return walked.select(*LISTING, F.col("pos").cast("bigint").alias("page_no"), "col.*")
 
 
-def _walk_by_doubling(pages: DataFrame) -> DataFrame:
+def _walk_by_doubling(pages: DataFrame, longest: int) -> DataFrame:
     """As ``_walk_in_rows``, with joins. A page is known by its ``response_id``."""
     by_token = [*LISTING, "next_token"]
     named = pages.dropna(subset="page_token").withColumn("next_token", F.col("page_token"))
     linked = lookup(pages, named.selectExpr(*by_token, "response_id AS ahead"), by_token, "left")
     first_number = F.when(F.col("page_token").isNull(), F.lit(0).cast("bigint"))
-    state, stride = save(linked.select("response_id", first_number.alias("page_no"), "ahead")), 1
-    while not state.where(F.col("page_no") == stride - 1).isEmpty():
-        state, stride = save(_double_stride(state, stride)), 2 * stride
+    state = save(linked.select("response_id", first_number.alias("page_no"), "ahead"))
+    for step in range((longest - 1).bit_length()):
+        state = save(_double_stride(state, 2**step))
 
     numbers = state.dropna(subset="page_no").select("response_id", "page_no")
     successors = named.join(numbers, "response_id").selectExpr(*by_token, "page_no AS next_page_no")

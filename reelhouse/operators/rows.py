@@ -14,7 +14,8 @@ def top(
 ) -> DataFrame:
     """The first ``n`` rows of each key, numbered from 1 in the column ``place``.
 
-    Spark applies the limit before the shuffle too, so each task sends at most ``n`` rows per key.
+    For an ``n`` up to 1,000 Spark applies the limit before the shuffle too, so each task sends at
+    most ``n`` rows per key.
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     numbered = rows.withColumn(place, number).where(F.col(place) <= n)

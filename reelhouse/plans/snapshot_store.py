@@ -56,11 +56,11 @@ class SnapshotStore:
             least, greatest = files.agg(F.min("file_id"), F.max("file_id")).first()
             recent = self.ledger.read().where(F.col("file_id").between(least, greatest))
             files = files.join(recent, list(FILE_SET), "anti")
-        judged = checkpoint(with_verdict(files))
-        records = file_records(judged.where(is_sound()), FILE_SET)
+        checked = checkpoint(with_verdict(files))
+        records = file_records(checked.where(is_sound()), FILE_SET)
         self._records.append(self._prepare(records), batch_id)
-        self.quarantine.append(judged.where(~is_sound()), batch_id)
-        self.ledger.append(judged.select(*FILE_SET, "verdict"), batch_id)
+        self.quarantine.append(checked.where(~is_sound()), batch_id)
+        self.ledger.append(checked.select(*FILE_SET, "verdict"), batch_id)
 
     def compact(self) -> None:
         """Rewrite the tables in few files and without replaced records. Run it between loads."""

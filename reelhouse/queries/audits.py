@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.reports import calls, coverage, quality
-from reelhouse.sources.tables import read_call_logs, read_table
+from reelhouse.sources.tables import read_call_logs, read_table, read_table_in_parallel
 
 
 def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields present in video replies on each day, and which of them are new."""
-    return calls.field_drift(read_table(spark, data_dir, "video_responses"))
+    return calls.field_drift(read_table_in_parallel(spark, data_dir, "video_responses"))
 
 
 def omitted_videos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty cells and missing-value words in each landing column, per day."""
-    return quality.column_profile(read_table(spark, data_dir, "landing_videos"))
+    return quality.column_profile(read_table_in_parallel(spark, data_dir, "landing_videos"))
 
 
 def duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:

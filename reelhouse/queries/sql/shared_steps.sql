@@ -53,7 +53,7 @@ file_lines AS (
     ) AS fields
   FROM (SELECT file_id, regexp_extract_all(content, '(?:[^"\r\n]|"[^"]*")+') AS lines FROM landing_files)
 ),
-judged_files AS (
+checked_files AS (
   SELECT f.*, n_lines - 1 AS n_records,
     CASE WHEN content IS NULL THEN 'unreadable'
          WHEN regexp_full_match(content, '(\r?\n)*') THEN 'empty'
@@ -80,11 +80,11 @@ file_records AS (
         [regexp_extract(fields[4], '([0-9]+)H', 1), regexp_extract(fields[4], '([0-9]+)M', 1),
          regexp_extract(fields[4], '([0-9]+)S', 1)],
         lambda d: CASE WHEN length(d) <= 12 THEN ('0' || d)::BIGINT END) AS parts
-    FROM judged_files JOIN file_lines USING (file_id)
+    FROM checked_files JOIN file_lines USING (file_id)
     WHERE verdict = 'ok' AND record_no > 0)
 ),
 files_in_force AS (
-  SELECT handle, snapshot_date, max(file_id) AS file_id FROM judged_files WHERE verdict = 'ok' GROUP BY ALL
+  SELECT handle, snapshot_date, max(file_id) AS file_id FROM checked_files WHERE verdict = 'ok' GROUP BY ALL
 ),
 
 -- API calls without copies. reply is null unless the call is usable.

@@ -12,7 +12,7 @@ from reelhouse.plans import exports, staging
 from reelhouse.sinks.scratch import checkpoint, work_folder
 from reelhouse.sinks.storage import Storage
 from reelhouse.sinks.table import Table
-from reelhouse.sources.tables import read_table, table_path
+from reelhouse.sources.tables import read_table, read_table_in_parallel, table_path
 
 
 def stage_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +44,8 @@ def staged_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed rows into a typed table and a quarantine, and return the rows of both."""
-    folder = work_folder(spark, "typed")
-    landed = read_table(spark, data_dir, "landing_videos")
-    loaded = staging.load_typed(landed, f"{folder}/videos", f"{folder}/quarantine")
+    landed = read_table_in_parallel(spark, data_dir, "landing_videos")
+    loaded = staging.load_typed(landed, work_folder(spark, "typed"))
     clean = loaded.rows.drop("title").withColumn("problems", F.lit(""))
     both = clean.unionByName(loaded.rejected.select(clean.columns))
     return both.withColumn("quarantined", F.col("problems") != "")
@@ -61,9 +60,9 @@ def landing_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every landed file. The broken ones are copied to a quarantine."""
-    judged = checkpoint(validate_files(read_table(spark, data_dir, "landing_files")))
-    Table(spark, work_folder(spark, "quarantine")).replace(judged.where(~is_sound()))
-    return judged.select("file_id", *schemas.SNAPSHOT, "verdict", "n_records", "replaced")
+    checked = checkpoint(validate_files(read_table(spark, data_dir, "landing_files")))
+    Table(spark, work_folder(spark, "quarantine")).replace(checked.where(~is_sound()))
+    return checked.select("file_id", *schemas.SNAPSHOT, "verdict", "n_records", "replaced")
 
 
 def landing_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def _with_url(requests: DataFrame, base_url: str) -> DataFrame:
 def failed_calls(logs: Logs) -> DataFrame:
     """Every call that failed, with its cause and whether the request ``recovered`` in the end."""
     error = json_object(F.col("body"), schemas.ERROR_REPLY)["error"]
-    judged = checkpoint(
+    checked = checkpoint(
         decode(all_calls(logs), "kind: string").select(
             *REQUEST,
             "response_id",
@@ -70,11 +70,11 @@ def failed_calls(logs: Logs) -> DataFrame:
             F.when(F.col("status") >= 400, F.get(error["errors"], 0)["reason"]).alias("reason"),
         )
     )
-    requests = judged.groupBy(*REQUEST).agg(
+    requests = checked.groupBy(*REQUEST).agg(
         F.max_by(F.col("failure").isNull(), "response_id").alias("recovered"),
         F.count("failure").alias("n_failures"),
     )
-    failed = judged.where(F.col("failure").isNotNull()).distinct()
+    failed = checked.where(F.col("failure").isNotNull()).distinct()
     reported = lookup(failed, requests.where(F.col("n_failures") > 0), REQUEST)
     details = ("fetched_at", "status", "failure", "reason", "recovered")
     return reported.select("endpoint", "response_id", "run_id", *details)

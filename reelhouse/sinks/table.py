@@ -36,6 +36,11 @@ class Table:
 
     A write may carry a ``batch_id``. The table remembers the highest one, so that a restarted
     job can ask which batches it still has to apply.
+
+    Args:
+        partition_by: The columns that divide a commit into subfolders.
+        rebalance: Whether to shuffle by these first. That gathers each subfolder into few files
+            and still splits a large one; it isn't needed if there are only a few subfolders.
     """
 
     def __init__(
@@ -44,11 +49,13 @@ class Table:
         root: str,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        rebalance: bool = True,
     ):
         self._spark = spark
         self._storage = Storage(spark, root)
         self._partition_by = tuple(partition_by)
         self._format = file_format
+        self._rebalance = rebalance
         self._known: _Manifest | None = None
         self.root = self._storage.absolute(root)
 
@@ -117,8 +124,7 @@ class Table:
 
     def _write(self, before: _Manifest, rows: DataFrame) -> str:
         folder = f"commit={before.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        if self._partition_by:
-            # Gathers each partition into few files, yet splits one that is too large for a task.
+        if self._partition_by and self._rebalance:
             rows = rows.hint("rebalance", *self._partition_by)
         writer = rows.write.format(self._format).options(**_WRITE_OPTIONS[self._format])
         writer.partitionBy(*self._partition_by).save(f"{self.root}/{folder}")

@@ -5,6 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse import schemas
 from reelhouse.endpoints import ENDPOINTS, Endpoint
 
+# Bounds a micro-batch, and with it what the copies of one row can pile onto one task.
+FILES_PER_BATCH = 1000
+
+# Spreads a scan's rows evenly whatever they hold, and in the same way when a task is repeated.
+ROW_IN_FILE = "_metadata.row_index"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -16,16 +22,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_table_in_parallel(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table for costly row-by-row work, shuffled only if its files would leave cores idle."""
+    rows, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if 2 * rows.rdd.getNumPartitions() > n_cores:
+        return rows
+    return rows.repartition(n_cores, ROW_IN_FILE)
+
+
 def read_call_logs(spark: SparkSession, data_dir: str) -> dict[Endpoint, DataFrame]:
     """The archived calls of every endpoint."""
     return {endpoint: read_table(spark, data_dir, endpoint.table) for endpoint in ENDPOINTS}
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of one of the tables in ``schemas.TABLES``, as their files arrive in a folder."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    return spark.readStream.schema(schemas.TABLES[name]).options(**options).parquet(folder)

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.sinks.scratch import work_folder
-from reelhouse.sources.tables import read_table, stream_table, table_path
+from reelhouse.sources.tables import (
+    FILES_PER_BATCH,
+    ROW_IN_FILE,
+    read_table,
+    stream_table,
+    table_path,
+)
 from reelhouse.streaming.job import StreamJob
 
 
 def replay(spark: SparkSession, job: StreamJob, data_dir: str, n_batches: int = 3) -> DataFrame:
-    """Run a new ``job`` over the whole of its input tables, in several batches, and read it."""
+    """Run a new ``job`` over its whole input tables, in ``n_batches`` or more, and read it."""
     streams = [_as_stream(spark, data_dir, name, n_batches) for name in job.inputs]
     job.start(*streams).awaitTermination()
     return job.read()
@@ -20,5 +26,5 @@ def _as_stream(spark: SparkSession, data_dir: str, name: str, n_batches: int) ->
     n_files = len(rows.inputFiles())
     if n_files < n_batches:
         n_files, folder = n_batches * max(rows.rdd.getNumPartitions(), 1), work_folder(spark, name)
-        rows.repartition(n_files, rows.columns[0]).write.parquet(folder)
-    return stream_table(spark, folder, name, files_per_batch=n_files // n_batches)
+        rows.repartition(n_files, ROW_IN_FILE).write.parquet(folder)
+    return stream_table(spark, folder, name, min(n_files // n_batches, FILES_PER_BATCH))

@@ -30,9 +30,9 @@ class FlattenReplies(StreamJob):
         self.quarantine = Table(spark, f"{root}/quarantine")
 
     def plan(self, calls: DataFrame) -> DataFrame:
-        judged = evaluate_once(decode(calls, schemas.VIDEO_REPLY), cause=video_reply_failure())
+        checked = evaluate_once(decode(calls, schemas.VIDEO_REPLY), cause=video_reply_failure())
         # Only rejected replies need their body from here on.
-        slim = judged.withColumn("body", F.when(F.col("cause").isNotNull(), F.col("body")))
+        slim = checked.withColumn("body", F.when(F.col("cause").isNotNull(), F.col("body")))
         return slim.dropDuplicates(["response_id"])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:

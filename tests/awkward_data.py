@@ -10,25 +10,40 @@ import random
 from tests.tables import NOON, call, csv_content, day, landed, landing_file
 
 HANDLES = ["news", "News", "@news", "", "a b*~%41/..", "_hidden", "チャンネル" * 12, "x=1", "Ünï"]
-ODD_IDS = ["-dash", "", "é", "\U0001f600", "￮", "#hash", "a,b", " pad ", "NA", 'q"']
+ODD_IDS = ["-dash", "", "é", "\U0001f600", "\uffee", "#hash", "a,b", " pad ", "NA", 'q"']
 TITLES = [
     *(None, "", " ", "NA", "null", "Same  Title", " same title\t", "SAME\nTITLE", "Émile", "éMILE"),
-    *('say "hi", ok', "two\nlines", "cr\rlf\r\n", "back\\", '\\"', '"', "#1", "￿", "﻿mark", "😱"),
+    *('say "hi", ok', "two\nlines", "cr\rlf\r\n", "back\\", '\\"', '"', "#1"),
+    *("\uffff", "\ufeffmark", "😱"),
 ]
 DURATIONS = [
     *(None, "", "PT", "P", "P0D", "P1DT2H", "P1DT", "pt5s", " PT5S", "PT5S ", "PT5S\n", "PT2.75S"),
-    *("PT-5S", "PT5S3M", "PT1M2M", "PT٣S", "PT0S", "PT60S", "PT61S", "PT4M", "PT20M", "PT1H", "PT1H1S"),
+    *("PT-5S", "PT5S3M", "PT1M2M", "PT٣S"),
+    *("PT0S", "PT60S", "PT61S", "PT4M", "PT20M", "PT1H", "PT1H1S"),
     *("PT999999999999S", "PT0000000000001S", "PT1H9999999999999M", "P0000000000001D", "P1W", "P1M"),
 ]
 TIMES = [
-    *(None, "", "2023-02-30T00:00:00Z", "2023-01-01T24:00:00Z", "2023-01-01T23:59:60Z", "2023-01-01"),
-    *("2023-01-01T00:00:00.5Z", "2023-01-01T00:00:00Z\n", "2023-01-01T00:00:00+00:00", "0000-01-01T00:00:00Z"),
-    *("1969-12-31T23:59:59Z", "1500-01-01T00:00:00Z", "2023-12-31T23:59:59Z", "2024-01-01T00:00:00Z"),
+    *(None, "", "2023-02-30T00:00:00Z", "2023-01-01T24:00:00Z", "2023-01-01T23:59:60Z"),
+    *("2023-01-01", "2023-01-01T00:00:00.5Z", "2023-01-01T00:00:00Z\n"),
+    *("2023-01-01T00:00:00+00:00", "0000-01-01T00:00:00Z", "1969-12-31T23:59:59Z"),
+    *("1500-01-01T00:00:00Z", "2023-12-31T23:59:59Z", "2024-01-01T00:00:00Z"),
+]
+COUNTS = [
+    *(None, "", "0", "0", "007", "-1", "+1", "1.0", "1,200", " 5", "5\n", "٣", "N/A"),
+    *("9" * 12, "1" * 13),
+]
+TAGS = [
+    *(None, "", "  ", "Cat", " cat ", "CAT", "\tcat", "dog", "é", "É"),
+    *("\U0001f600", "\uffee", "fish", "a b"),
+]
+DESCRIPTIONS = [
+    *(None, "", "@news", "see @Other. and\n@ünï"),
+    *("mail@news @... @a.b-c_d, @@x", "@NEWS\t@x=1 @x"),
+]
+BROKEN_BODIES = [
+    *(None, "", "null", "[]", "[{}]", '"text"', "<html>"),
+    *("{} {}", "{},{}", '{"items":[]} x', "{'a':1}"),
 ]
-COUNTS = [None, "", "0", "0", "007", "-1", "+1", "1.0", "1,200", " 5", "5\n", "٣", "N/A", "9" * 12, "1" * 13]
-TAGS = [None, "", "  ", "Cat", " cat ", "CAT", "\tcat", "dog", "é", "É", "\U0001f600", "￮", "fish", "a b"]
-DESCRIPTIONS = [None, "", "@news", "see @Other. and\n@ünï", "mail@news @... @a.b-c_d, @@x", "@NEWS\t@x=1 @x"]
-BROKEN_BODIES = [None, "", "null", "[]", "[{}]", '"text"', "<html>", "{} {}", "{},{}", '{"items":[]} x', "{'a':1}"]
 
 
 class AwkwardData:
@@ -63,7 +78,9 @@ class AwkwardData:
         dates = {handle: [d for d in range(-8, 12) if self._chance(0.8)] for handle in HANDLES}
         for video_id in self._video_ids:
             owner, views = self._mostly("news", HANDLES, 0.6), int(10 ** self._random.uniform(0, 6))
-            published = NOON + dt.timedelta(hours=pick([0, -1, -11, -12, -13, -100]) + 24 * pick(range(-40, 5)))
+            published = NOON + dt.timedelta(
+                hours=pick([0, -1, -11, -12, -13, -100]) + 24 * pick(range(-40, 5))
+            )
             values = {
                 "title": self._mostly(video_id, TITLES, 0.5),
                 "publishedAt": self._mostly(published.strftime("%Y-%m-%dT%H:%M:%SZ"), TIMES),
@@ -74,15 +91,27 @@ class AwkwardData:
                 values["title"] = self._mostly(values["title"], TITLES, 0.08)
                 values["duration"] = self._mostly(values["duration"], DURATIONS, 0.05)
                 for _ in range(pick([0, 1, 1, 1, 1, 1, 1, 2, 3])):
-                    counters = {"viewCount": views, "likeCount": views // 20, "commentCount": views // 90}
-                    row = {**values, **{k: self._mostly(str(n), COUNTS) for k, n in counters.items()}}
+                    counters = {
+                        "viewCount": views,
+                        "likeCount": views // 20,
+                        "commentCount": views // 90,
+                    }
+                    row = {
+                        **values,
+                        **{k: self._mostly(str(n), COUNTS) for k, n in counters.items()},
+                    }
                     row["title"] = self._mostly(row["title"], TITLES, 0.03)
                     row["publishedAt"] = self._mostly(row["publishedAt"], TIMES, 0.05)
                     rows.append(landed(0, video_id, on, self._mostly(owner, HANDLES, 0.03), **row))
-        late = {(handle, day(d)): self._mostly(0, [2, 5]) for handle in HANDLES for d in range(-8, 12)}
-        rows.sort(
-            key=lambda r: r["snapshot_date"].toordinal() + late[r["handle"], r["snapshot_date"]] + self._random.random()
-        )
+        late = {
+            (handle, day(d)): self._mostly(0, [2, 5]) for handle in HANDLES for d in range(-8, 12)
+        }
+
+        def loaded_at(row: dict) -> float:
+            date = row["snapshot_date"]
+            return date.toordinal() + late[row["handle"], date] + self._random.random()
+
+        rows.sort(key=loaded_at)
         return [{**row, "row_id": 4001 * index - 9000} for index, row in enumerate(rows)]
 
     def _files(self) -> list[dict]:
@@ -100,19 +129,27 @@ class AwkwardData:
             lambda text: text + 'a"b,,,,,,\n',
             lambda text: text + '"a"b,,,,,,\n',
             lambda text: text + "1,2,3,4,5,6,7,8\n",
-            lambda text: "﻿" + text,
+            lambda text: "\ufeff" + text,
             lambda text: text.replace("title", "Title", 1),
             lambda text: text.replace("commentCount", "commentCount,extra", 1),
             lambda text: text[: self._random.randrange(len(text))],
         ]
         for file_id in range(1, 120):
             records = [
-                [pick(self._video_ids), pick(TITLES), pick(TIMES), pick(DURATIONS), *(pick(COUNTS) for _ in range(3))]
+                [
+                    pick(self._video_ids),
+                    pick(TITLES),
+                    pick(TIMES),
+                    pick(DURATIONS),
+                    *(pick(COUNTS) for _ in range(3)),
+                ]
                 for _ in range(pick([0, 1, 5, 12]))
             ]
             quoting = pick([csv.QUOTE_MINIMAL, csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
             text = csv_content(records, quoting=quoting, lineterminator=pick(["\n", "\r\n"]))
-            file = landing_file(file_id, self._mostly(str, damages, 0.4)(text), pick(HANDLES), pick(range(9, 15)))
+            file = landing_file(
+                file_id, self._mostly(str, damages, 0.4)(text), pick(HANDLES), pick(range(9, 15))
+            )
             files.append({**file, "arrived_at": NOON + dt.timedelta(hours=pick(range(9)))})
         return files
 
@@ -120,8 +157,17 @@ class AwkwardData:
         """Archive a request's attempts: none, one or several, some failed, some of them twice."""
         pick = self._random.choice
         text = json.dumps(body, indent=pick([None, 1]), ensure_ascii=self._chance(0.5))
-        error = json.dumps({"error": {"errors": pick([[], [{"reason": "quotaExceeded"}, {"reason": "x"}]])}})
-        failures = [(None, None), (None, text), (403, error), (429, error), (400, "<html>"), (500, text)]
+        error = json.dumps(
+            {"error": {"errors": pick([[], [{"reason": "quotaExceeded"}, {"reason": "x"}]])}}
+        )
+        failures = [
+            (None, None),
+            (None, text),
+            (403, error),
+            (429, error),
+            (400, "<html>"),
+            (500, text),
+        ]
         failures += [(200, text[:-1]), *((200, broken) for broken in BROKEN_BODIES)]
         good = (pick([200, 200, 304]), pick(["", " \n"]) + text)
         attempts = self._mostly([good], [[], [pick(failures)], [good, pick(failures)]], 0.06)
@@ -137,17 +183,36 @@ class AwkwardData:
             return [self._without_some(element, probability) for element in value]
         if not isinstance(value, dict):
             return copy.copy(value)
-        kept = {k: self._without_some(v, probability) for k, v in value.items() if not self._chance(probability)}
+        kept = {
+            k: self._without_some(v, probability)
+            for k, v in value.items()
+            if not self._chance(probability)
+        }
         return {key: None if self._chance(probability) else field for key, field in kept.items()}
 
     def _run(self, run_id: int) -> dict:
         pick = self._random.choice
-        started = NOON + dt.timedelta(days=pick([0, 1, 3]), hours=pick([0, 11]), minutes=pick([0, 45]))
-        run = {"run_id": run_id, "handle": pick(HANDLES), "run_date": started.date(), "started_at": started}
+        started = NOON + dt.timedelta(
+            days=pick([0, 1, 3]), hours=pick([0, 11]), minutes=pick([0, 45])
+        )
+        run = {
+            "run_id": run_id,
+            "handle": pick(HANDLES),
+            "run_date": started.date(),
+            "started_at": started,
+        }
         run["clock"], playlist_id = started, pick(["UU1", "UU2", "uu1", "U U&=*~é"])
-        channel = {"id": f"UC{self._random.randrange(150)}", "contentDetails": {"relatedPlaylists": {"uploads": playlist_id}}}
+        channel = {
+            "id": f"UC{self._random.randrange(150)}",
+            "contentDetails": {"relatedPlaylists": {"uploads": playlist_id}},
+        }
         items = self._mostly([channel], [[], [channel, {"id": "second"}], [{}, channel]])
-        self._log("channel_responses", run, self._without_some({"items": items}, 0.01), handle=run["handle"])
+        self._log(
+            "channel_responses",
+            run,
+            self._without_some({"items": items}, 0.01),
+            handle=run["handle"],
+        )
         for playlist in self._mostly([playlist_id], [[playlist_id, "other"]]):
             listed = self._pages(run, playlist)
             for start in range(0, len(listed), 50):
@@ -156,21 +221,37 @@ class AwkwardData:
 
     def _pages(self, run: dict, playlist_id: str) -> list[str]:
         pick, listed = self._random.choice, []
-        tokens = [None, *self._random.sample(["", "t1", "T1", "t 2", "t+/=", "null"], pick([0, 0, 1, 2, 5]))]
+        tokens = [
+            None,
+            *self._random.sample(["", "t1", "T1", "t 2", "t+/=", "null"], pick([0, 0, 1, 2, 5])),
+        ]
         last = self._mostly(None, ["nowhere", *tokens[1:]])
         for token, next_token in zip(tokens, [*tokens[1:], last]):
             video_ids = self._random.choices(self._video_ids, k=pick([0, 3, 3, 20, 50]))
             listed += video_ids
             body = {
-                "items": [{"id": "entry", "contentDetails": {"videoId": video_id}} for video_id in video_ids],
+                "items": [
+                    {"id": "entry", "contentDetails": {"videoId": video_id}}
+                    for video_id in video_ids
+                ],
                 "pageInfo": {"totalResults": pick([0, 3, len(set(listed))])},
                 "nextPageToken": next_token,
             }
             request = {"playlist_id": playlist_id, "page_token": token}
-            self._log("playlist_responses", run, self._without_some(body, self._mostly(0, [0.1], 0.1)), **request)
+            self._log(
+                "playlist_responses",
+                run,
+                self._without_some(body, self._mostly(0, [0.1], 0.1)),
+                **request,
+            )
         if self._chance(0.2):
-            stray = {"items": [{"contentDetails": {"videoId": "stray"}}], "nextPageToken": tokens[-1]}
-            self._log("playlist_responses", run, stray, playlist_id=playlist_id, page_token="unreachable")
+            stray = {
+                "items": [{"contentDetails": {"videoId": "stray"}}],
+                "nextPageToken": tokens[-1],
+            }
+            self._log(
+                "playlist_responses", run, stray, playlist_id=playlist_id, page_token="unreachable"
+            )
         return listed
 
     def _details(self, run: dict, video_ids: list[str]) -> None:
@@ -191,7 +272,9 @@ class AwkwardData:
             "categoryId": pick([None, "1", "22", "unknown", ""]),
             "description": pick(DESCRIPTIONS),
             "tags": pick([None, [], self._random.choices(TAGS, k=4), [video_id, *TAGS]]),
-            "thumbnails": {s: {"url": pick([s, s, None]), "width": pick([None, 120, 480])} for s in sizes},
+            "thumbnails": {
+                s: {"url": pick([s, s, None]), "width": pick([None, 120, 480])} for s in sizes
+            },
             "defaultLanguage": pick([None, "", "de"]),
             "defaultAudioLanguage": pick([None, "en", "EN"]),
         }
@@ -202,8 +285,14 @@ class AwkwardData:
             "licensedContent": pick([None, True, False]),
             "contentRating": pick([None, {}, {"board": "r"}, {"board": None}]),
         }
-        counters = {name: self._mostly(str(pick(range(99))), COUNTS) for name in ("viewCount", "likeCount")}
-        extras = [{"etag": '{"looks": "like an object"}'}, {"Snippet": [{"a": 1}]}, {"snippet.title": 1.5}]
+        counters = {
+            name: self._mostly(str(pick(range(99))), COUNTS) for name in ("viewCount", "likeCount")
+        }
+        extras = [
+            {"etag": '{"looks": "like an object"}'},
+            {"Snippet": [{"a": 1}]},
+            {"snippet.title": 1.5},
+        ]
         return {
             "id": video_id,
             "snippet": snippet,

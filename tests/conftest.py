@@ -14,7 +14,8 @@ from tests.tables import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
+        # As on a cluster, a task that fails gets another attempt.
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC and not on a whole hour, so a result that depends on the zone goes wrong.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")

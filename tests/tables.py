@@ -49,9 +49,16 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def landed(row_id: int, video_id: str, on: int = 0, handle: str = "a", **values: str | None) -> dict:
+def landed(
+    row_id: int, video_id: str, on: int = 0, handle: str = "a", **values: str | None
+) -> dict:
     """A row of ``landing_videos``."""
-    plain = {"title": "t", "publishedAt": "2024-01-01T00:00:00Z", "duration": "PT1S", "viewCount": "1"}
+    plain = {
+        "title": "t",
+        "publishedAt": "2024-01-01T00:00:00Z",
+        "duration": "PT1S",
+        "viewCount": "1",
+    }
     identity = {"row_id": row_id, "handle": handle, "snapshot_date": day(on), "video_id": video_id}
     return {**identity, **plain, **values}
 
@@ -80,7 +87,11 @@ def read_csv_file(path: Path) -> list[list[str]]:
 
 
 def channel_body(playlist_id: str | None, channel_id: str = "UC1") -> dict:
-    return {"items": [{"id": channel_id, "contentDetails": {"relatedPlaylists": {"uploads": playlist_id}}}]}
+    return {
+        "items": [
+            {"id": channel_id, "contentDetails": {"relatedPlaylists": {"uploads": playlist_id}}}
+        ]
+    }
 
 
 def page_body(video_ids: Iterable[str | None], next_token: str | None = None) -> dict:
@@ -98,7 +109,11 @@ def video_item(video_id: str | None, title: str | None = "t", **snippet: object)
 
 
 def call(
-    response_id: int, run_id: int, body: dict | str | None, status: int | None = 200, **request: object
+    response_id: int,
+    run_id: int,
+    body: dict | str | None,
+    status: int | None = 200,
+    **request: object,
 ) -> dict:
     """A row of one of the three call logs."""
     return {

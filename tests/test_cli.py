@@ -5,12 +5,14 @@ import shutil
 import pytest
 
 from reelhouse import cli
+from reelhouse.plans.catalog import VideoCatalog
+from reelhouse.plans.snapshot_store import SnapshotStore
 from reelhouse.queries import sql
 from reelhouse.sinks.table import Table
 from reelhouse.sources.tables import table_path
 from reelhouse.streaming.milestones import ViewMilestones
-from tests.comparing import assert_matches_sql, sql_rows
-from tests.tables import day, read_csv_file
+from tests.comparing import assert_matches_sql, rows_of, sql_rows
+from tests.tables import csv_content, day, read_csv_file, record
 
 
 @pytest.fixture
@@ -27,7 +29,9 @@ def test_replay_then_stage(spark, run, awkward_dir, tmp_path):
     assert_matches_sql(staged, awkward_dir, sql.statement("extract_and_stage_job"))
 
     run(f"stage-wide --date {day(0)} --landing {tmp_path}/landing --target {tmp_path}/wide.csv")
-    assert len(read_csv_file(tmp_path / "wide.csv")) - 1 == staged["snapshot_date"].to_pylist().count(day(0))
+    assert len(
+        read_csv_file(tmp_path / "wide.csv")
+    ) - 1 == staged["snapshot_date"].to_pylist().count(day(0))
 
 
 def test_backfill_of_a_range(spark, run, awkward_dir, tmp_path):
@@ -35,9 +39,27 @@ def test_backfill_of_a_range(spark, run, awkward_dir, tmp_path):
     assert Table(spark, str(tmp_path)).dates() == {day(1), day(2)}
 
 
+def test_merge(spark, run, awkward_dir, tmp_path):
+    run(f"merge catalog --data {awkward_dir} --target {tmp_path} --batch-id 0")
+    catalog = VideoCatalog(spark, str(tmp_path)).read().toArrow()
+    assert_matches_sql(catalog, awkward_dir, sql.statement("catalog_upsert_job"))
+
+
+def test_load_files_from_a_folder(spark, run, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for batch_id, on in enumerate([0, 1, 1]):
+        content = csv_content([record(f"v{batch_id}")])
+        (tmp_path / "landing" / f"news_{day(on)}.csv").write_text(content)
+        run(f"load-files --landing {tmp_path}/landing --target {tmp_path} --batch-id {batch_id}")
+    held = SnapshotStore(spark, str(tmp_path)).read().select("handle", "snapshot_date", "video_id")
+    assert rows_of(held) == [("news", day(0), "v0"), ("news", day(1), "v2")]
+
+
 def test_export_without_header(run, awkward_dir, tmp_path):
     run(f"export-catalog --data {awkward_dir} --target {tmp_path}/catalog.csv --no-header")
-    video_ids = sorted(v for (v,) in sql_rows(awkward_dir, "SELECT DISTINCT video_id FROM landing_videos"))
+    video_ids = sorted(
+        v for (v,) in sql_rows(awkward_dir, "SELECT DISTINCT video_id FROM landing_videos")
+    )
     assert [fields[0] for fields in read_csv_file(tmp_path / "catalog.csv")] == video_ids
 
 

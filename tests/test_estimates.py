@@ -32,7 +32,9 @@ def log_error(pairs) -> float:
 def test_distinct_videos_are_within_five_percent(spark, data_dir):
     seen = sql_rows(data_dir, "SELECT snapshot_date, video_id FROM landing_videos")
     result = estimates.approx_distinct_videos(spark, data_dir).collect()
-    assert {row.snapshot_date: row.n_rows for row in result} == collections.Counter(d for d, _ in seen)
+    assert {
+        row.snapshot_date: row.n_rows for row in result
+    } == collections.Counter(d for d, _ in seen)
     for date, _, *estimated in result:
         for estimate, days in zip(estimated, (1, 7, math.inf)):
             truth = len({video_id for d, video_id in seen if 0 <= (date - d).days < days})
@@ -41,7 +43,9 @@ def test_distinct_videos_are_within_five_percent(spark, data_dir):
 
 def test_stored_sketches_answer_any_range_and_take_reruns(spark, tmp_path):
     def videos(on, start, end):
-        return spark.range(start, end).select(F.lit(day(on)).alias("snapshot_date"), F.hex("id").alias("video_id"))
+        return spark.range(start, end).select(
+            F.lit(day(on)).alias("snapshot_date"), F.hex("id").alias("video_id")
+        )
 
     stored = sketches.DailyVideoSketches(spark, str(tmp_path))
     stored.update(videos(0, 0, 200_000).union(videos(1, 0, 900_000)))
@@ -59,7 +63,9 @@ def test_percentiles_are_lengths_near_their_place(spark, data_dir):
             lengths[year].append(length)
             lengths[None].append(length)
     result = estimates.approx_duration_quantiles(spark, data_dir).collect()
-    assert {row.year: row.n_videos for row in result} == {year: len(v) for year, v in lengths.items()}
+    assert {row.year: row.n_videos for row in result} == {
+        year: len(v) for year, v in lengths.items()
+    }
     for year, n, *estimated in result:
         assert estimated == sorted(estimated)
         for estimate, p in zip(estimated, sketches.PERCENTILES.values()):
@@ -82,16 +88,20 @@ def test_frequent_tags(spark, data_dir):
 
 def test_frequent_tags_among_more_rare_ones_than_the_sketch_holds(spark):
     common = F.floor(F.sqrt(F.col("id") % 40_000)).cast("string")
-    videos = spark.range(200_000).select(F.array(common, F.concat(F.lit("rare"), "id")).alias("tags"))
+    videos = spark.range(200_000).select(
+        F.array(common, F.concat(F.lit("rare"), "id")).alias("tags")
+    )
     counts = dict(videos.select(F.explode("tags")).groupBy("col").count().collect())
     assert_frequent_tags(tags.frequent_tags(videos).collect(), counts)
 
 
 def test_forecast_covers_every_video_with_a_base(spark, data_dir):
     backtest = estimates.view_gain_forecast(spark, data_dir)
-    expected = """SELECT b.video_id, b.views, a.views FROM video_days b
-                  LEFT JOIN video_days a ON a.video_id = b.video_id AND a.snapshot_date = b.snapshot_date + 7
-                  WHERE b.views IS NOT NULL AND b.snapshot_date = (SELECT max(snapshot_date) - 7 FROM typed)"""
+    expected = """
+        SELECT b.video_id, b.views, a.views FROM video_days b
+        LEFT JOIN video_days a ON a.video_id = b.video_id AND a.snapshot_date = b.snapshot_date + 7
+        WHERE b.views IS NOT NULL AND b.snapshot_date = (SELECT max(snapshot_date) - 7 FROM typed)
+    """
     assert_same_rows(rows_of(backtest.drop("predicted_views")), exact(data_dir, expected))
     assert all(0 <= row.predicted_views < math.inf for row in backtest.collect())
 
@@ -103,20 +113,31 @@ def test_forecast_beats_no_change_without_seeing_the_last_week(spark, sample_dir
     error = log_error((row.predicted_views, row.actual_views) for row in tested)
     no_change = log_error((row.base_views, row.actual_views) for row in tested)
     assert error < 0.8 * no_change
-    assert tuple(forecast.forecast_errors(backtest).first()) == pytest.approx((len(tested), error, no_change))
+    assert tuple(
+        forecast.forecast_errors(backtest).first()
+    ) == pytest.approx((len(tested), error, no_change))
 
-    last_week = F.col("snapshot_date") > F.date_sub(F.lit(history.agg(F.max("snapshot_date")).first()[0]), 7)
+    last_week = F.col("snapshot_date") > F.date_sub(
+        F.lit(history.agg(F.max("snapshot_date")).first()[0]), 7
+    )
     altered = {"viewCount": "5", "publishedAt": "2001-01-01T00:00:00Z"}
-    other = history.withColumns({c: F.when(last_week, v).otherwise(F.col(c)) for c, v in altered.items()})
-    predictions = (rows_of(b.select("video_id", "predicted_views")) for b in (backtest, forecast.backtest_views(other)))
+    other = history.withColumns(
+        {c: F.when(last_week, v).otherwise(F.col(c)) for c, v in altered.items()}
+    )
+    predictions = (
+        rows_of(b.select("video_id", "predicted_views"))
+        for b in (backtest, forecast.backtest_views(other))
+    )
     assert next(predictions) == next(predictions)
 
 
 def test_likes_are_estimated_for_every_video_with_views(spark, data_dir):
     imputed = estimates.like_count_imputation(spark, data_dir).cache()
-    expected = """SELECT video_id, CASE WHEN likes IS NULL THEN 'hidden'
-                    WHEN right(video_id, 1) IN ('A', 'E', 'I') THEN 'test' ELSE 'train' END, views, likes
-                  FROM current_videos WHERE views IS NOT NULL"""
+    expected = """
+        SELECT video_id, CASE WHEN likes IS NULL THEN 'hidden'
+          WHEN right(video_id, 1) IN ('A', 'E', 'I') THEN 'test' ELSE 'train' END, views, likes
+        FROM current_videos WHERE views IS NOT NULL
+    """
     assert_same_rows(rows_of(imputed.drop("predicted_likes")), exact(data_dir, expected))
     assert all(0 <= row.predicted_likes <= row.views for row in imputed.collect())
 
@@ -137,18 +158,24 @@ def test_likes_beat_one_rate_for_all_without_seeing_test_likes(spark, sample_dir
 
 @pytest.mark.parametrize("like_counts", [[None], ["5"], ["5", "5", None]])
 def test_likes_with_next_to_nothing_to_learn_from(spark, like_counts):
-    rows = [landed(n, f"v{n}", viewCount="10", likeCount=count) for n, count in enumerate(like_counts)]
+    rows = [
+        landed(n, f"v{n}", viewCount="10", likeCount=count) for n, count in enumerate(like_counts)
+    ]
     imputed = likes.impute_likes(frame(spark, "landing_videos", rows)).collect()
-    assert [row.predicted_likes for row in imputed] == pytest.approx([int(like_counts[0] or 0)] * len(rows))
+    assert [
+        row.predicted_likes for row in imputed
+    ] == pytest.approx([int(like_counts[0] or 0)] * len(rows))
 
 
 def test_every_video_gets_a_known_category(spark, data_dir):
     classified = estimates.category_classifier(spark, data_dir).cache()
-    expected = """WITH labelled AS (
-                    SELECT video_id, if(right(video_id, 1) IN ('A', 'E', 'I'), 'test', 'train') AS role,
-                      item->>'$.snippet.categoryId' AS category FROM latest_items WHERE category IS NOT NULL)
-                  SELECT * FROM labelled UNION ALL
-                  SELECT video_id, 'unlabelled', NULL FROM current_videos ANTI JOIN labelled USING (video_id)"""
+    expected = """
+        WITH labelled AS (
+          SELECT video_id, if(right(video_id, 1) IN ('A', 'E', 'I'), 'test', 'train') AS role,
+            item->>'$.snippet.categoryId' AS category FROM latest_items WHERE category IS NOT NULL)
+        SELECT * FROM labelled UNION ALL
+        SELECT video_id, 'unlabelled', NULL FROM current_videos ANTI JOIN labelled USING (video_id)
+    """
     assert_same_rows(rows_of(classified.drop("predicted")), exact(data_dir, expected))
     rows = classified.collect()
     assert {row.predicted for row in rows} <= {row.category for row in rows if row.role == "train"}
@@ -156,39 +183,67 @@ def test_every_video_gets_a_known_category(spark, data_dir):
 
 def test_categories_beat_the_most_common_one(spark, sample_dir):
     rows = estimates.category_classifier(spark, sample_dir).collect()
-    ((commonest, _),) = collections.Counter(r.category for r in rows if r.role == "train").most_common(1)
+    ((commonest, _),) = collections.Counter(
+        r.category for r in rows if r.role == "train"
+    ).most_common(1)
     test = [row for row in rows if row.role == "test"]
-    assert np.mean([r.predicted == r.category for r in test]) > np.mean([r.category == commonest for r in test]) + 0.2
+    assert np.mean(
+        [r.predicted == r.category for r in test]
+    ) > np.mean([r.category == commonest for r in test]) + 0.2
 
 
 def test_categories_ignore_case_and_cope_with_missing_titles(spark):
-    labelled = [("v1", "goal match", "sport"), ("v2", "soup", "food"), ("v3", None, "food"), ("vA", "goal", "secret")]
-    items = [video_item(video_id, title, categoryId=category) for video_id, title, category in labelled]
+    labelled = [
+        ("v1", "goal match", "sport"),
+        ("v2", "soup", "food"),
+        ("v3", None, "food"),
+        ("vA", "goal", "secret"),
+    ]
+    items = [
+        video_item(video_id, title, categoryId=category) for video_id, title, category in labelled
+    ]
     calls = frame(spark, "video_responses", [call(1, 1, {"items": items}, ids="v")])
-    others = frame(spark, "landing_videos", [landed(1, "loud", title="GOAL MATCH"), landed(2, "none", title=None)])
-    predicted = dict(categories.classify_videos(calls, others).select("video_id", "predicted").collect())
+    others = frame(
+        spark,
+        "landing_videos",
+        [landed(1, "loud", title="GOAL MATCH"), landed(2, "none", title=None)],
+    )
+    predicted = dict(
+        categories.classify_videos(calls, others).select("video_id", "predicted").collect()
+    )
     assert (predicted["v1"], predicted["loud"], predicted["none"]) == ("sport", "sport", "food")
     assert "secret" not in predicted.values()
 
 
 def test_segments_describe_every_channel(spark, data_dir):
-    expected = """SELECT handle, count(*), avg(ln(1 + views)), avg(ln(1 + length_seconds)) FROM current_videos
-                  WHERE views IS NOT NULL AND length_seconds IS NOT NULL GROUP BY handle"""
+    expected = """
+        SELECT handle, count(*), avg(ln(1 + views)), avg(ln(1 + length_seconds)) FROM current_videos
+        WHERE views IS NOT NULL AND length_seconds IS NOT NULL GROUP BY handle
+    """
     segmented = estimates.channel_segments(spark, data_dir)
     assert_same_rows(rows_of(segmented.drop("segment")), exact(data_dir, expected))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tight(spark, scale):
-    rows = estimates.channel_segments(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale)).collect()
+    rows = estimates.channel_segments(
+        spark, os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    ).collect()
     points = np.array([(math.log(row.n_videos), row.log_views, row.log_length) for row in rows])
-    points, segment = (points - points.mean(0)) / points.std(0), np.array([row.segment for row in rows])
+    points, segment = (points - points.mean(0)) / points.std(0), np.array(
+        [row.segment for row in rows]
+    )
     assert set(segment) == set(range(5))
-    distances = np.stack([((points - points[segment == s].mean(0)) ** 2).sum(1) for s in range(5)], 1)
+    distances = np.stack(
+        [((points - points[segment == s].mean(0)) ** 2).sum(1) for s in range(5)], 1
+    )
     assert np.mean(distances.argmin(1) == segment) >= 0.95
     assert distances[np.arange(len(rows)), segment].sum() <= 0.55 * (points**2).sum()
 
 
 def test_identical_channels_share_a_segment(spark):
     rows = [landed(n, f"v{n}", handle=f"h{n}") for n in range(3)]
-    assert {row.segment for row in segments.segment_channels(frame(spark, "landing_videos", rows)).collect()} == {0}
+    assert {
+        row.segment
+        for row in segments.segment_channels(frame(spark, "landing_videos", rows)).collect()
+    } == {0}

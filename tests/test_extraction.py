@@ -25,7 +25,9 @@ class Archive:
         log.append(call(len(log), run_id, body, status, **request))
 
     def add_run(self, run_id, handle, video_ids, on=0, title="t"):
-        self.runs.append({"run_id": run_id, "handle": handle, "run_date": day(on), "started_at": NOON})
+        self.runs.append(
+            {"run_id": run_id, "handle": handle, "run_date": day(on), "started_at": NOON}
+        )
         self.answer(CHANNELS, run_id, channel_body("UU"), handle=handle)
         self.answer(PLAYLIST_ITEMS, run_id, page_body(video_ids), playlist_id="UU")
         for start in range(0, len(video_ids), 50):
@@ -36,8 +38,12 @@ class Archive:
 
     def extraction(self, folder: Path, work="work", **options):
         runs = frame(self.spark, "extract_runs", self.runs)
-        logs = {endpoint: frame(self.spark, endpoint.table, log) for endpoint, log in self.logs.items()}
-        return Extraction(runs, ArchivedReplies(logs, runs), f"{folder}/{work}", f"{folder}/landing", **options)
+        logs = {
+            endpoint: frame(self.spark, endpoint.table, log) for endpoint, log in self.logs.items()
+        }
+        return Extraction(
+            runs, ArchivedReplies(logs, runs), f"{folder}/{work}", f"{folder}/landing", **options
+        )
 
 
 def landed_files(folder: Path) -> dict[str, list[list[str]]]:
@@ -58,8 +64,12 @@ def test_each_failure_is_reported_and_lands_nothing(spark, tmp_path):
     archive.answer(PLAYLIST_ITEMS, 3, None, status=None, playlist_id="UU")
     archive.answer(PLAYLIST_ITEMS, 4, page_body(["a", None]), playlist_id="UU")
     for token in (None, "again"):
-        archive.answer(PLAYLIST_ITEMS, 5, page_body([], "again"), playlist_id="UU", page_token=token)
-    archive.answer(VIDEOS, 6, {"items": [video_item("a"), video_item("unasked", title=None)]}, ids="a")
+        archive.answer(
+            PLAYLIST_ITEMS, 5, page_body([], "again"), playlist_id="UU", page_token=token
+        )
+    archive.answer(
+        VIDEOS, 6, {"items": [video_item("a"), video_item("unasked", title=None)]}, ids="a"
+    )
     archive.answer(VIDEOS, 7, "{}", status=403, ids="a")
     archive.answer(PLAYLIST_ITEMS, 8, page_body(["never asked for"]), playlist_id="UU")
 
@@ -78,21 +88,27 @@ def test_each_failure_is_reported_and_lands_nothing(spark, tmp_path):
         (8, "details", "no_reply"),
     ]
     assert rows_of(extraction.records().select("pos", "video_id")) == [(0, "b"), (2, "a"), (3, "b")]
-    records = [[video_id, 'x, "y"\n', "2024-01-01T00:00:00Z", "PT1M1S", "7", "", ""] for video_id in "bab"]
+    records = [
+        [video_id, 'x, "y"\n', "2024-01-01T00:00:00Z", "PT1M1S", "7", "", ""] for video_id in "bab"
+    ]
     name = "snapshot_date=2024-03-01/1.1-of-1.~40good.csv"
     assert landed_files(tmp_path) == {name: [list(LANDING_COLUMNS), *records]}
     assert b"\r" not in (tmp_path / "landing" / name).read_bytes()
 
 
 def test_a_rerun_replaces_only_its_own_snapshot(spark, tmp_path):
-    first = Archive(spark).add_run(1, "a", ["old"]).add_run(2, "A", ["old"]).add_run(3, "b", ["old"])
+    first = Archive(spark).add_run(
+        1, "a", ["old"]
+    ).add_run(2, "A", ["old"]).add_run(3, "b", ["old"])
     staged_ids(first.add_run(4, "a", ["old"], on=1).extraction(tmp_path, "first"), tmp_path)
 
     rerun = Archive(spark).add_run(5, "a", ["new"]).add_run(6, "b", []).add_run(7, "A", ["lost"])
     rerun.answer(VIDEOS, 7, None, status=500, ids="lost")
     expected = [("A", day(0), "old"), ("a", day(0), "new"), ("a", day(1), "old")]
     assert staged_ids(rerun.extraction(tmp_path, "second"), tmp_path) == expected
-    assert landed_files(tmp_path)["snapshot_date=2024-03-01/6.1-of-1.b.csv"] == [list(LANDING_COLUMNS)]
+    assert landed_files(tmp_path)["snapshot_date=2024-03-01/6.1-of-1.b.csv"] == [
+        list(LANDING_COLUMNS)
+    ]
 
 
 def test_a_restart_reuses_finished_tasks(spark, tmp_path):

@@ -57,7 +57,18 @@ def test_lenient_length(evaluate):
 
 def test_strict_length(evaluate):
     valid = {"P0D": 0, "P2DT4H": 187200, "PT1H5S": 3605, "PT90M": 5400}
-    invalid = ["P", "PT", "P1DT", "PT5S3M", "PT1.5S", "PT5S\n", "P1W", "P1M", "PT" + "1" * 13 + "S", None]
+    invalid = [
+        "P",
+        "PT",
+        "P1DT",
+        "PT5S3M",
+        "PT1.5S",
+        "PT5S\n",
+        "P1W",
+        "P1M",
+        "PT" + "1" * 13 + "S",
+        None,
+    ]
     assert_cases(evaluate, durations.strict_seconds, {**valid, **dict.fromkeys(invalid)})
 
 
@@ -72,21 +83,57 @@ def test_formatting_then_parsing_gives_the_length_back(evaluate, lengths):
 
 
 def test_counters(evaluate):
-    spoiled = [None, "", " 5", "5 ", "5\n", "+5", "-1", "12.0", "1,200", "1e3", "N/A", "٣", "0" * 13]
+    spoiled = [
+        None,
+        "",
+        " 5",
+        "5 ",
+        "5\n",
+        "+5",
+        "-1",
+        "12.0",
+        "1,200",
+        "1e3",
+        "N/A",
+        "٣",
+        "0" * 13,
+    ]
     cases = {"0": 0, "007": 7, "9" * 12: 10**12 - 1, **dict.fromkeys(spoiled)}
     assert_cases(evaluate, values.counter, cases)
 
 
 def test_times_must_be_real_and_exactly_written(evaluate):
-    real = ["2024-02-29T23:59:59Z", "1969-12-31T23:59:59Z", "0001-01-01T00:00:00Z", "1582-10-10T05:00:00Z"]
+    real = [
+        "2024-02-29T23:59:59Z",
+        "1969-12-31T23:59:59Z",
+        "0001-01-01T00:00:00Z",
+        "1582-10-10T05:00:00Z",
+    ]
     others = [
-        *("2023-02-29T00:00:00Z", "2024-13-01T00:00:00Z", "2024-00-01T00:00:00Z", "0000-01-01T00:00:00Z"),
-        *("2024-01-01T24:00:00Z", "2024-01-01T00:60:00Z", "2024-01-01T00:00:60Z", "2024-01-01T00:00:00"),
-        *("2024-01-01 00:00:00Z", "2024-01-01T00:00:00.0Z", "2024-01-01T00:00:00Z\n", "2024-1-1T0:0:0Z"),
+        *(
+            "2023-02-29T00:00:00Z",
+            "2024-13-01T00:00:00Z",
+            "2024-00-01T00:00:00Z",
+            "0000-01-01T00:00:00Z",
+        ),
+        *(
+            "2024-01-01T24:00:00Z",
+            "2024-01-01T00:60:00Z",
+            "2024-01-01T00:00:60Z",
+            "2024-01-01T00:00:00",
+        ),
+        *(
+            "2024-01-01 00:00:00Z",
+            "2024-01-01T00:00:00.0Z",
+            "2024-01-01T00:00:00Z\n",
+            "2024-1-1T0:0:0Z",
+        ),
     ]
     instants = {written: dt.datetime.fromisoformat(written[:-1] + "+00:00") for written in real}
     seconds = {written: int(instant.timestamp()) for written, instant in instants.items()}
-    assert_cases(evaluate, lambda c: F.unix_seconds(values.utc_time(c)), {**seconds, **dict.fromkeys(others)})
+    assert_cases(
+        evaluate, lambda c: F.unix_seconds(values.utc_time(c)), {**seconds, **dict.fromkeys(others)}
+    )
     dates = {written: instant.date() for written, instant in instants.items()}
     assert_cases(evaluate, lambda c: values.utc_date(values.utc_time(c)), dates)
     hours = {written: instant.hour for written, instant in instants.items()}
@@ -96,15 +143,31 @@ def test_times_must_be_real_and_exactly_written(evaluate):
 def test_only_one_complete_object_is_json(evaluate):
     # Deliberately damaged bodies, made up for this test.
     damaged = [
-        *(None, "", "null", "12", '"a"', '[{"a":"x"}]', '{"a":"x"', '{"a":"x","b":[1,', '{"a":"x",}'),
+        *(
+            None,
+            "",
+            "null",
+            "12",
+            '"a"',
+            '[{"a":"x"}]',
+            '{"a":"x"',
+            '{"a":"x","b":[1,',
+            '{"a":"x",}',
+        ),
         *('{"a":"x"} x', '{"a":"x"}{}', '{"a":"x"},{}', '{"a":"x"}]}', "{'a':'x'}", '{"b":NaN}'),
     ]
-    sound = {"{}": {"a": None}, ' {"A":"y","a":"\\u00e9"}\n': {"a": "é"}, '{"damage":1,"a":""}': {"a": ""}}
-    assert_cases(evaluate, lambda c: json_object(c, "a: string"), {**sound, **dict.fromkeys(damaged)})
+    sound = {
+        "{}": {"a": None},
+        ' {"A":"y","a":"\\u00e9"}\n': {"a": "é"},
+        '{"damage":1,"a":""}': {"a": ""},
+    }
+    assert_cases(
+        evaluate, lambda c: json_object(c, "a: string"), {**sound, **dict.fromkeys(damaged)}
+    )
 
 
 def verdict_by_hand(content: str) -> str:
-    """Judge a file with the header ``a,a``, one character at a time."""
+    """Check a file with the header ``a,a``, one character at a time."""
     records, fields, field, state = [], [], "", "start"
     for char in content.replace("\r\n", "\n") + "\n":
         if state == "quoted":
@@ -174,7 +237,8 @@ def test_landing_file_names_carry_the_snapshot(evaluate):
         return file_names.landing_file_name(handle, F.lit(DAY), F.lit(-7), F.lit(2), F.lit(3))
 
     def identity(handle):
-        fields = file_names.landing_file_identity(F.concat(F.lit("/landing/"), name(handle)))
+        path = F.concat(F.lit("/landing/"), name(handle))
+        fields = file_names.landing_file_identity(path, F.current_timestamp())
         return F.struct(*(value.alias(key) for key, value in fields.items()))
 
     fixed = {"file_id": -7, "snapshot_date": DAY, "part": 2, "n_parts": 3}

@@ -24,7 +24,7 @@ from tests.tables import HEADER, csv_content, day, frame, landed, landing_file,
 
 
 def stop_at_commit(patch, number: int, after: bool = False) -> None:
-    """Make the given table commit, counted from 1, the last thing that happens or the first not to."""
+    """Stop just before or ``after`` the given table commit, counted from 1."""
     commit, numbers = Table._commit, itertools.count(1)
 
     def stopping(table, *arguments):
@@ -38,9 +38,14 @@ def stop_at_commit(patch, number: int, after: bool = False) -> None:
 
 
 @pytest.mark.parametrize(
-    "merged_table, name", [(VideoCatalog, "catalog_upsert_job"), (VideoHistory, "video_history_merge")]
+    "merged_table, name", [
+        (VideoCatalog, "catalog_upsert_job"),
+        (VideoHistory, "video_history_merge"),
+    ]
 )
-def test_merges_take_scrambled_and_repeated_batches(spark, awkward_dir, tmp_path, monkeypatch, merged_table, name):
+def test_merges_take_scrambled_and_repeated_batches(
+    spark, awkward_dir, tmp_path, monkeypatch, merged_table, name
+):
     rows = read_table(spark, awkward_dir, "landing_videos")
     batches = [rows.where(F.pmod(F.hash("row_id"), F.lit(3)) == n) for n in (2, 0, 1, 2)]
     merged_table(spark, str(tmp_path)).merge(batches[0], 0)
@@ -78,7 +83,9 @@ def test_snapshot_store_keeps_the_latest_sound_file(spark, tmp_path, monkeypatch
         return rows_of(store.read().select("handle", "file_id", "video_id"))
 
     store = SnapshotStore(spark, str(tmp_path))
-    store.start_from(frame(spark, "landing_videos", [landed(n, "seed", handle=h) for n, h in enumerate("abc")]))
+    store.start_from(
+        frame(spark, "landing_videos", [landed(n, "seed", handle=h) for n, h in enumerate("abc")])
+    )
     rerun = landing_file(5, csv_content([record("new")]))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_at_commit(patch, 2)
@@ -87,7 +94,13 @@ def test_snapshot_store_keeps_the_latest_sound_file(spark, tmp_path, monkeypatch
 
     load(0, rerun)
     broken = landing_file(7, '"damaged for this test', "c")
-    load(1, rerun, landing_file(4, csv_content([record("late")])), landing_file(6, HEADER, "b"), broken)
+    load(
+        1,
+        rerun,
+        landing_file(4, csv_content([record("late")])),
+        landing_file(6, HEADER, "b"),
+        broken,
+    )
     assert held() == [("a", 5, "new"), ("c", None, "seed")]
     assert rows_of(store.summary().select("handle", "n_rows")) == [("a", 1), ("b", 0), ("c", 1)]
     store.compact()
@@ -103,7 +116,9 @@ def deliver(data_dir: str, inbox: Path, names: tuple[str, ...], share: int) -> N
     for name in names:
         table = pq.read_table(table_path(data_dir, name))
         (inbox / name).mkdir(parents=True, exist_ok=True)
-        pq.write_table(table.take(list(range(share, len(table), 3))), inbox / name / f"{share}.parquet")
+        pq.write_table(
+            table.take(list(range(share, len(table), 3))), inbox / name / f"{share}.parquet"
+        )
 
 
 @pytest.mark.parametrize(
@@ -120,13 +135,17 @@ def deliver(data_dir: str, inbox: Path, names: tuple[str, ...], share: int) -> N
 def test_streams_resume_after_stops(spark, awkward_dir, tmp_path, monkeypatch, stream_job, name):
     def run():
         job = stream_job(spark, f"{tmp_path}/job")
-        job.start(*(stream_table(spark, f"{tmp_path}/{n}", n) for n in job.inputs)).awaitTermination()
+        job.start(
+            *(stream_table(spark, f"{tmp_path}/{n}", n) for n in job.inputs)
+        ).awaitTermination()
         return job
 
     # One batch stops before anything is stored, and the next just after its first table is.
     for share, after in enumerate([False, True]):
         deliver(awkward_dir, tmp_path, stream_job.inputs, share)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="for this test"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="for this test"
+        ):
             stop_at_commit(patch, 1, after)
             run()
         if not after:
@@ -136,7 +155,9 @@ def test_streams_resume_after_stops(spark, awkward_dir, tmp_path, monkeypatch, s
     assert_matches_sql(job.read().toArrow(), awkward_dir, sql.statement(name))
 
     if stream_job is FlattenReplies:
-        rejected = """SELECT response_id, body FROM calls WHERE endpoint = 'videos' AND (reply IS NULL
-                      OR response_id IN (SELECT response_id FROM video_items WHERE NOT complete))"""
+        rejected = """
+            SELECT response_id, body FROM calls WHERE endpoint = 'videos' AND (reply IS NULL
+              OR response_id IN (SELECT response_id FROM video_items WHERE NOT complete))
+        """
         quarantine = job.quarantine.read().dropna(subset="cause").select("response_id", "body")
         assert rows_of(quarantine) == sql_rows(awkward_dir, sql.with_shared_steps(rejected))

@@ -7,6 +7,7 @@ import urllib.parse
 import urllib.request
 
 import pytest
+from pyspark import TaskContext
 
 from reelhouse.endpoints import CHANNELS, ENDPOINTS, PLAYLIST_ITEMS, VIDEOS
 from reelhouse.plans.extraction import Extraction
@@ -37,7 +38,9 @@ def test_transport_adds_the_key_and_a_timeout(answer_with):
 
 def test_transport_keeps_the_key_out_of_error_bodies(answer_with):
     def refuse(url, timeout):
-        raise urllib.error.HTTPError(url, 403, "no", {}, io.BytesIO(f"{url} {MADE_UP_KEY}".encode()))
+        raise urllib.error.HTTPError(
+            url, 403, "no", {}, io.BytesIO(f"{url} {MADE_UP_KEY}".encode())
+        )
 
     answer_with(refuse)
     assert HttpTransport()("https://x?a=1") == (403, "https://x?a=1&key=REDACTED REDACTED")
@@ -95,10 +98,17 @@ def made_up_api(journal: str):
             handle = query["forHandle"]
             return (200, channel.replace("<id>", handle[1:])) if handle[0] == "@" else (404, "{}")
         if "id" in query:
-            return 200, json.dumps({"items": [json.loads(item.replace("<id>", v)) for v in query["id"].split(",")]})
+            return 200, json.dumps(
+                {"items": [json.loads(item.replace("<id>", v)) for v in query["id"].split(",")]}
+            )
         size, start = int(query["playlistId"]), int(query.get("pageToken", 0))
-        listed = [json.loads(entry.replace("<id>", f"{size}-{n}")) for n in range(start, min(start + 50, size))]
-        return 200, json.dumps({"items": listed, "nextPageToken": str(start + 50) if start + 50 < size else None})
+        listed = [
+            json.loads(entry.replace("<id>", f"{size}-{n}"))
+            for n in range(start, min(start + 50, size))
+        ]
+        return 200, json.dumps(
+            {"items": listed, "nextPageToken": str(start + 50) if start + 50 < size else None}
+        )
 
     return transport
 
@@ -120,6 +130,22 @@ def test_live_extraction_makes_and_archives_each_call_once(spark, tmp_path):
 
     source.calls(CHANNELS, runs)
     archived = {endpoint: source.archive(endpoint).read() for endpoint in ENDPOINTS}
-    counts = {endpoint: calls.select("response_id").distinct().count() for endpoint, calls in archived.items()}
+    counts = {
+        endpoint: calls.select("response_id").distinct().count()
+        for endpoint, calls in archived.items()
+    }
     assert counts == {CHANNELS: 2 * 4, PLAYLIST_ITEMS: 2 * 5, VIDEOS: 2 * 4}
     assert len(journal.read_text().splitlines()) == sum(counts.values())
+
+
+def test_a_lost_task_leaves_no_trace_in_the_archive(spark, tmp_path):
+    def transport(url):
+        if TaskContext.get().attemptNumber() == 0 and url.endswith("=h150"):
+            raise SystemError("task lost for this test")
+        return 200, "{}"
+
+    source = LiveReplies(spark, str(tmp_path), Caller(transport), concurrency=1)
+    requests = spark.range(200).selectExpr("id AS run_id", "concat('h', id) AS handle")
+    archived = source.calls(CHANNELS, requests)
+    assert sorted(rows_of(archived.select("run_id"))) == [(n,) for n in range(200)]
+    assert archived.select("response_id").distinct().count() == 200

@@ -76,7 +76,9 @@ def test_lookup_matches_null_keys_only_with_each_other(spark):
 
 @pytest.mark.parametrize("n_ids, n_batches", [(0, 0), (1, 1), (50, 1), (51, 2), (904, 19)])
 def test_batches_reproduce_the_list(spark, n_ids, n_batches):
-    entries = spark.range(n_ids).selectExpr("1 AS run_id", "id AS pos", "string(id % 70) AS video_id")
+    entries = spark.range(n_ids).selectExpr(
+        "1 AS run_id", "id AS pos", "string(id % 70) AS video_id"
+    )
     batches = batch_ids(entries.repartition(5), ["run_id"]).orderBy("batch_no").collect()
     assert [batch.batch_no for batch in batches] == list(range(n_batches))
     assert ",".join(batch.ids for batch in batches) == ",".join(str(n % 70) for n in range(n_ids))
@@ -110,10 +112,17 @@ def test_both_ways_of_walking_pages(spark, max_pages_in_row, hot_above):
             del pages[draw.choice(tokens)]
         listings[run_id] = pages
     calls = [
-        (run_id, token, page_body(*page)) for run_id, pages in listings.items() for token, page in pages.items()
+        (
+            run_id,
+            token,
+            page_body(*page),
+        ) for run_id, pages in listings.items() for token, page in pages.items()
     ]
     draw.shuffle(calls)
-    log = (call(n, run, body, playlist_id="p", page_token=token) for n, (run, token, body) in enumerate(calls))
+    log = (
+        call(n, run, body, playlist_id="p", page_token=token)
+        for n, (run, token, body) in enumerate(calls)
+    )
 
     pages = paging.usable_pages(frame(spark, "playlist_responses", log))
     walked = paging.walk_pages(pages, max_pages_in_row).cache()
@@ -127,16 +136,28 @@ def test_both_ways_of_walking_pages(spark, max_pages_in_row, hot_above):
 
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(200), 200)
-    edges = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 560)), (700, 700), (801, 800), (800, 801)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((999, n) for n in range(500, 560)),
+        (700, 700),
+        (801, 800),
+        (800, 801),
+    ]
     roots = component_roots(spark.createDataFrame(edges, "a int, b int"))
-    expected = {**dict.fromkeys(range(1, 200), 0), **dict.fromkeys([*range(501, 560), 999], 500), 801: 800}
+    expected = {
+        **dict.fromkeys(range(1, 200), 0),
+        **dict.fromkeys([*range(501, 560), 999], 500),
+        801: 800,
+    }
     assert sorted(map(tuple, roots.collect())) == sorted(expected.items())
 
 
 @pytest.mark.parametrize("iterations", [1, 7, 20])
 def test_page_rank_equals_plain_iteration(spark, iterations):
     draw = random.Random(4)
-    edges = {(draw.randrange(12), draw.randrange(30)) for _ in range(60)} | {(40, 41), (41, 40), (42, 0)}
+    edges = {
+        (draw.randrange(12), draw.randrange(30)) for _ in range(60)
+    } | {(40, 41), (41, 40), (42, 0)}
     nodes = {node for edge in edges for node in edge}
     out_degree = collections.Counter(source for source, _ in edges)
     scores = dict.fromkeys(nodes, 1 / len(nodes))
@@ -144,7 +165,9 @@ def test_page_rank_equals_plain_iteration(spark, iterations):
         stranded = sum(scores[node] for node in nodes - set(out_degree)) / len(nodes)
         inflow = {n: sum(scores[s] / out_degree[s] for s, t in edges if t == n) for n in nodes}
         scores = {n: 0.15 / len(nodes) + 0.85 * (inflow[n] + stranded) for n in nodes}
-    ranked = page_rank(spark.createDataFrame(list(edges), "source int, target int"), iterations, 0.85)
+    ranked = page_rank(
+        spark.createDataFrame(list(edges), "source int, target int"), iterations, 0.85
+    )
     assert dict(ranked.select("node", "score").collect()) == pytest.approx(scores, rel=1e-9)
 
 

@@ -21,14 +21,19 @@ def files_below(folder: Path) -> dict[str, bytes]:
 
 def failing(rows):
     """The same rows, but computing them fails in a task."""
-    return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "made to fail").isNull())
+    return rows.repartition(2).where(
+        F.assert_true(F.spark_partition_id() < 0, "made to fail").isNull()
+    )
 
 
 def test_single_file_has_the_exact_bytes(spark, tmp_path):
     titles = ["$1,000", 'say "hi"', "a\r\nb", " pad ", "back\\", "é😱", "", None, "NA"]
     rows = spark.createDataFrame(list(enumerate(titles)), "`n,` int, title string").repartition(4)
     write_single_csv(rows, str(tmp_path / "new" / "folder" / "out.csv"), order_by=["`n,`"])
-    text = '"n,",title\n0,"$1,000"\n1,"say ""hi"""\n2,"a\r\nb"\n3, pad \n4,back\\\n5,é😱\n6,\n7,\n8,NA\n'
+    text = (
+        '"n,",title\n0,"$1,000"\n1,"say ""hi"""\n2,"a\r\nb"\n'
+        "3, pad \n4,back\\\n5,é😱\n6,\n7,\n8,NA\n"
+    )
     assert files_below(tmp_path) == {"new/folder/out.csv": text.encode()}
 
 
@@ -65,7 +70,9 @@ def test_export_to_storage_other_than_the_local_disk(spark, tmp_path, configure)
     for n_rows in (30, 3):
         write_single_csv(spark.range(0, n_rows, 1, 3), "viewfs://elsewhere/out/new/ids.csv")
     assert (tmp_path / "new" / "ids.csv").read_text() == "id\n0\n1\n2\n"
-    assert [name for name in os.listdir(tmp_path / "new") if not name.startswith(".")] == ["ids.csv"]
+    assert [
+        name for name in os.listdir(tmp_path / "new") if not name.startswith(".")
+    ] == ["ids.csv"]
 
 
 def test_named_files(spark, tmp_path):
@@ -77,7 +84,11 @@ def test_named_files(spark, tmp_path):
     )
     written = write_named_csv_files(files, records, ["id"], str(tmp_path))
     long = "".join(f"{line}\n" for line in ["id", *reversed(range(25_000))]).encode()
-    assert files_below(tmp_path) == {"empty.csv": b"id\n", "foreign.txt": b"kept", "sub/long.csv": long}
+    assert files_below(tmp_path) == {
+        "empty.csv": b"id\n",
+        "foreign.txt": b"kept",
+        "sub/long.csv": long,
+    }
     assert sorted(os.listdir(tmp_path)) == ["empty.csv", "foreign.txt", "sub"]
     assert dict(written.collect()) == {"empty.csv": 3, "sub/long.csv": len(long)}
 
@@ -122,7 +133,9 @@ def test_replacing_dates_touches_no_others(spark, tmp_path):
 def test_upserts_are_folded_together(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"], max_deltas=2)
     for batch_id, keys in enumerate(["abc", "b", "cd", "a", "d"]):
-        table.upsert(spark.createDataFrame([(key, batch_id) for key in keys], "key string, n int"), batch_id)
+        table.upsert(
+            spark.createDataFrame([(key, batch_id) for key in keys], "key string, n int"), batch_id
+        )
     assert rows_of(table.read()) == [("a", 3), ("b", 1), ("c", 2), ("d", 4)]
     assert len(table.table.folders()) == 2
 

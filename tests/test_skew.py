@@ -66,7 +66,9 @@ def test_the_records_of_a_large_file_are_spread(spark, hot_above):
     files = [landing_file(n, csv_content(record(f"v{i}") for i in range(n))) for n in (2, 500)]
     records = file_records(frame(spark, "landing_files", files), ["file_id"], large_bytes=1000)
     rows = records.select("file_id", "record_no", "video_id", F.spark_partition_id()).collect()
-    assert sorted(row[:3] for row in rows) == [(n, i + 1, f"v{i}") for n in (2, 500) for i in range(n)]
+    assert sorted(row[:3] for row in rows) == [
+        (n, i + 1, f"v{i}") for n in (2, 500) for i in range(n)
+    ]
     assert len({row[3] for row in rows if row.file_id == 500}) > 4
 
 

@@ -20,7 +20,11 @@ def landing(tmp_path) -> str:
     files = {
         "snapshot_date=2024-03-01/1.1-of-1.a.csv": csv_content([record("replaced")]),
         "snapshot_date=2024-03-01/10.1-of-1.a.csv": csv_content(
-            [record("a1", "NA", "PT1H2M3S"), record("live", duration="P0D"), record("a2", ' "x",\r\n')]
+            [
+                record("a1", "NA", "PT1H2M3S"),
+                record("live", duration="P0D"),
+                record("a2", ' "x",\r\n'),
+            ]
         ),
         "snapshot_date=2024-03-01/2.1-of-1.b.csv": csv_content([record("replaced")]),
         "snapshot_date=2024-03-01/3.1-of-1.b.csv": HEADER + '\n"unclosed',
@@ -45,7 +49,9 @@ def test_wide_staging_publishes_one_file_and_reports_broken_ones(spark, landing,
         ["a1", "NA", "2024-01-01T00:00:00Z", "PT1H2M3S", "1", "", "3", "1", "2", "3", "3723"],
         ["a2", ' "x",\r\n', "2024-01-01T00:00:00Z", "PT1S", "1", "", "3", "0", "0", "1", "1"],
     ]
-    assert rows_of(staged.rejected.select("handle", "verdict")) == [("b", "bad_quoting"), ("d", "unreadable")]
+    assert rows_of(
+        staged.rejected.select("handle", "verdict")
+    ) == [("b", "bad_quoting"), ("d", "unreadable")]
     assert "2024-01-01T00:00:00Z" in capsys.readouterr().err
 
     staging.stage_wide(spark, day(1), landing, str(target))
@@ -96,8 +102,11 @@ def test_backfill_skips_finished_dates_and_redoes_a_half_written_one(spark, tmp_
 
 
 def test_quarantined_rows_keep_their_text(spark, tmp_path):
-    rows = [landed(1, "clean"), landed(2, "spoiled", viewCount="1,200", likeCount="", duration="P0D")]
-    loaded = staging.load_typed(frame(spark, "landing_videos", rows), f"{tmp_path}/a", f"{tmp_path}/b")
+    rows = [
+        landed(1, "clean"),
+        landed(2, "spoiled", viewCount="1,200", likeCount="", duration="P0D"),
+    ]
+    loaded = staging.load_typed(frame(spark, "landing_videos", rows), str(tmp_path))
     assert rows_of(loaded.rows.select("video_id", "views", "likes")) == [("clean", 1, None)]
     assert rows_of(loaded.rejected.select("video_id", "viewCount", "problems")) == [
         ("spoiled", "1,200", "duration,viewCount,likeCount")
@@ -109,7 +118,9 @@ def test_landing_a_day_without_records_clears_it(spark, tmp_path):
     exports.land_days(records, str(tmp_path))
     exports.land_days(records.limit(0), str(tmp_path), [day(1)])
     read_back = exports.read_landed_days(spark, str(tmp_path))
-    assert rows_of(read_back.select("snapshot_name", "video_id")) == [("video_data_2024-03-01.csv", "kept")]
+    assert rows_of(
+        read_back.select("snapshot_name", "video_id")
+    ) == [("video_data_2024-03-01.csv", "kept")]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -123,14 +134,24 @@ def test_channel_files_hold_each_handles_staged_rows(spark, request, folder):
 
     exported = channel_csv_export(spark, data_dir)
     summaries = [
-        (handle, len(rows), sum(row[2] or 0 for row in rows), *(rows[i][0] or None if rows else None for i in (0, -1)))
+        (
+            handle,
+            len(rows),
+            sum(row[2] or 0 for row in rows),
+            *(rows[i][0] or None if rows else None for i in (0, -1)),
+        )
         for handle, rows in expected.items()
     ]
     assert_same_rows(rows_of(exported.drop("path")), summaries)
-    paths = {handle: Path(path.removeprefix("file:")) for handle, path in exported.select("handle", "path").collect()}
+    paths = {
+        handle: Path(path.removeprefix("file:"))
+        for handle, path in exported.select("handle", "path").collect()
+    }
     assert len({str(path).lower() for path in paths.values()}) == len(expected)
     assert set(next(iter(paths.values())).parent.iterdir()) == set(paths.values())
     for handle, path in paths.items():
         header, *records = read_csv_file(path)
         assert header == list(schemas.NARROW_COLUMNS)
-        assert [fields[:2] for fields in records] == [[row[0], row[1] or ""] for row in expected[handle]]
+        assert [fields[:2] for fields in records] == [
+            [row[0], row[1] or ""] for row in expected[handle]
+        ]
