@@ -17,7 +17,8 @@ from reelhouse.operators.skew import by_key_size
 from reelhouse.schemas import COUNTERS
 
 VIDEO = ("video_id",)
-CHANNEL_VIDEO = ("handle", "video_id")
+# The id comes first because sorts are fastest when their first key tells most rows apart.
+CHANNEL_VIDEO = ("video_id", "handle")
 
 
 def with_typed_values(landed: DataFrame) -> DataFrame:

@@ -39,6 +39,12 @@ def extract_and_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_and_stage(_replayed(spark, data_dir, folder), f"{folder}/staged").rows
 
 
+def extraction_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that land nothing, each with the task that failed and the cause."""
+    extraction = _replayed(spark, data_dir, work_folder(spark, "extract"))
+    return extraction.run(through="details").failures()
+
+
 def uploads_playlist_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's channel and uploads playlist, or why its handle didn't resolve."""
     runs = read_table(spark, data_dir, "extract_runs").select("run_id", "handle")

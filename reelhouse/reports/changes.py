@@ -73,7 +73,8 @@ def absence_spans(landed: DataFrame) -> DataFrame:
         lookup(gaps, snapshot_calendar(landed), ["handle"])
         .where(end > start)
         .select(
-            *CHANNEL_VIDEO,
+            "handle",
+            "video_id",
             F.get("dates", start).alias("missing_from"),
             F.get("dates", end - 1).alias("missing_to"),
             (end - start).alias("n_snapshots"),

@@ -24,6 +24,7 @@ class ErrorWindows(StreamJob):
     """
 
     inputs = tuple(endpoint.table for endpoint in ENDPOINTS)
+    unused_columns = ("body",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str, max_lateness: str | None = None):

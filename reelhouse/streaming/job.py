@@ -1,5 +1,6 @@
 """What all streaming jobs share: progress tracking and exactly-once upserts."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -10,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from reelhouse.operators.rows import newest
 from reelhouse.sinks.table import Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query whose progress, state and output all lie below ``root``.
@@ -20,6 +24,8 @@ class StreamJob(ABC):
 
     # The input tables that ``plan`` takes as streams, in order.
     inputs: tuple[str, ...]
+    # The columns of these tables that it does without.
+    unused_columns: tuple[str, ...] = ()
     output_mode = "append"
 
     def __init__(self, root: str):
@@ -37,17 +43,35 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last stored batch."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at intervals such as ``"1 minute"``, or else until the backlog is done."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, max_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume the job.
+
+        Args:
+            every: An interval such as ``"1 minute"``. Without one, the job ends with its backlog.
+            max_partitions: Lowers the session's number of shuffle partitions for this job. Its
+                state keeps the number of its first start, and each costs files in every batch.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.plan(*streams)
             .writeStream.foreachBatch(self.write)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
-            .start()
         )
+        settings = streams[0].sparkSession.conf
+        # A query copies the session's settings as it starts, so they are changed only until then.
+        with _starting:
+            usual = int(settings.get(_PARTITIONS))
+            if max_partitions is None or max_partitions >= usual:
+                return writer.start()
+            settings.set(_PARTITIONS, max_partitions)
+            try:
+                return writer.start()
+            finally:
+                settings.set(_PARTITIONS, usual)
 
 
 def drain(batch: DataFrame) -> None:

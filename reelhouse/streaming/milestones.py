@@ -20,6 +20,7 @@ class ViewMilestones(StreamJob):
     """
 
     inputs = ("landing_videos",)
+    unused_columns = ("handle", "title", "publishedAt", "duration", "likeCount", "commentCount")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):

@@ -15,16 +15,17 @@ from reelhouse.streaming.job import StreamJob
 
 def replay(spark: SparkSession, job: StreamJob, data_dir: str, n_batches: int = 3) -> DataFrame:
     """Run a new ``job`` over its whole input tables, in ``n_batches`` or more, and read it."""
-    streams = [_as_stream(spark, data_dir, name, n_batches) for name in job.inputs]
-    job.start(*streams).awaitTermination()
+    streams, n_splits = [], 0
+    for name in job.inputs:
+        rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
+        n_files, own_splits = len(rows.inputFiles()), max(rows.rdd.getNumPartitions(), 1)
+        if n_files < n_batches:
+            # A batch consists of whole files, so a table of too few is spread over more first.
+            n_files, folder = n_batches * own_splits, work_folder(spark, name)
+            rows.repartition(n_files, ROW_IN_FILE).drop(*job.unused_columns).write.parquet(folder)
+        files_per_batch = min(n_files // n_batches, FILES_PER_BATCH)
+        streams.append(stream_table(spark, folder, name, files_per_batch))
+        n_splits += own_splits
+    worthwhile = max(n_splits, spark.sparkContext.defaultParallelism)
+    job.start(*streams, max_partitions=worthwhile).awaitTermination()
     return job.read()
-
-
-def _as_stream(spark: SparkSession, data_dir: str, name: str, n_batches: int) -> DataFrame:
-    """A batch consists of whole files, so a table of too few files is spread over more first."""
-    rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    n_files = len(rows.inputFiles())
-    if n_files < n_batches:
-        n_files, folder = n_batches * max(rows.rdd.getNumPartitions(), 1), work_folder(spark, name)
-        rows.repartition(n_files, ROW_IN_FILE).write.parquet(folder)
-    return stream_table(spark, folder, name, min(n_files // n_batches, FILES_PER_BATCH))

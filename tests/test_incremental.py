@@ -18,6 +18,7 @@ from reelhouse.streaming.errors import ErrorWindows
 from reelhouse.streaming.files import StageLandingFiles
 from reelhouse.streaming.matching import ListingDetailMatch
 from reelhouse.streaming.milestones import ViewMilestones
+from reelhouse.streaming.replay import replay
 from reelhouse.streaming.replies import FlattenReplies, LatestVideoStats
 from tests.comparing import assert_matches_sql, rows_of, sql_rows
 from tests.tables import HEADER, csv_content, day, frame, landed, landing_file, record
@@ -161,3 +162,13 @@ def test_streams_resume_after_stops(spark, awkward_dir, tmp_path, monkeypatch, s
         """
         quarantine = job.quarantine.read().dropna(subset="cause").select("response_id", "body")
         assert rows_of(quarantine) == sql_rows(awkward_dir, sql.with_shared_steps(rejected))
+
+
+def test_a_small_replay_keeps_small_state_and_the_session_as_it_was(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 500)
+    replay(session, ViewMilestones(session, str(tmp_path)), awkward_dir)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list((tmp_path / "progress" / "commits").glob("[0-9]"))) == 3
+    state = list((tmp_path / "progress" / "state" / "0").glob("[0-9]*"))
+    assert len(state) == spark.sparkContext.defaultParallelism
