@@ -1,5 +1,5 @@
 """DataFrame transformations that the jobs and reports are made of.
 
 One channel, video or run may hold a large share of all rows. Operators therefore use a plain
-window only where the calendar or a fixed block size bounds the partition.
+window only where the calendar or a check of the key's size bounds the partition.
 """

@@ -14,7 +14,7 @@ from reelhouse.functions.durations import length_seconds
 from reelhouse.functions.values import counter, utc_date, utc_time
 from reelhouse.operators.rows import newest
 from reelhouse.operators.skew import by_key_size
-from reelhouse.schemas import COUNTERS
+from reelhouse.schemas import COUNTERS, SNAPSHOT
 
 VIDEO = ("video_id",)
 # The id comes first because sorts are fastest when their first key tells most rows apart.
@@ -41,7 +41,7 @@ def current_videos(landed: DataFrame) -> DataFrame:
 
 def snapshot_videos(landed: DataFrame) -> DataFrame:
     """Each snapshot's videos without repeats, with typed values."""
-    return with_typed_values(_without_repeats(landed, CHANNEL_VIDEO))
+    return with_typed_values(newest(landed, [*SNAPSHOT, "video_id"], "row_id"))
 
 
 def daily_rows(landed: DataFrame, owner: Sequence[str] = VIDEO) -> DataFrame:

@@ -9,7 +9,6 @@ from reelhouse.functions.values import counter
 from reelhouse.operators.files import file_records, is_sound, with_verdict
 from reelhouse.operators.rows import lookup
 from reelhouse.schemas import LANDING_COLUMNS, SNAPSHOT
-from reelhouse.sinks.scratch import checkpoint
 from reelhouse.sinks.table import Table
 from reelhouse.sources.landing import FILE_SET
 
@@ -17,13 +16,13 @@ from reelhouse.sources.landing import FILE_SET
 class SnapshotStore:
     """Holds, for each handle and date, the records of the sound file with the highest id.
 
-    Loading only appends: records to one table, broken files to a quarantine, and last of all the
-    files' names to a ledger. The ledger decides which file is in force. So a snapshot is replaced
-    as a whole without rewriting anything, a late file can't undo a newer one, and a load that
-    stops halfway shows nothing.
+    A load first saves its checked files and then only appends: records to one table, broken files
+    to a quarantine, and last of all the files' names to a ledger. The ledger decides which file
+    is in force. So a snapshot is replaced as a whole without rewriting anything, a late file
+    can't undo a newer one, and a load that stops halfway shows nothing until it is resumed.
 
     Args:
-        root: The folder of the three tables.
+        root: The folder of the store's tables.
         prepare: Turns a file's records into the rows to keep; it must keep ``FILE_SET``.
     """
 
@@ -33,6 +32,7 @@ class SnapshotStore:
         root: str,
         prepare: Callable[[DataFrame], DataFrame] = lambda records: records,
     ):
+        self._incoming = Table(spark, f"{root}/incoming")
         self._records = Table(spark, f"{root}/records", partition_by=["snapshot_date"])
         self._prepare = prepare
         self.quarantine = Table(spark, f"{root}/quarantine")
@@ -48,22 +48,18 @@ class SnapshotStore:
         self.ledger.replace(rows.select(*FILE_SET).distinct().withColumn("verdict", F.lit("ok")))
 
     def load(self, files: DataFrame, batch_id: int) -> None:
-        """Load a batch of files. Ids must grow from batch to batch; a repeated batch is skipped."""
-        if self.ledger.has_batch(batch_id):
-            return
-        if self.ledger.exists():
-            # File ids grow with time, so this range skips nearly all of a long ledger.
-            least, greatest = files.agg(F.min("file_id"), F.max("file_id")).first()
-            recent = self.ledger.read().where(F.col("file_id").between(least, greatest))
-            files = files.join(recent, list(FILE_SET), "anti")
-        checked = checkpoint(with_verdict(files))
-        records = file_records(checked.where(is_sound()), FILE_SET)
-        self._records.append(self._prepare(records), batch_id)
-        self.quarantine.append(checked.where(~is_sound()), batch_id)
-        self.ledger.append(checked.select(*FILE_SET, "verdict"), batch_id)
+        """Load a batch of files. Ids must grow from batch to batch; a repeated batch is skipped.
+
+        A load that had stopped is finished first, and files loaded before are left out.
+        """
+        self._apply_incoming()
+        if not self._incoming.has_batch(batch_id):
+            self._incoming.replace(with_verdict(self._not_loaded(files)), batch_id)
+            self._apply_incoming()
 
     def compact(self) -> None:
-        """Rewrite the tables in few files and without replaced records. Run it between loads."""
+        """Rewrite the tables in few files and without the records that were replaced."""
+        self._apply_incoming()
         self._records.replace(self.read())
         for table in (self.quarantine, self.ledger):
             table.compact()
@@ -79,7 +75,8 @@ class SnapshotStore:
 
     def summary(self) -> DataFrame:
         """Each snapshot with its numbers of rows and videos and its greatest view count."""
-        per_video = self._records.read().groupBy(*FILE_SET, "video_id").agg(
+        records = self._records.read()
+        per_video = records.groupBy(*FILE_SET, "video_id").agg(
             F.count("*").alias("n_rows"), F.max(counter(F.col("viewCount"))).alias("max_views")
         )
         contents = per_video.groupBy(*FILE_SET).agg(
@@ -89,3 +86,21 @@ class SnapshotStore:
         )
         held = lookup(self.snapshots(), contents, FILE_SET, "left")
         return held.fillna(0, ["n_rows", "n_videos"])
+
+    def _not_loaded(self, files: DataFrame) -> DataFrame:
+        if not self.ledger.exists():
+            return files
+        # File ids grow with time, so this range skips nearly all of a long ledger.
+        least, greatest = files.agg(F.min("file_id"), F.max("file_id")).first()
+        recent = self.ledger.read().where(F.col("file_id").between(least, greatest))
+        return files.join(recent, list(FILE_SET), "anti")
+
+    def _apply_incoming(self) -> None:
+        batch_id = self._incoming.last_batch()
+        if batch_id is None or self.ledger.has_batch(batch_id):
+            return
+        checked = self._incoming.read()
+        records = file_records(checked.where(is_sound()), FILE_SET)
+        self._records.append(self._prepare(records), batch_id)
+        self.quarantine.append(checked.where(~is_sound()), batch_id)
+        self.ledger.append(checked.select(*FILE_SET, "verdict"), batch_id)

@@ -1,4 +1,4 @@
-"""Figures per channel. A plain window over a channel only ever sees its dates, not its videos."""
+"""Figures per channel."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -63,9 +63,13 @@ class Table:
         """Whether any write has finished."""
         return self._manifest().number > 0
 
+    def last_batch(self) -> int | None:
+        """The highest batch id written, if any."""
+        return self._manifest().batch_id
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch, or a later one, has been written."""
-        last = self._manifest().batch_id
+        last = self.last_batch()
         return last is not None and batch_id <= last
 
     def folders(self) -> list[str]:

@@ -89,11 +89,10 @@ def test_snapshot_store_keeps_the_latest_sound_file(spark, tmp_path, monkeypatch
     )
     rerun = landing_file(5, csv_content([record("new")]))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_at_commit(patch, 2)
+        stop_at_commit(patch, 3)
         load(0, rerun)
     assert held() == [(handle, None, "seed") for handle in "abc"]
 
-    load(0, rerun)
     broken = landing_file(7, '"damaged for this test', "c")
     load(
         1,
