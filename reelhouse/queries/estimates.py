@@ -1,16 +1,13 @@
 """Results that are estimated or learnt rather than counted."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.models import categories, forecast, likes, segments
 from reelhouse.reports import sketches, tags
+from reelhouse.sinks import console
 from reelhouse.sinks.scratch import work_folder
 from reelhouse.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def approx_distinct_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different videos were seen per day, per trailing week and so far."""
@@ -30,10 +27,9 @@ def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_gain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the latest day's views from a week before, and log how well that went."""
+    """Forecast the latest day's views from a week before, and show how well that went."""
     backtest = forecast.backtest_views(read_table(spark, data_dir, "landing_videos"))
-    errors = forecast.forecast_errors(backtest).first()
-    log.info("over %d videos the forecast errs by %s, and assuming no change by %s", *errors)
+    console.show(forecast.forecast_errors(backtest))
     return backtest
 
 

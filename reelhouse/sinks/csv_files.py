@@ -4,6 +4,7 @@ import functools
 import itertools
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -19,6 +20,11 @@ from reelhouse.sinks.storage import Storage
 
 _PART_FILE = re.compile(r"part-(\d+)-.*-c(\d+)\.csv")
 
+# Copying this much takes less time than starting tasks for it.
+SMALL_FILE_BYTES = 64 << 20
+
+Batches = Iterable[pa.RecordBatch]
+
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back files that this library wrote. A header other than the schema's is an error."""
@@ -30,9 +36,9 @@ def write_single_csv(
 ) -> None:
     """Publish ``rows`` as exactly one file at ``path``, in the place of any earlier one.
 
-    Sorting and encoding run in parallel; only the finished parts are joined end to end. Readers
-    see the old file or the new one, and a failure leaves no temporary files. Without rows the
-    file is the header alone, or empty if the header is switched off.
+    The rows are sorted and encoded in parallel, and the finished parts are joined end to end.
+    Readers see the old file or the new one, and a failure leaves no temporary files. Without rows
+    the file is the header alone, or empty if the header is switched off.
     """
     storage = Storage(rows.sparkSession, path)
     ordered = rows.orderBy(*order_by) if order_by else rows
@@ -42,8 +48,30 @@ def write_single_csv(
         storage.write_text(f"{folder}/header", csv_text.header_line(rows.columns) if header else "")
         parts = filter(None, map(_PART_FILE.fullmatch, storage.names(folder)))
         names = [part[0] for part in sorted(parts, key=lambda part: (int(part[1]), int(part[2])))]
-        whole = storage.concatenate([f"{folder}/{name}" for name in ("header", *names)])
-        storage.publish(whole, path)
+        pieces = [f"{folder}/{name}" for name in ("header", *names)]
+        storage.publish(_join_files(rows.sparkSession, storage, pieces), path)
+
+
+def _join_files(spark: SparkSession, storage: Storage, paths: Sequence[str]) -> str:
+    """Return one file with the bytes of all. On a shared mount, tasks copy them in side by side."""
+    *offsets, n_bytes = itertools.accumulate(map(storage.size, paths), initial=0)
+    if n_bytes <= SMALL_FILE_BYTES or not paths[0].startswith("file:"):
+        return storage.concatenate(paths)
+    joined = f"{paths[0]}.joined"
+    storage.write_text(joined, "")
+
+    def copy_into_place(batches: Batches) -> Batches:
+        for batch in batches:
+            for path, offset in zip(*batch.to_pydict().values()):
+                source, target = (name.removeprefix("file:") for name in (path, joined))
+                with open(source, "rb") as piece, open(target, "r+b") as whole:
+                    whole.seek(offset)
+                    shutil.copyfileobj(piece, whole)
+            yield batch
+
+    places = spark.createDataFrame(list(zip(paths, offsets)), "path string, offset bigint")
+    places.repartition(len(paths), "offset").mapInArrow(copy_into_place, places.schema).count()
+    return joined
 
 
 def write_named_csv_files(
@@ -78,14 +106,14 @@ def write_named_csv_files(
         return checkpoint(written)
 
 
-def _file_writer(staging: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _file_writer(staging: str) -> Callable[[Batches], Batches]:
     """A task that streams sorted lines into files and moves each beside ``staging`` when done.
 
     A repeated task writes the same bytes again, so retries are harmless. The task is a closure
     over Arrow and the standard library only, so executors needn't have this package installed.
     """
 
-    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_files(batches: Batches) -> Batches:
         def pieces() -> Iterator[tuple[str, pa.Scalar]]:
             for batch in batches:
                 names = pc.run_end_encode(batch["file_name"])

@@ -37,6 +37,10 @@ class Storage:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The number of bytes in a file."""
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if it doesn't exist."""
         if not self.exists(folder):
@@ -60,10 +64,9 @@ class Storage:
     def concatenate(self, paths: Sequence[str]) -> str:
         """Return a file with the bytes of ``paths``, which lie in one folder and may be used up.
 
-        HDFS relinks the blocks. Other storage has no such operation, so there the bytes are
-        streamed through a fixed buffer.
+        HDFS relinks the blocks. Elsewhere this process streams the bytes through a fixed buffer.
         """
-        filled = [p for p in paths if self._fs.getFileStatus(self._path(p)).getLen() > 0]
+        filled = [path for path in paths if self.size(path) > 0]
         if len(filled) < 2:
             return (filled or paths)[0]
         if self._scheme == "hdfs":

@@ -1,5 +1,6 @@
 """Stored tables reach the same state whatever the batches, their order, and stops in between."""
 
+import datetime as dt
 import itertools
 from pathlib import Path
 
@@ -21,7 +22,18 @@ from reelhouse.streaming.milestones import ViewMilestones
 from reelhouse.streaming.replay import replay
 from reelhouse.streaming.replies import FlattenReplies, LatestVideoStats
 from tests.comparing import assert_matches_sql, rows_of, sql_rows
-from tests.tables import HEADER, csv_content, day, frame, landed, landing_file, record
+from tests.tables import (
+    HEADER,
+    NOON,
+    arrow_table,
+    call,
+    csv_content,
+    day,
+    frame,
+    landed,
+    landing_file,
+    record,
+)
 
 
 def stop_at_commit(patch, number: int, after: bool = False) -> None:
@@ -171,3 +183,26 @@ def test_a_small_replay_keeps_small_state_and_the_session_as_it_was(spark, awkwa
     assert len(list((tmp_path / "progress" / "commits").glob("[0-9]"))) == 3
     state = list((tmp_path / "progress" / "state" / "0").glob("[0-9]*"))
     assert len(state) == spark.sparkContext.defaultParallelism
+
+
+def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path):
+    deliveries = tmp_path / "deliveries"
+    for share in range(3):
+        deliver(awkward_dir, deliveries, LatestVideoStats.inputs, share)
+    (deliveries / "video_responses").rename(table_path(str(tmp_path), "video_responses"))
+    latest = replay(spark, LatestVideoStats(spark, f"{tmp_path}/job"), str(tmp_path))
+    assert_matches_sql(latest.toArrow(), awkward_dir, sql.statement("stream_latest_video_stats"))
+
+
+@pytest.mark.parametrize("max_lateness, n_counted", [(None, 3), ("2 hours", 2)])
+def test_late_calls_count_unless_a_limit_is_set(spark, tmp_path, max_lateness, n_counted):
+    job = ErrorWindows(spark, f"{tmp_path}/job", max_lateness)
+    for name in job.inputs:
+        (tmp_path / name).mkdir()
+    for response_id, hours in enumerate([48, 49, 0]):
+        made = call(response_id, 1, None, 500, ids="v", fetched_at=NOON + dt.timedelta(hours=hours))
+        path = tmp_path / "video_responses" / f"{response_id}.parquet"
+        pq.write_table(arrow_table("video_responses", [made]), path)
+        streams = (stream_table(spark, f"{tmp_path}/{name}", name) for name in job.inputs)
+        job.start(*streams).awaitTermination()
+    assert job.read().agg(F.sum("n_failed")).first()[0] == 4 * n_counted

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.sinks import scratch
+from reelhouse.sinks import csv_files, scratch
 from reelhouse.sinks.csv_files import write_named_csv_files, write_single_csv
 from reelhouse.sinks.table import Table
 from reelhouse.streaming.job import UpsertTable
@@ -37,9 +37,11 @@ def test_single_file_has_the_exact_bytes(spark, tmp_path):
     assert files_below(tmp_path) == {"new/folder/out.csv": text.encode()}
 
 
-def test_single_file_keeps_the_order_of_many_parts(spark, tmp_path):
+@pytest.mark.parametrize("small_bytes", [0, csv_files.SMALL_FILE_BYTES])
+def test_single_file_keeps_the_order_of_many_parts(spark, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", small_bytes)
     write_single_csv(spark.range(0, 500, 1, 12), str(tmp_path / "out.csv"), header=False)
-    assert (tmp_path / "out.csv").read_text().split() == [str(n) for n in range(500)]
+    assert files_below(tmp_path) == {"out.csv": "".join(f"{n}\n" for n in range(500)).encode()}
 
 
 @pytest.mark.parametrize("header, expected", [(True, b"id\n"), (False, b"")])

@@ -58,6 +58,18 @@ def test_wide_staging_publishes_one_file_and_reports_broken_ones(spark, landing,
     assert read_csv_file(target) == [list(schemas.WIDE_COLUMNS)]
 
 
+def test_paths_may_hold_spaces_and_percent_signs(spark, tmp_path):
+    folder = tmp_path / "my videos 100%"
+    folder.mkdir()
+    (folder / "old name_2024-03-01.csv").write_text(csv_content([record("v")]))
+    assert staging.stage_wide(spark, day(0), str(folder), f"{folder}/out put.csv").rows.count() == 1
+    staged = staging.stage_dates(spark, [day(0)], str(folder), f"{folder}/by date").rows
+    assert rows_of(staged.select("handle", "video_id")) == [("old name", "v")]
+    history = frame(spark, "landing_videos", [landed(1, "v")])
+    files = exports.export_channels(history, f"{folder}/a b")
+    assert exports.summarise_channel_exports(files, f"{folder}/a b").first().n_records == 1
+
+
 def test_a_date_without_files_is_an_error(spark, landing, tmp_path):
     with pytest.raises(staging.MissingSnapshot):
         staging.stage_wide(spark, day(9), landing, str(tmp_path / "staged.csv"))
