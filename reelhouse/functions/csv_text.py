@@ -1,8 +1,8 @@
 """The CSV dialect of all landed and published files: RFC 4180 in UTF-8, written with LF.
 
 Spark's own CSV reader repairs bad quoting without saying so. Files from outside are therefore
-checked and split with the patterns below. Their repetitions are possessive, so matching takes
-linear time and constant stack however large a file is.
+checked and split with the patterns below. Their groups never give back what they matched, so
+matching takes linear time and constant stack however large a file is.
 """
 
 from collections.abc import Sequence
@@ -28,8 +28,10 @@ READ_OPTIONS = {
 }
 
 _LINE_END = r"(?:\r?\n)"
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
+# A doubled quote reads as the end of one quoted stretch and the start of the next.
+_QUOTED = r'"[^"]*"'
+_FIELD = rf'(?>{_QUOTED}(?:{_QUOTED})*+|[^",\r\n]*)'
+_RECORD = rf'(?=[^\r\n])[^"\r\n]*(?>{_QUOTED}[^"\r\n]*)*+'
 
 
 def csv_verdict(content: Column, header: Sequence[str]) -> Column:
