@@ -56,7 +56,7 @@ def _versions(spans: DataFrame) -> DataFrame:
     so_far = by_start.rowsBetween(Window.unboundedPreceding, 0)
     by_version = Window.partitionBy("video_id").orderBy("version")
     return (
-        spans.withColumns({name: F.get("days", 0)[name] for name in _DAY})
+        spans.withColumns({name: F.array_min("days")[name] for name in _DAY})
         .withColumn("superseded", superseded)
         .where(~F.col("superseded"))
         .withColumn("opens", ~F.lag(content).over(by_start).eqNullSafe(content))
@@ -64,7 +64,7 @@ def _versions(spans: DataFrame) -> DataFrame:
         .groupBy("video_id", "version", *_TRACKED)
         .agg(
             F.min("snapshot_date").alias("valid_from"),
-            F.sort_array(F.flatten(F.collect_list("days"))).alias("days"),
+            F.flatten(F.collect_list("days")).alias("days"),
         )
         .withColumn("valid_to", F.lead("valid_from").over(by_version))
         .withColumn("is_current", F.col("valid_to").isNull())
