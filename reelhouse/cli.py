@@ -17,6 +17,7 @@ from reelhouse.plans.extraction import TASKS, Extraction
 from reelhouse.plans.history import VideoHistory
 from reelhouse.plans.snapshot_store import SnapshotStore
 from reelhouse.queries.directory import all_queries
+from reelhouse.sinks.storage import Storage
 from reelhouse.sources.archive import ArchivedReplies
 from reelhouse.sources.landing import read_landing_files
 from reelhouse.sources.live import LiveReplies
@@ -43,9 +44,7 @@ STREAMS = {
 
 def fetch(spark: SparkSession, args: Arguments) -> None:
     """Fetch channels from the live API and land today's snapshots."""
-    # Ids taken from the clock are higher than those of any earlier start.
-    first_id = time.time_ns() // 1000
-    handles = enumerate(dict.fromkeys(args.handles), first_id)
+    handles = enumerate(dict.fromkeys(args.handles), _first_run_id(spark, args.work))
     runs = spark.createDataFrame(
         [(run_id, handle, args.date) for run_id, handle in handles],
         "run_id bigint, handle string, run_date date",
@@ -131,6 +130,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(SparkSession.builder.appName("reelhouse").getOrCreate(), args)
 
 
+def _first_run_id(spark: SparkSession, work_dir: str) -> int:
+    """An id from the clock, so above all earlier ones, and kept for resuming in the same folder."""
+    storage, path = Storage(spark, work_dir), f"{work_dir}/first_run_id"
+    if not storage.exists(path):
+        storage.write_text(path, str(time.time_ns() // 1000))
+    return int(storage.read_text(path))
+
+
 def _landed(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_table(spark, args.data, "landing_videos")
 

@@ -67,6 +67,8 @@ class Extraction:
 
         With ``all_or_nothing``, any failed run raises ``ExtractionFailed`` before landing.
         """
+        if self._saved["resolve"].exists():
+            self._check_same_runs()
         steps = {
             "resolve": self._resolve,
             "list": self._list,
@@ -139,6 +141,12 @@ class Extraction:
         records = batches.select(*SNAPSHOT, "run_id", F.inline("records"))
         return records.select(*SNAPSHOT, "pos", "run_id", *LANDING_COLUMNS)
 
+    def _check_same_runs(self) -> None:
+        """Saved tasks are skipped, so runs that they don't cover would be left out silently."""
+        saved = self._saved["resolve"]
+        if not self._runs.join(saved.read(), self._runs.columns, "anti").isEmpty():
+            raise ValueError(f"{saved.root} was saved for other runs; choose a new work folder")
+
     def _resolve(self) -> DataFrame:
         return resolve_handles(self._runs, self._source.calls(CHANNELS, self._runs))
 

@@ -9,6 +9,7 @@ from reelhouse.plans.catalog import VideoCatalog
 from reelhouse.plans.snapshot_store import SnapshotStore
 from reelhouse.queries import sql
 from reelhouse.sinks.table import Table
+from reelhouse.sources import live
 from reelhouse.sources.tables import table_path
 from reelhouse.streaming.milestones import ViewMilestones
 from tests.comparing import assert_matches_sql, rows_of, sql_rows
@@ -34,6 +35,37 @@ def test_replay_then_stage(spark, run, awkward_dir, tmp_path):
     ) - 1 == staged["snapshot_date"].to_pylist().count(day(0))
 
 
+def test_fetch_resumes_without_calling_again(run, tmp_path, monkeypatch, capsys):
+    def unknown_channel(url):
+        with open(tmp_path / "journal", "a") as journal:
+            journal.write(url + "\n")
+        return 200, "{}"
+
+    monkeypatch.setattr(live, "HttpTransport", lambda: unknown_channel)
+    folders = f"--archive {tmp_path}/calls --work {tmp_path}/work --landing {tmp_path}/landing"
+    for _ in range(2):
+        run(f"fetch @a @a --date {day(0)} --api https://other.example/ {folders} --through resolve")
+    asked = (tmp_path / "journal").read_text().splitlines()
+    assert asked == ["https://other.example/channels?part=contentDetails&forHandle=%40a"]
+    assert "not_found" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="other runs"):
+        run(f"fetch @a --date {day(1)} {folders}")
+
+
+@pytest.mark.parametrize(
+    "command, pattern",
+    [
+        ("stage-narrow --landing {data}/landing_files.parquet", "commit=*/*.csv"),
+        ("load-typed --data {data}", "commit=*/quarantined=true/*.parquet"),
+        ("export-channels --data {data}", "channel-news-*.csv"),
+        ("compact --data {data}", "commit=*/endpoint=videos/fetch_date=*/*.parquet"),
+    ],
+)
+def test_commands_write_below_their_target(run, awkward_dir, tmp_path, command, pattern):
+    run(f"{command.format(data=awkward_dir)} --target {tmp_path}")
+    assert list(tmp_path.glob(pattern))
+
+
 def test_backfill_of_a_range(spark, run, awkward_dir, tmp_path):
     run(f"backfill --data {awkward_dir} --target {tmp_path} --start {day(1)} --end {day(2)}")
     assert Table(spark, str(tmp_path)).dates() == {day(1), day(2)}

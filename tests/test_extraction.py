@@ -132,6 +132,13 @@ def test_a_restart_reuses_finished_tasks(spark, tmp_path):
     assert landed.stat().st_mtime_ns == written
 
 
+def test_a_work_folder_serves_only_its_own_runs(spark, tmp_path):
+    archive = Archive(spark).add_run(1, "a", ["v"])
+    archive.extraction(tmp_path).run(through="resolve")
+    with pytest.raises(ValueError, match="other runs"):
+        archive.add_run(2, "a", ["v"], on=1).extraction(tmp_path).run()
+
+
 def test_a_large_snapshot_lands_in_parts_and_counts_only_when_whole(spark, tmp_path):
     video_ids = [f"v{n:03d}" for n in range(50)] + ["private"] * 50 + ["last"]
     extraction = Archive(spark).add_run(1, "a", video_ids).extraction(tmp_path, batches_per_file=1)

@@ -206,3 +206,20 @@ def test_late_calls_count_unless_a_limit_is_set(spark, tmp_path, max_lateness, n
         streams = (stream_table(spark, f"{tmp_path}/{name}", name) for name in job.inputs)
         job.start(*streams).awaitTermination()
     assert job.read().agg(F.sum("n_failed")).first()[0] == 4 * n_counted
+
+
+def test_a_running_job_picks_up_new_files(spark, awkward_dir, tmp_path):
+    job = ViewMilestones(spark, f"{tmp_path}/job")
+    deliver(awkward_dir, tmp_path / "inbox", job.inputs, 0)
+    inbox = tmp_path / "inbox" / "landing_videos"
+    query = job.start(stream_table(spark, str(inbox), "landing_videos"), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        for share in (1, 2):
+            deliver(awkward_dir, tmp_path, job.inputs, share)
+        # Files must appear in an inbox whole, so they are written elsewhere first.
+        (tmp_path / "landing_videos").rename(inbox / "later")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.read().toArrow(), awkward_dir, sql.statement("stream_view_milestones"))
