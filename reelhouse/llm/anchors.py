@@ -78,9 +78,8 @@ def shared_anchors(
     n_buckets = max(8 * n_tasks, n_bytes // bytes_per_anchor // _ANCHORS_PER_BUCKET)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in arrays.text_cuts(batch["text"], MERGE_BYTES):
-                yield from _packets(batch[piece], stretches, n_buckets)
+        for piece in arrays.pieces(batches, "text", MERGE_BYTES):
+            yield from _packets(piece, stretches, n_buckets)
 
     packets = docs.mapInArrow(pack, _PACKET)
     return store(map_groups(packets, ["bucket"], _shared_entries, "doc_id long, anchor long"))

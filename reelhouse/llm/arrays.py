@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # Batches are worked through in pieces of this size, so that temporary arrays stay in the cache.
 PIECE_BYTES = 1 << 18
+_GROUPS_BYTES = 1 << 20
 
 # Tables by byte value: what is not ASCII white space, and each byte with A-Z in lower case.
 NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
@@ -102,6 +103,14 @@ def text_cuts(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
     return cuts(pc.binary_length(column).fill_null(0).to_numpy() + 1, limit)
 
 
+def pieces(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int = PIECE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Batches recut by the lengths of a column's texts. Spark's own may be far larger."""
+    for batch in batches:
+        yield from (batch[cut] for cut in text_cuts(batch[column], limit))
+
+
 def find_words(texts: Texts, letters: np.ndarray = NOT_SPACE) -> Words:
     """The maximal runs of the bytes that the table ``letters`` marks."""
     return marked_runs(letters[texts.data], texts.bounds)
@@ -164,8 +173,8 @@ def by_pieces(
     """An Arrow UDF that hands ``work`` its columns in pieces, cut by the first one's text."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        pieces = list(text_cuts(columns[0], piece_bytes)) or [slice(0, 0)]
-        return pa.concat_arrays([work(*(c[piece] for c in columns)) for piece in pieces])
+        slices = list(text_cuts(columns[0], piece_bytes)) or [slice(0, 0)]
+        return pa.concat_arrays([work(*(c[cut] for c in columns)) for cut in slices])
 
     # Otherwise the optimizer runs the function again for each filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()
@@ -174,12 +183,12 @@ def by_pieces(
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by integer ``keys``, so that no group is divided."""
+    """Recut batches that are sorted by integer ``keys`` into small ones that divide no group."""
     held = []
     for batch in filter(len, batches):
         batch = pa.concat_batches([*held, batch])
-        last = run_starts(*(batch[key].to_numpy() for key in keys))[-1]
-        if last:
-            yield batch[:last]
-        held = [batch[last:]]
+        starts = run_starts(*(batch[key].to_numpy() for key in keys))
+        for cut in cuts(np.diff(starts), _GROUPS_BYTES * len(batch) // batch.nbytes):
+            yield batch[starts[cut.start] : starts[cut.stop]]
+        held = [batch[starts[-1] :]]
     yield from held

@@ -80,9 +80,8 @@ def _seeds(texts: DataFrame, min_words: int) -> DataFrame:
     listed = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in arrays.text_cuts(batch["text"]):
-                yield from _cut_seeds(batch[piece], min_words)
+        for piece in arrays.pieces(batches, "text"):
+            yield from _cut_seeds(piece, min_words)
 
     return lookup(texts, listed, ["doc_id"]).mapInArrow(cut, _SEED)
 
@@ -123,8 +122,8 @@ def _extend_seeds(seeds: DataFrame, min_words: int) -> DataFrame:
     schema = pa.schema(fields | {"window": pa.binary()})
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(*(column.to_pylist() for column in batch.columns), strict=True)
+        for piece in arrays.pieces(batches, "context"):
+            rows = zip(*(column.to_pylist() for column in piece.columns), strict=True)
             found = [
                 (doc_id, key, start + begin, start + end, window)
                 for doc_id, key, start, *pair in rows
