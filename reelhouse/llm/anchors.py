@@ -24,16 +24,33 @@ _ANCHORS_PER_BUCKET = 250_000
 _PACKET = "bucket int, shared boolean, anchors binary, doc_ids binary"
 
 
-class Stretches(NamedTuple):
-    """Runs of consecutive windows that one occurrence of an anchor is chosen for."""
+class Fragments(NamedTuple):
+    """Runs of consecutive windows that one occurrence of an anchor is chosen for.
+
+    Attributes:
+        rows: The number of the text.
+        starts, ends: The units that the windows cover, counted from the beginning of that text.
+        lows, highs: The same range as positions in the data of all texts.
+    """
 
     rows: np.ndarray
-    starts: np.ndarray
-    n_windows: np.ndarray
     anchors: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
 
-    def where(self, wanted: np.ndarray) -> "Stretches":
-        return Stretches(*(field[wanted] for field in self))
+    def where(self, wanted: np.ndarray) -> "Fragments":
+        return Fragments(*(field[wanted] for field in self))
+
+
+class Winnowing(NamedTuple):
+    """A way to ``cut`` texts into fragments. Lengths count its units, such as words or bytes."""
+
+    cut: Callable[[Texts], Fragments]
+    length: int
+    gram_length: int
+    bytes_per_unit: int
 
 
 def gram_hashes(hashes: np.ndarray, span: int, length: int) -> np.ndarray:
@@ -44,7 +61,7 @@ def gram_hashes(hashes: np.ndarray, span: int, length: int) -> np.ndarray:
     return arrays.scramble(hashes).view(np.int64)
 
 
-def winnow(grams: np.ndarray, bounds: np.ndarray, gram_length: int, length: int) -> Stretches:
+def winnow(grams: np.ndarray, bounds: np.ndarray, gram_length: int, length: int) -> Fragments:
     """Divide all windows of ``length`` units within sequences among their leftmost least grams."""
     least, span, width = grams, 1, length - gram_length + 1
     while span < width:
@@ -56,41 +73,38 @@ def winnow(grams: np.ndarray, bounds: np.ndarray, gram_length: int, length: int)
     starts = np.flatnonzero(opens)
     rows = arrays.row_of(starts, bounds)
     stops = np.minimum(np.append(starts[1:], len(least)), bounds[rows + 1] - length + 1)
-    return Stretches(rows, starts, stops - starts, least[starts]).where(stops > starts)
+    origins, ends = bounds[rows], stops + length - 1
+    found = Fragments(rows, least[starts], starts - origins, ends - origins, starts, ends)
+    return found.where(stops > starts)
 
 
-def shared_anchors(
-    docs: DataFrame, stretches: Callable[[Texts], Stretches], bytes_per_anchor: int
-) -> DataFrame:
+def shared_anchors(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
     """``doc_id`` and ``anchor`` for each anchor that documents with different ids have.
 
     Anchors outnumber documents by hundreds, so they are shuffled in packed arrays. Of an anchor
     that recurs within a task's text only one entry goes to the anchor's bucket, and the others,
     known to be shared, are spread by document. So a frequent anchor doesn't swell its bucket.
-
-    Args:
-        stretches: Winnows a batch of texts.
-        bytes_per_anchor: About how much text yields one anchor; it only sizes the buckets.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(8 * n_tasks, n_bytes // bytes_per_anchor // _ANCHORS_PER_BUCKET)
+    n_anchors = 2 * n_bytes // winnowing.bytes_per_unit // (winnowing.length - winnowing.gram_length + 2)
+    n_buckets = max(8 * n_tasks, n_anchors // _ANCHORS_PER_BUCKET)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in arrays.pieces(batches, "text", MERGE_BYTES):
-            yield from _packets(piece, stretches, n_buckets)
+            yield from _packets(piece, winnowing, n_buckets)
 
     packets = docs.mapInArrow(pack, _PACKET)
     return store(map_groups(packets, ["bucket"], _shared_entries, "doc_id long, anchor long"))
 
 
 def _packets(
-    docs: pa.RecordBatch, stretches: Callable[[Texts], Stretches], n_buckets: int
+    docs: pa.RecordBatch, winnowing: Winnowing, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
     anchors, doc_ids = [], []
     for piece in arrays.text_cuts(docs["text"]):
-        found = stretches(arrays.flatten(docs["text"][piece]))
+        found = winnowing.cut(arrays.flatten(docs["text"][piece]))
         anchors.append(found.anchors)
         doc_ids.append(docs["doc_id"][piece].to_numpy()[found.rows])
     anchors, doc_ids, firsts, shared = _match(np.concatenate(anchors), np.concatenate(doc_ids))

@@ -2,34 +2,40 @@
 
 One index of a whole corpus fits no task, so the corpus is dealt out by content:
 
-1. Winnowing cuts texts into fragments of the windows that have one anchor. Equal windows thus
-   land in one group, and fragments whose anchor no other document has can't hold a repeat.
-2. Of identical fragments only the earliest document's go on, before and after the shuffle.
-3. Tasks index their groups (see ``run_index``), stream the matching statistics and mark the long
+1. Text without a shared anchor is left behind, and identical segments are looked at once (see
+   ``segments``). The rest is cut into fragments, each of the windows that have one anchor. Equal
+   windows thus land in one group.
+2. Tasks index their groups (see ``run_index``), stream the matching statistics and mark the long
    matches. A group holds variants of one passage, which is what makes the transform's runs long.
-4. The marks are merged into maximal spans and cut out.
+3. The marks are merged into maximal spans and cut out.
 
 The fragments of a crowded anchor are cut into single windows and dealt out by those, so no group
 outgrows a task.
 """
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import arrays, removal, run_index
-from reelhouse.llm.anchors import MERGE_BYTES, Stretches, gram_hashes, shared_anchors, winnow
+from reelhouse.llm.anchors import Fragments, Winnowing, gram_hashes, winnow
 from reelhouse.llm.arrays import Texts
 from reelhouse.llm.frames import keyed_texts, map_groups, store
-from reelhouse.operators.rows import lookup
+from reelhouse.llm.segments import (
+    EXCERPT,
+    MARK_COLUMNS,
+    by_content,
+    distinct_segments,
+    excerpts,
+    settle_copies,
+    split_settled,
+)
+from reelhouse.operators.rows import lookup, union_all
 
-_MARK_COLUMNS = ["doc_id", "text_key", "start", "end"]
-_FRAGMENT = f"group long, {removal.MARK}, fragment binary"
 _SHORTEST = 16
 
 
@@ -55,125 +61,51 @@ def remove_repeated_bytes(
     """
     if min_bytes < _SHORTEST:
         raise ValueError(f"min_bytes must be at least {_SHORTEST}")
-    texts = keyed_texts(docs)
-    stretches = functools.partial(_stretches, length=min_bytes)
-    shared = shared_anchors(texts, stretches, min_bytes // 4)
-    crowded = store(shared.groupBy("anchor").count().where(F.col("count") > max_group))
-    listed = lookup(shared, crowded, ["anchor"], "left").groupBy("doc_id").agg(
-        F.collect_list("anchor").alias("shared"),
-        F.collect_set(F.when(F.col("count").isNotNull(), F.col("anchor"))).alias("crowded"),
-    )
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(batch["shared"].is_valid())
-            for piece in arrays.text_cuts(batch["text"], MERGE_BYTES):
-                yield from _deal(batch[piece], min_bytes)
-
-    # An outer join like the one in the last step, so that both read one shuffle of the texts.
-    fragments = lookup(texts, listed, ["doc_id"], "left").mapInArrow(cut, _FRAGMENT)
-    mark = functools.partial(_mark, length=min_bytes)
-    return removal.without_bytes(texts, map_groups(fragments, ["group"], mark, removal.MARK))
-
-
-def _stretches(texts: Texts, length: int) -> Stretches:
-    gram_length = max(8, length // 16 * 8)
+    texts, gram_length = keyed_texts(docs), min_bytes // 16 * 8
+    cut = functools.partial(_fragments, length=min_bytes, gram_length=gram_length)
+    segments, copies = distinct_segments(texts, Winnowing(cut, min_bytes, gram_length, 1))
+
+    fragments, settled = split_settled(store(_recut(segments, cut)))
+    crowded = store(fragments.groupBy("group").count().where(F.col("count") > max_group))
+    windows = functools.partial(_fragments, length=min_bytes, gram_length=min_bytes)
+    singles = by_content(_recut(lookup(fragments, crowded, ["group"], "semi"), windows))
+    dealt = lookup(fragments, crowded, ["group"], "anti").unionByName(singles)
+    marks = map_groups(dealt, ["group"], functools.partial(_mark, length=min_bytes), removal.MARK)
+    return removal.without_bytes(texts, union_all([copies, settled, store(marks)]))
+
+
+def _fragments(texts: Texts, length: int, gram_length: int) -> Fragments:
     grams = gram_hashes(arrays.eight_bytes(texts.data), 8, gram_length)
     return winnow(grams[: max(len(grams) - 7, 0)], texts.bounds, gram_length, length)
 
 
-def _deal(docs: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
-    """Fragments by ``group``. Those that are already known to repeat go without their bytes."""
-    pieces = [_fragments(docs[piece], length) for piece in arrays.text_cuts(docs["text"])]
-    firsts, copies = _split_copies(pa.concat_batches(pieces))
-    yield _settled(copies)
-    is_crowded = pc.is_in(firsts["group"], docs["crowded"].flatten())
-    yield firsts.filter(pc.invert(is_crowded))
-    crowded = firsts.filter(is_crowded)
-    for piece in arrays.text_cuts(crowded["fragment"]):
-        firsts, copies = _split_copies(_single_windows(crowded[piece], length))
-        yield from (firsts, _settled(copies))
-
-
-def _fragments(docs: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    texts = arrays.flatten(docs["text"])
-    found = _stretches(texts, length)
-    found = found.where(np.isin(found.anchors, docs["shared"].flatten().to_numpy()))
-    ends, origins = found.starts + found.n_windows + length - 1, texts.bounds[found.rows]
-    return pa.record_batch(
-        {
-            "group": found.anchors,
-            "doc_id": docs["doc_id"].take(found.rows),
-            "text_key": docs["text_key"].take(found.rows),
-            "start": found.starts - origins,
-            "end": ends - origins,
-            "fragment": arrays.to_binary(arrays.excerpts(texts.data, found.starts, ends)),
-        }
-    )
-
-
-def _single_windows(fragments: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    texts = arrays.flatten(fragments["fragment"])
-    rows, starts = arrays.ranges(texts.bounds[:-1], np.diff(texts.bounds) - length + 1)
-    in_document = fragments["start"].to_numpy()[rows] + starts - texts.bounds[rows]
-    return pa.record_batch(
-        {
-            "group": gram_hashes(arrays.eight_bytes(texts.data), 8, length)[starts],
-            "doc_id": fragments["doc_id"].take(rows),
-            "text_key": fragments["text_key"].take(rows),
-            "start": in_document,
-            "end": in_document + length,
-            "fragment": arrays.to_binary(arrays.excerpts(texts.data, starts, starts + length)),
-        }
-    )
-
-
-def _split_copies(fragments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """The fragments that no earlier document has in this batch, and the others."""
-    encoded, doc_ids = fragments["fragment"].dictionary_encode(), fragments["doc_id"].to_numpy()
-    codes = encoded.indices.to_numpy()
-    earliest = np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, codes, doc_ids)
-    is_copy = doc_ids > earliest[codes]
-    return fragments.filter(~is_copy), fragments.filter(is_copy)
-
-
-def _settled(copies: pa.RecordBatch) -> pa.RecordBatch:
-    """Copies as plain marks: neighbours are joined, and the groups follow the documents."""
-    doc_ids, keys, starts, ends = (copies[name].to_numpy() for name in _MARK_COLUMNS)
-    follows = np.zeros(len(starts), bool)
-    follows[1:] = (starts[1:] <= ends[:-1]) & (starts[1:] > starts[:-1])
-    firsts = arrays.run_starts(doc_ids, keys, np.cumsum(~follows))
-    return pa.record_batch(
-        {
-            "group": doc_ids[firsts],
-            "doc_id": doc_ids[firsts],
-            "text_key": keys[firsts],
-            "start": starts[firsts],
-            "end": np.maximum.reduceat(ends, firsts),
-            "fragment": pa.nulls(len(firsts), pa.binary()),
-        }
-    )
+def _recut(source: DataFrame, cut: Callable[[Texts], Fragments]) -> DataFrame:
+    """Excerpts cut into smaller ones, of which copies that meet in a task are settled at once."""
+
+    def recut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in arrays.pieces(batches, "text"):
+            texts = arrays.flatten(piece["text"])
+            yield settle_copies(excerpts(piece, texts, cut(texts)))
+
+    return source.mapInArrow(recut, EXCERPT)
 
 
 def _mark(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """The ranges within whole groups of fragments that repeat an earlier document."""
-    firsts, copies = _split_copies(rows.filter(rows["fragment"].is_valid()))
-    settled = rows.filter(rows["fragment"].is_null())
-    marks = [settled.select(_MARK_COLUMNS), copies.select(_MARK_COLUMNS)]
+    rows = settle_copies(rows)
+    settled, firsts = rows.filter(rows["text"].is_null()), rows.filter(rows["text"].is_valid())
+    marks = [settled.select(MARK_COLUMNS)]
     doc_ids, groups = firsts["doc_id"].to_numpy(), arrays.run_starts(firsts["group"].to_numpy())
     least, most = (arrays.over_runs(end, doc_ids, groups) for end in (np.minimum, np.maximum))
     variants = firsts.filter(least != most)
     if len(variants):
-        texts = arrays.flatten(variants["fragment"])
+        texts = arrays.flatten(variants["text"])
         starts = run_index.repeats_earlier(texts, variants["doc_id"].to_numpy(), length)
-        runs = arrays.marked_runs(
-            arrays.covered(starts, starts + length, len(texts.data)), texts.bounds
-        )
+        repeated = arrays.covered(starts, starts + length, len(texts.data))
+        runs = arrays.marked_runs(repeated, texts.bounds)
         owners = arrays.row_of(runs.starts, texts.bounds)
         shifts = variants["start"].to_numpy()[owners] - texts.bounds[owners]
-        keys = [variants[name].take(owners) for name in _MARK_COLUMNS[:2]]
-        marks.append(
-            pa.record_batch([*keys, runs.starts + shifts, runs.ends + shifts], marks[0].schema)
-        )
+        keys = [variants[name].take(owners) for name in ("doc_id", "text_key")]
+        columns = [*keys, runs.starts + shifts, runs.ends + shifts]
+        marks.append(pa.record_batch(columns, marks[0].schema))
     return pa.concat_batches(marks)

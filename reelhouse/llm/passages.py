@@ -1,6 +1,7 @@
 """Removing passages of words that an earlier document already has, by seed and extend.
 
 1. Winnowing picks anchors. Each occurrence of an anchor that several documents have is a seed.
+   Runs of seeds whose text is identical are looked at once (see ``segments``).
 2. Each seed is joined to the first seed of its anchor, and the match is extended word by word in
    both directions. That is one comparison per seed, however many documents share the anchor.
 3. Windows that the first seed doesn't have may still be common to later seeds. They are seeded
@@ -19,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import arrays, removal
-from reelhouse.llm.anchors import Stretches, gram_hashes, shared_anchors, winnow
+from reelhouse.llm.anchors import Fragments, Winnowing, gram_hashes, winnow
 from reelhouse.llm.arrays import Texts, Words
 from reelhouse.llm.frames import keyed_texts, store
-from reelhouse.operators.rows import lookup
+from reelhouse.llm.segments import EXCERPT, MARK_COLUMNS, distinct_segments, excerpts
+from reelhouse.operators.rows import lookup, union_all
 
-_SEED = "anchor long, doc_id long, text_key long, start long, offset long, context binary"
 _BYTES_PER_WORD = 6
 
 
@@ -44,13 +45,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    texts = keyed_texts(docs)
-    matches = store(_extend_seeds(store(_seeds(texts, min_words)), min_words))
-    settled = matches.where(F.col("window").isNull())
-    open_windows = matches.where(F.col("window").isNotNull())
-    earliest = open_windows.groupBy("window").agg(F.min("doc_id").alias("earliest"))
-    later = lookup(open_windows, earliest, ["window"]).where(F.col("doc_id") > F.col("earliest"))
-    return removal.without_words(texts, settled.unionByName(later.drop("earliest")))
+    texts, cut = keyed_texts(docs), functools.partial(_fragments, min_words=min_words)
+    winnowing = Winnowing(cut, min_words, _gram_length(min_words), _BYTES_PER_WORD)
+    segments, copies = distinct_segments(texts, winnowing)
+    matches = store(_extend_seeds(store(_seeds(segments, min_words)), min_words))
+    settled, reseeded = (matches.where(test("window")) for test in (F.isnull, F.isnotnull))
+    earliest = reseeded.groupBy("window").agg(F.min("doc_id").alias("earliest"))
+    later = lookup(reseeded, earliest, ["window"]).where(F.col("doc_id") > F.col("earliest"))
+    marks = union_all(part.select(MARK_COLUMNS) for part in (copies, settled, store(later)))
+    return removal.without_words(texts, marks)
 
 
 def _gram_length(min_words: int) -> int:
@@ -68,61 +71,40 @@ def _grams(texts: Texts, words: Words, length: int) -> np.ndarray:
     return gram_hashes(hashes, 1, length)
 
 
-def _stretches(texts: Texts, min_words: int) -> Stretches:
+def _fragments(texts: Texts, min_words: int) -> Fragments:
     words, length = arrays.find_words(texts), _gram_length(min_words)
-    return winnow(_grams(texts, words, length), words.bounds, length, min_words)
+    found = winnow(_grams(texts, words, length), words.bounds, length, min_words)
+    return found._replace(lows=words.starts[found.lows], highs=words.ends[found.highs - 1])
 
 
-def _seeds(texts: DataFrame, min_words: int) -> DataFrame:
-    """Each seed's ``context``: the words of its windows, ``offset`` of them before the anchor."""
-    stretches = functools.partial(_stretches, min_words=min_words)
-    shared = shared_anchors(texts, stretches, _BYTES_PER_WORD * (min_words // 4 + 1))
-    listed = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+def _seeds(segments: DataFrame, min_words: int) -> DataFrame:
+    """Each seed with the ``text`` of its windows, ``offset`` words of it before the anchor."""
+    length = _gram_length(min_words)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in arrays.pieces(batches, "text"):
-            yield from _cut_seeds(piece, min_words)
-
-    return lookup(texts, listed, ["doc_id"]).mapInArrow(cut, _SEED)
-
-
-def _cut_seeds(docs: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
-    texts, length = arrays.flatten(docs["text"]), _gram_length(min_words)
-    words = arrays.find_words(texts)
-    grams = _grams(texts, words, length)
-    found = winnow(grams, words.bounds, length, min_words)
-    found = found.where(np.isin(found.anchors, docs["shared"].flatten().to_numpy()))
-    if len(found.rows):
-        last_words = found.starts + found.n_windows + min_words - 2
-        contexts = arrays.excerpts(texts.data, words.starts[found.starts], words.ends[last_words])
-        yield pa.record_batch(
-            {
-                "anchor": found.anchors,
-                "doc_id": docs["doc_id"].take(found.rows),
-                "text_key": docs["text_key"].take(found.rows),
-                "start": found.starts - words.bounds[found.rows],
-                "offset": sliding_window_view(grams, min_words - length + 1)[found.starts].argmin(1),
-                "context": arrays.to_binary(contexts),
-            }
-        )
+            texts = arrays.flatten(piece["text"])
+            words, found = arrays.find_words(texts), _fragments(texts, min_words)
+            windows = sliding_window_view(_grams(texts, words, length), min_words - length + 1)
+            offsets = windows[words.bounds[found.rows] + found.starts].argmin(axis=1)
+            yield excerpts(piece, texts, found).append_column("offset", pa.array(offsets))
+
+    return segments.mapInArrow(cut, f"{EXCERPT}, offset long")
 
 
 def _extend_seeds(seeds: DataFrame, min_words: int) -> DataFrame:
     """Ranges that repeat a first seed, and the other windows with their digest as ``window``."""
-    firsts = seeds.groupBy("anchor").agg(
-        F.min(F.struct("doc_id", "offset", "context")).alias("first")
-    )
-    same = (F.col("context") == F.col("first.context")) & (F.col("offset") == F.col("first.offset"))
+    firsts = seeds.groupBy("group").agg(F.min(F.struct("doc_id", "offset", "text")).alias("first"))
+    same = (F.col("text") == F.col("first.text")) & (F.col("offset") == F.col("first.offset"))
     is_later = F.col("doc_id") > F.col("first.doc_id")
-    pairs = lookup(seeds, firsts, ["anchor"]).where(is_later | ~same)
-    pairs = pairs.select(
-        "doc_id", "text_key", "start", is_later, "offset", "context", "first.offset", "first.context"
-    ).toDF("doc_id", "text_key", "start", "is_later", "offset", "context", "its_offset", "its_text")
-    fields = dict.fromkeys(["doc_id", "text_key", "start", "end"], pa.int64())
+    its = [F.col(f"first.{name}").alias(f"its_{name}") for name in ("offset", "text")]
+    pairs = lookup(seeds, firsts, ["group"]).where(is_later | ~same)
+    pairs = pairs.select(*MARK_COLUMNS[:3], is_later.alias("is_later"), "offset", "text", *its)
+    fields = dict.fromkeys(MARK_COLUMNS, pa.int64())
     schema = pa.schema(fields | {"window": pa.binary()})
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in arrays.pieces(batches, "context"):
+        for piece in arrays.pieces(batches, "text"):
             rows = zip(*(column.to_pylist() for column in piece.columns), strict=True)
             found = [
                 (doc_id, key, start + begin, start + end, window)
@@ -136,9 +118,9 @@ def _extend_seeds(seeds: DataFrame, min_words: int) -> DataFrame:
 
 
 def _extend(
-    is_later: bool, offset: int, context: bytes, its_offset: int, its_text: bytes, min_words: int
+    is_later: bool, offset: int, text: bytes, its_offset: int, its_text: bytes, min_words: int
 ) -> Iterator[tuple[int, int, bytes | None]]:
-    words, its_words = context.split(), its_text.split()
+    words, its_words = text.split(), its_text.split()
     begin = offset - _agreement(words[:offset][::-1], its_words[:its_offset][::-1])
     end = offset + _agreement(words[offset:], its_words[its_offset:])
     if is_later and end - begin >= min_words:
@@ -153,5 +135,5 @@ def _agreement(ours: Sequence[bytes], theirs: Sequence[bytes]) -> int:
     """How many words two sequences have in common before they first differ."""
     if ours == theirs:
         return len(ours)
-    differing = (i for i, (our, their) in enumerate(zip(ours, theirs, strict=False)) if our != their)
+    differing = (i for i, (a, b) in enumerate(zip(ours, theirs, strict=False)) if a != b)
     return next(differing, min(len(ours), len(theirs)))

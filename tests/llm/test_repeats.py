@@ -100,9 +100,11 @@ def test_winnowing_gives_every_window_its_least_gram(sequences):
     grams = np.array([gram for sequence in sequences for gram in sequence], np.int64)
     bounds = arrays.bounds_of([len(sequence) for sequence in sequences])
     found = winnow(grams, bounds, gram_length=1, length=5)
-    assert [(start + i, anchor) for _, start, n, anchor in zip(*found) for i in range(n)] == [
+    fragments = zip(found.anchors, found.lows, found.highs, strict=True)
+    chosen = [(start, least) for least, low, high in fragments for start in range(low, high - 4)]
+    assert chosen == [
         (start, grams[start : start + 5].min())
         for low, high in itertools.pairwise(bounds)
         for start in range(low, high - 4)
     ]
-    assert (found.n_windows <= 5).all()
+    assert (found.ends - found.starts <= 9).all()
