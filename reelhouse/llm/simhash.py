@@ -5,8 +5,9 @@ Hashing" (2012). A fingerprint is cut into segments, and each segment has a tabl
 within the distance are within a small radius in at least one segment, so probing those Hamming
 balls and verifying the whole distance finds every link.
 
-Equal fingerprints are searched once. A crowded table entry is cut into tiles of bounded size, and
-a task passes on only a spanning forest of the links that it verifies.
+Equal fingerprints are searched once. Probes and entries meet in one shuffle. A crowded cell of
+a table is cut into tiles of bounded size, and a task passes on only a spanning forest of the
+links that it verifies.
 """
 
 import functools
@@ -27,9 +28,13 @@ from reelhouse.operators.rows import lookup
 _BITS = 64
 _HASH_SEED = 42
 _PAIRS_AT_ONCE = 1 << 20
+_CELL = ["segment", "value"]
 
 # From this many fingerprints on, two long segments save more comparisons than their probes cost.
-_TWO_SEGMENTS_FROM = 1 << 32
+_TWO_SEGMENTS_FROM = 1 << 31
+
+# The lowest bit, the width and the radius of a segment.
+Segment = tuple[int, int, int]
 
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
@@ -82,35 +87,49 @@ def hamming_links(
 ) -> DataFrame:
     """Links ``a`` to ``b`` that connect all distinct fingerprints ``node`` within the distance."""
     segments = _segments(n_segments, max_distance)
-    entries = nodes.select("node", F.explode(_cells(segments, own_only=True)).alias("cell"))
-    sizes = entries.groupBy("cell.segment", "cell.value").agg(F.count("*").alias("n_entries"))
-    entries, cell = entries.select("node", "cell.segment", "cell.value"), ["segment", "value"]
-
-    # The balls are symmetric, so of two different values the smaller one does the probing.
-    probes = nodes.select("node", F.inline(_cells(segments, own_only=False)))
-    probes = probes.where(F.col("value") >= F.col("own_value"))
-    others = (F.col("value") != F.col("own_value")) | (F.col("n_entries") > 1)
-    probes = store(lookup(probes, sizes, cell).where(others).drop("own_value"))
-    tiling = probes.groupBy(cell).agg(
-        n_blocks(F.count("*"), tile_rows).alias("probe_blocks"),
-        n_blocks(F.max("n_entries"), tile_rows).alias("entry_blocks"),
-    )
+    entries = nodes.select("node", F.inline(_cells(segments, own_only=True)))
+    tiling = store(_crowded_cells(entries, segments, tile_rows))
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        blocks = lookup(rows, tiling, cell).select(
-            *cell,
+        counts = {side: F.coalesce(f"{side}_blocks", F.lit(1)) for side in (own, other)}
+        blocks = lookup(rows, tiling, _CELL, "left").select(
+            *_CELL,
             "node",
-            own_block("node", F.col(f"{own}_blocks")).alias(own),
-            all_blocks(F.col(f"{other}_blocks")).alias(other),
+            own_block("node", counts[own]).alias(own),
+            all_blocks(counts[other]).alias(other),
         )
-        tile = F.xxhash64(*cell, "probe", "entry").alias("tile")
+        tile = F.xxhash64(*_CELL, "probe", "entry").alias("tile")
         return blocks.select(tile, "node", F.lit(own == "probe").alias("is_probe"))
 
-    tiles = in_tiles(probes, "probe", "entry").unionByName(in_tiles(entries, "entry", "probe"))
+    probes = in_tiles(_probes(nodes.select("node"), segments), "probe", "entry")
+    tiles = probes.unionByName(in_tiles(entries, "entry", "probe"))
     verify = functools.partial(_verify, max_distance=max_distance)
     return map_groups(tiles, ["tile"], verify, "a long, b long")
 
 
+def _probes(nodes: DataFrame, segments: list[Segment]) -> DataFrame:
+    """The cells that each node looks into. Of two different values only the smaller one probes."""
+    cells = nodes.select("*", F.inline(_cells(segments, own_only=False)))
+    return cells.where(F.col("value") >= F.col("own_value"))
+
+
+def _crowded_cells(entries: DataFrame, segments: list[Segment], tile_rows: int) -> DataFrame:
+    """The cells that need several tiles, with their numbers of blocks of probes and of entries.
+
+    Cells too sparse to fill a tile even as a whole ball are not counted.
+    """
+    ball = max(len(_flips(width, radius)) for _, width, radius in segments)
+    sizes = entries.groupBy(F.col("segment").alias("home"), F.col("value").alias("home_value"))
+    sizes = sizes.agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    probes = _probes(sizes.where(F.col("n") * ball > tile_rows), segments)
+    own_size = F.max(F.when(F.col("value") == F.col("own_value"), F.col("n")))
+    blocks = probes.where(F.col("segment") == F.col("home")).groupBy(_CELL).agg(
+        n_blocks(F.sum("n"), tile_rows).alias("probe_blocks"),
+        n_blocks(own_size, tile_rows).alias("entry_blocks"),
+    )
+    return blocks.where(F.col("probe_blocks") > 1)
+
+
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
     node = fingerprint("text", shingle_words).alias("node")
     rows = store(keyed_texts(docs).select("doc_id", "text_key", node))
@@ -126,27 +145,32 @@ def _fingerprints(column: pa.Array, shingle_words: int) -> pa.Array:
         words = text.lower().split() if text else []
         parts = (words[start:] for start in range(min(shingle_words, len(words))))
         shingles = map(b" ".join, zip(*parts, strict=False))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(_HASH_SEED)), "<u8")
+        digests = map(xxhash.xxh64_intdigest, shingles, itertools.repeat(_HASH_SEED))
+        hashes = np.fromiter(digests, "<u8")
         bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS)
         prints[row] = np.packbits(bits.sum(0, dtype=np.uint32) > len(hashes) // 2).view("<i8")[0]
     return pa.array(prints)
 
 
-def _segments(n_segments: int, max_distance: int) -> list[tuple[int, int, int]]:
-    """The lowest bit, width and radius of each segment. Exceeding all radii exceeds the distance."""
+def _segments(n_segments: int, max_distance: int) -> list[Segment]:
+    """Segments with radii such that exceeding all of them exceeds the distance."""
     edges = [math.ceil(_BITS * i / n_segments) for i in range(n_segments + 1)]
     radii = [(max_distance - i) // n_segments for i in range(n_segments)]
     return [(edges[i], edges[i + 1] - edges[i], r) for i, r in enumerate(radii) if r >= 0]
 
 
-def _cells(segments: list[tuple[int, int, int]], own_only: bool) -> Column:
-    """The table entries of a ``node``, or all within the Hamming balls around them."""
+def _flips(width: int, radius: int) -> list[int]:
+    """The masks of ``width`` bits of which at most ``radius`` are set."""
+    choices = (itertools.combinations(range(width), n) for n in range(radius + 1))
+    return [sum(1 << bit for bit in bits) for bits in itertools.chain(*choices)]
+
+
+def _cells(segments: list[Segment], own_only: bool) -> Column:
+    """The table cells of a ``node``, or all within the Hamming balls around them."""
     cells = []
     for number, (low, width, radius) in enumerate(segments):
         own = F.shiftrightunsigned("node", low).bitwiseAND((1 << width) - 1)
-        sizes = range(1 if own_only else radius + 1)
-        flips = [sum(1 << b for b in bits) for n in sizes for bits in itertools.combinations(range(width), n)]
-        cells.append(_ball(number, own, flips))
+        cells.append(_ball(number, own, _flips(width, 0 if own_only else radius)))
     return F.concat(*cells)
 
 
