@@ -25,6 +25,7 @@ PART = (
     " width: int, height: int, seconds: double, pages: int>"
 )
 
+_PLACED = "struct<start: long, end: long, type: string, uri: string, n_tokens: long>"
 _UNKNOWN = "attachment"
 _CONTROL_START = f"<(?=(?:/?turn|body|{'|'.join([*ATTACHMENT_TYPES, _UNKNOWN])})>)"
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -104,7 +105,7 @@ def read_turns(formatted: Column) -> Column:
     turns = F.filter(F.split(formatted, f"{END}\n"), lambda turn: turn != "")
     halves = F.transform(turns, lambda turn: F.split(F.substr(turn, F.lit(len(TURN) + 1)), BODY))
     return F.transform(
-        halves, lambda half: F.struct(unescape(half[0]).alias("role"), unescape(half[1]).alias("text"))
+        halves, lambda two: F.struct(unescape(two[0]).alias("role"), unescape(two[1]).alias("text"))
     )
 
 
@@ -128,9 +129,8 @@ def _visit(part: Column, costs: TokenCosts) -> Column:
 
     def piece(written: Column, n_tokens: Column) -> Column:
         n_tokens = F.when(n_tokens >= 0, n_tokens).otherwise(costs.unsized).cast("long")
-        return F.struct(
-            written.alias("text"), kind.alias("type"), part["uri"].alias("uri"), n_tokens.alias("n_tokens")
-        )
+        fields = {"text": written, "type": kind, "uri": part["uri"], "n_tokens": n_tokens}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     visited = F.when(kind == "text", piece(escape(text), F.regexp_count(text, F.lit(_WORD))))
     for name in ATTACHMENT_TYPES:
@@ -147,8 +147,7 @@ def _placed(pieces: Column, first: Column) -> Column:
         described = [piece[name].alias(name) for name in ("type", "uri", "n_tokens")]
         return F.array_append(placed, F.struct(*span, *described))
 
-    empty = F.array().cast("array<struct<start: long, end: long, type: string, uri: string, n_tokens: long>>")
-    return F.aggregate(pieces, empty, append)
+    return F.aggregate(pieces, F.array().cast(f"array<{_PLACED}>"), append)
 
 
 def _join_turns(turns: DataFrame) -> DataFrame:

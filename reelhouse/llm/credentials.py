@@ -159,7 +159,7 @@ def _holds(spans: list[Span], span: Span) -> bool:
 
 
 def _in_scope(span: Span, partners: list[Span], breaks: list[int], reach: int) -> bool:
-    """Whether the nearest of the sorted, disjoint partners on either side is in the span's scope."""
+    """Whether the nearest of the sorted, disjoint partners on either side is in scope."""
     start, end = span
     paragraph = bisect.bisect_right(breaks, start)
     n_before = bisect.bisect_right(partners, start, key=lambda partner: partner[1])

@@ -96,7 +96,8 @@ def _search_all(
     docs: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int
 ) -> DataFrame:
     """Each ``row`` with what was ``found`` in it, gathered over all blocks of the benchmark."""
-    rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(f"struct<{_FOUND}>").alias("found"))
+    nothing = F.lit(None).cast(f"struct<{_FOUND}>")
+    rows = docs.select(F.struct("*").alias("row"), nothing.alias("found"))
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
         search = functools.partial(_search, benchmark=prepare(items, window_words))
         latest = arrays.by_pieces(search, _FOUND, _SCAN_BYTES)("row.text", "found.spans")
@@ -141,8 +142,8 @@ def _words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     texts = arrays.flatten(column)
     is_letter = _LETTERS[texts.data]
     words = arrays.marked_runs(is_letter, texts.bounds)
-    letters = Texts(arrays.LOWER_CASE[texts.data[is_letter]], arrays.bounds_of(words.ends - words.starts))
-    return arrays.to_binary(letters), words.bounds
+    letters, sizes = arrays.LOWER_CASE[texts.data[is_letter]], words.ends - words.starts
+    return arrays.to_binary(Texts(letters, arrays.bounds_of(sizes))), words.bounds
 
 
 def _block_words(length: int) -> int:
@@ -172,8 +173,8 @@ def _patterns(windows: np.ndarray, items: np.ndarray) -> Patterns:
     keys = _keys(flat, ends, length, len(shifts))
     order = np.lexsort([*windows.T, keys])
     firsts = arrays.run_starts(*windows[order].T)
-    distinct = order[firsts]
-    return Patterns(windows[distinct], keys[distinct], shifts, items[order], np.append(firsts, len(order)))
+    distinct, item_bounds = order[firsts], np.append(firsts, len(order))
+    return Patterns(windows[distinct], keys[distinct], shifts, items[order], item_bounds)
 
 
 def _possible_ends(numbers: np.ndarray, patterns: Patterns) -> np.ndarray:

@@ -76,7 +76,7 @@ def mix(
     All columns are kept, except that ``copy`` replaces one of that name.
     """
     taken = _draw(docs, weights, share, max_repeats, seed).where(F.col("copies") > 0)
-    rows = docs.select("doc_id", "source", text_key(), F.struct(*docs.drop("copy")).alias("row"))
+    rows = docs.drop("copy").select("doc_id", "source", text_key(), F.struct("*").alias("row"))
     copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
     return lookup(rows, taken.select(*_UNIT, "copies"), _UNIT).select("row.*", copy)
 
@@ -102,8 +102,8 @@ def _draw(
     summed = totals_in_ranges(expected, ["source"], order, {"step": F.col("step")})
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << _FRACTION_BITS))
     start = F.col("step_before") + offset
-    crossed = F.shiftright(start + F.col("step"), _FRACTION_BITS) - F.shiftright(start, _FRACTION_BITS)
-    return summed.withColumn("copies", crossed)
+    first, last = (F.shiftright(point, _FRACTION_BITS) for point in (start, start + F.col("step")))
+    return summed.withColumn("copies", last - first)
 
 
 def _targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:

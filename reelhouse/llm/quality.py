@@ -81,8 +81,8 @@ def fit(sample: training.Sample, seed: int = 0) -> QualityModel:
     firsts, optimizer = arrays.bounds_of(counts), training.Adam(model, _RATE, _N_STEPS)
     for _ in range(_N_STEPS):
         rows = random.integers(len(counts), size=_DOCS_PER_STEP)
-        drawn = firsts[rows, None] + random.integers(counts[rows, None], size=(len(rows), _CHUNKS_PER_DOC))
-        optimizer.step(gradients(model, chunks[drawn], sample.labels[rows]))
+        drawn = random.integers(counts[rows, None], size=(len(rows), _CHUNKS_PER_DOC))
+        optimizer.step(gradients(model, chunks[firsts[rows, None] + drawn], sample.labels[rows]))
     return model
 
 

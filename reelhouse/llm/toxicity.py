@@ -65,8 +65,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     A null or empty text scores like one without any telling n-gram. Every row is judged alone, so
     ids, repeated rows and other columns don't matter.
     """
-    work = lambda column: pa.array(predict(model, column))
-    return arrays.by_pieces(work, "double", 1 << 23)(text)
+    return arrays.by_pieces(lambda texts: pa.array(predict(model, texts)), "double", 1 << 23)(text)
 
 
 def fit(sample: training.Sample, seed: int = 0) -> ToxicityModel:
@@ -109,7 +108,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _grams(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the buckets of the n-grams within space-framed words, and the texts' bounds."""
+    """For each length, the buckets of the n-grams of space-framed words, and the texts' bounds."""
     texts = arrays.flatten(column)
     data = np.insert(_READING[texts.data], np.repeat(texts.bounds, 2)[1:-1], ord(" "))
     bounds = texts.bounds + 2 * np.arange(len(texts.bounds))
@@ -153,7 +152,8 @@ def _telling_buckets(sample: training.Sample) -> np.ndarray:
             rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             pairs = np.sort(rows << _BUCKET_BITS | buckets)
             rows, buckets = np.divmod(pairs[arrays.run_starts(pairs)], 1 << _BUCKET_BITS)
-            np.add.at(having.ravel(), sample.labels[cut][rows] << _BUCKET_BITS | buckets, np.int32(1))
+            cells = sample.labels[cut][rows] << _BUCKET_BITS | buckets
+            np.add.at(having.ravel(), cells, np.int32(1))
     sizes = np.bincount(sample.labels, minlength=2)[:, None]
     seen = np.flatnonzero(having[1])
     seen = seen[having[1, seen] * sizes[0] > having[0, seen] * sizes[1]]

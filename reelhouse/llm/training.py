@@ -45,7 +45,7 @@ def labelled_sample(
     totals = itertools.accumulate(row["size"] for row in drawn)
     chosen = [row for row, total in zip(drawn, totals, strict=True) if total <= max_bytes]
 
-    columns = {name: pa.array([row[name] for row in chosen], pa.int64()) for name in [*keys, "label"]}
+    columns = {c: pa.array([row[c] for row in chosen], pa.int64()) for c in [*keys, "label"]}
     wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table(columns)))
     found = texts.join(wanted, keys).distinct().toArrow().sort_by([(k, "ascending") for k in keys])
     return Sample(found["text"].combine_chunks(), found["label"].to_numpy())

@@ -13,7 +13,8 @@ from tests.llm.corpora import bag, documents
 @pytest.fixture(scope="module")
 def table(spark):
     rng = random.Random(11)
-    sizes = {"B": [10] * 100, "a": [5, 5], "é": [rng.randrange(40) for _ in range(60)], None: [30] * 20}
+    sizes = {"B": [10] * 100, "a": [5, 5], None: [30] * 20}
+    sizes["é"] = [rng.randrange(40) for _ in range(60)]
     sizes["é"].append(2000 - sum(sizes["é"]))
     rows = [("w " * size, source) for source, group in sizes.items() for size in group]
     rows += [(None, "empty"), ("", "empty")]

@@ -49,7 +49,8 @@ def test_one_row_of_each_group_stays(spark, docs):
     table = documents(spark, docs)
     kept = simhash.drop_near_duplicates(table)
     assert kept.columns == table.columns
-    groups = {(group, text == "another text") for (*_, group), (_, text) in zip(expected_groups(docs), docs)}
+    # One id stands for two unrelated texts, and so names two groups.
+    groups = {(row[2], doc[1] == "another text") for row, doc in zip(expected_groups(docs), docs)}
     assert bag([row.doc_id] for row in kept.collect()) == bag([group] for group, _ in groups)
 
 

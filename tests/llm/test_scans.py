@@ -19,7 +19,8 @@ def sha256(text):
 
 
 def expected_contamination(docs, items):
-    split = lambda text: re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+    word = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    split = lambda text: word.findall((text or "").encode().lower())
     windows = {}
     for item_id, text in items:
         words = split(text)
@@ -103,7 +104,8 @@ SECRET_CASES = [
 
 
 def test_weak_parts_are_reported_only_with_a_complement_in_scope(spark):
-    docs = [*enumerate(text for text, _ in SECRET_CASES), (None, "token=abcdef"), (2, SECRET_CASES[2][0])]
+    docs = [*enumerate(text for text, _ in SECRET_CASES), (None, "token=abcdef")]
+    docs.append(docs[2])
     found = credentials.scan_for_secrets(documents(spark, docs)).collect()
     texts = dict(docs)
     assert bag(
@@ -123,12 +125,17 @@ def test_redaction_masks_findings_and_nothing_else(spark):
     table = documents(spark, list(enumerate(texts)))
     masked = credentials.redact_secrets(table, mask="#")
     assert masked.columns == table.columns
-    assert [row.text for row in masked.orderBy("doc_id").collect()] == [*texts[:3], "# é token='#'."]
+    rows = masked.orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [*texts[:3], "# é token='#'."]
 
 
 def test_secrets_query_equals_plain_patterns_on_the_sample(spark, sample_dir):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    kinds = [
+        ("assign", names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     expected = []
     for doc_id, text in read(spark, sample_dir, "documents").select("doc_id", "text").collect():
         spans = sorted(
