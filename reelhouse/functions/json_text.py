@@ -1,5 +1,7 @@
 """Strict decoding of JSON reply bodies."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,22 +11,26 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+_KEY = f"seal_{secrets.token_hex(12)}"
+
 
 def json_object(text: Column, fields: str) -> Column:
     """Decode ``text`` into a struct of ``fields``; null unless it is one complete JSON object.
 
     ``from_json`` stops reading at the end of the first value, so on its own it would accept
-    text with anything after that. Decoding the text as the only element of an envelope makes
-    the parser read all of it.
+    text with anything after that. So the text is decoded as the first element of an envelope's
+    array, and only counts if the second is a seal. No text can guess the envelope's random key,
+    so none can close or forge it from inside.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<struct<{fields}>>, closed boolean, damage string",
+        F.concat(F.lit(f'{{"{_KEY}":['), text, F.lit(f',{{"{_KEY}":true}}]}}')),
+        f"{_KEY} array<struct<{fields}, {_KEY}: boolean>>, damage string",
         _STRICT,
     )
 
     def only_value(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["damage"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(whole, F.get(parsed["values"], 0))
+        values = parsed[_KEY]
+        whole = parsed["damage"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_KEY]
+        return F.when(whole, F.get(values, 0).dropFields(_KEY))
 
     return F.get(F.transform(F.array(envelope), only_value), 0)

@@ -155,6 +155,7 @@ def test_only_one_complete_object_is_json(evaluate):
             '{"a":"x",}',
         ),
         *('{"a":"x"} x', '{"a":"x"}{}', '{"a":"x"},{}', '{"a":"x"}]}', "{'a':'x'}", '{"b":NaN}'),
+        *('{"a":"x"}],"x":[1', '{"a":"x"}],"closed":true} junk', '{"a":"x"},{}],"x":[{}'),
     ]
     sound = {
         "{}": {"a": None},
