@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +12,11 @@ from reelhouse.operators.replies import latest_video_items
 from reelhouse.operators.snapshots import current_videos
 from reelhouse.sinks.scratch import checkpoint
 
-# The model has one weight per category for each of at most this many of the commonest words.
-_VOCABULARY_SIZE = 1 << 18
-_SMOOTHING = 0.3
+# Words are hashed to this many features, so every word counts and no vocabulary is gathered.
+N_FEATURES = 1 << 18
+
+# Small, because it is added for every feature, also the many that no word has reached.
+_SMOOTHING = 0.02
 
 _WORD = r"[\p{L}\p{N}]+"
 
@@ -47,7 +49,7 @@ def classify_videos(video_calls: DataFrame, landed: DataFrame) -> DataFrame:
 
     labels = StringIndexer(inputCol="category", outputCol="label").fit(train)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=N_FEATURES),
         NaiveBayes(smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]
@@ -56,6 +58,6 @@ def classify_videos(video_calls: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def _words(title: Column) -> Column:
-    """A title's distinct words, and an empty one so that no title or vocabulary is without any."""
+    """A title's distinct words, and an empty one so that no title is without any."""
     words = F.regexp_extract_all(F.lower(F.coalesce(title, F.lit(""))), F.lit(_WORD), 0)
     return F.array_append(F.array_distinct(words), "")

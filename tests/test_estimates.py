@@ -215,6 +215,19 @@ def test_categories_ignore_case_and_cope_with_missing_titles(spark):
     assert "secret" not in predicted.values()
 
 
+def test_rare_words_count_beyond_the_feature_width(spark, monkeypatch):
+    monkeypatch.setattr(categories, "N_FEATURES", 256)
+    common = " ".join(f"w{n}" for n in range(300))
+    items = [video_item(f"v{n}", common, categoryId=str(n % 2)) for n in range(4)]
+    items += [video_item(f"r{n}", f"rare{n}", categoryId=str(n)) for n in range(2)]
+    calls = frame(spark, "video_responses", [call(1, 1, {"items": items}, ids="v")])
+    predicted = categories.classify_videos(calls, frame(spark, "landing_videos", []))
+    assert {row.video_id: row.predicted for row in predicted.collect() if "r" in row.video_id} == {
+        "r0": "0",
+        "r1": "1",
+    }
+
+
 def test_segments_describe_every_channel(spark, data_dir):
     expected = """
         SELECT handle, count(*), avg(ln(1 + views)), avg(ln(1 + length_seconds)) FROM current_videos
