@@ -17,9 +17,19 @@ from pyspark.sql import functions as F
 _LONGEST_NAME = 180
 _FOLD = "~/~"
 
-_DATE = "([0-9]{4}-[0-9]{2}-[0-9]{2})"
-_LANDED = rf"/snapshot_date={_DATE}/(-?[0-9]+)\.([0-9]+)-of-([0-9]+)\.([^=]*)\.csv\z"
-_PLAIN = rf"/([^/]*?)_?{_DATE}\.csv\z"
+ANY_DATE = "([0-9]{4}-[0-9]{2}-[0-9]{2})"
+_LANDED = rf"/snapshot_date={ANY_DATE}/(-?[0-9]+)\.([0-9]+)-of-([0-9]+)\.([^=]*)\.csv\z"
+_PLAIN = rf"/([^/]*?)_?{ANY_DATE}\.csv\z"
+
+
+def unescaped(text: Column) -> Column:
+    """Text with its ``%XX`` escapes undone. Unlike in a form, a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def decoded_path(uri: Column) -> Column:
+    """A file's address, as Spark lists it, in the spelling of a Hadoop path."""
+    return unescaped(F.regexp_replace(uri, r"\A(\w+):///", "$1:/"))
 
 
 def snapshot_name(snapshot_date: Column) -> Column:

@@ -58,6 +58,18 @@ TABLES = {
     "video_responses": f"response_id bigint, run_id bigint, ids string, {_CALL}",
 }
 
+_CALL_KEYS = ("response_id", "run_id", "fetched_at", "logged_at")
+
+# The columns of each input table that are never null.
+REQUIRED = {
+    "landing_videos": ("row_id", "handle", "snapshot_date", "video_id"),
+    "landing_files": ("file_id", "handle", "snapshot_date", "arrived_at"),
+    "extract_runs": ("run_id", "handle", "run_date", "started_at"),
+    "channel_responses": (*_CALL_KEYS, "handle"),
+    "playlist_responses": (*_CALL_KEYS, "playlist_id"),
+    "video_responses": (*_CALL_KEYS, "ids"),
+}
+
 # Reply bodies. Each layout names only the fields that its readers use; the parser skips the rest.
 CHANNEL_REPLY = """
     items: array<struct<

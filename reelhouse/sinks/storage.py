@@ -1,5 +1,6 @@
 """File operations on whatever storage Spark itself is configured for."""
 
+import datetime as dt
 import os
 import uuid
 from collections.abc import Iterator, Sequence
@@ -37,6 +38,15 @@ class Storage:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether what lies at ``path`` is a folder."""
+        return self._fs.getFileStatus(self._path(path)).isDirectory()
+
+    def written_at(self, path: str) -> dt.datetime:
+        """When a file was last changed."""
+        millis = self._fs.getFileStatus(self._path(path)).getModificationTime()
+        return dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(milliseconds=millis)
+
     def size(self, path: str) -> int:
         """The number of bytes in a file."""
         return self._fs.getFileStatus(self._path(path)).getLen()
@@ -88,7 +98,7 @@ class Storage:
         elif not self.exists(target):
             if not self._fs.rename(origin, destination):
                 raise OSError(f"could not publish {target}")
-        elif self._fs.getFileStatus(destination).isDirectory():
+        elif self.is_folder(target):
             raise IsADirectoryError(target)
         else:
             rename = self._hadoop.fs.Options.Rename

@@ -1,9 +1,13 @@
 """The input tables of a data folder, read with their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from reelhouse import schemas
 from reelhouse.endpoints import ENDPOINTS, Endpoint
+from reelhouse.functions.file_names import decoded_path, unescaped
+from reelhouse.sinks.storage import Storage
 
 # Bounds a micro-batch, and with it what the copies of one row can pile onto one task.
 FILES_PER_BATCH = 1000
@@ -11,6 +15,9 @@ FILES_PER_BATCH = 1000
 # Spreads a scan's rows evenly whatever they hold, and in the same way when a task is repeated.
 ROW_IN_FILE = "_metadata.row_index"
 
+# What Spark names the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -38,6 +45,25 @@ def read_call_logs(spark: SparkSession, data_dir: str) -> dict[Endpoint, DataFra
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of one of the tables in ``schemas.TABLES``, as their files arrive in a folder."""
+    """The rows of one of the tables in ``schemas.TABLES``, as their files arrive in a folder.
+
+    Files may lie at any depth. A column that a file lacks is taken from a ``<column>=<value>``
+    folder in its path, as ``partitionBy`` writes them. Spark's own discovery would fix the layout
+    when the stream starts, at which time the folder may be empty. A row that is still without a
+    required value fails the stream.
+    """
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-    return spark.readStream.schema(schemas.TABLES[name]).options(**options).parquet(folder)
+    rows = spark.readStream.schema(schemas.TABLES[name]).options(**options).parquet(folder)
+    depth = Storage(spark, folder).absolute(folder).rstrip("/").count("/")
+    path = F.col("_metadata.file_path")
+    below = F.regexp_replace(decoded_path(path), rf"\A([^/]*/){{{depth + 1}}}", "/")
+
+    def completed(field: StructField) -> Column:
+        written = F.regexp_extract(below, f"/{field.name}=([^/]+)/", 1)
+        in_path = F.when(~written.isin("", _NULL_FOLDER), unescaped(written).cast(field.dataType))
+        values = [field.name, F.when(path.contains(f"/{field.name}="), in_path)]
+        if field.name in schemas.REQUIRED[name]:
+            values.append(F.raise_error(f"a row in {folder} has no {field.name}"))
+        return F.coalesce(*values).alias(field.name)
+
+    return rows.select(*map(completed, rows.schema))

@@ -18,7 +18,7 @@ def replay(spark: SparkSession, job: StreamJob, data_dir: str, n_batches: int =
     streams, n_splits = [], 0
     for name in job.inputs:
         rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-        n_files, own_splits = len(rows.inputFiles()), max(rows.rdd.getNumPartitions(), 1)
+        n_files, own_splits = len(rows._jdf.inputFiles()), max(rows.rdd.getNumPartitions(), 1)
         if n_files < n_batches:
             # A batch consists of whole files, so a table of too few is spread over more first.
             n_files, folder = n_batches * own_splits, work_folder(spark, name)
