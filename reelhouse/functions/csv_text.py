@@ -54,6 +54,29 @@ def csv_verdict(content: Column, header: Sequence[str]) -> Column:
     )
 
 
+def csv_verdict_by_name(content: Column, header: Column, names: Sequence[str]) -> Column:
+    """Like ``csv_verdict``, for a file that may have these columns in any order, and others.
+
+    ``header`` is the file's ``csv_header``.
+    """
+    fault = csv_verdict(content, names)
+    has_names = F.size(F.filter(header, lambda name: name.isin(*names))) == len(names)
+    has_names &= F.size(F.array_intersect(header, F.lit(list(names)))) == len(names)
+    record = F.concat(F.lit(f"{_FIELD}(?:,{_FIELD}){{"), F.size(header) - 1, F.lit("}"))
+    lines = [rf"\A{_LINE_END}*+", record, f"(?:{_LINE_END}++", record, rf")*+{_LINE_END}*+\z"]
+    return (
+        F.when(~fault.isin("bad_header", "bad_field_count"), fault)
+        .when(~has_names, "bad_header")
+        .when(F.regexp_like(content, F.concat(*map(F.lit, lines))), "ok")
+        .otherwise("bad_field_count")
+    )
+
+
+def csv_header(content: Column) -> Column:
+    """The column names in the first record of a well-quoted file."""
+    return F.transform(csv_cells(F.regexp_extract(content, _RECORD, 0)), csv_value)
+
+
 def csv_records(content: Column) -> Column:
     """The records of a well-quoted file as an array of text, the header first."""
     return F.regexp_extract_all(content, F.lit(_RECORD), 0)

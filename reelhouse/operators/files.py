@@ -5,9 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.csv_text import csv_cells, csv_records, csv_value, csv_verdict
-from reelhouse.operators.rows import evaluate_once, lookup
+from reelhouse.functions.csv_text import (
+    csv_cells,
+    csv_header,
+    csv_records,
+    csv_value,
+    csv_verdict,
+    csv_verdict_by_name,
+)
+from reelhouse.operators.rows import distinct_dates, evaluate_once, lookup
 from reelhouse.schemas import LANDING_COLUMNS, SNAPSHOT
+from reelhouse.sinks.scratch import save
 
 # Above the size of a full part that an extraction lands, so those need no shuffle.
 LARGE_FILE_BYTES = 32 << 20
@@ -23,34 +31,56 @@ def is_sound() -> Column:
     return F.col("verdict") == "ok"
 
 
+def with_verdict_by_name(files: DataFrame) -> DataFrame:
+    """Add each file's ``header`` and a ``verdict`` that allows reordered and further columns."""
+    headed = evaluate_once(files, header=csv_header(F.col("content")))
+    verdict = csv_verdict_by_name(F.col("content"), F.col("header"), LANDING_COLUMNS)
+    return evaluate_once(headed, verdict=verdict)
+
+
 def file_records(
-    sound_files: DataFrame, keep: Sequence[str], large_bytes: int = LARGE_FILE_BYTES
+    sound_files: DataFrame, keep: Sequence[str], large_bytes: int | None = None
 ) -> DataFrame:
     """The records of sound files: the file's ``keep`` columns, ``record_no`` and all seven fields.
 
-    Empty fields are null. All other text is kept as it stands. Most files are parsed where they
-    are read. A large one is only cut into records there, which are then spread over many tasks.
+    Empty fields are null. All other text is kept as it stands. If the files have a ``header``
+    column, the fields are taken by its names. Files are parsed where they are read, in one scan.
+
+    Args:
+        large_bytes: A larger file is only cut into records where it is read, which are then spread
+            over many tasks. That takes a second scan.
     """
+    places = F.lit(list(range(len(LANDING_COLUMNS))))
+    if "header" in sound_files.columns:
+        places = F.array(*(F.array_position("header", name) - 1 for name in LANDING_COLUMNS))
 
     def split(files: DataFrame) -> DataFrame:
         numbered = F.posexplode(csv_records(F.col("content"))).alias("record_no", "record")
-        return files.select(*keep, numbered).where(F.col("record_no") > 0)
-
-    is_large = F.octet_length("content") > large_bytes
-    spread = split(sound_files.where(is_large)).repartition(*keep, "record_no")
-    records = split(sound_files.where(~is_large)).unionByName(spread)
+        placed = files.withColumn("places", places.cast("array<int>"))
+        return placed.select(*keep, "places", numbered).where(F.col("record_no") > 0)
+
+    records = split(sound_files)
+    if large_bytes is not None:
+        is_large = F.octet_length("content") > large_bytes
+        spread = split(sound_files.where(is_large)).repartition(*keep, "record_no")
+        records = split(sound_files.where(~is_large)).unionByName(spread)
+    cells = (F.get("cells", F.get("places", i)) for i in range(len(LANDING_COLUMNS)))
     return evaluate_once(records, cells=csv_cells(F.col("record"))).select(
         *keep,
         F.col("record_no").cast("bigint"),
-        *(csv_value(F.get("cells", i)).alias(name) for i, name in enumerate(LANDING_COLUMNS)),
+        *(csv_value(cell).alias(name) for cell, name in zip(cells, LANDING_COLUMNS, strict=True)),
     )
 
 
 def latest_files(files: DataFrame, per: Sequence[str] = SNAPSHOT) -> DataFrame:
-    """The files of the latest landing of each snapshot, or of each handle, sound or not."""
-    keys = [*SNAPSHOT, "file_id"]
+    """The files of the latest landing of each snapshot, or of each handle, sound or not.
+
+    They are picked from the key columns alone, and only their dates' text is read afterwards.
+    """
     latest = files.groupBy(*per).agg(F.max(F.struct("snapshot_date", "file_id")).alias("latest"))
-    return lookup(files, latest.select("handle", "latest.*"), keys, "semi")
+    winners = save(latest.select("handle", "latest.*"))
+    on_their_dates = files.where(F.col("snapshot_date").isin(distinct_dates(winners)))
+    return lookup(on_their_dates, winners, [*SNAPSHOT, "file_id"], "semi")
 
 
 def validate_files(files: DataFrame) -> DataFrame:

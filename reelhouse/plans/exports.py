@@ -7,76 +7,121 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.functions.file_names import channel_file_name, snapshot_name
-from reelhouse.operators.rows import distinct_dates
+from reelhouse.functions.file_names import channel_file_name, landing_file_name, snapshot_name
+from reelhouse.operators.files import file_records, is_sound, with_verdict
+from reelhouse.operators.rows import distinct_dates, lookup, union_all
 from reelhouse.operators.snapshots import current_videos, latest_date
 from reelhouse.operators.staging import narrow_layout
-from reelhouse.sinks.csv_files import read_csv, write_named_csv_files, write_single_csv
-from reelhouse.sinks.scratch import checkpoint
-from reelhouse.sinks.table import Table
+from reelhouse.sinks.csv_files import (
+    read_csv,
+    read_single_csv,
+    write_named_csv_files,
+    write_single_csv,
+)
+from reelhouse.sinks.scratch import save
+from reelhouse.sinks.storage import Storage
+from reelhouse.sources.landing import read_landing_files
 
+# Files landed in bulk have this id. So a rerun has the same names, and any extraction outranks it.
+BULK_FILE_ID = 0
 
-def _daily_csv(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, folder, partition_by=["snapshot_date"], file_format="csv")
+# A snapshot with more records is landed in parts, and a channel's export is written by many tasks.
+RECORDS_PER_TASK = 200_000
+HOT_CHANNEL_RECORDS = 2_000_000
 
 
 def land_days(records: DataFrame, folder: str, dates: Iterable[dt.date] | None = None) -> None:
-    """Land the records of many channels in bulk, as a few large CSV files per date.
+    """Land the records of many channels as landing CSV, with the handle and date in the path.
 
-    The files have the landing columns and then ``handle``. Each of ``dates``, by default those of
-    the records, is replaced as a whole; one without records is cleared.
+    Each of ``dates``, by default those of the records, is replaced. Where an earlier call wrote a
+    file that this one has no records for, the file becomes a header alone. So a date without
+    records is cleared for any reader, and nothing is deleted. Other dates are not touched.
     """
-    rows = records.select(*schemas.LANDING_COLUMNS, *schemas.SNAPSHOT)
-    dates = distinct_dates(records) if dates is None else dates
-    _daily_csv(records.sparkSession, folder).replace_dates(rows, dates)
+    spark, dates = records.sparkSession, distinct_dates(records) if dates is None else list(dates)
+    records = records.where(F.col("snapshot_date").isin(dates))
+    n_parts = F.ceil(F.count("*") / RECORDS_PER_TASK).alias("n_parts")
+    snapshots = save(records.groupBy(*schemas.SNAPSHOT).agg(n_parts))
+    file_name = landing_file_name(
+        *map(F.col, schemas.SNAPSHOT), F.lit(BULK_FILE_ID), F.col("part"), F.col("n_parts")
+    ).alias("file_name")
+    parts = snapshots.withColumn("part", F.explode(F.sequence(F.lit(1), "n_parts")))
+    files = parts.select(file_name)
+
+    Storage(spark, folder).make_folder(folder)
+    for earlier in read_landing_files(spark, folder, dates):
+        name = F.regexp_extract("path", r"/(snapshot_date=[^=]*)\z", 1).alias("file_name")
+        files = files.unionByName(earlier.where(F.col("file_id") == BULK_FILE_ID).select(name))
+    part = F.pmod(F.xxhash64("row_id"), "n_parts") + 1
+    placed = lookup(records, snapshots, schemas.SNAPSHOT).withColumn("part", part)
+    lines = placed.select(file_name, F.col("row_id").alias("position"), *schemas.LANDING_COLUMNS)
+    write_named_csv_files(files.distinct(), lines, schemas.LANDING_COLUMNS, folder)
 
 
 def read_landed_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that ``land_days`` wrote, with their snapshot and its name."""
+    """The records that ``land_days`` wrote, with their snapshot and its name.
+
+    It is an error if a file has been damaged since.
+    """
+    files, _ = read_landing_files(spark, folder)
+    checked = with_verdict(files.where(F.col("file_id") == BULK_FILE_ID))
+    sound = checked.where(F.assert_true(is_sound(), F.concat_ws(": ", "path", "verdict")).isNull())
     name = snapshot_name(F.col("snapshot_date")).alias("snapshot_name")
-    # CSV reads empty text as null, but a handle is never null.
-    records = _daily_csv(spark, folder).read().fillna("", ["handle"])
+    records = file_records(sound, schemas.SNAPSHOT)
     return records.select(*schemas.SNAPSHOT, name, *schemas.LANDING_COLUMNS)
 
 
-def export_catalog(landed: DataFrame, path: str, header: bool = True) -> None:
-    """Publish the latest record of every video as one CSV file, ordered by video id."""
-    catalog = current_videos(landed).select(*schemas.LANDING_COLUMNS)
-    write_single_csv(catalog, path, order_by=["video_id"], header=header)
+def export_catalog(landed: DataFrame, path: str, header: bool = True) -> list[int]:
+    """Publish the latest record of every video as one CSV file, ordered by video id.
 
-
-def read_catalog_export(spark: SparkSession, path: str) -> DataFrame:
-    """The records of an export with a header, numbered in file order."""
-    # A file whose fields may span lines is read as one partition, so these ids have no gaps.
-    record_no = (F.monotonically_increasing_id() + 1).alias("record_no")
-    return read_csv(spark, path, schemas.LANDING).select(record_no, "*")
+    Returns the bounds by which ``read_single_csv`` can read it in parallel.
+    """
+    catalog = current_videos(landed).select(*schemas.LANDING_COLUMNS)
+    return write_single_csv(catalog, path, order_by=["video_id"], header=header)
 
 
 def export_channels(landed: DataFrame, folder: str) -> DataFrame:
     """Publish one file per handle ever landed, with its staged rows of the latest date.
 
     A handle with nothing to stage gets the header alone, so an old export never lingers as if
-    it were current. Returns each ``handle`` with its ``file_name``.
+    it were current. Most files are written by one task each. The few of very large channels are
+    written one after the other, each in ranges by all tasks.
+
+    Returns:
+        Each ``handle`` with its ``file_name``, and for a large channel the ``bounds`` of its parts.
     """
     file_name = channel_file_name(F.col("handle"))
-    files = checkpoint(landed.select("handle").distinct().withColumn("file_name", file_name))
+    files = save(landed.select("handle").distinct().withColumn("file_name", file_name))
     newest_day = landed.where(F.col("snapshot_date") == latest_date(landed))
+    sizes = newest_day.groupBy("handle").count().where(F.col("count") > HOT_CHANNEL_RECORDS)
+    large = dict(sizes.select("handle", file_name).collect())
+
+    is_small = ~F.col("handle").isin(list(large))
     records = newest_day.withColumns({"file_name": file_name, "position": F.col("row_id")})
-    staged = narrow_layout(records, "file_name", "position")
-    write_named_csv_files(files, staged, schemas.NARROW_COLUMNS, folder)
-    return files
+    staged = narrow_layout(records.where(is_small), "file_name", "position")
+    write_named_csv_files(files.where(is_small), staged, schemas.NARROW_COLUMNS, folder)
+    bounds = []
+    for handle, name in large.items():
+        own = narrow_layout(newest_day.where(F.col("handle") == handle), "row_id")
+        path = f"{folder}/{name}"
+        bounds.append((name, write_single_csv(own, path, order_by=["row_id"], drop=["row_id"])))
+    known = landed.sparkSession.createDataFrame(bounds, "file_name string, bounds array<bigint>")
+    return files.join(known, "file_name", "left")
 
 
 def summarise_channel_exports(files: DataFrame, folder: str) -> DataFrame:
     """Read the files of ``export_channels`` back, and describe what each one holds."""
-    records = read_csv(files.sparkSession, folder, schemas.NARROW).select(
-        "_metadata.file_name", "*", F.monotonically_increasing_id().alias("position")
-    )
-    contents = records.groupBy("file_name").agg(
+    spark, large = files.sparkSession, files.where(F.col("bounds").isNotNull()).collect()
+    small = read_csv(spark, folder, schemas.NARROW).select("_metadata.file_name", "*")
+    small = small.where(~F.col("file_name").isin([file.file_name for file in large]))
+    parts = [small.withColumn("record_no", F.monotonically_increasing_id())]
+    for file in large:
+        records = read_single_csv(spark, f"{folder}/{file.file_name}", schemas.NARROW, file.bounds)
+        parts.append(records.withColumn("file_name", F.lit(file.file_name)))
+    contents = union_all(parts).groupBy("file_name").agg(
         F.count("*").alias("n_records"),
         F.sum("duration_total_seconds").alias("sum_seconds"),
-        F.min_by("video_id", "position").alias("first_video_id"),
-        F.max_by("video_id", "position").alias("last_video_id"),
+        F.min_by("video_id", "record_no").alias("first_video_id"),
+        F.max_by("video_id", "record_no").alias("last_video_id"),
     )
     return (
         files.join(contents, "file_name", "left")

@@ -14,6 +14,7 @@ from reelhouse.operators.details import batch_details, batch_ids
 from reelhouse.operators.rows import lookup, newest
 from reelhouse.schemas import LANDING_COLUMNS, SNAPSHOT
 from reelhouse.sinks.csv_files import write_named_csv_files
+from reelhouse.sinks.scratch import save
 from reelhouse.sinks.table import Table
 from reelhouse.sources.archive import ReplySource
 
@@ -170,7 +171,7 @@ class Extraction:
 
         n_parts = part_of(whole_quotient(F.greatest(F.col("n_listed") - 1, F.lit(0)), PAGE_SIZE))
         file_name = landing_file_name(*map(F.col, (*SNAPSHOT, "run_id", "part")), n_parts)
-        snapshots = self.snapshots()
+        snapshots = save(self.snapshots())
         parts = snapshots.withColumn("part", F.explode(F.sequence(F.lit(1), n_parts)))
         records = (
             lookup(self._saved["details"].read(), snapshots, ["run_id"])

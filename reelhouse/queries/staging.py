@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.functions.csv_text import header_line
 from reelhouse.operators.files import file_records, is_sound, validate_files, with_verdict
-from reelhouse.operators.rows import distinct_dates
-from reelhouse.operators.snapshots import snapshot_videos
+from reelhouse.operators.rows import distinct_dates, union_all
+from reelhouse.operators.snapshots import latest_date, snapshot_videos
 from reelhouse.plans import exports, staging
-from reelhouse.sinks.scratch import checkpoint, work_folder
+from reelhouse.sinks.csv_files import read_csv, read_single_csv
+from reelhouse.sinks.scratch import checkpoint, save, work_folder
 from reelhouse.sinks.storage import Storage
 from reelhouse.sinks.table import Table
 from reelhouse.sources.tables import read_table, read_table_in_parallel, table_path
@@ -28,6 +29,23 @@ def stage_narrow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_narrow(spark, landing, work_folder(spark, "stage")).rows
 
 
+def stage_named_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every landed file on its own, finding the columns by their header names."""
+    files = read_table(spark, data_dir, "landing_files")
+    return staging.stage_by_column_names(files, ["file_id"], work_folder(spark, "named")).rows
+
+
+def staged_republish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the earlier dates, then the latest, in one folder, and read it plainly after each."""
+    landed, folder = read_table(spark, data_dir, "landing_videos"), work_folder(spark, "published")
+    is_latest, seen = F.col("snapshot_date") == latest_date(landed), []
+    for number, rows in enumerate([landed.where(~is_latest), landed.where(is_latest)], 1):
+        staging.publish_narrow(rows, folder)
+        found = read_csv(spark, folder, schemas.NARROW, recursiveFileLookup="true")
+        seen.append(save(found.select(F.lit(number).alias("publication"), "*")))
+    return union_all(seen)
+
+
 def stage_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the earlier half of the history, then resume and stage the rest."""
     landed, target = read_table(spark, data_dir, "landing_videos"), work_folder(spark, "backfill")
@@ -78,8 +96,8 @@ def single_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the current catalog as one ordered file over an empty export, and read it."""
     path = f"{work_folder(spark, 'export')}/catalog.csv"
     Storage(spark, path).write_text(path, header_line(schemas.LANDING_COLUMNS))
-    exports.export_catalog(read_table(spark, data_dir, "landing_videos"), path)
-    return exports.read_catalog_export(spark, path)
+    bounds = exports.export_catalog(read_table(spark, data_dir, "landing_videos"), path)
+    return read_single_csv(spark, path, schemas.LANDING, bounds)
 
 
 def channel_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

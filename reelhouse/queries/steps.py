@@ -11,9 +11,8 @@ from reelhouse.operators.channels import look_up_channels, uploads_playlist
 from reelhouse.operators.rows import union_all
 from reelhouse.operators.snapshots import latest_date
 from reelhouse.reports import calls
-from reelhouse.sinks.csv_files import read_csv, write_single_csv
+from reelhouse.sinks.csv_files import publish_csv_folder, read_csv, write_single_csv
 from reelhouse.sinks.scratch import work_folder
-from reelhouse.sinks.table import Table
 from reelhouse.sources.tables import read_call_logs, read_table
 
 _LAYOUTS = {
@@ -186,10 +185,8 @@ def narrow_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the narrow layout as a CSV table in parallel, and read it back."""
-    table = Table(spark, work_folder(spark, "staged"), file_format="csv")
-    table.replace(narrow_projection(spark, data_dir))
-    return table.read()
+    """Publish the narrow layout as a folder of CSV files in parallel, and read it back."""
+    return publish_csv_folder(narrow_projection(spark, data_dir), work_folder(spark, "staged"))
 
 
 def empty_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

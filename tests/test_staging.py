@@ -49,9 +49,8 @@ def test_wide_staging_publishes_one_file_and_reports_broken_ones(spark, landing,
         ["a1", "NA", "2024-01-01T00:00:00Z", "PT1H2M3S", "1", "", "3", "1", "2", "3", "3723"],
         ["a2", ' "x",\r\n', "2024-01-01T00:00:00Z", "PT1S", "1", "", "3", "0", "0", "1", "1"],
     ]
-    assert rows_of(
-        staged.rejected.select("handle", "verdict")
-    ) == [("b", "bad_quoting"), ("d", "unreadable")]
+    verdicts = rows_of(staged.rejected.select("handle", "verdict"))
+    assert verdicts == [("", "undated"), ("b", "bad_quoting"), ("d", "unreadable")]
     assert "2024-01-01T00:00:00Z" in capsys.readouterr().err
 
     staging.stage_wide(spark, day(1), landing, str(target))
@@ -85,8 +84,7 @@ def test_narrow_staging_replaces_its_earlier_output(spark, landing, tmp_path):
         ("plain", None, 1),
     ]
     staging.stage_narrow(spark, landing, target, day(2))
-    (folder,) = Table(spark, target).folders()
-    files = [read_csv_file(path) for path in Path(folder.removeprefix("file:")).glob("*.csv")]
+    files = [read_csv_file(path) for path in Path(target).rglob("*.csv")]
     assert all(records[0] == list(schemas.NARROW_COLUMNS) for records in files)
     assert [fields[0] for records in files for fields in records[1:]] == ["plain"]
 
