@@ -10,6 +10,9 @@ Step = Callable[[DataFrame], DataFrame]
 # A key with no more rows than this is never too much for one task.
 HOT_ROWS = 100_000
 
+# A key with more rows than this is always too much, however large the table.
+MAX_ORDINARY_ROWS = 2_000_000
+
 _BUCKETS = 1 << 16
 
 
@@ -20,14 +23,18 @@ def by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step)
     the same way.
 
     Keys are sized by counting rows in a fixed number of hash buckets. That reads only the key
-    columns, and what it shuffles and collects doesn't grow with the number of keys. An ordinary
-    key has at most ``HOT_ROWS`` rows or 1/32,768 of all, whichever is more. ``rows`` is read
-    more than once, so it should be a scan or stored.
+    columns, and what it shuffles and collects doesn't grow with the number of keys. Where the
+    buckets are so full that they could hide a key above ``MAX_ORDINARY_ROWS``, the keys themselves
+    are counted. ``rows`` is read more than once, so it should be a scan or stored.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > HOT_ROWS).collect())
     twice_the_mean = 2 * sum(sizes.values()) / _BUCKETS
     hot_buckets = [number for number, size in sizes.items() if size > twice_the_mean]
+    if twice_the_mean > MAX_ORDINARY_ROWS:
+        large_keys = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows"))
+        large_keys = large_keys.where(F.col("_n_rows") > MAX_ORDINARY_ROWS)
+        hot_buckets = [row[0] for row in large_keys.select(bucket).distinct().collect()]
     if not hot_buckets:
         return ordinary(rows)
     is_hot = bucket.isin(hot_buckets)

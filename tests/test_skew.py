@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.operators import skew
 from reelhouse.operators.files import file_records
 from reelhouse.operators.ordered import with_position
 from reelhouse.operators.rows import lookup
@@ -55,6 +56,22 @@ def test_only_the_hot_key_takes_the_other_way(skewed, hot_above):
     assert [row.key for row in routed.where("hot").select("key").distinct().collect()] == [0]
 
 
+def test_no_key_above_the_ceiling_is_ordinary(spark, hot_above, monkeypatch):
+    hot_above(1)
+    monkeypatch.setattr(skew, "_BUCKETS", 64)
+    monkeypatch.setattr(skew, "MAX_ORDINARY_ROWS", 50)
+    rows = spark.range(64_000).withColumn("key", F.greatest("id", F.lit(60)))
+    ways = (lambda rows, hot=hot: rows.withColumn("hot", F.lit(hot)) for hot in (False, True))
+    hot = by_key_size(rows, ["key"], *ways).where("hot")
+    assert hot.where("key = 60").count() == 61
+    assert hot.count() < 2000
+
+
+def test_file_text_is_scanned_once(spark, sample_dir):
+    plan = executed_plan(all_queries()["landing_csv_scan"](spark, sample_dir))
+    assert plan.count("FileScan") == 1
+
+
 def test_a_hot_group_is_numbered_by_several_tasks(skewed, hot_above):
     hot_above(1000)
     placed = with_position(skewed, ["key"], ["id"]).withColumn("task", F.spark_partition_id())
