@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.endpoints import DEFAULT_BASE_URL
 from reelhouse.plans import exports, staging
 from reelhouse.plans.archive import compact_archive
+from reelhouse.plans.batches import merge_backlog
 from reelhouse.plans.catalog import VideoCatalog
 from reelhouse.plans.extraction import TASKS, Extraction
 from reelhouse.plans.history import VideoHistory
+from reelhouse.plans.retention import SnapshotHistory
 from reelhouse.plans.snapshot_store import SnapshotStore
+from reelhouse.plans.warehouse import Warehouse
 from reelhouse.queries.directory import all_queries
 from reelhouse.sinks.storage import Storage
 from reelhouse.sources.archive import ArchivedReplies
@@ -66,10 +69,15 @@ def stage_wide(spark: SparkSession, args: Arguments) -> None:
 
 
 def stage_narrow(spark: SparkSession, args: Arguments) -> None:
-    """Stage each channel's latest file as a CSV table of eight columns."""
+    """Stage each channel's latest file as a folder of CSV files with eight columns."""
     _show_rejected(staging.stage_narrow(spark, args.landing, args.target, args.date))
 
 
+def stage_files(spark: SparkSession, args: Arguments) -> None:
+    """Stage the named CSV files as a folder of eight columns, finding the columns by name."""
+    _show_rejected(staging.stage_named_files(spark, args.files, args.target))
+
+
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Stage a range of the landed history by date, skipping the dates already done."""
     staging.backfill(_landed(spark, args), args.target, args.start, args.end)
@@ -81,14 +89,33 @@ def load_typed(spark: SparkSession, args: Arguments) -> None:
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
-    """Merge a batch of landed rows into the catalog or the history of versions."""
-    MERGED_TABLES[args.table](spark, args.target).merge(_landed(spark, args), args.batch_id)
+    """Merge the landed rows that the catalog or the history of versions doesn't have yet."""
+    merge_backlog(MERGED_TABLES[args.table](spark, args.target), _landed(spark, args), args.batches)
 
 
 def load_files(spark: SparkSession, args: Arguments) -> None:
-    """Load landed files into the snapshot store, each replacing its snapshot."""
-    files = read_landing_files(spark, args.landing, args.dates)
-    SnapshotStore(spark, args.target).load(files, args.batch_id)
+    """Load the landed files that the snapshot store lacks, each replacing its snapshot."""
+    files, strays = read_landing_files(spark, args.landing, args.dates)
+    SnapshotStore(spark, args.target).load_backlog(files, args.batches)
+    if not strays.isEmpty():
+        strays.show(truncate=False)
+
+
+def load_warehouse(spark: SparkSession, args: Arguments) -> None:
+    """Load the new landed rows and the replies' categories into the reporting star."""
+    calls = read_table(spark, args.data, "video_responses")
+    Warehouse(spark, args.target).load(_landed(spark, args), calls, args.batches)
+
+
+def store_history(spark: SparkSession, args: Arguments) -> None:
+    """Store the landed rows in a history by date, each date in the place of what it had."""
+    SnapshotHistory(spark, args.target).store(_landed(spark, args))
+
+
+def thin_history(spark: SparkSession, args: Arguments) -> None:
+    """Thin a history's old snapshots to weekly ones, and print the folders that can be expired."""
+    for folder in SnapshotHistory(spark, args.target).thin(args.keep_days):
+        print(folder)
 
 
 def export_catalog(spark: SparkSession, args: Arguments) -> None:
@@ -187,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(stage_wide, "landing", "target").add_argument("--date", type=date, default=today)
     add(stage_narrow, "landing", "target").add_argument("--date", type=date)
+    add(stage_files, "target").add_argument("files", nargs="+")
     history = add(backfill, "data", "target")
     history.add_argument("--start", type=date, default=dt.date.min)
     history.add_argument("--end", type=date, default=dt.date.max)
@@ -194,8 +222,10 @@ def _parser() -> argparse.ArgumentParser:
     merging, loading = add(merge, "data", "target"), add(load_files, "landing", "target")
     merging.add_argument("table", choices=MERGED_TABLES)
     loading.add_argument("--dates", type=date, nargs="+", help="default: all")
-    for command in (merging, loading):
-        command.add_argument("--batch-id", type=int, required=True, help="grows with each batch")
+    for command in (merging, loading, add(load_warehouse, "data", "target")):
+        command.add_argument("--batches", type=int, default=1, help="commits for the backlog")
+    add(store_history, "data", "target")
+    add(thin_history, "target").add_argument("--keep-days", type=int, default=10)
     add(export_catalog, "data", "target").add_argument("--no-header", action="store_true")
     add(export_channels, "data", "target")
     add(compact, "data", "target")

@@ -1,18 +1,51 @@
-"""Cutting a table into consecutive batches, to load a backlog the way it first arrived."""
+"""Loading a backlog in consecutive batches, the way it first arrived."""
 
-from pyspark.sql import Column, DataFrame
+from typing import Protocol
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The id of the empty batch that starts a table without any rows.
+BEFORE_ALL_ROWS = -(1 << 63)
+
+
+class MergedTable(Protocol):
+    """A stored table that takes landed rows batch by batch."""
+
+    def last_batch(self) -> int | None:
+        """The id of the last batch that is completely merged."""
+
+    def merge(self, landed: DataFrame, batch_id: int) -> None:
+        """Merge a batch, unless its id is no higher than the last one."""
+
+
+def arrival_batches(rows: DataFrame, arrival: str, n_batches: int) -> list[tuple[DataFrame, int]]:
+    """Up to ``n_batches`` of about equal size that together hold every row, each with its end.
+
+    ``arrival`` is a whole number and never null; a batch's end is its greatest. Each batch is a
+    range filter, so it reads only its own files. The cuts depend on how the rows are partitioned.
+    """
+    fractions = [i / n_batches for i in range(1, n_batches)] or [1.0]
+    cuts, last = rows.agg(F.percentile_approx(arrival, fractions, 100), F.max(arrival)).first()
+    ends = sorted({*cuts, last}) if cuts else []
+    after = [F.lit(True), *(F.col(arrival) > end for end in ends)]
+    return [(rows.where(low & (F.col(arrival) <= end)), end) for low, end in zip(after, ends)]
+
+
+def merge_backlog(table: MergedTable, landed: DataFrame, n_batches: int = 1) -> DataFrame:
+    """Merge the rows that the table doesn't have yet, by ascending ``row_id``.
 
-def arrival_batches(rows: DataFrame, arrival: Column, n_batches: int) -> list[DataFrame]:
-    """``n_batches`` of about equal size that together hold every row, by ascending ``arrival``.
+    A batch's id is its highest ``row_id``, and is committed together with its rows. So after a
+    stop the same call continues exactly above it, however the batches are cut this time.
 
-    ``arrival`` is never null. Each batch is a range filter, so it reads only its own files.
+    Returns:
+        The last batch, which is empty if there was nothing to merge.
     """
-    fractions = [i / n_batches for i in range(1, n_batches)]
-    cuts = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0]
-    if cuts is None:
-        return [rows] * n_batches
-    from_cut = [F.lit(True), *(arrival > cut for cut in cuts)]
-    to_cut = [*(arrival <= cut for cut in cuts), F.lit(True)]
-    return [rows.where(low & high) for low, high in zip(from_cut, to_cut)]
+    done = table.last_batch()
+    pending = landed if done is None else landed.where(F.col("row_id") > done)
+    batches = arrival_batches(pending, "row_id", n_batches)
+    if not batches and done is None:
+        batches = [(pending, BEFORE_ALL_ROWS)]
+    for batch, end in batches:
+        table.merge(batch, end)
+    return batches[-1][0] if batches else pending

@@ -13,13 +13,19 @@ _DESCRIPTION = ("handle", "title", "publishedAt", "duration")
 class VideoCatalog:
     """One row per video: its latest description and the latest readable value of each counter.
 
-    Every value is stored behind the date and row it came from. Merging keeps the greatest of
-    these, so late snapshots overwrite nothing newer and repeated rows change nothing. A day's
-    snapshots touch nearly every video, so each merge writes the catalog anew, in one shuffle.
+    Every value is stored behind the date and row it came from, and the greatest of these counts.
+    So late snapshots overwrite nothing newer, and repeated rows change nothing. A merge appends
+    one row for each video of its batch and reads nothing else; once ``max_deltas`` batches have
+    piled up, the next one folds them together.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_deltas: int = 8):
         self.table = Table(spark, root)
+        self._max_deltas = max_deltas
+
+    def last_batch(self) -> int | None:
+        """The id of the last merged batch, if any."""
+        return self.table.last_batch()
 
     def merge(self, landed: DataFrame, batch_id: int) -> None:
         """Insert new videos and update known ones. A batch that is already merged is skipped."""
@@ -31,17 +37,14 @@ class VideoCatalog:
             _stamped(*_DESCRIPTION).alias("latest"),
             *(F.when(F.col(c).isNotNull(), _stamped(c)).alias(c) for c in COUNTERS),
         )
-        if self.table.exists():
-            rows = rows.unionByName(self.table.read())
-        merged = rows.groupBy("video_id").agg(
-            F.min("first_seen").alias("first_seen"),
-            *(F.max(name).alias(name) for name in ("latest", *COUNTERS)),
-        )
-        self.table.replace(merged, batch_id)
+        if self.table.n_appends() < self._max_deltas:
+            self.table.append(_per_video(rows), batch_id)
+        else:
+            self.table.replace(_per_video(rows.unionByName(self.table.read())), batch_id)
 
     def read(self) -> DataFrame:
         """The catalog, with the first and last date on which each video was seen."""
-        return self.table.read().select(
+        return _per_video(self.table.read()).select(
             "video_id",
             *(f"latest.{name}" for name in _DESCRIPTION),
             *(f"{name}.{name}" for name in COUNTERS),
@@ -52,3 +55,10 @@ class VideoCatalog:
 
 def _stamped(*columns: str) -> Column:
     return F.struct("snapshot_date", "row_id", *columns)
+
+
+def _per_video(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("video_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        *(F.max(name).alias(name) for name in ("latest", *COUNTERS)),
+    )

@@ -2,70 +2,87 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators.snapshots import thin_hot_videos
+from reelhouse.operators.rows import lookup, newest
+from reelhouse.operators.snapshots import by_date
+from reelhouse.sinks.scratch import save
 from reelhouse.sinks.table import Table
+from reelhouse.streaming.job import UpsertTable
 
 _TRACKED = ("title", "duration")
-_DAY = ("snapshot_date", "row_id")
+_OBSERVATION = ("video_id", "snapshot_date", "row_id", *_TRACKED)
 
 
 class VideoHistory:
     """One row per version of a video, valid from one date up to the next version's.
 
-    A late snapshot may fall inside a version and split it, or replace one of its days. So each
-    stored version keeps the ``days`` that attest it, as pairs of date and row id. A merge takes
-    apart only the days from the batch's earliest date on; for a batch in order, that is none.
+    A late snapshot may fall inside a version and split it, or replace one of its days. So every
+    batch's observations are appended by date. Only a video for which the batch says something
+    other than its stored versions do is rebuilt, and only from the first such date on.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = Table(spark, root)
+        self.observations = Table(spark, f"{root}/observations", partition_by=["snapshot_date"])
+        self.videos = UpsertTable(spark, f"{root}/videos", ["video_id"])
+
+    def last_batch(self) -> int | None:
+        """The id of the last merged batch, if any."""
+        return self.videos.table.last_batch()
 
     def merge(self, landed: DataFrame, batch_id: int) -> None:
         """Close, open and correct versions. A batch that is already merged is skipped."""
-        if self.table.has_batch(batch_id):
+        if self.videos.table.has_batch(batch_id):
             return
-        days = F.array(F.struct(*_DAY)).alias("days")
-        spans = thin_hot_videos(landed).select("video_id", *_TRACKED, days)
-        if self.table.exists():
-            earliest = landed.agg(F.min("snapshot_date")).first()[0] or dt.date.max
-            spans = spans.unionByName(_take_apart(self.table.read(), earliest))
-        self.table.replace(_versions(spans), batch_id)
+        observed = landed.select(*_OBSERVATION)
+        self.observations.append(_last_of_each_day(observed), batch_id)
+        if self.videos.table.exists():
+            observed = self._to_rebuild(observed)
+        self.videos.upsert(_versions(_last_of_each_day(observed)), batch_id)
 
     def read(self) -> DataFrame:
         """The versions, numbered from 1. ``valid_to`` is exclusive, and null for the last."""
-        return self.table.read().drop("days")
+        versions = self.videos.read().select("*", F.posexplode("versions"))
+        valid_to = F.get("versions", F.col("pos") + 1)["snapshot_date"]
+        return versions.select(
+            "video_id",
+            (F.col("pos") + 1).cast("bigint").alias("version"),
+            *(f"col.{name}" for name in _TRACKED),
+            F.col("col.snapshot_date").alias("valid_from"),
+            valid_to.alias("valid_to"),
+            valid_to.isNull().alias("is_current"),
+        )
+
+    def _to_rebuild(self, batch: DataFrame) -> DataFrame:
+        """What is known of the videos that a batch changes: settled versions, then all days."""
+        compared = lookup(batch, self.videos.read(among=batch), ["video_id"], "left")
+        begun = F.filter("versions", lambda v: v["snapshot_date"] <= F.col("snapshot_date"))
+        valid = F.try_element_at(begun, F.lit(-1))
+        agrees = valid.isNotNull() & _content(valid).eqNullSafe(F.struct(*_TRACKED))
+        changed = compared.where(~agrees).groupBy("video_id")
+        since = F.min("snapshot_date").alias("since")
+        changed = save(changed.agg(since, F.first("versions").alias("versions")))
+        earliest = changed.agg(F.min("since")).first()[0] or dt.date.max
+
+        is_recent = F.col("snapshot_date") >= F.col("since")
+        days = self.observations.read().where(F.col("snapshot_date") >= earliest)
+        days = lookup(days, changed.drop("versions"), ["video_id"]).where(is_recent)
+        settled = changed.select("video_id", "since", F.inline("versions")).where(~is_recent)
+        return days.unionByName(settled, allowMissingColumns=True).drop("since")
 
 
-def _take_apart(versions: DataFrame, since: dt.date) -> DataFrame:
-    """Split versions into spans: the days before ``since`` together, each later day alone."""
-    settled = F.filter("days", lambda day: day["snapshot_date"] < since)
-    unsettled = F.filter("days", lambda day: day["snapshot_date"] >= since)
-    pieces = F.array_append(F.transform(unsettled, lambda day: F.array(day)), settled)
-    spans = versions.select("video_id", *_TRACKED, F.explode(pieces).alias("days"))
-    return spans.where(F.size("days") > 0)
+def _content(version: Column) -> Column:
+    return F.struct(*(version[name].alias(name) for name in _TRACKED))
 
 
-def _versions(spans: DataFrame) -> DataFrame:
-    """Keep the latest row of each day, and join consecutive spans of equal content."""
-    by_start = Window.partitionBy("video_id").orderBy(*_DAY)
-    superseded = F.lead("snapshot_date").over(by_start).eqNullSafe(F.col("snapshot_date"))
+def _last_of_each_day(observed: DataFrame) -> DataFrame:
+    return newest(observed, ["video_id", "snapshot_date"], "row_id")
+
+
+def _versions(days: DataFrame) -> DataFrame:
+    """Each video with the days on which its content changed. The calendar bounds their number."""
     content = F.struct(*_TRACKED)
-    so_far = by_start.rowsBetween(Window.unboundedPreceding, 0)
-    by_version = Window.partitionBy("video_id").orderBy("version")
-    return (
-        spans.withColumns({name: F.array_min("days")[name] for name in _DAY})
-        .withColumn("superseded", superseded)
-        .where(~F.col("superseded"))
-        .withColumn("opens", ~F.lag(content).over(by_start).eqNullSafe(content))
-        .withColumn("version", F.count_if("opens").over(so_far))
-        .groupBy("video_id", "version", *_TRACKED)
-        .agg(
-            F.min("snapshot_date").alias("valid_from"),
-            F.flatten(F.collect_list("days")).alias("days"),
-        )
-        .withColumn("valid_to", F.lead("valid_from").over(by_version))
-        .withColumn("is_current", F.col("valid_to").isNull())
-    )
+    opening = days.withColumn("same", F.lag(content).over(by_date()).eqNullSafe(content))
+    versions = F.sort_array(F.collect_list(F.struct("snapshot_date", *_TRACKED)))
+    return opening.where(~F.col("same")).groupBy("video_id").agg(versions.alias("versions"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.values import counter
-from reelhouse.operators.files import file_records, is_sound, with_verdict
+from reelhouse.operators.files import LARGE_FILE_BYTES, file_records, is_sound, with_verdict
 from reelhouse.operators.rows import lookup
+from reelhouse.plans.batches import arrival_batches
 from reelhouse.schemas import LANDING_COLUMNS, SNAPSHOT
 from reelhouse.sinks.table import Table
 from reelhouse.sources.landing import FILE_SET
@@ -47,15 +48,23 @@ class SnapshotStore:
         self._records.replace(self._prepare(rows.select(*FILE_SET, "record_no", *LANDING_COLUMNS)))
         self.ledger.replace(rows.select(*FILE_SET).distinct().withColumn("verdict", F.lit("ok")))
 
-    def load(self, files: DataFrame, batch_id: int) -> None:
-        """Load a batch of files. Ids must grow from batch to batch; a repeated batch is skipped.
+    def load(self, files: DataFrame) -> None:
+        """Load the files that the ledger doesn't list yet, so a batch may be repeated or recut.
 
-        A load that had stopped is finished first, and files loaded before are left out.
+        A load that had stopped is finished first.
         """
         self._apply_incoming()
-        if not self._incoming.has_batch(batch_id):
-            self._incoming.replace(with_verdict(self._not_loaded(files)), batch_id)
-            self._apply_incoming()
+        batch_id = (self._incoming.last_batch() or 0) + 1
+        self._incoming.replace(with_verdict(self._not_loaded(files)), batch_id)
+        self._apply_incoming()
+
+    def load_backlog(self, files: DataFrame, n_batches: int = 1) -> DataFrame:
+        """Load files in batches by ``arrived_at``, and return the last batch."""
+        timed = files.withColumn("arrival", F.unix_micros("arrived_at"))
+        batches = [rows.drop("arrival") for rows, _ in arrival_batches(timed, "arrival", n_batches)]
+        for batch in batches:
+            self.load(batch)
+        return batches[-1] if batches else files
 
     def compact(self) -> None:
         """Rewrite the tables in few files and without the records that were replaced."""
@@ -100,7 +109,9 @@ class SnapshotStore:
         if batch_id is None or self.ledger.has_batch(batch_id):
             return
         checked = self._incoming.read()
-        records = file_records(checked.where(is_sound()), FILE_SET)
+        if self.quarantine.exists() and checked.isEmpty():
+            return
+        records = file_records(checked.where(is_sound()), FILE_SET, LARGE_FILE_BYTES)
         self._records.append(self._prepare(records), batch_id)
         self.quarantine.append(checked.where(~is_sound()), batch_id)
         self.ledger.append(checked.select(*FILE_SET, "verdict"), batch_id)

@@ -1,14 +1,13 @@
 """Stored tables that are built up batch by batch, as a backlog or as a stream."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelhouse.plans.batches import arrival_batches
+from reelhouse.plans.batches import MergedTable, merge_backlog
 from reelhouse.plans.catalog import VideoCatalog
 from reelhouse.plans.history import VideoHistory
+from reelhouse.plans.retention import SnapshotHistory
 from reelhouse.plans.snapshot_store import SnapshotStore
+from reelhouse.plans.warehouse import Warehouse
 from reelhouse.sinks.scratch import work_folder
 from reelhouse.sources.tables import read_table
 from reelhouse.streaming.errors import ErrorWindows
@@ -21,35 +20,53 @@ from reelhouse.streaming.replies import FlattenReplies, LatestVideoStats
 _N_BATCHES = 3
 
 
-def _deliver(rows: DataFrame, arrival: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Apply ``rows`` in batches, the last one twice, as happens when a job is retried."""
-    batches = list(enumerate(arrival_batches(rows, F.col(arrival), _N_BATCHES)))
-    for batch_id, batch in [*batches, batches[-1]]:
-        apply(batch, batch_id)
+def _merge_with_retry(table: MergedTable, landed: DataFrame) -> None:
+    """Merge the rows in batches, the last one twice, as happens when a job is retried."""
+    last_batch = merge_backlog(table, landed, _N_BATCHES)
+    table.merge(last_batch, table.last_batch())
 
 
 def snapshot_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files over the earlier history, and summarise each snapshot held."""
     store = SnapshotStore(spark, work_folder(spark, "snapshots"))
     store.start_from(read_table(spark, data_dir, "landing_videos"))
-    _deliver(read_table(spark, data_dir, "landing_files"), "arrived_at", store.load)
+    last_batch = store.load_backlog(read_table(spark, data_dir, "landing_files"), _N_BATCHES)
+    store.load(last_batch)
     return store.summary()
 
 
 def catalog_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed rows into a catalog of one current row per video."""
     catalog = VideoCatalog(spark, work_folder(spark, "catalog"))
-    _deliver(read_table(spark, data_dir, "landing_videos"), "row_id", catalog.merge)
+    _merge_with_retry(catalog, read_table(spark, data_dir, "landing_videos"))
     return catalog.read()
 
 
 def video_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed rows into a versioned history of titles and durations."""
     history = VideoHistory(spark, work_folder(spark, "history"))
-    _deliver(read_table(spark, data_dir, "landing_videos"), "row_id", history.merge)
+    _merge_with_retry(history, read_table(spark, data_dir, "landing_videos"))
     return history.read()
 
 
+def warehouse_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a star of channels, videos and daily facts, and return them joined."""
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+    landed, calls = (read_table(spark, data_dir, t) for t in ("landing_videos", "video_responses"))
+    last_batch = warehouse.load(landed, calls, _N_BATCHES)
+    warehouse.merge(last_batch, warehouse.last_batch())
+    return warehouse.read()
+
+
+def snapshot_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the landed rows, thin those over ten days old to weekly snapshots twice, and read."""
+    history = SnapshotHistory(spark, work_folder(spark, "retention"))
+    history.store(read_table(spark, data_dir, "landing_videos"))
+    for _ in range(2):
+        history.thin(keep_days=10)
+    return history.snapshots.read()
+
+
 def stream_stage_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the landed files as a stream, each rerun replacing its snapshot."""
     return replay(spark, StageLandingFiles(spark, work_folder(spark, "stream")), data_dir)

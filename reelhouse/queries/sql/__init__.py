@@ -4,6 +4,13 @@ from importlib import resources
 
 _SHARED = "shared_steps"
 
+# The warehouse's facts with their dimensions, less the surrogate keys, whose values are open.
+WAREHOUSE_FACTS = """
+SELECT video_id, d.snapshot_date, lower(regexp_replace(d.handle, '^@', '')) AS channel, c.title,
+  item->>'$.snippet.categoryId' AS category_id, d.views, d.likes, d.comments
+FROM video_days d JOIN current_videos c USING (video_id) LEFT JOIN latest_items USING (video_id)
+"""
+
 
 def _text(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -16,6 +16,9 @@ from reelhouse.sinks.storage import Storage
 _READ_OPTIONS = {"parquet": {}, "csv": csv_text.READ_OPTIONS}
 _WRITE_OPTIONS = {"parquet": {}, "csv": {**csv_text.WRITE_OPTIONS, "header": "true"}}
 
+# This many appends are folded into one folder, as many of those folders again, and so on.
+FOLD = 16
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -25,6 +28,7 @@ class _Manifest:
     batch_id: int | None = None
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
+    n_appends: int = 0
 
 
 class Table:
@@ -72,15 +76,26 @@ class Table:
         last = self.last_batch()
         return last is not None and batch_id <= last
 
+    def n_appends(self) -> int:
+        """How many appends there were since the table was last replaced."""
+        return self._manifest().n_appends
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
         return [f"{self.root}/{folder}" for folder in self._manifest().folders]
 
     def unused_folders(self) -> list[str]:
-        """Replaced and half-written commits, which a retention job may expire between writes."""
-        in_use = {folder.split("/")[0] for folder in self._manifest().folders}
+        """Replaced and half-written commits and dates, which may be expired between writes."""
+        in_use = set(self._manifest().folders)
+        divided = {folder.split("/")[0] for folder in in_use if "/" in folder}
         commits = {name for name in self._storage.names(self.root) if name.startswith("commit=")}
-        return [f"{self.root}/{name}" for name in sorted(commits - in_use)]
+        dates = {
+            f"{commit}/{name}"
+            for commit in divided
+            for name in self._storage.names(f"{self.root}/{commit}")
+            if "=" in name
+        }
+        return [f"{self.root}/{name}" for name in sorted((commits - divided | dates) - in_use)]
 
     def dates(self) -> set[dt.date]:
         """The dates that ``replace_dates`` has finished, those without rows included."""
@@ -91,10 +106,7 @@ class Table:
         manifest = self._manifest()
         if manifest.number == 0:
             raise FileNotFoundError(f"nothing has been written to {self.root}")
-        schema = StructType.fromJson(manifest.schema)
-        reader = self._spark.read.format(self._format).schema(schema)
-        reader = reader.options(basePath=self.root, **_READ_OPTIONS[self._format])
-        return reader.load([f"{self.root}/{f}" for f in manifest.folders]).select(schema.names)
+        return self._read(manifest, manifest.folders)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -102,13 +114,25 @@ class Table:
         self._commit(before, rows, [self._write(before, rows)], batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows``, unless their batch has been added before."""
+        """Add ``rows``, unless their batch has been added before.
+
+        Now and then the latest folders are rewritten along with them. Both the number of folders
+        and how often a row is rewritten grow only with the logarithm of the number of appends.
+        """
         if batch_id is not None and self.has_batch(batch_id):
             return
         before = self._manifest()
-        self._commit(before, rows, [*before.folders, self._write(before, rows)], batch_id)
-
-    def replace_dates(self, rows: DataFrame, dates: Iterable[dt.date]) -> None:
+        n_kept, count = len(before.folders), before.n_appends + 1
+        while count % FOLD == 0:
+            n_kept, count = n_kept - (FOLD - 1), count // FOLD
+        if folded := before.folders[n_kept:]:
+            rows = self._read(before, folded).unionByName(rows)
+        folders = [*before.folders[:n_kept], self._write(before, rows)]
+        self._commit(before, rows, folders, batch_id, before.n_appends + 1)
+
+    def replace_dates(
+        self, rows: DataFrame, dates: Iterable[dt.date], batch_id: int | None = None
+    ) -> None:
         """Replace the given dates of a table whose first partition column is a date.
 
         A date without rows is cleared. The files of other dates are not touched.
@@ -119,13 +143,19 @@ class Table:
         for folder in written:
             self._storage.make_folder(f"{self.root}/{folder}")
         kept = [folder for folder in before.folders if _date_of(folder) not in dates]
-        self._commit(before, rows, kept + written, None)
+        self._commit(before, rows, kept + written, batch_id)
 
     def compact(self) -> None:
         """Rewrite the rows of many appends as one commit, so that reading lists fewer folders."""
         if len(self._manifest().folders) > 1:
             self.replace(self.read())
 
+    def _read(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
+        reader = self._spark.read.format(self._format).schema(schema)
+        reader = reader.options(basePath=self.root, **_READ_OPTIONS[self._format])
+        return reader.load([f"{self.root}/{folder}" for folder in folders]).select(schema.names)
+
     def _write(self, before: _Manifest, rows: DataFrame) -> str:
         folder = f"commit={before.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         if self._partition_by and self._rebalance:
@@ -135,10 +165,15 @@ class Table:
         return folder
 
     def _commit(
-        self, before: _Manifest, rows: DataFrame, folders: list[str], batch_id: int | None
+        self,
+        before: _Manifest,
+        rows: DataFrame,
+        folders: list[str],
+        batch_id: int | None,
+        n_appends: int = 0,
     ) -> None:
         batch_id = before.batch_id if batch_id is None else batch_id
-        after = _Manifest(before.number + 1, batch_id, rows.schema.jsonValue(), folders)
+        after = _Manifest(before.number + 1, batch_id, rows.schema.jsonValue(), folders, n_appends)
         path = self._manifest_path(after.number)
         if self._storage.exists(path):
             raise FileExistsError(f"another writer changed {self.root} during this write")

@@ -23,7 +23,7 @@ class StageLandingFiles(StreamJob):
         return files
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.load(batch, batch_id)
+        self.store.load(batch)
 
     def read(self) -> DataFrame:
         return self.store.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelhouse.operators.rows import newest
+from reelhouse.operators.rows import lookup, newest
 from reelhouse.sinks.table import Table
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -96,12 +96,15 @@ class UpsertTable:
         changes = rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
         if self.table.has_batch(batch_id):
             drain(rows)
-        elif len(self.table.folders()) > self._max_deltas:
+        elif self.table.n_appends() > self._max_deltas:
             merged = newest(self.table.read().unionByName(changes), self._keys, "_batch_id")
             self.table.replace(merged, batch_id)
         else:
             self.table.append(changes, batch_id)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return newest(self.table.read(), self._keys, "_batch_id").drop("_batch_id")
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of the keys that occur ``among`` some rows."""
+        rows = self.table.read()
+        if among is not None:
+            rows = lookup(rows, among.select(*self._keys).distinct(), self._keys, "semi")
+        return newest(rows, self._keys, "_batch_id").drop("_batch_id")

@@ -55,7 +55,8 @@ def test_fetch_resumes_without_calling_again(run, tmp_path, monkeypatch, capsys)
 @pytest.mark.parametrize(
     "command, pattern",
     [
-        ("stage-narrow --landing {data}/landing_files.parquet", "commit=*/*.csv"),
+        ("stage-narrow --landing {data}/landing_files.parquet", "staged-part-*.csv"),
+        ("load-warehouse --data {data}", "facts/commit=*/snapshot_date=*/*.parquet"),
         ("load-typed --data {data}", "commit=*/quarantined=true/*.parquet"),
         ("export-channels --data {data}", "channel-news-*.csv"),
         ("compact --data {data}", "commit=*/endpoint=videos/fetch_date=*/*.parquet"),
@@ -72,21 +73,33 @@ def test_backfill_of_a_range(spark, run, awkward_dir, tmp_path):
 
 
 def test_merge(spark, run, awkward_dir, tmp_path):
-    run(f"merge catalog --data {awkward_dir} --target {tmp_path} --batch-id 0")
+    run(f"merge catalog --data {awkward_dir} --target {tmp_path} --batches 2")
     catalog = VideoCatalog(spark, str(tmp_path)).read().toArrow()
     assert_matches_sql(catalog, awkward_dir, sql.statement("catalog_upsert_job"))
 
 
 def test_load_files_from_a_folder(spark, run, tmp_path):
     (tmp_path / "landing").mkdir()
-    for batch_id, on in enumerate([0, 1, 1]):
-        content = csv_content([record(f"v{batch_id}")])
+    for number, on in enumerate([0, 1, 1]):
+        content = csv_content([record(f"v{number}")])
         (tmp_path / "landing" / f"news_{day(on)}.csv").write_text(content)
-        run(f"load-files --landing {tmp_path}/landing --target {tmp_path} --batch-id {batch_id}")
+        run(f"load-files --landing {tmp_path}/landing --target {tmp_path}")
     held = SnapshotStore(spark, str(tmp_path)).read().select("handle", "snapshot_date", "video_id")
     assert rows_of(held) == [("news", day(0), "v0"), ("news", day(1), "v2")]
 
 
+def test_stage_a_named_file(run, tmp_path):
+    (tmp_path / "download").write_text(csv_content([record("v")]))
+    run(f"stage-files {tmp_path}/download --target {tmp_path}/staged")
+    assert read_csv_file(tmp_path / "staged" / "staged-part-000000.csv")[1][0] == "v"
+
+
+def test_store_and_thin_a_history(run, awkward_dir, tmp_path, capsys):
+    run(f"store-history --data {awkward_dir} --target {tmp_path}")
+    run(f"thin-history --target {tmp_path} --keep-days 1")
+    assert "/snapshot_date=" in capsys.readouterr().out
+
+
 def test_export_without_header(run, awkward_dir, tmp_path):
     run(f"export-catalog --data {awkward_dir} --target {tmp_path}/catalog.csv --no-header")
     video_ids = sorted(

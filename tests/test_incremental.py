@@ -89,8 +89,8 @@ def test_a_late_snapshot_splits_a_version_and_a_correction_heals_it(spark, tmp_p
 
 
 def test_snapshot_store_keeps_the_latest_sound_file(spark, tmp_path, monkeypatch):
-    def load(batch_id, *files):
-        SnapshotStore(spark, str(tmp_path)).load(frame(spark, "landing_files", files), batch_id)
+    def load(*files):
+        SnapshotStore(spark, str(tmp_path)).load(frame(spark, "landing_files", files))
 
     def held():
         return rows_of(store.read().select("handle", "file_id", "video_id"))
@@ -102,12 +102,11 @@ def test_snapshot_store_keeps_the_latest_sound_file(spark, tmp_path, monkeypatch
     rerun = landing_file(5, csv_content([record("new")]))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_at_commit(patch, 3)
-        load(0, rerun)
+        load(rerun)
     assert held() == [(handle, None, "seed") for handle in "abc"]
 
     broken = landing_file(7, '"damaged for this test', "c")
     load(
-        1,
         rerun,
         landing_file(4, csv_content([record("late")])),
         landing_file(6, HEADER, "b"),
@@ -116,7 +115,7 @@ def test_snapshot_store_keeps_the_latest_sound_file(spark, tmp_path, monkeypatch
     assert held() == [("a", 5, "new"), ("c", None, "seed")]
     assert rows_of(store.summary().select("handle", "n_rows")) == [("a", 1), ("b", 0), ("c", 1)]
     store.compact()
-    load(1, rerun)
+    load(rerun)
     assert held() == [("a", 5, "new"), ("c", None, "seed")]
     assert len(store.ledger.folders()) == 1
     quarantined = store.quarantine.read().select("content", "verdict")
