@@ -12,6 +12,8 @@ from reelhouse.operators.rows import lookup, newest
 from reelhouse.sinks.table import Table
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _starting = threading.Lock()
 
 
@@ -46,7 +48,7 @@ class StreamJob(ABC):
     def start(
         self, *streams: DataFrame, every: str | None = None, max_partitions: int | None = None
     ) -> StreamingQuery:
-        """Start or resume the job.
+        """Start or resume the job. Its state lies in RocksDB unless the session chooses otherwise.
 
         Args:
             every: An interval such as ``"1 minute"``. Without one, the job ends with its backlog.
@@ -65,13 +67,21 @@ class StreamJob(ABC):
         # A query copies the session's settings as it starts, so they are changed only until then.
         with _starting:
             usual = int(settings.get(_PARTITIONS))
-            if max_partitions is None or max_partitions >= usual:
-                return writer.start()
-            settings.set(_PARTITIONS, max_partitions)
+            before = {key: settings.get(key, None) for key in (_PARTITIONS, _STATE_STORE)}
+            changes = {
+                _PARTITIONS: min(usual, max_partitions or usual),
+                _STATE_STORE: before[_STATE_STORE] or _ROCKS_DB,
+            }
+            for key, value in changes.items():
+                settings.set(key, value)
             try:
                 return writer.start()
             finally:
-                settings.set(_PARTITIONS, usual)
+                for key, value in before.items():
+                    if value is None:
+                        settings.unset(key)
+                    else:
+                        settings.set(key, value)
 
 
 def drain(batch: DataFrame) -> None:

@@ -1,7 +1,7 @@
 """Streaming jobs over video replies.
 
 No reply is ever too late, so these jobs use no watermark and remember one small state entry per
-reply or video. On a cluster, choose the RocksDB state store, which keeps them off the heap.
+reply or video. The RocksDB state store keeps these off the heap.
 """
 
 from pyspark.sql import DataFrame, SparkSession
