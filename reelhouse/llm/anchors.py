@@ -88,7 +88,8 @@ def shared_anchors(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_anchors = 2 * n_bytes // winnowing.bytes_per_unit // (winnowing.length - winnowing.gram_length + 2)
+    units_per_anchor = (winnowing.length - winnowing.gram_length + 2) / 2
+    n_anchors = int(n_bytes / winnowing.bytes_per_unit / units_per_anchor)
     n_buckets = max(8 * n_tasks, n_anchors // _ANCHORS_PER_BUCKET)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,6 +106,7 @@ def _packets(
     anchors, doc_ids = [], []
     for piece in arrays.text_cuts(docs["text"]):
         found = winnowing.cut(arrays.flatten(docs["text"][piece]))
+        found = found.where(arrays.run_starts(found.anchors, found.rows))
         anchors.append(found.anchors)
         doc_ids.append(docs["doc_id"][piece].to_numpy()[found.rows])
     anchors, doc_ids, firsts, shared = _match(np.concatenate(anchors), np.concatenate(doc_ids))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Batches are worked through in pieces of this size, so that temporary arrays stay in the cache.
 PIECE_BYTES = 1 << 18
-_GROUPS_BYTES = 1 << 20
+_GROUPS_BYTES = 1 << 19
 
 # Tables by byte value: what is not ASCII white space, and each byte with A-Z in lower case.
 NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))

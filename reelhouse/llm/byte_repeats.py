@@ -28,16 +28,18 @@ from reelhouse.llm.frames import keyed_texts, map_groups, store
 from reelhouse.llm.segments import (
     EXCERPT,
     MARK_COLUMNS,
-    by_content,
     distinct_segments,
     excerpts,
+    grouped_by,
     settle_copies,
-    split_settled,
 )
-from reelhouse.operators.rows import lookup, union_all
+from reelhouse.operators.rows import lookup
 
 _SHORTEST = 16
 
+# Anchors are sized from a share of the segments in which a crowded one shows this often.
+_WITNESSES = 200
+
 
 def remove_repeated_bytes(
     docs: DataFrame, min_bytes: int = 50, max_group: int = 20_000
@@ -65,13 +67,30 @@ def remove_repeated_bytes(
     cut = functools.partial(_fragments, length=min_bytes, gram_length=gram_length)
     segments, copies = distinct_segments(texts, Winnowing(cut, min_bytes, gram_length, 1))
 
-    fragments, settled = split_settled(store(_recut(segments, cut)))
-    crowded = store(fragments.groupBy("group").count().where(F.col("count") > max_group))
-    windows = functools.partial(_fragments, length=min_bytes, gram_length=min_bytes)
-    singles = by_content(_recut(lookup(fragments, crowded, ["group"], "semi"), windows))
-    dealt = lookup(fragments, crowded, ["group"], "anti").unionByName(singles)
+    fragments = _recut(segments, cut)
+    crowded = _crowded_anchors(segments, cut, max_group)
+    if not crowded.isEmpty():
+        fragments = _split_crowded(store(fragments), crowded, min_bytes)
+    dealt = grouped_by(fragments, F.col("group"))
     marks = map_groups(dealt, ["group"], functools.partial(_mark, length=min_bytes), removal.MARK)
-    return removal.without_bytes(texts, union_all([copies, settled, store(marks)]))
+    return removal.without_bytes(texts, copies.unionByName(store(marks)))
+
+
+def _crowded_anchors(
+    segments: DataFrame, cut: Callable[[Texts], Fragments], max_group: int
+) -> DataFrame:
+    """The anchors with about ``max_group`` fragments or more. It only picks the way they go."""
+    share = min(1.0, _WITNESSES / max_group)
+    witnesses = _recut(segments.sample(share, seed=0), cut).groupBy("group")
+    return store(witnesses.count().where(F.col("count") > share * max_group))
+
+
+def _split_crowded(fragments: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
+    flagged = lookup(fragments, crowded, ["group"], "left")
+    is_crowded = F.isnotnull("count") & F.isnotnull("text")
+    windows = functools.partial(_fragments, length=length, gram_length=length)
+    singles = grouped_by(_recut(flagged.where(is_crowded), windows), F.xxhash64("text"))
+    return flagged.where(~is_crowded).drop("count").unionByName(singles)
 
 
 def _fragments(texts: Texts, length: int, gram_length: int) -> Fragments:

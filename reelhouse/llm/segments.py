@@ -9,12 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import arrays
 from reelhouse.llm.anchors import MERGE_BYTES, Fragments, Winnowing, shared_anchors
-from reelhouse.llm.frames import map_groups, store
+from reelhouse.llm.frames import store
 from reelhouse.operators.rows import lookup
 
 # A range of a document's units. If its text is null, it is known to repeat an earlier document.
@@ -22,10 +22,11 @@ EXCERPT = "group long, doc_id long, text_key long, start long, end long, text bi
 MARK_COLUMNS = ["doc_id", "text_key", "start", "end"]
 
 _FRAGMENTS_PER_SEGMENT = 16
+_TASKS_PER_GROUP = 1024
 
 
 def distinct_segments(texts: DataFrame, winnowing: Winnowing) -> tuple[DataFrame, DataFrame]:
-    """The segments that no earlier document has as a whole, and the marks of those that one has.
+    """The segments that need a closer look, and the marks of those that repeat an earlier one.
 
     Every window that documents with different ids have in common lies in one of the two.
     """
@@ -37,19 +38,21 @@ def distinct_segments(texts: DataFrame, winnowing: Winnowing) -> tuple[DataFrame
             found = [_segments(piece, winnowing) for piece in arrays.pieces([docs], "text")]
             yield settle_copies(pa.concat_batches(found))
 
-    segments = lookup(texts, listed, ["doc_id"]).mapInArrow(cut, EXCERPT)
-    return split_settled(store(map_groups(by_content(segments), ["group"], settle_copies, EXCERPT)))
-
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(settle_copies, arrays.pieces(batches, "text", MERGE_BYTES))
 
-def split_settled(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The excerpts that still have their text, and the marks of the others."""
-    return rows.where(F.isnotnull("text")), rows.where(F.isnull("text")).select(MARK_COLUMNS)
+    # A copy that stays unsettled is merely looked at again, so a large group may be divided.
+    segments = lookup(texts, listed, ["doc_id"]).mapInArrow(cut, EXCERPT)
+    salt = F.floor(F.spark_partition_id() / _TASKS_PER_GROUP)
+    dealt = grouped_by(segments, F.xxhash64("text", salt)).repartition("group")
+    stored = store(dealt.sortWithinPartitions("group").mapInArrow(settle, EXCERPT))
+    return stored.where(F.isnotnull("text")), stored.where(F.isnull("text")).select(MARK_COLUMNS)
 
 
-def by_content(rows: DataFrame) -> DataFrame:
-    """Give excerpts of equal text the same ``group``, and spread the settled ones evenly."""
+def grouped_by(rows: DataFrame, key: Column) -> DataFrame:
+    """Make ``key`` the ``group`` of excerpts, but spread the settled ones evenly."""
     spread = F.when(F.isnull("text"), F.xxhash64("doc_id", "start"))
-    return rows.withColumn("group", F.coalesce(spread, F.xxhash64("text")))
+    return rows.withColumn("group", F.coalesce(spread, key))
 
 
 def excerpts(source: pa.RecordBatch, texts: arrays.Texts, found: Fragments) -> pa.RecordBatch:
@@ -90,6 +93,7 @@ def _segments(docs: pa.RecordBatch, winnowing: Winnowing) -> pa.RecordBatch:
     margin = winnowing.length - winnowing.gram_length + 1
     alone = found.starts < arrays.over_runs(np.minimum, found.starts, runs) + margin
     alone |= stops > arrays.over_runs(np.maximum, stops, runs) - margin
-    opens = alone | np.roll(alone, 1) | (found.anchors % _FRAGMENTS_PER_SEGMENT == 0)
+    is_new = found.anchors != np.roll(found.anchors, 1)
+    opens = alone | np.roll(alone, 1) | (is_new & (found.anchors % _FRAGMENTS_PER_SEGMENT == 0))
     firsts, lasts = found.where(opens), found.where(np.roll(opens, -1))
     return excerpts(docs, texts, firsts._replace(ends=lasts.ends, highs=lasts.highs))
