@@ -24,7 +24,7 @@ def without_words(texts: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def without_bytes(texts: DataFrame, marks: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, the maximal ``spans`` of these and what is ``kept``."""
+    """``doc_id``, ``n_bytes``, ``n_removed``, their maximal ``spans`` and what is ``kept``."""
     cut = arrays.by_pieces(_cut_bytes, f"n_bytes long, n_removed long, {_SPANS}, kept binary")
     return _apply(texts, marks, cut("text", _own_marks()))
 

@@ -30,7 +30,7 @@ def labelled_sample(
 ) -> Sample:
     """A repeatable random sample of labelled documents, within both bounds.
 
-    Only ids and lengths are shuffled, and only the chosen texts reach the driver. A null text is
+    Only ids and lengths are shuffled, and only the chosen texts are collected. A null text is
     empty. Labels that are null, neither 0 nor 1, contradictory or without a document are left
     out, and a repeated row counts once.
     """

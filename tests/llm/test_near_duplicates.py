@@ -71,6 +71,16 @@ def test_probing_finds_every_link_at_the_distance(spark, n_segments, max_distanc
     )
 
 
+def test_a_crowd_is_tiled_and_linked_without_listing_its_pairs(spark):
+    crowd = [(1 << i | 1 << j,) for i in range(64) for j in range(i)]
+    nodes = spark.createDataFrame([(bits - (bits >> 63 << 64),) for (bits,) in crowd], "node long")
+    links = simhash.hamming_links(nodes, max_distance=4, n_segments=3, tile_rows=200).cache()
+    # All two million pairs are within the distance.
+    assert links.count() < 20 * len(crowd)
+    groups = with_components(nodes.selectExpr("node", "node AS first_id"), links)
+    assert groups.select("component_id").distinct().count() == 1
+
+
 def test_simhash_query_equals_all_pairs_on_the_sample(spark, sample_dir):
     docs = read(spark, sample_dir, "documents").select("doc_id", "text").collect()
     assert bag(queries.simhash_groups(spark, sample_dir).collect()) == bag(

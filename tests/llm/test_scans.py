@@ -61,6 +61,14 @@ def test_contamination_equals_brute_force(spark, block_bytes):
     )
 
 
+@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.secret_findings])
+def test_scans_read_each_text_once_and_shuffle_nothing(spark, sample_dir, query):
+    plan = query(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == plan.count("FileScan") == 1
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
 def test_empty_tables_give_no_findings(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     found = decontamination.find_contamination(documents(spark, [(1, "some text")]), benchmark)
