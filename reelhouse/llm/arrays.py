@@ -6,13 +6,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Batches are worked through in pieces of this size, so that temporary arrays stay in the cache.
 PIECE_BYTES = 1 << 18
 _GROUPS_BYTES = 1 << 19
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 # Tables by byte value: what is not ASCII white space, and each byte with A-Z in lower case.
 NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -167,10 +169,21 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send small batches to Python, unless it has a limit of its own.
+
+    By default a batch of texts reaches 64 MB, and each task keeps several copies of it outside the
+    JVM's heap. The setting stays, because it is read only when a result is computed.
+    """
+    if not spark.conf.get(_BATCH_SETTING, None):
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def by_pieces(
     work: Callable[..., pa.Array], result_type: str, piece_bytes: int = PIECE_BYTES
 ) -> Callable[..., Column]:
     """An Arrow UDF that hands ``work`` its columns in pieces, cut by the first one's text."""
+    limit_batches(SparkSession.active())
 
     def apply(*columns: pa.Array) -> pa.Array:
         slices = list(text_cuts(columns[0], piece_bytes)) or [slice(0, 0)]

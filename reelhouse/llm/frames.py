@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.arrays import whole_groups
+from reelhouse.llm.arrays import limit_batches, whole_groups
 from reelhouse.sinks.scratch import save
 from reelhouse.sources.tables import table_path
 
@@ -49,6 +49,7 @@ def map_groups(
 
     Unlike ``applyInArrow`` this passes many groups at once, so that tiny ones stay cheap.
     """
+    limit_batches(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(work, whole_groups(batches, keys))
