@@ -122,7 +122,9 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = 300)
 
 def _suspects(column: pa.Array) -> list[str | None]:
     """The texts that may have findings, and null for the others."""
-    return pc.if_else(pc.match_substring_regex(column, _ANY_SIGN), column, None).to_pylist()
+    # Not ``if_else``, which in PyArrow 23 returns the wrong bytes for a slice of strings.
+    signs = pc.match_substring_regex(column, _ANY_SIGN).to_pylist()
+    return [column[row].as_py() if sign else None for row, sign in enumerate(signs)]
 
 
 def _scan(text: str, reach: int) -> list[tuple[str, int, int]]:

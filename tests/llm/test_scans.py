@@ -128,6 +128,15 @@ def test_weak_parts_are_reported_only_with_a_complement_in_scope(spark):
     )
 
 
+def test_texts_after_a_very_long_one_are_scanned_as_they_are(spark):
+    texts = ["word " * 700_000, "word " * 700_000 + "token=abcdef", "clean", "a secret=ghijkl b"]
+    table = documents(spark, list(enumerate(texts))).coalesce(1)
+    found = dict(credentials.scan_for_secrets(table).collect())
+    assert found == {0: [], 1: [("assign", 3_500_006, 3_500_012)], 2: [], 3: [("assign", 9, 15)]}
+    masked = dict(credentials.redact_secrets(table, mask="#").select("doc_id", "text").collect())
+    assert masked == {0: texts[0], 1: texts[1][:-6] + "#", 2: "clean", 3: "a secret=# b"}
+
+
 def test_redaction_masks_findings_and_nothing_else(spark):
     texts = [None, "", "clean", f"{ACCESS} é token='{'0a' * 12}x'."]
     table = documents(spark, list(enumerate(texts)))
