@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
@@ -20,7 +20,7 @@ from reelhouse.sinks.csv_files import (
 )
 from reelhouse.sinks.scratch import save
 from reelhouse.sinks.storage import Storage
-from reelhouse.sources.landing import read_landing_files
+from reelhouse.sources.landing import list_landing_files, read_landing_files
 
 # Files landed in bulk have this id. So a rerun has the same names, and any extraction outranks it.
 BULK_FILE_ID = 0
@@ -39,21 +39,27 @@ def land_days(records: DataFrame, folder: str, dates: Iterable[dt.date] | None =
     """
     spark, dates = records.sparkSession, distinct_dates(records) if dates is None else list(dates)
     records = records.where(F.col("snapshot_date").isin(dates))
+
+    def name_of(part: Column) -> Column:
+        snapshot = map(F.col, schemas.SNAPSHOT)
+        return landing_file_name(*snapshot, F.lit(BULK_FILE_ID), part, F.col("n_parts"))
+
+    # Names are costly to spell, so that is done once per file and not once per record.
     n_parts = F.ceil(F.count("*") / RECORDS_PER_TASK).alias("n_parts")
-    snapshots = save(records.groupBy(*schemas.SNAPSHOT).agg(n_parts))
-    file_name = landing_file_name(
-        *map(F.col, schemas.SNAPSHOT), F.lit(BULK_FILE_ID), F.col("part"), F.col("n_parts")
-    ).alias("file_name")
-    parts = snapshots.withColumn("part", F.explode(F.sequence(F.lit(1), "n_parts")))
-    files = parts.select(file_name)
+    sizes = records.groupBy(*schemas.SNAPSHOT).agg(n_parts)
+    names = F.transform(F.sequence(F.lit(1), "n_parts"), name_of).alias("names")
+    snapshots = save(sizes.select(*schemas.SNAPSHOT, names))
+    files = snapshots.select(F.explode("names").alias("file_name"))
 
     Storage(spark, folder).make_folder(folder)
-    for earlier in read_landing_files(spark, folder, dates):
-        name = F.regexp_extract("path", r"/(snapshot_date=[^=]*)\z", 1).alias("file_name")
-        files = files.unionByName(earlier.where(F.col("file_id") == BULK_FILE_ID).select(name))
-    part = F.pmod(F.xxhash64("row_id"), "n_parts") + 1
-    placed = lookup(records, snapshots, schemas.SNAPSHOT).withColumn("part", part)
-    lines = placed.select(file_name, F.col("row_id").alias("position"), *schemas.LANDING_COLUMNS)
+    earlier = list_landing_files(spark, folder, dates).where(F.col("file_id") == BULK_FILE_ID)
+    files = files.union(earlier.select(F.regexp_extract("path", r"/(snapshot_date=[^=]*)\z", 1)))
+    part = F.pmod(F.xxhash64("row_id"), F.size("names")).cast("int")
+    lines = lookup(records, snapshots, schemas.SNAPSHOT).select(
+        F.get("names", part).alias("file_name"),
+        F.col("row_id").alias("position"),
+        *schemas.LANDING_COLUMNS,
+    )
     write_named_csv_files(files.distinct(), lines, schemas.LANDING_COLUMNS, folder)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.plans import exports, staging
 from reelhouse.sinks import csv_files
+from reelhouse.sources.landing import list_landing_files
 from reelhouse.sources.tables import read_table
 from tests.comparing import rows_of
 from tests.tables import HEADER, csv_content, day, frame, landed, read_csv_file, record
@@ -46,6 +47,25 @@ def test_every_file_of_a_landing_folder_is_accounted_for(spark, tmp_path):
     }
 
 
+def test_a_folder_is_listed_by_date_without_reading_it(spark, tmp_path):
+    files = {
+        "snapshot_date=2024-03-01/0.1-of-1.earlier.csv": csv_content([record("v")]),
+        "snapshot_date=2024-03-02/0.2-of-3.~40unfinished.csv": csv_content([record("v")]),
+        "snapshot_date=2024-03-02/7.1-of-1.empty.csv": "",
+        "plain_2024-03-02.csv": "",
+        "undated.csv": "",
+    }
+    folder = write_files(tmp_path, files)
+    listed = list_landing_files(spark, folder, [day(1)])
+    assert {row.handle: row.file_id for row in listed.collect()} == {
+        "@unfinished": 0,
+        "empty": 7,
+        "plain": None,
+    }
+    assert not listed.inputFiles()
+    assert list_landing_files(spark, folder, []).isEmpty()
+
+
 def test_without_input_the_target_stays(spark, tmp_path):
     landing = write_files(tmp_path / "in", {"a_2024-03-01.csv": csv_content([record("v")])})
     staging.stage_narrow(spark, f"{landing}/a_2024-03-01.csv", f"{tmp_path}/out")
