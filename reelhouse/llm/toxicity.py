@@ -31,7 +31,9 @@ _DIMENSIONS = 8
 # decide a very short text. The gain only brings the means to a scale that trains well.
 _EXTRA_GRAMS, _GAIN = 1000, 500.0
 
-_MOST_VECTORS, _LEAST_EVIDENCE = 2048, 12.0
+# The evidence asked for is the 1 % point of chi-squared with one degree of freedom. A stricter test
+# passes over the insults of a language that has only a few labelled texts.
+_MOST_VECTORS, _LEAST_EVIDENCE = 2048, 6.63
 _N_STEPS, _RATE, _DECAY = 300, 0.03, 0.001
 
 
