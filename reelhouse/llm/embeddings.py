@@ -1,13 +1,19 @@
 """Near-duplicate vectors by random-hyperplane hashing (Charikar, 2002) and exact cosines.
 
 Each table buckets the vectors by their signs against its own hyperplanes. Equal vectors are
-hashed once, and a crowded bucket is cut into tiles of bounded size. A task verifies a tile with
-one matrix product, and passes on only link counts and a spanning forest. A pair is counted in the
-first table in which it shares a bucket, so no list of pairs is needed to tell repeats.
+hashed once, and a crowded bucket is cut into tiles of bounded size.
+
+Sending every vector to every table would shuffle the input many times over. So the tables first
+get only a sketch, a vector's first 256 signs, and a vector follows just to those buckets in which
+another sketch is close to its own. There a task verifies a tile with one matrix product, and passes
+on only link counts and a spanning forest. A pair is counted in the first table in which it shares
+a bucket, so no list of pairs is needed to tell repeats.
 """
 
 import functools
+import itertools
 import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +25,21 @@ from pyspark.sql import functions as F
 from reelhouse.llm import arrays
 from reelhouse.llm.clusters import all_blocks, n_blocks, own_block, unite, with_components
 from reelhouse.llm.frames import map_groups, store
-from reelhouse.operators.rows import lookup
+from reelhouse.operators.rows import lookup, union_all
 
 _CELL = ["width", "table", "bucket"]
 _TILE = [*_CELL, "low", "high"]
 _BUCKET_ROWS = 256
 _FEWEST_BITS, _MOST_BITS = 4, 30
 
+# The sketches may use up this share of the miss rate, and the tables the rest.
+_SKETCH_BITS, _SKETCH_SHARE = 256, 0.1
+
+# The shuffle files of one pass are freed before the next, so disk use doesn't grow with the tables.
+_TABLES_PER_PASS = 16
+
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 class Tables(NamedTuple):
     """How many tables there are, and how many hyperplanes each has."""
@@ -42,6 +56,13 @@ def plan_tables(n_vectors: int, threshold: float, miss_rate: float) -> Tables:
     return Tables(math.ceil(math.log(miss_rate) / math.log1p(-together)), n_bits)
 
 
+def sketch_distance(threshold: float, miss_rate: float) -> int:
+    """The number of differing signs that the sketches of a link exceed at most that often."""
+    differs, n = math.acos(threshold) / math.pi, _SKETCH_BITS
+    chances = (math.comb(n, k) * differs**k * (1 - differs) ** (n - k) for k in range(n, 0, -1))
+    return sum(tail > miss_rate for tail in itertools.accumulate(chances))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.9,
@@ -71,14 +92,17 @@ def near_duplicate_vectors(
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     distinct = rows.where(_has_direction(F.col("embedding"))).groupBy("embedding")
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_rows"))
-    tables = plan_tables(rows.count(), threshold, miss_rate)
-    buckets = _bucket_function(tables, seed)("embedding").alias("buckets")
-    nodes = store(distinct.select("*", F.monotonically_increasing_id().alias("node"), buckets))
+    tables = plan_tables(rows.count(), threshold, (1 - _SKETCH_SHARE) * miss_rate)
+    hashes = _hash_function(tables, seed)("embedding").alias("hashes")
+    nodes = distinct.select("*", F.monotonically_increasing_id().alias("node"), hashes)
+    nodes = store(nodes.select(*distinct.columns, "node", "hashes.*"))
 
-    verify = functools.partial(_verify, threshold=threshold)
-    found = store(map_groups(_tiles(nodes, tile_rows), _TILE, verify, "a long, b long, n long"))
+    max_distance = sketch_distance(threshold, _SKETCH_SHARE * miss_rate)
+    entries = _promising_entries(nodes, tables, max_distance, tile_rows)
+    verify = functools.partial(_verify, threshold=threshold, tables=tables, seed=seed)
+    found = store(map_groups(_tiles(entries, tile_rows), _TILE, verify, "a long, b long, n long"))
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n_near"))
-    groups = with_components(nodes.drop("buckets"), found.select("a", "b"))
+    groups = with_components(nodes.select(*distinct.columns, "node"), found.select("a", "b"))
     joined = lookup(rows, lookup(groups, counts, ["node"], "left"), ["embedding"], "left")
     component_id = F.coalesce("component_id", "vec_id")
     return joined.select(
@@ -101,35 +125,72 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _bucket_function(tables: Tables, seed: int):
-    def buckets(vectors: pa.Array) -> pa.Array:
+@functools.lru_cache(maxsize=4)
+def _hyperplanes(width: int, tables: Tables, seed: int) -> np.ndarray:
+    """The normals of all tables in turn, and more if these don't fill a sketch."""
+    count = max(tables.n_tables * tables.n_bits, _SKETCH_BITS)
+    return np.random.default_rng([seed, width]).standard_normal((count, width))
+
+
+def _signs(units: np.ndarray, tables: Tables, seed: int) -> np.ndarray:
+    return units @ _hyperplanes(units.shape[1], tables, seed).T >= 0
+
+
+def _buckets(signs: np.ndarray, n_tables: int, n_bits: int) -> np.ndarray:
+    """Each row's bucket in the first ``n_tables`` tables, as far as its signs cover them."""
+    n_tables = min(n_tables, signs.shape[1] // n_bits)
+    by_table = signs[:, : n_tables * n_bits].reshape(len(signs), n_tables, n_bits)
+    return by_table @ (1 << np.arange(n_bits, dtype=np.int32))
+
+
+def _hash_function(tables: Tables, seed: int) -> Callable[[str], Column]:
+    def hashes(vectors: pa.Array) -> pa.Array:
         widths = pc.list_value_length(vectors).to_numpy()
-        numbers = np.zeros((len(vectors), tables.n_tables), np.int32)
-        for width in np.unique(widths):
-            units = _unit_rows(vectors.filter(widths == width))
-            random = np.random.default_rng([seed, width])
-            for table in range(tables.n_tables):
-                signs = units @ random.standard_normal((width, tables.n_bits)) >= 0
-                numbers[widths == width, table] = signs @ (1 << np.arange(tables.n_bits))
+        buckets = np.zeros((len(vectors), tables.n_tables), np.int32)
+        sketches = np.zeros((len(vectors), _SKETCH_BITS // 8), np.uint8)
+        for width in np.unique(widths).tolist():
+            same = np.flatnonzero(widths == width)
+            for piece in np.array_split(same, math.ceil(len(same) / _BUCKET_ROWS)):
+                signs = _signs(_unit_rows(vectors.take(piece)), tables, seed)
+                buckets[piece] = _buckets(signs, *tables)
+                sketches[piece] = np.packbits(signs[:, :_SKETCH_BITS], axis=1)
         rows = np.repeat(np.arange(len(vectors)), tables.n_tables)
-        return arrays.to_lists(pa.array(numbers.ravel()), rows, len(vectors))
+        bounds = np.arange(len(vectors) + 1) * sketches.shape[1]
+        return arrays.struct(
+            width=widths,
+            buckets=arrays.to_lists(pa.array(buckets.ravel()), rows, len(vectors)),
+            sketch=arrays.to_binary(arrays.Texts(sketches.ravel(), bounds)),
+        )
 
-    return F.arrow_udf(buckets, "array<int>")
+    return F.arrow_udf(hashes, "width int, buckets array<int>, sketch binary")
 
 
-def _tiles(nodes: DataFrame, tile_rows: int) -> DataFrame:
-    """Each vector once for every table, and within a bucket for every block that it must meet."""
-    entries = nodes.select(
-        "node",
-        "n_rows",
-        "embedding",
-        "buckets",
-        F.size("embedding").alias("width"),
-        F.posexplode("buckets").alias("table", "bucket"),
-    )
+def _promising_entries(
+    nodes: DataFrame, tables: Tables, max_distance: int, tile_rows: int
+) -> DataFrame:
+    """Each vector once for every table in which its sketch finds a possible partner."""
+    cells = F.posexplode("buckets").alias("table", "bucket")
+    sketches = nodes.select("node", "sketch", "width", cells)
+    screen = functools.partial(_screen, max_distance=max_distance, n_bits=tables.n_bits)
+
+    def one_pass(first: int) -> DataFrame:
+        chosen = sketches.where(F.col("table").between(first, first + _TABLES_PER_PASS - 1))
+        return store(map_groups(_tiles(chosen, tile_rows), _TILE, screen, "node long, table int"))
+
+    passed = union_all(map(one_pass, range(0, tables.n_tables, _TABLES_PER_PASS)))
+    wanted = passed.groupBy("node").agg(F.collect_set("table").alias("tables"))
+    vectors = store(nodes.drop("sketch", "first_id").join(wanted, "node"))
+    entries = vectors.withColumn("table", F.explode("tables"))
+    bucket = F.get("buckets", "table").alias("bucket")
+    return entries.select("node", "n_rows", "embedding", "width", "table", bucket)
+
+
+def _tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
+    """Each entry of a bucket once for every block that it must meet."""
     sizes = entries.groupBy(_CELL).agg(n_blocks(F.count("*"), tile_rows).alias("blocks"))
+    crowded = store(sizes.where(F.col("blocks") > 1))
     blocks = F.coalesce("blocks", F.lit(1))
-    placed = lookup(entries, store(sizes.where(F.col("blocks") > 1)), _CELL, "left").select(
+    placed = lookup(entries, crowded, _CELL, "left").select(
         *entries.columns,
         own_block("node", blocks).alias("block"),
         all_blocks(blocks).alias("other"),
@@ -138,13 +199,35 @@ def _tiles(nodes: DataFrame, tile_rows: int) -> DataFrame:
     return placed.withColumns(ends).drop("other")
 
 
-def _verify(tiles: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+def _each_tile(tiles: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The tiles of a batch, each after the number of its first row."""
+    starts = arrays.run_starts(*(tiles[key].to_numpy() for key in _TILE))
+    for start, stop in itertools.pairwise([*starts, len(tiles)]):
+        yield start, tiles[start:stop]
+
+
+def _screen(tiles: pa.RecordBatch, max_distance: int, n_bits: int) -> pa.RecordBatch:
+    """The entries that meet a close sketch here for the first time, as far as sketches tell."""
+    promising = np.zeros(len(tiles), bool)
+    for start, tile in _each_tile(tiles):
+        signs = np.unpackbits(arrays.flatten(tile["sketch"]).data).reshape(len(tile), -1)
+        corners = 2 * signs.astype(np.float32) - 1
+        close = _close_pairs(tile, corners, _SKETCH_BITS - 2 * max_distance)
+        for ends in _new_pairs(close, _buckets(signs, tile["table"][0].as_py(), n_bits)):
+            promising[start + ends] = True
+    return tiles.select(["node", "table"]).filter(promising)
+
+
+def _verify(tiles: pa.RecordBatch, threshold: float, tables: Tables, seed: int) -> pa.RecordBatch:
     """For each linked node ``a``: its leader ``b`` in a tile, and its ``n`` new linked rows."""
     nodes, weights = tiles["node"].to_numpy(), tiles["n_rows"].to_numpy()
     leaders, counts = np.arange(len(tiles)), np.zeros(len(tiles))
-    starts = arrays.run_starts(*(tiles[key].to_numpy() for key in _TILE))
-    for start, stop in zip(starts, [*starts[1:], len(tiles)], strict=True):
-        these, those = (start + ends for ends in _new_pairs(tiles[start:stop], threshold))
+    for start, tile in _each_tile(tiles):
+        units = _unit_rows(tile["embedding"])
+        # Hashing again is cheaper than shuffling all of a vector's buckets with every entry.
+        earlier = _buckets(_signs(units, tables, seed), tile["table"][0].as_py(), tables.n_bits)
+        linked = _new_pairs(_close_pairs(tile, units, threshold), earlier)
+        these, those = (start + ends for ends in linked)
         if len(these):
             counts += np.bincount(these, weights[those], len(tiles))
             counts += np.bincount(those, weights[these], len(tiles))
@@ -155,15 +238,22 @@ def _verify(tiles: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     return pa.record_batch(links).filter(counts > 0)
 
 
-def _new_pairs(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The linked rows of one tile that share a bucket in no earlier table."""
-    table, low, high = (tile[key][0].as_py() for key in ("table", "low", "high"))
-    units, blocks = _unit_rows(tile["embedding"]), tile["block"].to_numpy()
+def _close_pairs(tile: pa.RecordBatch, points: np.ndarray, least_product: float) -> Pairs:
+    """The pairs of rows that a tile answers for and whose points have at least this dot product."""
+    low, high = (tile[key][0].as_py() for key in ("low", "high"))
+    blocks = tile["block"].to_numpy()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    these, those = np.nonzero(units[left] @ units[right].T >= threshold)
+    these, those = np.nonzero(points[left] @ points[right].T >= least_product)
     once = (these < those) | (low != high)
-    these, those = left[these[once]], right[those[once]]
-    for earlier in tile["buckets"].flatten().to_numpy().reshape(len(tile), -1).T[:table]:
-        apart = earlier[these] != earlier[those]
+    return left[these[once]], right[those[once]]
+
+
+def _new_pairs(pairs: Pairs, earlier_buckets: np.ndarray) -> Pairs:
+    """The pairs that share a bucket in none of the earlier tables."""
+    these, those = pairs
+    for buckets in earlier_buckets.T:
+        if not len(these):
+            break
+        apart = buckets[these] != buckets[those]
         these, those = these[apart], those[apart]
     return these, those

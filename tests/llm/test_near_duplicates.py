@@ -131,6 +131,34 @@ def test_tables_keep_the_miss_rate_at_every_size(n_vectors):
     assert n_vectors / 2**n_bits <= 256
 
 
+def test_sketches_of_a_link_at_the_threshold_keep_the_miss_rate():
+    differing = np.random.default_rng(0).binomial(256, math.acos(0.9) / math.pi, 1_000_000)
+    distance = embeddings.sketch_distance(0.9, 1e-3)
+    assert (differing > distance).mean() <= 1e-3 < (differing > distance - 1).mean()
+
+
+def test_only_vectors_with_a_partner_are_sent_to_a_table(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    lonely, near = rng.normal(size=(2, 300, 128))
+    across = rng.normal(size=near.shape)
+    across -= near * ((across * near).sum(1) / (near * near).sum(1))[:, None]
+    near, across = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (near, across))
+    partners = 0.901 * near + math.sqrt(1 - 0.901**2) * across
+    rows = list(enumerate(np.concatenate([lonely, near, partners]).tolist()))
+    sent, screen = [], embeddings._promising_entries
+    monkeypatch.setattr(
+        embeddings, "_promising_entries", lambda *args: sent.append(screen(*args)) or sent[0]
+    )
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    # Keys this long take more tables than a sketch covers, and several passes.
+    monkeypatch.setattr(embeddings, "_FEWEST_BITS", 10)
+    found = embeddings.near_duplicate_vectors(table, miss_rate=1e-6).collect()
+    assert bag(found) == bag(
+        (i, int(i >= 300), i - 300 * (i >= 600), i < 600) for i in range(len(rows))
+    )
+    assert sent[0].select("node").distinct().count() == 600
+
+
 def test_empty_tables_have_no_groups(spark):
     assert simhash.near_duplicates(documents(spark, [])).collect() == []
     no_vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
