@@ -95,15 +95,17 @@ def near_duplicate_vectors(
     tables = plan_tables(rows.count(), threshold, (1 - _SKETCH_SHARE) * miss_rate)
     hashes = _hash_function(tables, seed)("embedding").alias("hashes")
     nodes = distinct.select("*", F.monotonically_increasing_id().alias("node"), hashes)
-    nodes = store(nodes.select(*distinct.columns, "node", "hashes.*"))
+    digest = _digest(F.col("embedding"))
+    nodes = store(nodes.select(*distinct.columns, "node", digest, "hashes.*"))
 
     max_distance = sketch_distance(threshold, _SKETCH_SHARE * miss_rate)
     entries = _promising_entries(nodes, tables, max_distance, tile_rows)
     verify = functools.partial(_verify, threshold=threshold, tables=tables, seed=seed)
     found = store(map_groups(_tiles(entries, tile_rows), _TILE, verify, "a long, b long, n long"))
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n_near"))
-    groups = with_components(nodes.select(*distinct.columns, "node"), found.select("a", "b"))
-    joined = lookup(rows, lookup(groups, counts, ["node"], "left"), ["embedding"], "left")
+    groups = nodes.select("node", "first_id", "n_rows", "digest")
+    groups = lookup(with_components(groups, found.select("a", "b")), counts, ["node"], "left")
+    joined = lookup(rows.select("vec_id", digest), groups, ["digest"], "left")
     component_id = F.coalesce("component_id", "vec_id")
     return joined.select(
         "vec_id",
@@ -118,6 +120,12 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
+def _digest(vector: Column) -> Column:
+    """128 bits that stand for a vector in joins; null for one without a direction."""
+    halves = F.struct(*(F.xxhash64(F.lit(half), vector).alias(half) for half in ("low", "high")))
+    return F.when(_has_direction(vector), halves).alias("digest")
+
+
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     """Equally long vectors scaled to length one. Squares of extreme values don't overflow."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -179,7 +187,7 @@ def _promising_entries(
 
     passed = union_all(map(one_pass, range(0, tables.n_tables, _TABLES_PER_PASS)))
     wanted = passed.groupBy("node").agg(F.collect_set("table").alias("tables"))
-    vectors = store(nodes.drop("sketch", "first_id").join(wanted, "node"))
+    vectors = store(nodes.drop("sketch", "first_id", "digest").join(wanted, "node"))
     entries = vectors.withColumn("table", F.explode("tables"))
     bucket = F.get("buckets", "table").alias("bucket")
     return entries.select("node", "n_rows", "embedding", "width", "table", bucket)

@@ -109,6 +109,7 @@ def test_vector_groups_equal_all_pairs(spark, tile_rows):
     vectors = [*crowd.tolist(), *rng.normal(size=(40, 16)).tolist(), *chain, *[chain[0]] * 5]
     vectors += [[1e200, 1e200], [1e-200, 1e-200], None, [], [0.0, 0.0], [0.0, 0.0]]
     vectors += [[1.0, None], [1.0, math.nan], [1.0, math.nan], [1.0, math.inf]]
+    vectors += [[1.0], [None, 1.0], [3.0, 0.0, 0.0, 0.0], [3.0, -0.0, 0.0, 0.0]]
     rows = list(zip(rng.permutation(len(vectors)).tolist(), vectors, strict=True))
     rows += [rows[0], (rows[1][0], [5.0]), (None, chain[3]), (None, None)]
     table = spark.createDataFrame(
