@@ -5,10 +5,11 @@ the character n-grams of Bojanowski et al. (2017). A text is the bag of the hash
 words, so a misspelt or inflected word that was never seen shares most of its vectors with the
 known one. Embeddings and softmax are trained together.
 
-With few labels, most n-grams would only help to memorise the sample. So only those whose presence
-differs significantly between the classes get a vector, and the others count as zero.
+With few labels, most n-grams would only help to memorise the sample. So only those that are
+significantly commoner among the words of toxic texts get a vector, and the others count as zero.
 """
 
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -31,9 +32,13 @@ _DIMENSIONS = 8
 # decide a very short text. The gain only brings the means to a scale that trains well.
 _EXTRA_GRAMS, _GAIN = 1000, 500.0
 
-# The evidence asked for is the 1 % point of chi-squared with one degree of freedom. A stricter test
-# passes over the insults of a language that has only a few labelled texts.
-_MOST_VECTORS, _LEAST_EVIDENCE = 2048, 6.63
+# The evidence asked for is the 0.1 % point of chi-squared with one degree of freedom.
+_MOST_VECTORS, _LEAST_EVIDENCE = 2048, 10.83
+
+# A text gives evidence by several words, so a few texts can show the stem of an inflected insult.
+# These limits keep a repeated word or one long text from giving all of it.
+_MOST_PER_WORD, _MOST_PER_TEXT = 2, 6
+
 _N_STEPS, _RATE, _DECAY = 300, 0.03, 0.001
 
 
@@ -146,22 +151,33 @@ def _bag(column: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return rows, np.concatenate(columns), _GAIN / n_grams[rows]
 
 
+def _counted_words(column: pa.Array) -> pa.Array:
+    """Each text as the model reads it, without those repeats of a word that give no evidence."""
+
+    def thinned(text: bytes) -> bytes:
+        counts = Counter(text.split()).items()
+        return b"".join((word + b" ") * min(count, _MOST_PER_WORD) for word, count in counts)
+
+    texts = arrays.flatten(column)
+    read = arrays.to_binary(arrays.Texts(_READING[texts.data], texts.bounds))
+    return pa.array(map(thinned, read.to_pylist()), pa.binary())
+
+
 def _telling_buckets(sample: training.Sample) -> np.ndarray:
-    """The buckets that toxic texts have more often than others, by a likelihood-ratio test."""
-    having = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
+    """The buckets that are commoner among the words of toxic texts, by a likelihood-ratio test."""
+    n_words = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
     for cut in arrays.text_cuts(sample.texts):
-        for buckets, bounds in _grams(sample.texts[cut]):
+        for buckets, bounds in _grams(_counted_words(sample.texts[cut])):
             rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            pairs = np.sort(rows << _BUCKET_BITS | buckets)
-            rows, buckets = np.divmod(pairs[arrays.run_starts(pairs)], 1 << _BUCKET_BITS)
-            cells = sample.labels[cut][rows] << _BUCKET_BITS | buckets
-            np.add.at(having.ravel(), cells, np.int32(1))
-    sizes = np.bincount(sample.labels, minlength=2)[:, None]
-    seen = np.flatnonzero(having[1])
-    seen = seen[having[1, seen] * sizes[0] > having[0, seen] * sizes[1]]
-    counts = np.stack([having[:, seen], sizes - having[:, seen]])
-    expected = counts.sum(axis=1, keepdims=True) * sizes / max(len(sample.labels), 1)
-    ratios = np.maximum(counts, 1) / np.maximum(expected, 1e-9)
-    evidence = 2 * (counts * np.log(ratios)).sum(axis=(0, 1))
+            pairs, counts = np.unique(rows << _BUCKET_BITS | buckets, return_counts=True)
+            rows, buckets = np.divmod(pairs, 1 << _BUCKET_BITS)
+            counts = np.minimum(counts, _MOST_PER_TEXT).astype(np.int32)
+            np.add.at(n_words.ravel(), sample.labels[cut][rows] << _BUCKET_BITS | buckets, counts)
+    totals = n_words.sum(axis=1, keepdims=True)
+    seen = np.flatnonzero(n_words[1])
+    seen = seen[n_words[1, seen] * totals[0] > n_words[0, seen] * totals[1]]
+    counts = n_words[:, seen]
+    expected = counts.sum(axis=0) * totals / max(totals.sum(), 1)
+    evidence = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
     best = np.argsort(-evidence, kind="stable")[:_MOST_VECTORS]
     return np.sort(seen[best[evidence[best] >= _LEAST_EVIDENCE]])
