@@ -5,8 +5,9 @@ import functools
 import operator
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def top(
@@ -61,6 +62,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema))
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def distinct_dates(rows: DataFrame, column: str = "snapshot_date") -> list[dt.date]:
     """The dates in a column, ascending. The calendar bounds how many are collected."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())

@@ -28,9 +28,11 @@ class SnapshotHistory:
         Weeks run from Monday to Sunday. Snapshots are recorded before they go, and all dates that
         lose any are rewritten in one commit, so a rerun finishes what a stop left undone.
 
+        The replaced files are then removed from storage, as far as this run wrote them.
+
         Returns:
-            The folders that still hold the files of rewritten dates. Their space is freed when the
-            caller expires them; the library deletes nothing that an earlier run wrote.
+            The replaced folders that earlier runs wrote. Their space is freed when the caller
+            expires them; the library deletes nothing that it didn't make in the same run.
         """
         if keep_days < 0:
             raise ValueError("keep_days must not be negative")
@@ -46,4 +48,4 @@ class SnapshotHistory:
             self.removed.append(surplus.join(recorded, list(SNAPSHOT), "anti"))
             kept = lookup(rows, surplus.select(*SNAPSHOT), SNAPSHOT, "anti")
             self.snapshots.replace_dates(kept, dates)
-        return self.snapshots.unused_folders()
+        return self.snapshots.free_unused()

@@ -5,9 +5,13 @@ Nothing here lives on an executor, so losing one never loses a result that has b
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.sinks.storage import Storage
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may do without a configured one."""
@@ -42,3 +46,13 @@ def save(rows: DataFrame) -> DataFrame:
     path = work_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``save``, for a large result whose files can go when the block ends."""
+    spark = rows.sparkSession
+    parent = f"{shared_folder(spark)}/reelhouse"
+    with Storage(spark, parent).staging_folder(parent, "temporary-") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

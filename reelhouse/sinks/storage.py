@@ -1,7 +1,8 @@
 """File operations on whatever storage Spark itself is configured for."""
 
-import datetime as dt
 import os
+import posixpath
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
 
+# The folders that this run has named and made itself. The library removes nothing outside them.
+_own_folders: set[str] = set()
+
 
 class Storage:
     """The Hadoop file system that holds ``location``, with the session's settings."""
@@ -19,7 +23,6 @@ class Storage:
         self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(self._settings)
         self._scheme = self._fs.getUri().getScheme()
         if self._scheme == "file":
@@ -42,15 +45,14 @@ class Storage:
         """Whether what lies at ``path`` is a folder."""
         return self._fs.getFileStatus(self._path(path)).isDirectory()
 
-    def written_at(self, path: str) -> dt.datetime:
-        """When a file was last changed."""
-        millis = self._fs.getFileStatus(self._path(path)).getModificationTime()
-        return dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(milliseconds=millis)
-
     def size(self, path: str) -> int:
         """The number of bytes in a file."""
         return self._fs.getFileStatus(self._path(path)).getLen()
 
+    def total_size(self, folder: str) -> int:
+        """The number of bytes in all files below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if it doesn't exist."""
         if not self.exists(folder):
@@ -80,7 +82,7 @@ class Storage:
         if len(filled) < 2:
             return (filled or paths)[0]
         if self._scheme == "hdfs":
-            rest = self._array(self._path, [self._path(p) for p in filled[1:]])
+            rest = self._array(self._hadoop.fs.Path, [self._path(p) for p in filled[1:]])
             self._fs.concat(self._path(filled[0]), rest)
             return filled[0]
         joined = f"{filled[0]}.joined"
@@ -105,15 +107,37 @@ class Storage:
             context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._settings)
             context.rename(origin, destination, self._array(rename, [rename.OVERWRITE]))
 
+    def new_path(self, parent: str, prefix: str) -> str:
+        """A path in ``parent`` that nothing else uses. What this run puts there is its own."""
+        path = f"{self.absolute(parent).rstrip('/')}/{prefix}{uuid.uuid4().hex[-16:]}"
+        _own_folders.add(path)
+        return path
+
+    def is_own(self, path: str) -> bool:
+        """Whether ``path`` is one that ``new_path`` gave to this run, or lies directly in one."""
+        path = self.absolute(path)
+        return path in _own_folders or posixpath.dirname(path) in _own_folders
+
+    def remove_own(self, path: str) -> bool:
+        """Remove a folder with its contents if it ``is_own``, and tell whether it was."""
+        if is_own := self.is_own(path):
+            self._fs.delete(self._path(path), True)
+            _own_folders.discard(self.absolute(path))
+        return is_own
+
     @contextmanager
-    def staging_folder(self, parent: str) -> Iterator[str]:
-        """A new hidden folder in ``parent``, removed with its contents when the block ends."""
-        folder = f"{self.absolute(parent)}/_staging-{uuid.uuid4().hex}"
+    def staging_folder(self, parent: str, prefix: str = "_staging-") -> Iterator[str]:
+        """A new folder in ``parent``, hidden by default, that is removed when the block ends."""
+        folder = self.new_path(parent, prefix)
         self.make_folder(folder)
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove_own(folder)
+
+    def _path(self, path: str) -> JavaObject:
+        """A colon in a relative path is part of a name, where Hadoop would end a scheme."""
+        return self._hadoop.fs.Path(f"./{path}" if re.match(r"[^/:]*:(?!/)", path) else path)
 
     def _array(self, java_class: object, values: Sequence[JavaObject]) -> JavaObject:
         array = self._gateway.new_array(java_class, len(values))

@@ -1,8 +1,6 @@
 """Tables that change all at once or not at all, on plain Parquet or CSV folders."""
 
 import datetime as dt
-import json
-import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -11,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelhouse.functions import csv_text
+from reelhouse.sinks.journal import Journal
 from reelhouse.sinks.storage import Storage
 
 _READ_OPTIONS = {"parquet": {}, "csv": csv_text.READ_OPTIONS}
@@ -60,8 +59,8 @@ class Table:
         self._partition_by = tuple(partition_by)
         self._format = file_format
         self._rebalance = rebalance
-        self._known: _Manifest | None = None
         self.root = self._storage.absolute(root)
+        self._manifests = Journal(self._storage, f"{self.root}/_manifests")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -97,6 +96,13 @@ class Table:
         }
         return [f"{self.root}/{name}" for name in sorted((commits - divided | dates) - in_use)]
 
+    def free_unused(self) -> list[str]:
+        """Remove the ``unused_folders`` that this run wrote, and return those of other runs.
+
+        DataFrames that were read before the last write can't be used afterwards.
+        """
+        return [folder for folder in self.unused_folders() if not self._storage.remove_own(folder)]
+
     def dates(self) -> set[dt.date]:
         """The dates that ``replace_dates`` has finished, those without rows included."""
         return {_date_of(folder) for folder in self._manifest().folders}
@@ -108,6 +114,11 @@ class Table:
             raise FileNotFoundError(f"nothing has been written to {self.root}")
         return self._read(manifest, manifest.folders)
 
+    def read_dates(self, dates: Iterable[dt.date]) -> DataFrame:
+        """The rows of some of the ``dates``. The folders of the others aren't even listed."""
+        manifest, dates = self._manifest(), set(dates)
+        return self._read(manifest, [f for f in manifest.folders if _date_of(f) in dates])
+
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         before = self._manifest()
@@ -157,12 +168,12 @@ class Table:
         return reader.load([f"{self.root}/{folder}" for folder in folders]).select(schema.names)
 
     def _write(self, before: _Manifest, rows: DataFrame) -> str:
-        folder = f"commit={before.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        path = self._storage.new_path(self.root, f"commit={before.number + 1:08d}-")
         if self._partition_by and self._rebalance:
             rows = rows.hint("rebalance", *self._partition_by)
         writer = rows.write.format(self._format).options(**_WRITE_OPTIONS[self._format])
-        writer.partitionBy(*self._partition_by).save(f"{self.root}/{folder}")
-        return folder
+        writer.partitionBy(*self._partition_by).save(path)
+        return path.rpartition("/")[2]
 
     def _commit(
         self,
@@ -174,24 +185,10 @@ class Table:
     ) -> None:
         batch_id = before.batch_id if batch_id is None else batch_id
         after = _Manifest(before.number + 1, batch_id, rows.schema.jsonValue(), folders, n_appends)
-        path = self._manifest_path(after.number)
-        if self._storage.exists(path):
-            raise FileExistsError(f"another writer changed {self.root} during this write")
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        self._storage.write_text(draft, json.dumps(asdict(after)))
-        self._storage.publish(draft, path)
-        self._known = after
+        self._manifests.add(asdict(after))
 
     def _manifest(self) -> _Manifest:
-        if self._known is None or self._storage.exists(self._manifest_path(self._known.number + 1)):
-            names = self._storage.names(f"{self.root}/_manifests")
-            numbers = [int(n.removesuffix(".json")) for n in names if n.endswith(".json")]
-            text = self._storage.read_text(self._manifest_path(max(numbers))) if numbers else "{}"
-            self._known = _Manifest(**json.loads(text))
-        return self._known
-
-    def _manifest_path(self, number: int) -> str:
-        return f"{self.root}/_manifests/{number:08d}.json"
+        return _Manifest(**self._manifests.last())
 
 
 def _date_of(folder: str) -> dt.date:

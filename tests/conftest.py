@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reelhouse.operators import skew
+from reelhouse.sinks import storage
 from tests.awkward_data import AwkwardData
 from tests.tables import write_tables
 
@@ -48,6 +49,12 @@ def hot_above(configure, monkeypatch: pytest.MonkeyPatch) -> Callable[[int], Non
     return lambda n_rows: monkeypatch.setattr(skew, "HOT_ROWS", n_rows)
 
 
+@pytest.fixture
+def restart(monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
+    """Makes the library forget which folders it has made, as a new process would."""
+    return lambda: monkeypatch.setattr(storage, "_own_folders", set())
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables."""

@@ -108,7 +108,7 @@ def test_warehouse_keys_survive_stops_and_later_loads(spark, awkward_dir, tmp_pa
     assert warehouse.facts.folders() == stored
 
 
-def test_thinning_resumes_and_records_each_snapshot_once(spark, tmp_path, monkeypatch):
+def test_thinning_resumes_and_records_each_snapshot_once(spark, tmp_path, monkeypatch, restart):
     history = SnapshotHistory(spark, str(tmp_path))
     rows = [landed(n, "v", on) for n, on in enumerate([0, 0, 1, 30])]
     history.store(frame(spark, "landing_videos", rows))
@@ -117,6 +117,7 @@ def test_thinning_resumes_and_records_each_snapshot_once(spark, tmp_path, monkey
         stop_at_commit(patch, 2)
         history.thin(keep_days=10)
     assert history.snapshots.read().count() == 4
+    restart()
     expirable = history.thin(keep_days=10)
     assert rows_of(history.removed.read()) == [("a", day(0), 2)]
     assert rows_of(history.snapshots.read().select("row_id")) == [(2,), (3,)]
@@ -124,6 +125,16 @@ def test_thinning_resumes_and_records_each_snapshot_once(spark, tmp_path, monkey
     assert history.thin(keep_days=10) == expirable
 
 
+def test_thinning_frees_the_storage_of_what_the_same_run_stored(spark, tmp_path):
+    history = SnapshotHistory(spark, str(tmp_path))
+    rows = [landed(n, "v", on) for n, on in enumerate([0, 0, 1, 30])] + [landed(9, "v", 0, "b")]
+    history.store(frame(spark, "landing_videos", rows))
+    assert history.thin(keep_days=10) == []
+    on_disk = spark.read.parquet(*map(str, (tmp_path / "snapshots").rglob("*.parquet")))
+    assert rows_of(on_disk.select("row_id")) == [(2,), (3,), (9,)]
+    assert rows_of(history.snapshots.read().select("row_id")) == [(2,), (3,), (9,)]
+
+
 @pytest.fixture(scope="module")
 def partitioned_dir(spark, awkward_dir, tmp_path_factory) -> str:
     """The awkward tables in ``<column>=<value>`` folders, with escaped and null values."""
