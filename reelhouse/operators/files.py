@@ -13,13 +13,16 @@ from reelhouse.functions.csv_text import (
     csv_verdict,
     csv_verdict_by_name,
 )
-from reelhouse.operators.rows import distinct_dates, evaluate_once, lookup
+from reelhouse.operators.rows import distinct_dates, evaluate_once, first, lookup
 from reelhouse.schemas import LANDING_COLUMNS, SNAPSHOT
 from reelhouse.sinks.scratch import save
 
 # Above the size of a full part that an extraction lands, so those need no shuffle.
 LARGE_FILE_BYTES = 32 << 20
 
+# Of the verdicts on a file's pieces, the first in this order is that on the file.
+VERDICTS = ("unreadable", "empty", "bad_quoting", "bad_header", "bad_field_count", "ok")
+
 
 def with_verdict(files: DataFrame) -> DataFrame:
     """Add the ``verdict`` on each file's ``content``; only ``ok`` files can be read."""
@@ -31,6 +34,21 @@ def is_sound() -> Column:
     return F.col("verdict") == "ok"
 
 
+def verdict_rank() -> Column:
+    """The place of a row's verdict in ``VERDICTS``."""
+    return F.array_position(F.lit(list(VERDICTS)), F.col("verdict"))
+
+
+def rejected_files(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each file that isn't sound: its piece with the verdict on the whole file."""
+    return first(checked.where(~is_sound()), keys, verdict_rank())
+
+
+def record_count() -> Column:
+    """How many records follow the header of a sound file; null for any other."""
+    return F.when(is_sound(), F.size(csv_records(F.col("content"))) - 1).cast("bigint")
+
+
 def with_verdict_by_name(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` and a ``verdict`` that allows reordered and further columns."""
     headed = evaluate_once(files, header=csv_header(F.col("content")))
@@ -44,7 +62,8 @@ def file_records(
     """The records of sound files: the file's ``keep`` columns, ``record_no`` and all seven fields.
 
     Empty fields are null. All other text is kept as it stands. If the files have a ``header``
-    column, the fields are taken by its names. Files are parsed where they are read, in one scan.
+    column, the fields are taken by its names, and pieces of files count on from their
+    ``first_record``. Files are parsed where they are read, in one scan.
 
     Args:
         large_bytes: A larger file is only cut into records where it is read, which are then spread
@@ -53,11 +72,14 @@ def file_records(
     places = F.lit(list(range(len(LANDING_COLUMNS))))
     if "header" in sound_files.columns:
         places = F.array(*(F.array_position("header", name) - 1 for name in LANDING_COLUMNS))
+    skipped = F.col("first_record") - 1 if "first_record" in sound_files.columns else F.lit(0)
 
     def split(files: DataFrame) -> DataFrame:
         numbered = F.posexplode(csv_records(F.col("content"))).alias("record_no", "record")
         placed = files.withColumn("places", places.cast("array<int>"))
-        return placed.select(*keep, "places", numbered).where(F.col("record_no") > 0)
+        records = placed.select(*keep, "places", skipped.alias("skipped"), numbered)
+        records = records.where(F.col("record_no") > 0)
+        return records.withColumn("record_no", F.col("record_no") + F.col("skipped"))
 
     records = split(sound_files)
     if large_bytes is not None:
@@ -89,10 +111,9 @@ def validate_files(files: DataFrame) -> DataFrame:
     Only files that aren't sound keep their ``content``, so the others' text is never shuffled.
     """
     latest = files.groupBy(*SNAPSHOT).agg(F.max("file_id").alias("latest_id"))
-    n_records = (F.size(csv_records(F.col("content"))) - 1).cast("bigint")
     checked = (
         with_verdict(files)
-        .withColumn("n_records", F.when(is_sound(), n_records))
+        .withColumn("n_records", record_count())
         .withColumn("content", F.when(~is_sound(), F.col("content")))
     )
     replaced = F.col("file_id") < F.col("latest_id")
