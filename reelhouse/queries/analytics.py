@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.reports import changes, channels, growth, handles, payload, tags, videos
+from reelhouse.reports import changes, channels, growth, handles, payload, series, tags, videos
 from reelhouse.sources.tables import read_table
 
 
@@ -21,6 +21,11 @@ def daily_counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.counter_deltas(read_table(spark, data_dir, "landing_videos"))
 
 
+def daily_counter_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's counters on every day, with gaps filled along straight lines and marked."""
+    return series.daily_series(read_table(spark, data_dir, "landing_videos"))
+
+
 def trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 100 fastest-growing videos, with their place the day before."""
     return growth.trending(read_table(spark, data_dir, "landing_videos"))

@@ -9,7 +9,7 @@ from reelhouse.operators.details import flatten_replies
 from reelhouse.plans.archive import compact_archive
 from reelhouse.plans.extraction import Extraction
 from reelhouse.plans.staging import extract_and_stage
-from reelhouse.reports import coverage
+from reelhouse.reports import coverage, schedule
 from reelhouse.sinks.scratch import work_folder
 from reelhouse.sources.archive import ArchivedReplies
 from reelhouse.sources.tables import read_call_logs, read_table
@@ -80,6 +80,11 @@ def incremental_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.plan_fetches(read_table(spark, data_dir, "playlist_responses"), landed)
 
 
+def refresh_quota_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which each channel is extracted again at 200 calls a day, the stalest first."""
+    return schedule.refresh_schedule(read_table(spark, data_dir, "landing_videos"), daily_quota=200)
+
+
 def response_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the call logs to one call per request, and list what the new archive holds."""
     archive = compact_archive(read_call_logs(spark, data_dir), work_folder(spark, "archive"))

@@ -325,6 +325,39 @@ CASES = {
         [("1", 1, 1, 7, 0.0), ("unknown", 1, 0, 7, 0.0), (None, 2, 1, 14, 0.0)],
         "language = 'unknown' AND definition IS NULL",
     ),
+    "daily_counter_series": Case(
+        history(
+            ("v", 0, views(10)),
+            ("v", 1, views(999)),
+            ("v", 1, views("N/A", likeCount="8", handle="b")),
+            ("v", 3, views(4, likeCount="9")),
+            ("v", 4, views("-1")),
+        ),
+        "day handle observed views likes n_estimated",
+        [
+            (day(0), "a", True, 10.0, None, 0),
+            (day(1), "b", True, 8.0, 8.0, 1),
+            (day(2), "b", False, 6.0, 8.5, 2),
+            (day(3), "a", True, 4.0, 9.0, 0),
+            (day(4), "a", True, None, None, 0),
+        ],
+    ),
+    "refresh_quota_schedule": Case(
+        history(
+            *[(f"v{n}", 1, {"handle": "big"}) for n in range(4900)],
+            *[(f"v{n % 50}", 2, {"handle": "B"}) for n in range(60)],
+            *[(f"v{n}", 2, {}) for n in range(51)],
+            *[(f"v{n}", 0, {}) for n in range(200)],
+            *[(f"v{n}", 3, {"handle": "split"}) for n in range(4900)],
+        ),
+        "handle n_videos calls place first_day last_day",
+        [
+            ("big", 4900, 197, 1, 1, 1),
+            ("B", 50, 3, 2, 1, 1),
+            ("a", 51, 5, 3, 2, 2),
+            ("split", 4900, 197, 4, 2, 3),
+        ],
+    ),
     "snapshot_retention_job": Case(
         history(*[("v", on, {}) for on in (0, 1, 3, 4, 10, 11, 12, 20)], ("v", 0, {"handle": "b"})),
         "handle snapshot_date",
