@@ -1,88 +1,25 @@
 """Publishing the landed history as CSV."""
 
-import datetime as dt
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.functions.file_names import channel_file_name, landing_file_name, snapshot_name
-from reelhouse.operators.files import file_records, is_sound, with_verdict
-from reelhouse.operators.rows import distinct_dates, lookup, union_all
+from reelhouse.functions.file_names import channel_file_name
 from reelhouse.operators.snapshots import current_videos, latest_date
 from reelhouse.operators.staging import narrow_layout
-from reelhouse.sinks.csv_files import (
-    read_csv,
-    read_single_csv,
-    write_named_csv_files,
-    write_single_csv,
-)
+from reelhouse.sinks.csv_files import write_named_csv_files, write_single_csv
 from reelhouse.sinks.scratch import save
 from reelhouse.sinks.storage import Storage
-from reelhouse.sources.landing import list_landing_files, read_landing_files
-
-# Files landed in bulk have this id. So a rerun has the same names, and any extraction outranks it.
-BULK_FILE_ID = 0
+from reelhouse.sources.files import existing_files, read_csv_files
 
-# A snapshot with more records is landed in parts, and a channel's export is written by many tasks.
-RECORDS_PER_TASK = 200_000
+# The export of a channel with more records is written by many tasks.
 HOT_CHANNEL_RECORDS = 2_000_000
 
 
-def land_days(records: DataFrame, folder: str, dates: Iterable[dt.date] | None = None) -> None:
-    """Land the records of many channels as landing CSV, with the handle and date in the path.
-
-    Each of ``dates``, by default those of the records, is replaced. Where an earlier call wrote a
-    file that this one has no records for, the file becomes a header alone. So a date without
-    records is cleared for any reader, and nothing is deleted. Other dates are not touched.
-    """
-    spark, dates = records.sparkSession, distinct_dates(records) if dates is None else list(dates)
-    records = records.where(F.col("snapshot_date").isin(dates))
-
-    def name_of(part: Column) -> Column:
-        snapshot = map(F.col, schemas.SNAPSHOT)
-        return landing_file_name(*snapshot, F.lit(BULK_FILE_ID), part, F.col("n_parts"))
-
-    # Names are costly to spell, so that is done once per file and not once per record.
-    n_parts = F.ceil(F.count("*") / RECORDS_PER_TASK).alias("n_parts")
-    sizes = records.groupBy(*schemas.SNAPSHOT).agg(n_parts)
-    names = F.transform(F.sequence(F.lit(1), "n_parts"), name_of).alias("names")
-    snapshots = save(sizes.select(*schemas.SNAPSHOT, names))
-    files = snapshots.select(F.explode("names").alias("file_name"))
-
-    Storage(spark, folder).make_folder(folder)
-    earlier = list_landing_files(spark, folder, dates).where(F.col("file_id") == BULK_FILE_ID)
-    files = files.union(earlier.select(F.regexp_extract("path", r"/(snapshot_date=[^=]*)\z", 1)))
-    part = F.pmod(F.xxhash64("row_id"), F.size("names")).cast("int")
-    lines = lookup(records, snapshots, schemas.SNAPSHOT).select(
-        F.get("names", part).alias("file_name"),
-        F.col("row_id").alias("position"),
-        *schemas.LANDING_COLUMNS,
-    )
-    write_named_csv_files(files.distinct(), lines, schemas.LANDING_COLUMNS, folder)
-
-
-def read_landed_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that ``land_days`` wrote, with their snapshot and its name.
-
-    It is an error if a file has been damaged since.
-    """
-    files, _ = read_landing_files(spark, folder)
-    checked = with_verdict(files.where(F.col("file_id") == BULK_FILE_ID))
-    sound = checked.where(F.assert_true(is_sound(), F.concat_ws(": ", "path", "verdict")).isNull())
-    name = snapshot_name(F.col("snapshot_date")).alias("snapshot_name")
-    records = file_records(sound, schemas.SNAPSHOT)
-    return records.select(*schemas.SNAPSHOT, name, *schemas.LANDING_COLUMNS)
-
-
-def export_catalog(landed: DataFrame, path: str, header: bool = True) -> list[int]:
-    """Publish the latest record of every video as one CSV file, ordered by video id.
-
-    Returns the bounds by which ``read_single_csv`` can read it in parallel.
-    """
+def export_catalog(landed: DataFrame, path: str, header: bool = True) -> None:
+    """Publish the latest record of every video as one CSV file, ordered by video id."""
     catalog = current_videos(landed).select(*schemas.LANDING_COLUMNS)
-    return write_single_csv(catalog, path, order_by=["video_id"], header=header)
+    write_single_csv(catalog, path, order_by=["video_id"], header=header)
 
 
 def export_channels(landed: DataFrame, folder: str) -> DataFrame:
@@ -93,7 +30,7 @@ def export_channels(landed: DataFrame, folder: str) -> DataFrame:
     written one after the other, each in ranges by all tasks.
 
     Returns:
-        Each ``handle`` with its ``file_name``, and for a large channel the ``bounds`` of its parts.
+        Each ``handle`` with its ``file_name``, and the ``n_parts`` that it was written in.
     """
     file_name = channel_file_name(F.col("handle"))
     files = save(landed.select("handle").distinct().withColumn("file_name", file_name))
@@ -105,32 +42,27 @@ def export_channels(landed: DataFrame, folder: str) -> DataFrame:
     records = newest_day.withColumns({"file_name": file_name, "position": F.col("row_id")})
     staged = narrow_layout(records.where(is_small), "file_name", "position")
     write_named_csv_files(files.where(is_small), staged, schemas.NARROW_COLUMNS, folder)
-    bounds = []
+    joined = []
     for handle, name in large.items():
         own = narrow_layout(newest_day.where(F.col("handle") == handle), "row_id")
         path = f"{folder}/{name}"
-        bounds.append((name, write_single_csv(own, path, order_by=["row_id"], drop=["row_id"])))
-    known = landed.sparkSession.createDataFrame(bounds, "file_name string, bounds array<bigint>")
-    return files.join(known, "file_name", "left")
+        joined.append((name, write_single_csv(own, path, order_by=["row_id"], drop=["row_id"])))
+    known = landed.sparkSession.createDataFrame(joined, "file_name string, n_parts int")
+    return files.join(known, "file_name", "left").fillna({"n_parts": 1})
 
 
 def summarise_channel_exports(files: DataFrame, folder: str) -> DataFrame:
     """Read the files of ``export_channels`` back, and describe what each one holds."""
-    spark, large = files.sparkSession, files.where(F.col("bounds").isNotNull()).collect()
-    small = read_csv(spark, folder, schemas.NARROW).select("_metadata.file_name", "*")
-    small = small.where(~F.col("file_name").isin([file.file_name for file in large]))
-    parts = [small.withColumn("record_no", F.monotonically_increasing_id())]
-    for file in large:
-        records = read_single_csv(spark, f"{folder}/{file.file_name}", schemas.NARROW, file.bounds)
-        parts.append(records.withColumn("file_name", F.lit(file.file_name)))
-    contents = union_all(parts).groupBy("file_name").agg(
+    address = F.lit(f"{Storage(files.sparkSession, folder).absolute(folder)}/")
+    files = files.withColumn("path", F.concat(address, "file_name"))
+    contents = read_csv_files(existing_files(files), schemas.NARROW, "path").groupBy("path").agg(
         F.count("*").alias("n_records"),
         F.sum("duration_total_seconds").alias("sum_seconds"),
         F.min_by("video_id", "record_no").alias("first_video_id"),
         F.max_by("video_id", "record_no").alias("last_video_id"),
     )
     return (
-        files.join(contents, "file_name", "left")
+        files.join(contents, "path", "left")
         .fillna(0, ["n_records", "sum_seconds"])
         .withColumn("path", F.concat(F.lit(f"{folder}/"), "file_name"))
         .select("handle", "path", "n_records", "sum_seconds", "first_video_id", "last_video_id")

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.endpoints import CHANNELS, PAGE_SIZE, PLAYLIST_ITEMS, VIDEOS
-from reelhouse.functions.file_names import landing_file_name
 from reelhouse.functions.values import whole_quotient
 from reelhouse.operators import paging
 from reelhouse.operators.channels import resolve_handles
 from reelhouse.operators.details import batch_details, batch_ids
-from reelhouse.operators.rows import lookup, newest
+from reelhouse.operators.rows import distinct_dates, lookup, newest
+from reelhouse.plans.landing import FILE_KEY, land_records
 from reelhouse.schemas import LANDING_COLUMNS, SNAPSHOT
-from reelhouse.sinks.csv_files import write_named_csv_files
 from reelhouse.sinks.scratch import save
 from reelhouse.sinks.table import Table
 from reelhouse.sources.archive import ReplySource
@@ -36,7 +35,7 @@ class Extraction:
     * ``resolve`` finds each handle's uploads playlist.
     * ``list`` follows the playlist's pages to its video ids.
     * ``details`` gets the videos in batches of 50.
-    * ``land`` writes one CSV snapshot per handle and date.
+    * ``land`` writes one CSV snapshot per handle and date, and enters it in the ledger.
 
     A run that fails in any task lands nothing and doesn't hold up the others. Of several runs
     for a handle and date, the latest that didn't fail is landed.
@@ -170,18 +169,16 @@ class Extraction:
             return whole_quotient(batch_no, self._batches_per_file) + 1
 
         n_parts = part_of(whole_quotient(F.greatest(F.col("n_listed") - 1, F.lit(0)), PAGE_SIZE))
-        file_name = landing_file_name(*map(F.col, (*SNAPSHOT, "run_id", "part")), n_parts)
-        snapshots = save(self.snapshots())
-        parts = snapshots.withColumn("part", F.explode(F.sequence(F.lit(1), n_parts)))
+        landings = self.snapshots().withColumns({"file_id": F.col("run_id"), "n_parts": n_parts})
+        snapshots = save(landings.select(*SNAPSHOT, "run_id", "file_id", "n_parts"))
+        files = snapshots.withColumn("part", F.explode(F.sequence(F.lit(1), "n_parts")))
         records = (
             lookup(self._saved["details"].read(), snapshots, ["run_id"])
             .withColumn("part", part_of(F.col("batch_no")))
-            .withColumn("file_name", file_name)
-            .select("file_name", F.inline("records"))
+            .select(*FILE_KEY, F.inline("records"))
             .withColumnRenamed("pos", "position")
         )
-        files = parts.withColumn("file_name", file_name)
-        return write_named_csv_files(files, records, LANDING_COLUMNS, self.landing_dir)
+        return land_records(files, records, self.landing_dir, distinct_dates(snapshots))
 
     def _report_failures(self, abort: bool) -> None:
         causes = sorted(self.failures().groupBy("failed_task", "cause").count().collect())

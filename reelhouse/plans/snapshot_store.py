@@ -11,7 +11,7 @@ from reelhouse.operators.rows import lookup
 from reelhouse.plans.batches import arrival_batches
 from reelhouse.schemas import LANDING_COLUMNS, SNAPSHOT
 from reelhouse.sinks.table import Table
-from reelhouse.sources.landing import FILE_SET
+from reelhouse.sources.landing import FILE_SET, with_content
 
 
 class SnapshotStore:
@@ -51,11 +51,11 @@ class SnapshotStore:
     def load(self, files: DataFrame) -> None:
         """Load the files that the ledger doesn't list yet, so a batch may be repeated or recut.
 
-        A load that had stopped is finished first.
+        A load that had stopped is finished first. Files in a folder are opened only if they are new.
         """
         self._apply_incoming()
         batch_id = (self._incoming.last_batch() or 0) + 1
-        self._incoming.replace(with_verdict(self._not_loaded(files)), batch_id)
+        self._incoming.replace(with_verdict(with_content(self._not_loaded(files))), batch_id)
         self._apply_incoming()
 
     def load_backlog(self, files: DataFrame, n_batches: int = 1) -> DataFrame:
@@ -113,5 +113,6 @@ class SnapshotStore:
             return
         records = file_records(checked.where(is_sound()), FILE_SET, LARGE_FILE_BYTES)
         self._records.append(self._prepare(records), batch_id)
-        self.quarantine.append(checked.where(~is_sound()), batch_id)
+        broken = checked.where(~is_sound()).drop("n_bytes", "first_record")
+        self.quarantine.append(broken, batch_id)
         self.ledger.append(checked.select(*FILE_SET, "verdict"), batch_id)

@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.functions.csv_text import header_line
 from reelhouse.operators.files import file_records, is_sound, validate_files, with_verdict
-from reelhouse.operators.rows import distinct_dates, union_all
+from reelhouse.operators.rows import distinct_dates, lookup, union_all
 from reelhouse.operators.snapshots import latest_date, snapshot_videos
-from reelhouse.plans import exports, staging
-from reelhouse.sinks.csv_files import read_csv, read_single_csv
+from reelhouse.operators.staging import narrow_layout
+from reelhouse.plans import exports, landing, staging
+from reelhouse.plans.batches import arrival_batches
+from reelhouse.sinks.ledger import LandingLedger
+from reelhouse.sinks.releases import Releases
 from reelhouse.sinks.scratch import checkpoint, save, work_folder
 from reelhouse.sinks.storage import Storage
 from reelhouse.sinks.table import Table
+from reelhouse.sources.files import list_files, read_csv_files, read_single_csv
 from reelhouse.sources.tables import read_table, read_table_in_parallel, table_path
 
 
@@ -41,11 +45,36 @@ def staged_republish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     is_latest, seen = F.col("snapshot_date") == latest_date(landed), []
     for number, rows in enumerate([landed.where(~is_latest), landed.where(is_latest)], 1):
         staging.publish_narrow(rows, folder)
-        found = read_csv(spark, folder, schemas.NARROW, recursiveFileLookup="true")
+        files = list_files(spark, folder).where(F.col("path").endswith(".csv"))
+        found = read_csv_files(files, schemas.NARROW).drop("record_no")
         seen.append(save(found.select(F.lit(number).alias("publication"), "*")))
     return union_all(seen)
 
 
+def staged_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the earlier dates, start on the latest, finish that and roll back, reading each time."""
+    landed, target = read_table(spark, data_dir, "landing_videos"), work_folder(spark, "releases")
+    is_latest, seen = F.col("snapshot_date") == latest_date(landed), []
+    acts = [
+        lambda releases: releases.publish(narrow_layout(landed.where(~is_latest))),
+        lambda releases: releases.start(narrow_layout(landed.where(is_latest))),
+        Releases.finish,
+        Releases.roll_back,
+    ]
+    for number, act in enumerate(acts, 1):
+        # Like separate runs, each writer and each reader knows nothing but the target.
+        act(Releases(spark, target))
+        reader = Releases(spark, target)
+        videos = reader.read().groupBy("video_id").agg(
+            F.lit(reader.in_force().number).alias("release_no"),
+            F.count("*").alias("n_rows"),
+            F.sum("duration_total_seconds").alias("sum_seconds"),
+            F.lit(reader.unfinished() is not None).alias("unfinished"),
+        )
+        seen.append(save(videos.select(F.lit(number).alias("act"), "*")))
+    return union_all(seen)
+
+
 def stage_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the earlier half of the history, then resume and stage the rest."""
     landed, target = read_table(spark, data_dir, "landing_videos"), work_folder(spark, "backfill")
@@ -87,17 +116,42 @@ def landing_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the history as CSV by date, rerun the latest date without repeats, and read it all."""
     landed, folder = read_table(spark, data_dir, "landing_videos"), work_folder(spark, "landing")
     dates = distinct_dates(landed)
-    exports.land_days(landed, folder, dates)
-    exports.land_days(snapshot_videos(landed), folder, dates[-1:])
-    return exports.read_landed_days(spark, folder)
+    landing.land_days(landed, folder, dates)
+    landing.land_days(snapshot_videos(landed), folder, dates[-1:])
+    return landing.read_landed_days(spark, folder)
+
+
+def landing_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the files as they arrived, clear the latest date, stage, and return the ledger."""
+    files, folder = read_table(spark, data_dir, "landing_files"), work_folder(spark, "landing")
+    Storage(spark, folder).make_folder(folder)
+    timed = files.withColumn("arrival", F.unix_micros("arrived_at"))
+    for batch, _ in arrival_batches(timed, "arrival", 3):
+        landing.land_files(batch, folder)
+    for bad_day in distinct_dates(files)[-1:] * 2:
+        landing.clear_date(spark, folder, bad_day)
+    staged = staging.stage_current(spark, folder, work_folder(spark, "stage")).rows
+    counts = staged.groupBy(*schemas.SNAPSHOT).agg(F.count("*").alias("n_staged"))
+    ledger = LandingLedger(spark, folder).snapshots().join(counts, list(schemas.SNAPSHOT), "left")
+    return ledger.withColumn("n_staged", F.when(F.col("is_current"), F.nvl("n_staged", F.lit(0))))
+
+
+def landing_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the files, and scan the latest date's by the paths that the ledger has for them."""
+    folder = work_folder(spark, "landing")
+    landing.land_files(read_table(spark, data_dir, "landing_files"), folder)
+    ledger = LandingLedger(spark, folder)
+    files = ledger.files(sorted(ledger.dates())[-1:])
+    records = lookup(staging.scan_files(spark, files).rows, files, ["path"])
+    return records.select("file_id", "record_no", *schemas.SNAPSHOT, *schemas.LANDING_COLUMNS)
 
 
 def single_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the current catalog as one ordered file over an empty export, and read it."""
     path = f"{work_folder(spark, 'export')}/catalog.csv"
     Storage(spark, path).write_text(path, header_line(schemas.LANDING_COLUMNS))
-    bounds = exports.export_catalog(read_table(spark, data_dir, "landing_videos"), path)
-    return read_single_csv(spark, path, schemas.LANDING, bounds)
+    exports.export_catalog(read_table(spark, data_dir, "landing_videos"), path)
+    return read_single_csv(spark, path, schemas.LANDING)
 
 
 def channel_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

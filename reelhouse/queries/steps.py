@@ -11,8 +11,10 @@ from reelhouse.operators.channels import look_up_channels, uploads_playlist
 from reelhouse.operators.rows import union_all
 from reelhouse.operators.snapshots import latest_date
 from reelhouse.reports import calls
-from reelhouse.sinks.csv_files import publish_csv_folder, read_csv, write_single_csv
-from reelhouse.sinks.scratch import work_folder
+from reelhouse.sinks.csv_files import write_single_csv
+from reelhouse.sinks.publication import publish_csv_folder
+from reelhouse.sinks.scratch import save, work_folder
+from reelhouse.sources.files import read_single_csv
 from reelhouse.sources.tables import read_call_logs, read_table
 
 _LAYOUTS = {
@@ -190,10 +192,16 @@ def staged_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the staged rows whose length is unreadable as one file, and read it back.
+    """Export the staged rows of unreadable length that aren't reported yet, twice, reading each.
 
-    With sound data there are none, and the file is the header alone.
+    The rerun has nothing new, so it replaces the file by the header alone and adds no row.
     """
     path = f"{work_folder(spark, 'export')}/unreadable.csv"
-    write_single_csv(wide_projection(spark, data_dir).where(F.col("total_seconds").isNull()), path)
-    return read_csv(spark, path, schemas.WIDE)
+    unreadable = wide_projection(spark, data_dir).where(F.col("total_seconds").isNull())
+    # Empty text comes back null, so it is compared in that form.
+    unreadable = save(unreadable.replace("", None))
+    reported = unreadable.limit(0)
+    for _ in range(2):
+        write_single_csv(unreadable.exceptAll(reported), path)
+        reported = reported.union(save(read_single_csv(spark, path, schemas.WIDE).drop("record_no")))
+    return reported

@@ -2,89 +2,28 @@
 
 import functools
 import itertools
-import posixpath
 import re
 import shutil
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.csv as pa_csv
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from reelhouse import file_tasks
+from reelhouse.file_tasks import Batches
 from reelhouse.functions import csv_text
 from reelhouse.sinks.scratch import save
 from reelhouse.sinks.storage import Storage
 
 _PART_FILE = re.compile(r"part-(\d+)-.*-c(\d+)\.csv")
-_PUBLISHED_FILE = re.compile(r"staged-part-(\d{6})\.csv")
-_PUBLISHED_GLOB = f"staged-part-{'[0-9]' * 6}.csv"
-_ARROW_SCHEMES = ("file:", "hdfs:", "s3:", "s3a:", "gs:")
 
-# Keeps a part small enough for a reader's memory.
+# Keeps a part small enough for one task to copy.
 _RECORDS_PER_PART = 500_000
 
-# Copying this much takes less time than starting tasks for it.
+# Copying this much takes less time than starting tasks for it. The bytes are the same either way.
 SMALL_FILE_BYTES = 64 << 20
 
-Batches = Iterable[pa.RecordBatch]
-
-
-def read_csv(spark: SparkSession, path: str, schema: str | StructType, **options: str) -> DataFrame:
-    """Read back files that this library wrote. A header other than the schema's is an error."""
-    return spark.read.schema(schema).options(**csv_text.READ_OPTIONS, **options).csv(path)
-
-
-def read_single_csv(
-    spark: SparkSession, path: str, schema: str, bounds: Sequence[int]
-) -> DataFrame:
-    """The records of a file with a header, numbered from 1 in ``record_no``.
-
-    Spark reads a file whose fields may span lines in one task. With the ``bounds`` that
-    ``write_single_csv`` returned, a large file is read by one task for each of its parts instead,
-    if PyArrow can reach it.
-    """
-    address = Storage(spark, path).absolute(path)
-    if bounds[-1] <= SMALL_FILE_BYTES or not address.startswith(_ARROW_SCHEMES):
-        record_no = (F.monotonically_increasing_id() + 1).alias("record_no")
-        return read_csv(spark, path, schema).select(record_no, "*")
-    layout, open_storage = to_arrow_schema(StructType.fromDDL(schema)), _storage_opener()
-    spans = [span for span in itertools.pairwise(bounds[1:]) if span[0] < span[1]]
-    header = csv_text.header_line(layout.names).encode()
-
-    def parts(batches: Batches) -> Iterator[tuple[int, pa.Table]]:
-        storage, location = open_storage(address)
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            with storage.open_input_file(location) as file:
-                text = header + file.read_at(spans[number][1] - spans[number][0], spans[number][0])
-            yield number, pa_csv.read_csv(
-                pa.py_buffer(text),
-                pa_csv.ReadOptions(use_threads=False, block_size=len(text) + 1),
-                pa_csv.ParseOptions(newlines_in_values=True),
-                pa_csv.ConvertOptions(
-                    column_types=layout, null_values=[""], strings_can_be_null=True
-                ),
-            )
-
-    def count(batches: Batches) -> Batches:
-        return (pa.record_batch({"id": [n], "size": [len(part)]}) for n, part in parts(batches))
-
-    numbers = spark.range(0, len(spans), 1, max(len(spans), 1))
-    sizes = [size for _, size in sorted(numbers.mapInArrow(count, "id long, size long").collect())]
-    firsts = list(itertools.accumulate(sizes, initial=1))
-
-    def number_records(batches: Batches) -> Batches:
-        for number, part in parts(batches):
-            record_no = pa.array(range(firsts[number], firsts[number + 1]), pa.int64())
-            yield from part.add_column(0, "record_no", record_no).to_batches(10_000)
-
-    return numbers.mapInArrow(number_records, f"record_no bigint, {schema}")
-
 
 def write_single_csv(
     rows: DataFrame,
@@ -92,7 +31,7 @@ def write_single_csv(
     order_by: Sequence[str] = (),
     header: bool = True,
     drop: Sequence[str] = (),
-) -> list[int]:
+) -> int:
     """Publish ``rows`` as exactly one file at ``path``, in the place of any earlier one.
 
     The rows are sorted and encoded in parallel, and the finished parts are joined end to end.
@@ -103,61 +42,27 @@ def write_single_csv(
         drop: Columns that only serve the order.
 
     Returns:
-        The offsets at which the header and each part begin, and the size of the file.
+        The number of parts that were joined.
     """
     storage = Storage(rows.sparkSession, path)
     ordered = (rows.orderBy(*order_by) if order_by else rows).drop(*drop)
     with storage.staging_folder(storage.parent(path)) as staging:
-        parts = _write_parts(ordered, storage, f"{staging}/parts", header=False)
+        parts = _write_parts(ordered, storage, f"{staging}/parts")
         first_line = csv_text.header_line(ordered.columns) if header else ""
         storage.write_text(f"{staging}/parts/header", first_line)
         pieces = [f"{staging}/parts/header", *parts]
         bounds = list(itertools.accumulate(map(storage.size, pieces), initial=0))
         storage.publish(_join_files(rows.sparkSession, storage, pieces, bounds), path)
-    return bounds
+    return len(parts)
 
 
-def publish_csv_folder(rows: DataFrame, folder: str) -> DataFrame:
-    """Publish ``rows`` as CSV files directly in ``folder``, for any plain reader, and read them.
-
-    The files are written in parallel and aside, so a failure leaves the last publication as it
-    was. Each then takes the place of the earlier file of its number, and any further earlier ones
-    become a header alone. A stop during these renames is mended by a rerun. Files of other names
-    are not touched, and nothing is deleted.
-    """
-    storage = Storage(rows.sparkSession, folder)
-    with storage.staging_folder(folder) as staging:
-        parts = _write_parts(rows, storage, f"{staging}/parts", header=True)
-        earlier = filter(None, map(_PUBLISHED_FILE.fullmatch, storage.names(folder)))
-        n_files = max([1, len(parts), *(int(name[1]) + 1 for name in earlier)])
-        for number in range(len(parts), n_files):
-            parts.append(f"{staging}/header-{number}")
-            storage.write_text(parts[-1], csv_text.header_line(rows.columns))
-        paths = [f"{folder}/staged-part-{number:06d}.csv" for number in range(n_files)]
-        for part, path in zip(parts, paths, strict=True):
-            storage.publish(part, path)
-    return read_csv(rows.sparkSession, folder, rows.schema, pathGlobFilter=_PUBLISHED_GLOB)
-
-
-def _write_parts(rows: DataFrame, storage: Storage, folder: str, header: bool) -> list[str]:
+def _write_parts(rows: DataFrame, storage: Storage, folder: str) -> list[str]:
     """Write with Spark's own writer, and return the files in the order of the rows."""
-    options = {**csv_text.WRITE_OPTIONS, "header": header, "maxRecordsPerFile": _RECORDS_PER_PART}
-    rows.write.options(**options).csv(folder)
+    rows.write.options(**csv_text.WRITE_OPTIONS, maxRecordsPerFile=_RECORDS_PER_PART).csv(folder)
     parts = filter(None, map(_PART_FILE.fullmatch, storage.names(folder)))
     return [f"{folder}/{part[0]}" for part in sorted(parts, key=lambda p: (int(p[1]), int(p[2])))]
 
 
-def _storage_opener() -> Callable[[str], tuple[FileSystem, str]]:
-    """Finds PyArrow's file system and path for an address. As a closure it travels with a task."""
-
-    def open_storage(address: str) -> tuple[FileSystem, str]:
-        if address.startswith("file:"):
-            return LocalFileSystem(), address.removeprefix("file:")
-        return FileSystem.from_uri(re.sub("^s3a:", "s3:", address))
-
-    return open_storage
-
-
 def _join_files(
     spark: SparkSession, storage: Storage, paths: Sequence[str], bounds: Sequence[int]
 ) -> str:
@@ -183,69 +88,54 @@ def _join_files(
 
 
 def write_named_csv_files(
-    files: DataFrame, records: DataFrame, columns: Sequence[str], folder: str
+    files: DataFrame,
+    records: DataFrame,
+    columns: Sequence[str],
+    folder: str,
+    key: Sequence[str] = ("file_name",),
 ) -> DataFrame:
     """Publish one file per name below ``folder``, each in the place of any earlier one.
 
     Args:
-        files: One ``file_name`` per file. A file without records gets the header alone.
-        records: The ``columns``, their ``file_name`` and a ``position`` that orders the file.
+        files: The ``key`` and ``file_name`` of each file; one without records gets the header
+            alone. They are read twice, so they should be a scan or stored.
+        records: The ``columns``, their file's ``key`` and a ``position`` that orders the file.
         columns: The header.
         folder: Created if need be.
 
     Returns:
-        The ``file_name`` and ``n_bytes`` of every file written.
+        The rows of ``files`` with their ``n_bytes`` and ``n_records``.
     """
     headers = files.select(
-        "file_name",
+        *key,
         F.lit(None).cast("bigint").alias("position"),
-        F.lit(csv_text.header_line(columns)).alias("line"),
+        F.col("file_name").alias("opens"),
+        F.lit(csv_text.header_line(columns)).alias("text"),
     )
-    lines = records.select("file_name", "position", csv_text.csv_line(columns).alias("line"))
+    lines = records.select(*key, "position", csv_text.csv_line(columns).alias("text"))
     ordered = (
-        headers.unionByName(lines)
-        .repartition("file_name")
-        .sortWithinPartitions("file_name", F.asc_nulls_first("position"))
-        .select("file_name", "line")
+        headers.unionByName(lines, allowMissingColumns=True)
+        .repartition(*key)
+        .sortWithinPartitions(*key, F.asc_nulls_first("position"))
+        .select(F.col("opens").alias("file_name"), "text")
     )
-    storage = Storage(files.sparkSession, folder)
-    with storage.staging_folder(folder) as staging:
-        written = ordered.mapInArrow(_file_writer(staging), "file_name string, n_bytes bigint")
-        return save(written)
+    written = write_files(ordered, folder).withColumnRenamed("n_appended", "n_records")
+    return files.join(written, "file_name")
 
 
-def _file_writer(staging: str) -> Callable[[Batches], Batches]:
-    """A task that streams sorted lines into files and moves each beside ``staging`` when done.
+def write_files(texts: DataFrame, folder: str) -> DataFrame:
+    """Write each ``text`` to its ``file_name`` below ``folder``, where it is computed.
 
-    A repeated task writes the same bytes again, so retries are harmless. The task is a closure
-    over Arrow and the standard library only, so executors needn't have this package installed.
+    A row without a name continues the file of the row before it. A file appears whole or not at
+    all, and a repeated task writes the same bytes again.
+
+    Returns:
+        For each file the other columns of its first row, its ``n_bytes``, and how many rows
+        continued it in ``n_appended``.
     """
-    open_storage = _storage_opener()
-
-    def write_files(batches: Batches) -> Batches:
-        def pieces() -> Iterator[tuple[str, pa.Scalar]]:
-            for batch in batches:
-                names = pc.run_end_encode(batch["file_name"])
-                lines = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], batch["line"])
-                texts = pc.binary_join(lines, pa.scalar("", batch["line"].type))
-                yield from zip(names.values.to_pylist(), texts)
-
-        storage, drafts = open_storage(staging)
-        # A folder per task attempt keeps attempts apart, and tasks from waiting on one folder.
-        own_folder = f"{drafts}/{uuid.uuid4().hex}"
-        make_folder = functools.cache(storage.create_dir)
-
-        def write(name: str, texts: Iterable[tuple[str, pa.Scalar]]) -> dict:
-            draft, target = f"{own_folder}/draft", f"{posixpath.dirname(drafts)}/{name}"
-            make_folder(own_folder)
-            with storage.open_output_stream(draft) as output:
-                n_bytes = sum(output.write(text.as_buffer()) for _, text in texts)
-            make_folder(posixpath.dirname(target))
-            storage.move(draft, target)
-            return {"file_name": name, "n_bytes": n_bytes}
-
-        written = itertools.starmap(write, itertools.groupby(pieces(), key=lambda piece: piece[0]))
-        while chunk := list(itertools.islice(written, 1000)):
-            yield pa.RecordBatch.from_pylist(chunk)
-
-    return write_files
+    storage = Storage(texts.sparkSession, folder)
+    layout = texts.drop("text").schema.toNullable().add("n_bytes", "long").add("n_appended", "long")
+    with storage.staging_folder(folder) as drafts:
+        places = {"folder": storage.absolute(folder), "drafts": drafts}
+        task = functools.partial(file_tasks.write_named, written=to_arrow_schema(layout), **places)
+        return save(texts.mapInArrow(task, layout))

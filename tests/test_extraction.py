@@ -48,6 +48,7 @@ class Archive:
 
 def landed_files(folder: Path) -> dict[str, list[list[str]]]:
     paths = (path for path in (folder / "landing").rglob("*") if path.is_file())
+    paths = (path for path in paths if "_ledger" not in path.parts)
     return {str(path.relative_to(folder / "landing")): read_csv_file(path) for path in paths}
 
 

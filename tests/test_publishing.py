@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from reelhouse import schemas
 from reelhouse.plans import exports, staging
+from reelhouse.plans import landing as landing_plans
 from reelhouse.sinks import csv_files
+from reelhouse.sinks.publication import publish_csv_folder
+from reelhouse.sources import files as file_source
 from reelhouse.sources.landing import list_landing_files
 from reelhouse.sources.tables import read_table
 from tests.comparing import rows_of
@@ -56,14 +59,14 @@ def test_a_folder_is_listed_by_date_without_reading_it(spark, tmp_path):
         "undated.csv": "",
     }
     folder = write_files(tmp_path, files)
-    listed = list_landing_files(spark, folder, [day(1)])
+    listed = list_landing_files(spark, folder, [day(1)]).dropna(subset="snapshot_date")
     assert {row.handle: row.file_id for row in listed.collect()} == {
         "@unfinished": 0,
         "empty": 7,
-        "plain": None,
+        "plain": (tmp_path / "plain_2024-03-02.csv").stat().st_mtime_ns // 1000,
     }
-    assert not listed.inputFiles()
-    assert list_landing_files(spark, folder, []).isEmpty()
+    assert not any(folder in path for path in listed.inputFiles())
+    assert list_landing_files(spark, folder, []).first().path.endswith("/undated.csv")
 
 
 def test_without_input_the_target_stays(spark, tmp_path):
@@ -104,7 +107,7 @@ def test_named_files_are_read_by_their_column_names(spark, tmp_path):
 
 def test_a_publication_replaces_the_last_and_spares_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
-    publish = lambda rows: csv_files.publish_csv_folder(rows, str(tmp_path))
+    publish = lambda rows: publish_csv_folder(rows, str(tmp_path))
     publish(spark.range(0, 40, 1, 4))
     assert rows_of(publish(spark.range(50, 52, 1, 1))) == [(50,), (51,)]
     assert rows_of(spark.read.csv(f"{tmp_path}/*.csv", header=True)) == [("50",), ("51",)]
@@ -114,13 +117,14 @@ def test_a_publication_replaces_the_last_and_spares_other_files(spark, tmp_path)
         publish(failing(spark.range(9)))
     assert files_below(tmp_path) == before
     publish(spark.range(0))
-    assert set(files_below(tmp_path).values()) == {b"id\n", b"kept"}
+    visible = {name: text for name, text in files_below(tmp_path).items() if name[0] != "_"}
+    assert visible == {"staged-part-000000.csv": b"id\n", "notes.txt": b"kept"}
 
 
 def test_landed_days_can_be_staged_row_for_row(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "RECORDS_PER_TASK", 20)
+    monkeypatch.setattr(landing_plans, "RECORDS_PER_TASK", 20)
     records, folder = read_table(spark, awkward_dir, "landing_videos"), tmp_path / "landing"
-    exports.land_days(records, str(folder))
+    landing_plans.land_days(records, str(folder))
     assert {tuple(read_csv_file(p)[0]) for p in folder.rglob("*.csv")} == {schemas.LANDING_COLUMNS}
     assert list(folder.rglob("*.2-of-*"))
 
@@ -134,16 +138,16 @@ def test_landed_days_can_be_staged_row_for_row(spark, awkward_dir, tmp_path, mon
 
 
 def test_a_rerun_of_a_day_leaves_no_old_record(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "RECORDS_PER_TASK", 2)
+    monkeypatch.setattr(landing_plans, "RECORDS_PER_TASK", 2)
     rows = [landed(n, "old", 1, handle) for n, handle in enumerate("aaab", 1)]
     rows.append(landed(0, "other day"))
-    exports.land_days(frame(spark, "landing_videos", rows), str(tmp_path))
+    landing_plans.land_days(frame(spark, "landing_videos", rows), str(tmp_path))
     untouched = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*03-01/*")}
-    exports.land_days(frame(spark, "landing_videos", [landed(9, "new", 1)]), str(tmp_path))
+    landing_plans.land_days(frame(spark, "landing_videos", [landed(9, "new", 1)]), str(tmp_path))
     assert [fields[0] for fields in plain_records(tmp_path)] == ["new", "other day"]
     staged = staging.stage_narrow(spark, str(tmp_path), f"{tmp_path}/_staged", day(1))
     assert rows_of(staged.rows.select("video_id")) == [("new",)]
-    exports.land_days(frame(spark, "landing_videos", []), str(tmp_path), [day(1)])
+    landing_plans.land_days(frame(spark, "landing_videos", []), str(tmp_path), [day(1)])
     assert plain_records(tmp_path / "snapshot_date=2024-03-02") == []
     assert {path: path.stat().st_mtime_ns for path in untouched} == untouched
 
@@ -151,10 +155,10 @@ def test_a_rerun_of_a_day_leaves_no_old_record(spark, tmp_path, monkeypatch):
 def test_a_large_export_is_read_back_by_several_tasks(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "_RECORDS_PER_PART", 7)
     path = f"{tmp_path}/catalog.csv"
-    bounds = exports.export_catalog(read_table(spark, awkward_dir, "landing_videos"), path)
-    in_one_task = csv_files.read_single_csv(spark, path, schemas.LANDING, bounds)
-    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 0)
-    by_parts = csv_files.read_single_csv(spark, path, schemas.LANDING, bounds)
+    exports.export_catalog(read_table(spark, awkward_dir, "landing_videos"), path)
+    in_one_task = file_source.read_single_csv(spark, path, schemas.LANDING)
+    monkeypatch.setattr(file_source, "PIECE_BYTES", 300)
+    by_parts = file_source.read_single_csv(spark, path, schemas.LANDING)
     assert by_parts.select(F.spark_partition_id()).distinct().count() > 1
     assert by_parts.dtypes == in_one_task.dtypes
     assert rows_of(by_parts) == rows_of(in_one_task)
@@ -168,7 +172,7 @@ def test_a_large_channel_is_exported_in_parts(spark, tmp_path, monkeypatch, conf
     monkeypatch.setattr(exports, "HOT_CHANNEL_RECORDS", 10)
     monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 0)
     files = exports.export_channels(history, f"{tmp_path}/split")
-    assert len(files.where("handle = 'big'").first().bounds) > 4
+    assert files.where("handle = 'big'").first().n_parts > 2
     assert files_below(tmp_path / "split") == files_below(tmp_path / "plain")
     summary = exports.summarise_channel_exports(files, f"{tmp_path}/split").drop("path")
     assert rows_of(summary) == [("big", 54, 54, "v98", "v40"), ("small", 6, 6, "v99", "v49")]

@@ -7,6 +7,7 @@ import pytest
 
 from reelhouse import schemas
 from reelhouse.plans import exports, staging
+from reelhouse.plans.landing import land_days, read_landed_days
 from reelhouse.queries import sql
 from reelhouse.queries.staging import channel_csv_export
 from reelhouse.sinks.table import Table
@@ -125,9 +126,9 @@ def test_quarantined_rows_keep_their_text(spark, tmp_path):
 
 def test_landing_a_day_without_records_clears_it(spark, tmp_path):
     records = frame(spark, "landing_videos", [landed(1, "kept", 0), landed(2, "cleared", 1)])
-    exports.land_days(records, str(tmp_path))
-    exports.land_days(records.limit(0), str(tmp_path), [day(1)])
-    read_back = exports.read_landed_days(spark, str(tmp_path))
+    land_days(records, str(tmp_path))
+    land_days(records.limit(0), str(tmp_path), [day(1)])
+    read_back = read_landed_days(spark, str(tmp_path))
     assert rows_of(
         read_back.select("snapshot_name", "video_id")
     ) == [("video_data_2024-03-01.csv", "kept")]
