@@ -8,21 +8,29 @@ import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.endpoints import DEFAULT_BASE_URL
-from reelhouse.plans import exports, staging
+from reelhouse.operators.staging import narrow_layout
+from reelhouse.plans import exports, landing, staging
 from reelhouse.plans.archive import compact_archive
 from reelhouse.plans.batches import merge_backlog
 from reelhouse.plans.catalog import VideoCatalog
 from reelhouse.plans.extraction import TASKS, Extraction
 from reelhouse.plans.history import VideoHistory
+from reelhouse.plans.intake import Intake
 from reelhouse.plans.retention import SnapshotHistory
 from reelhouse.plans.snapshot_store import SnapshotStore
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.queries.directory import all_queries
+from reelhouse.reports.schedule import refresh_schedule
+from reelhouse.sinks.csv_files import write_single_csv
+from reelhouse.sinks.ledger import LandingLedger
+from reelhouse.sinks.publication import PublishedFolder
+from reelhouse.sinks.releases import Releases
 from reelhouse.sinks.storage import Storage
 from reelhouse.sources.archive import ArchivedReplies
-from reelhouse.sources.landing import read_landing_files
+from reelhouse.sources.landing import find_landing_files
 from reelhouse.sources.live import LiveReplies
 from reelhouse.sources.tables import read_call_logs, read_table, stream_table
 from reelhouse.streaming.errors import ErrorWindows
@@ -35,6 +43,8 @@ Arguments = argparse.Namespace
 
 MERGED_TABLES = {"catalog": VideoCatalog, "history": VideoHistory}
 
+RELEASE_ACTIONS = ("publish", "start", "finish", "abandon", "roll-back", "list")
+
 STREAMS = {
     "stage-files": StageLandingFiles,
     "flatten-replies": FlattenReplies,
@@ -63,6 +73,41 @@ def replay(spark: SparkSession, args: Arguments) -> None:
     _extract(Extraction(runs, source, args.work, args.landing), args)
 
 
+def land_files(spark: SparkSession, args: Arguments) -> None:
+    """Land the sound files of the packed table in a folder, and enter them in its ledger."""
+    rejected = landing.land_files(read_table(spark, args.data, "landing_files"), args.landing)
+    _show_any(rejected.drop("content"))
+
+
+def land_days(spark: SparkSession, args: Arguments) -> None:
+    """Land the history's rows as CSV snapshots, each date in the place of its earlier landing."""
+    landing.land_days(_landed(spark, args), args.landing, args.dates)
+
+
+def clear_date(spark: SparkSession, args: Arguments) -> None:
+    """Withdraw a bad day, so that staging falls back to each channel's snapshot before it."""
+    landing.clear_date(spark, args.landing, args.date)
+
+
+def ledger(spark: SparkSession, args: Arguments) -> None:
+    """Sum up a landing folder's ledger, hold it against storage, or enter the files it lacks."""
+    if args.action == "adopt":
+        landing.adopt_files(spark, args.landing, args.dates)
+    elif args.action == "audit":
+        _show_any(landing.audit_ledger(spark, args.landing, args.dates))
+    else:
+        snapshots = LandingLedger(spark, args.landing).snapshots(args.dates)
+        days = snapshots.groupBy("snapshot_date", "state").agg(
+            F.count("*").alias("n_snapshots"), F.sum("n_records").alias("n_records")
+        )
+        _show_any(days.orderBy(F.desc("snapshot_date"), "state"))
+
+
+def sweep(spark: SparkSession, args: Arguments) -> None:
+    """Load the new files of a drop folder, each content once, and register all of them."""
+    _show_any(Intake(spark, args.target).sweep(args.drop).groupBy("outcome", "cause").count())
+
+
 def stage_wide(spark: SparkSession, args: Arguments) -> None:
     """Stage one date's files as a single CSV file of eleven columns."""
     _show_rejected(staging.stage_wide(spark, args.date, args.landing, args.target))
@@ -73,11 +118,43 @@ def stage_narrow(spark: SparkSession, args: Arguments) -> None:
     _show_rejected(staging.stage_narrow(spark, args.landing, args.target, args.date))
 
 
+def stage_current(spark: SparkSession, args: Arguments) -> None:
+    """Stage each channel's current snapshot into a table that has its handle and date."""
+    _show_rejected(staging.stage_current(spark, args.landing, args.target, args.date))
+
+
 def stage_files(spark: SparkSession, args: Arguments) -> None:
     """Stage the named CSV files as a folder of eight columns, finding the columns by name."""
     _show_rejected(staging.stage_named_files(spark, args.files, args.target))
 
 
+def finish_publication(spark: SparkSession, args: Arguments) -> None:
+    """Complete a stopped publication of staged CSV files, and show what can be expired."""
+    folder = PublishedFolder(spark, args.target)
+    folder.finish()
+    _show_any(folder.leftovers())
+
+
+def release(spark: SparkSession, args: Arguments) -> None:
+    """Publish staged rows as a release, finish or abandon a stopped one, or roll one back."""
+    releases, rows = Releases(spark, args.target), None
+    if args.data:
+        wanted = F.col("snapshot_date").isin(args.dates) if args.dates else F.lit(True)
+        rows = narrow_layout(_landed(spark, args).where(wanted))
+    elif args.action in ("publish", "start"):
+        raise SystemExit(f"release {args.action} needs --data")
+    if args.action in ("publish", "start", "finish"):
+        getattr(releases, args.action)(rows)
+    elif args.action != "list":
+        getattr(releases, args.action.replace("-", "_"))()
+    print(*releases.history(), sep="\n")
+
+
+def schedule(spark: SparkSession, args: Arguments) -> None:
+    """Export the days on which each channel is extracted again within a daily quota of calls."""
+    write_single_csv(refresh_schedule(_landed(spark, args), args.quota), args.target, ["place"])
+
+
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Stage a range of the landed history by date, skipping the dates already done."""
     staging.backfill(_landed(spark, args), args.target, args.start, args.end)
@@ -95,10 +172,9 @@ def merge(spark: SparkSession, args: Arguments) -> None:
 
 def load_files(spark: SparkSession, args: Arguments) -> None:
     """Load the landed files that the snapshot store lacks, each replacing its snapshot."""
-    files, strays = read_landing_files(spark, args.landing, args.dates)
+    files, strays = find_landing_files(spark, args.landing, args.dates)
     SnapshotStore(spark, args.target).load_backlog(files, args.batches)
-    if not strays.isEmpty():
-        strays.show(truncate=False)
+    _show_any(strays)
 
 
 def load_warehouse(spark: SparkSession, args: Arguments) -> None:
@@ -176,8 +252,12 @@ def _extract(extraction: Extraction, args: Arguments) -> None:
 
 
 def _show_rejected(staged: staging.Staged) -> None:
-    if not staged.rejected.isEmpty():
-        staged.rejected.drop("content").show(truncate=False)
+    _show_any(staged.rejected.drop("content"))
+
+
+def _show_any(rows: DataFrame) -> None:
+    if not rows.isEmpty():
+        rows.show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -190,6 +270,7 @@ def _parser() -> argparse.ArgumentParser:
         "work": "folder for this extraction's saved tasks; give it again to resume",
         "archive": "folder in which every reply is archived",
         "inbox": "folder in which files arrive, in one subfolder per input table",
+        "drop": "folder in which CSV files of any name are delivered",
     }
 
     def add(function: Callable, *required: str) -> argparse.ArgumentParser:
@@ -213,7 +294,17 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--staged", help="also stage the landed dates into this table")
 
     add(stage_wide, "landing", "target").add_argument("--date", type=date, default=today)
-    add(stage_narrow, "landing", "target").add_argument("--date", type=date)
+    for stage in (stage_narrow, stage_current):
+        add(stage, "landing", "target").add_argument("--date", type=date)
+    add(land_files, "data", "landing")
+    add(clear_date, "landing").add_argument("--date", type=date, required=True)
+    keeping, releasing = add(ledger, "landing"), add(release, "target")
+    keeping.add_argument("action", choices=("show", "audit", "adopt"))
+    releasing.add_argument("action", choices=RELEASE_ACTIONS)
+    releasing.add_argument("--data", help=folders["data"])
+    add(sweep, "drop", "target")
+    add(finish_publication, "target")
+    add(schedule, "data", "target").add_argument("--quota", type=int, required=True)
     add(stage_files, "target").add_argument("files", nargs="+")
     history = add(backfill, "data", "target")
     history.add_argument("--start", type=date, default=dt.date.min)
@@ -221,7 +312,8 @@ def _parser() -> argparse.ArgumentParser:
     add(load_typed, "data", "target")
     merging, loading = add(merge, "data", "target"), add(load_files, "landing", "target")
     merging.add_argument("table", choices=MERGED_TABLES)
-    loading.add_argument("--dates", type=date, nargs="+", help="default: all")
+    for command in (loading, keeping, releasing, add(land_days, "data", "landing")):
+        command.add_argument("--dates", type=date, nargs="+", help="default: all")
     for command in (merging, loading, add(load_warehouse, "data", "target")):
         command.add_argument("--batches", type=int, default=1, help="commits for the backlog")
     add(store_history, "data", "target")

@@ -8,6 +8,8 @@ from reelhouse import cli
 from reelhouse.plans.catalog import VideoCatalog
 from reelhouse.plans.snapshot_store import SnapshotStore
 from reelhouse.queries import sql
+from reelhouse.sinks.publication import PublishedFolder
+from reelhouse.sinks.releases import Releases
 from reelhouse.sinks.table import Table
 from reelhouse.sources import live
 from reelhouse.sources.tables import table_path
@@ -94,12 +96,52 @@ def test_stage_a_named_file(run, tmp_path):
     assert read_csv_file(tmp_path / "staged" / "staged-part-000000.csv")[1][0] == "v"
 
 
-def test_store_and_thin_a_history(run, awkward_dir, tmp_path, capsys):
+def test_store_and_thin_a_history(run, awkward_dir, tmp_path, capsys, restart):
     run(f"store-history --data {awkward_dir} --target {tmp_path}")
+    restart()
     run(f"thin-history --target {tmp_path} --keep-days 1")
     assert "/snapshot_date=" in capsys.readouterr().out
 
 
+def test_land_clear_and_stage(spark, run, awkward_dir, tmp_path, capsys):
+    landing = f"--landing {tmp_path}/landing"
+    run(f"land-days --data {awkward_dir} {landing} --dates {day(0)} {day(1)}")
+    run(f"clear-date {landing} --date {day(1)}")
+    run(f"ledger audit {landing}")
+    assert capsys.readouterr().out == ""
+    run(f"ledger show {landing}")
+    assert "cleared" in capsys.readouterr().out
+    run(f"stage-current {landing} --target {tmp_path}/staged")
+    dates = Table(spark, f"{tmp_path}/staged").read().select("snapshot_date").distinct()
+    assert rows_of(dates) == [(day(0),)]
+
+
+def test_release_finish_and_roll_back(spark, run, awkward_dir, tmp_path):
+    rows = f"--data {awkward_dir} --dates"
+    for action in (f"publish {rows} {day(0)}", f"start {rows} {day(1)}", "finish", "roll-back"):
+        run(f"release {action} --target {tmp_path}")
+    history = Releases(spark, str(tmp_path)).history()
+    assert [release.state for release in history] == ["in_force", "rolled_back"]
+
+
+def test_finish_a_publication(spark, run, tmp_path):
+    PublishedFolder(spark, str(tmp_path)).prepare(spark.range(0, 1, 1, 1))
+    run(f"finish-publication --target {tmp_path}")
+    assert read_csv_file(tmp_path / "staged-part-000000.csv") == [["id"], ["0"]]
+
+
+def test_sweep(run, tmp_path, capsys):
+    (tmp_path / "_download").write_text(csv_content([record("v")]))
+    run(f"sweep --drop {tmp_path} --target {tmp_path}/intake")
+    assert "loaded" in capsys.readouterr().out
+
+
+def test_schedule(run, awkward_dir, tmp_path):
+    run(f"schedule --data {awkward_dir} --quota 2 --target {tmp_path}/plan.csv")
+    header, first, *_ = read_csv_file(tmp_path / "plan.csv")
+    assert header[-3:] == ["place", "first_day", "last_day"] and first[-3:] == ["1", "1", "2"]
+
+
 def test_export_without_header(run, awkward_dir, tmp_path):
     run(f"export-catalog --data {awkward_dir} --target {tmp_path}/catalog.csv --no-header")
     video_ids = sorted(
