@@ -1,17 +1,29 @@
 """DataFrame steps that several of the operators share."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.file_tasks import Files
 from reelhouse.llm.arrays import limit_batches, whole_groups
-from reelhouse.sinks.scratch import save
+from reelhouse.sinks.scratch import save, work_folder
+from reelhouse.sinks.storage import Storage
 from reelhouse.sources.tables import table_path
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session in which rows are being stored: by how many threads, and its own setting.
+_storing: dict[SparkSession, tuple[int, str]] = {}
+_storing_lock = threading.Lock()
+
+# A side input that is stored in no more than this travels with the job.
+SHIPPED_BYTES = 1 << 22
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A corpus table of a data folder."""
@@ -30,13 +42,49 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Save rows in the shared folder, and free the shuffle files that were needed to make them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return save(rows)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn Spark's cleanup on until the last thread that needs it is done."""
+    with _storing_lock:
+        n_threads, setting = _storing.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _storing[spark] = n_threads + 1, setting
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        with _storing_lock:
+            if n_threads := _storing.pop(spark)[0] - 1:
+                _storing[spark] = n_threads, setting
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, setting)
+
+
+def side_input(rows: DataFrame) -> Callable[[int], Iterator[pa.RecordBatch]]:
+    """Store rows that every task needs, and return a function that streams them in a task.
+
+    It takes the number of rows in a batch. Up to ``SHIPPED_BYTES`` the rows travel with the job.
+    Beyond that tasks read them from the shared folder through PyArrow, past the driver.
+    """
+    spark, folder = rows.sparkSession, work_folder(rows.sparkSession, "side")
+    with _freeing_shuffles(spark):
+        rows.write.parquet(folder)
+    storage = Storage(spark, folder)
+    if storage.total_size(folder) <= SHIPPED_BYTES:
+        shipped = spark.read.schema(rows.schema).parquet(folder).toArrow().combine_chunks()
+        return lambda batch_rows: iter(shipped.to_batches(batch_rows))
+    address = storage.absolute(folder)
+
+    def stream(batch_rows: int) -> Iterator[pa.RecordBatch]:
+        files = Files()
+        for path in sorted(path for path, _ in files.entries(address) if path.endswith(".parquet")):
+            with files.open(path) as file:
+                yield from pq.ParquetFile(file).iter_batches(batch_rows, use_threads=False)
+
+    return stream
 
 
 def map_groups(
