@@ -113,6 +113,11 @@ def pieces(
         yield from (batch[cut] for cut in text_cuts(batch[column], limit))
 
 
+def starts_character(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 are the first of a code point."""
+    return data.view(np.int8) >= -64
+
+
 def find_words(texts: Texts, letters: np.ndarray = NOT_SPACE) -> Words:
     """The maximal runs of the bytes that the table ``letters`` marks."""
     return marked_runs(letters[texts.data], texts.bounds)

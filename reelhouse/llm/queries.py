@@ -8,9 +8,11 @@ from reelhouse.llm import (
     credentials,
     decontamination,
     embeddings,
+    infilling,
     mixing,
     passages,
     quality,
+    repetition,
     simhash,
     toxicity,
     training,
@@ -106,6 +108,34 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document repeats itself, and whether the default rules keep it."""
+    return repetition.judge_repetition(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        F.col("dup_5gram_words").alias("n_repeat_words"),
+        "base_failed",
+        "kept",
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example, and the text that is restored from that."""
+    examples = infilling.fill_in_middle(read(spark, data_dir, "documents"))
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -3,8 +3,11 @@
 import random
 from collections import Counter
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.sources.tables import table_path
+
 Doc = tuple[int | None, str | None]
 
 # Extra columns, named like those that the operators use or return.
@@ -87,3 +90,15 @@ def bag(rows) -> Counter:
     """Rows as a multiset, with their lists as tuples."""
     frozen = lambda value: tuple(map(frozen, value)) if isinstance(value, list | tuple) else value
     return Counter(map(frozen, rows))
+
+
+def assert_matches_statement(
+    rows: DataFrame, data_dir: str, sql: str, table: str = "documents"
+) -> None:
+    """The same columns, types and rows as DuckDB gives over one table of a data folder."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(table_path(data_dir, table)).create_view(table)
+        actual, expected = rows.toArrow(), connection.sql(sql).to_arrow_table()
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    as_bag = lambda result: bag(list(row.values()) for row in result.to_pylist())
+    assert len(actual) and as_bag(actual) == as_bag(expected)

@@ -61,7 +61,15 @@ def test_contamination_equals_brute_force(spark, block_bytes):
     )
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.secret_findings])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.benchmark_contamination,
+        queries.secret_findings,
+        queries.repetition_verdicts,
+        queries.infilling_examples,
+    ],
+)
 def test_scans_read_each_text_once_and_shuffle_nothing(spark, sample_dir, query):
     plan = query(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
