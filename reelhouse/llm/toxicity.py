@@ -3,13 +3,15 @@
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017), with
 the character n-grams of Bojanowski et al. (2017). A text is the bag of the hashed n-grams of its
 words, so a misspelt or inflected word that was never seen shares most of its vectors with the
-known one. Embeddings and softmax are trained together.
+known one. Every bucket has a vector, and all are trained together with the softmax, in minibatches
+that update only the vectors which they use.
 
-With few labels, most n-grams would only help to memorise the sample. So only those that are
-significantly commoner among the words of toxic texts get a vector, and the others count as zero.
+With few labels, most n-grams could only help to memorise the sample. So a vector is penalised the
+more, the less its n-gram's frequency differs between the classes.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,18 +34,22 @@ _DIMENSIONS = 8
 # decide a very short text. The gain only brings the means to a scale that trains well.
 _EXTRA_GRAMS, _GAIN = 1000, 500.0
 
-# The evidence asked for is the 0.1 % point of chi-squared with one degree of freedom.
-_MOST_VECTORS, _LEAST_EVIDENCE = 2048, 10.83
+# An n-gram is half trusted at the 0.1 % point of chi-squared with one degree of freedom, and a log
+# ratio beyond the full contrast adds little. Even without either, its vector has some freedom.
+_HALF_EVIDENCE, _FULL_CONTRAST, _LEAST_FREEDOM = 10.83, 3, 0.002
 
 # A text gives evidence by several words, so a few texts can show the stem of an inflected insult.
 # These limits keep a repeated word or one long text from giving all of it.
 _MOST_PER_WORD, _MOST_PER_TEXT = 2, 6
 
-_N_STEPS, _RATE, _DECAY = 300, 0.03, 0.001
+_N_STEPS, _TEXTS_PER_STEP, _RATE, _PENALTY = 200, 128, 0.06, 0.02
 
 
 class ToxicityModel(NamedTuple):
-    """The sorted n-gram ``buckets`` that have ``embeddings``, and the softmax over two classes."""
+    """The ``embeddings`` of the sorted ``buckets`` that training met, and a softmax of two classes.
+
+    The vectors of all other buckets are still the zero that every vector starts from.
+    """
 
     buckets: np.ndarray
     embeddings: np.ndarray
@@ -51,6 +57,16 @@ class ToxicityModel(NamedTuple):
     bias: np.ndarray
 
 
+class _Minibatch(NamedTuple):
+    """Texts as sparse bags: each has ``sizes`` entries, of a place in ``used`` and a share."""
+
+    used: np.ndarray
+    places: np.ndarray
+    shares: np.ndarray
+    sizes: np.ndarray
+    labels: np.ndarray
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -69,115 +85,146 @@ def train_toxicity_model(
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     """The probability of label 1, from the whole text and nothing else.
 
-    A null or empty text scores like one without any telling n-gram. Every row is judged alone, so
-    ids, repeated rows and other columns don't matter.
+    A null or empty text has the mean zero. Every row is judged alone, so ids, repeated rows and
+    other columns don't matter, and no rows give no scores. A very long text is read in overlapping
+    pieces, so its task needs only a few copies of it in memory.
     """
-    return arrays.by_pieces(lambda texts: pa.array(predict(model, texts)), "double", 1 << 23)(text)
-
-
-def fit(sample: training.Sample, seed: int = 0) -> ToxicityModel:
-    """Minimise the penalised cross entropy of the whole sample."""
-    random, buckets = np.random.default_rng(seed), _telling_buckets(sample)
-    model = ToxicityModel(
-        buckets,
-        random.normal(0, 0.01, (len(buckets), _DIMENSIONS)).astype(np.float32),
-        random.normal(0, 0.1, (_DIMENSIONS, 2)).astype(np.float32),
-        np.array([0, training.prior_logit(sample.labels)], np.float32),
-    )
-    if not len(buckets):
-        return model
-    places, shares = _places(buckets), np.zeros((len(sample.labels), len(buckets)), np.float32)
-    for cut in arrays.text_cuts(sample.texts):
-        rows, columns, weights = _bag(sample.texts[cut], places)
-        np.add.at(shares[cut], (rows, columns), weights)
-    wanted = np.eye(2, dtype=np.float32)[sample.labels]
-    optimizer = training.Adam(model[1:], _RATE, _N_STEPS)
-    for _ in range(_N_STEPS):
-        means = shares @ model.embeddings
-        errors = (_softmax(means @ model.output + model.bias) - wanted) / len(wanted)
-        of_embeddings = (errors.T @ shares).T @ model.output.T + _DECAY * model.embeddings
-        optimizer.step([of_embeddings, means.T @ errors + _DECAY * model.output, errors.sum(0)])
-    return model
+    scorer = _Scorer(model)
+    return arrays.by_pieces(lambda texts: pa.array(scorer(texts)), "double")(text)
 
 
 def predict(model: ToxicityModel, column: pa.Array) -> np.ndarray:
     """The scores of a column of texts."""
-    places, means = _places(model.buckets), np.zeros((len(column), _DIMENSIONS))
-    for cut in arrays.text_cuts(column):
-        rows, columns, weights = _bag(column[cut], places)
-        np.add.at(means[cut], rows, weights[:, None] * model.embeddings[columns])
-    return _softmax((means[:, :, None] * model.output).sum(axis=1) + model.bias)[:, 1]
+    return _Scorer(model)(column)
+
+
+class _Scorer:
+    """A model with its output layer applied to each vector, which commutes with the mean.
 
+    Of two logits only the difference matters, so one number for each bucket travels to the tasks.
+    """
+
+    def __init__(self, model: ToxicityModel):
+        self._buckets, self._bias = model.buckets, float(np.diff(model.bias)[0])
+        self._margins = model.embeddings @ np.diff(model.output)[:, 0]
+        self._by_bucket = None
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    powers = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
+    def __call__(self, column: pa.Array) -> np.ndarray:
+        if self._by_bucket is None:
+            self._by_bucket = np.zeros(1 << _BUCKET_BITS, np.float32)
+            self._by_bucket[self._buckets] = self._margins
+        totals, n_grams = np.zeros(len(column)), np.full(len(column), _EXTRA_GRAMS)
+        for buckets, sizes in _grams(column):
+            totals += _sums(self._by_bucket[buckets].astype(np.float64), sizes)
+            n_grams += sizes
+        return training.sigmoid(_GAIN * totals / n_grams + self._bias)
 
 
-def _grams(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the buckets of the n-grams of space-framed words, and the texts' bounds."""
+def fit(sample: training.Sample, seed: int = 0) -> ToxicityModel:
+    """Minimise the penalised cross entropy of the sample."""
+    random = np.random.default_rng(seed)
+    buckets, freedom = _freedom(sample)
+    output = random.normal(0, 0.1, (_DIMENSIONS, 2)).astype(np.float32)
+    bias = np.array([0, training.prior_logit(sample.labels)], np.float32)
+    # An embedding is its freedom times a vector on which the penalty is the same for all.
+    vectors = np.zeros((len(buckets), _DIMENSIONS), np.float32)
+    batches = list(_minibatches(sample, buckets, random))
+    decay = _PENALTY / max(len(sample.labels), 1)
+    of_softmax = training.Adam([output, bias], _RATE, _N_STEPS)
+    of_vectors = training.SparseAdam(vectors, _RATE, _N_STEPS)
+    for step in range(_N_STEPS if batches else 0):
+        batch, direction = batches[step % len(batches)], np.diff(output)[:, 0]
+        used, scales = vectors.take(batch.used, axis=0), freedom[batch.used]
+        margins = _sums(batch.shares * (used @ direction * scales).take(batch.places), batch.sizes)
+        errors = (training.sigmoid(margins + np.diff(bias)) - batch.labels) / len(batch.labels)
+        weights = batch.shares * np.repeat(errors, batch.sizes)
+        pulls = scales * np.bincount(batch.places, weights, len(used)).astype(np.float32)
+        of_vectors.step(batch.used, np.outer(pulls, direction) + decay * used)
+        signs = np.array([-1, 1])
+        of_softmax.step([np.outer(pulls @ used, signs) + decay * output, errors.sum() * signs])
+    return ToxicityModel(buckets, vectors * freedom[:, None], output, bias)
+
+
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sums of consecutive stretches of these sizes, of which some may be zero."""
+    totals, filled = np.zeros(len(sizes), values.dtype), sizes > 0
+    totals[filled] = np.add.reduceat(values, arrays.bounds_of(sizes)[:-1][filled])
+    return totals
+
+
+def _grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The buckets of the n-grams of space-framed words in portions, with each text's share."""
     texts = arrays.flatten(column)
-    data = np.insert(_READING[texts.data], np.repeat(texts.bounds, 2)[1:-1], ord(" "))
+    framed = np.insert(texts.data, np.repeat(texts.bounds, 2)[1:-1], ord(" "))
     bounds = texts.bounds + 2 * np.arange(len(texts.bounds))
-    octets, is_letter = arrays.eight_bytes(data), data != ord(" ")
-    inside, grams = np.ones(len(data), bool), []
-    for length in range(3, max(_GRAM_BYTES) + 1):
-        inside = inside[:-1] & is_letter[length - 2 :]
-        if length in _GRAM_BYTES:
-            starts = np.flatnonzero(inside)
-            hashes = arrays.scramble(arrays.scramble(octets[starts] & np.uint64(256**length - 1)))
-            buckets = (hashes >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
-            grams.append((buckets, np.searchsorted(starts, bounds)))
-    return grams
-
-
-def _places(buckets: np.ndarray) -> np.ndarray:
-    """For every bucket the row of its vector, or -1."""
-    places = np.full(1 << _BUCKET_BITS, -1, np.int16)
-    places[buckets] = np.arange(len(buckets))
-    return places
-
-
-def _bag(column: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the vector and the weight in the text's mean of each n-gram that has a vector."""
-    rows, columns, n_grams = [], [], _EXTRA_GRAMS
-    for buckets, bounds in _grams(column):
-        found = places[buckets]
-        known = np.flatnonzero(found >= 0)
-        rows.append(arrays.row_of(known, bounds))
-        columns.append(found[known])
-        n_grams = n_grams + np.diff(bounds)
-    rows = np.concatenate(rows)
-    return rows, np.concatenate(columns), _GAIN / n_grams[rows]
+    for low in range(0, len(framed), 2 * arrays.PIECE_BYTES):
+        data = _READING[framed[low : low + 2 * arrays.PIECE_BYTES + max(_GRAM_BYTES)]]
+        octets, is_letter = arrays.eight_bytes(data), data != ord(" ")
+        inside = np.ones(len(data), bool)
+        for length in range(3, max(_GRAM_BYTES) + 1):
+            inside = inside[:-1] & is_letter[length - 2 :]
+            if length in _GRAM_BYTES:
+                starts = np.flatnonzero(inside[: 2 * arrays.PIECE_BYTES])
+                grams = octets[starts] & np.uint64(256**length - 1)
+                yield bucket_of(grams), np.diff(np.searchsorted(starts, bounds - low))
+
+
+def bucket_of(grams: np.ndarray) -> np.ndarray:
+    """The buckets of n-grams that are given as little-endian numbers."""
+    return (arrays.scramble(arrays.scramble(grams)) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+
+
+def _bags(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The text, bucket and count of each distinct n-gram of each text, in portions of whole texts."""
+    for cut in arrays.text_cuts(column):
+        rows = np.arange(cut.start, cut.stop) << _BUCKET_BITS
+        keys = [np.repeat(rows, sizes) | buckets for buckets, sizes in _grams(column[cut])]
+        distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
+        yield distinct >> _BUCKET_BITS, distinct & (1 << _BUCKET_BITS) - 1, counts
+
+
+def _minibatches(
+    sample: training.Sample, buckets: np.ndarray, random: np.random.Generator
+) -> Iterator[_Minibatch]:
+    """The sample in random parts that each have about the same share of both labels."""
+    numbers = np.zeros(1 << _BUCKET_BITS, np.int32)
+    numbers[buckets] = np.arange(len(buckets))
+    order = np.lexsort([random.random(len(sample.labels)), sample.labels])
+    n_batches = -(-len(order) // _TEXTS_PER_STEP)
+    for chosen in (order[first::n_batches] for first in range(n_batches)):
+        rows, found, counts = map(np.concatenate, zip(*_bags(sample.texts.take(chosen))))
+        found, is_used = numbers[found], np.zeros(len(buckets), bool)
+        is_used[found] = True
+        places = (np.cumsum(is_used, dtype=np.int32) - 1)[found]
+        shares = _GAIN * counts / (np.bincount(rows, counts) + _EXTRA_GRAMS)[rows]
+        sizes, labels = np.bincount(rows, minlength=len(chosen)), sample.labels[chosen]
+        yield _Minibatch(np.flatnonzero(is_used), places, shares.astype(np.float32), sizes, labels)
 
 
 def _counted_words(column: pa.Array) -> pa.Array:
     """Each text as the model reads it, without those repeats of a word that give no evidence."""
 
-    def thinned(text: bytes) -> bytes:
-        counts = Counter(text.split()).items()
+    def thinned(text: bytes | None) -> bytes:
+        counts = Counter((text or b"").translate(_READING.tobytes()).split()).items()
         return b"".join((word + b" ") * min(count, _MOST_PER_WORD) for word, count in counts)
 
-    texts = arrays.flatten(column)
-    read = arrays.to_binary(arrays.Texts(_READING[texts.data], texts.bounds))
-    return pa.array(map(thinned, read.to_pylist()), pa.binary())
+    return pa.array(map(thinned, column.cast(pa.large_binary()).to_pylist()), pa.binary())
 
 
-def _telling_buckets(sample: training.Sample) -> np.ndarray:
-    """The buckets that are commoner among the words of toxic texts, by a likelihood-ratio test."""
+def _freedom(sample: training.Sample) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets of the sample, and for each how far its vector may move for a given penalty.
+
+    That grows with the log ratio of its frequencies in the two classes, as in Wang and Manning,
+    "Baselines and Bigrams" (2012), and with the likelihood-ratio evidence that this is no chance.
+    """
     n_words = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
-    for cut in arrays.text_cuts(sample.texts):
-        for buckets, bounds in _grams(_counted_words(sample.texts[cut])):
-            rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            pairs, counts = np.unique(rows << _BUCKET_BITS | buckets, return_counts=True)
-            rows, buckets = np.divmod(pairs, 1 << _BUCKET_BITS)
-            counts = np.minimum(counts, _MOST_PER_TEXT).astype(np.int32)
-            np.add.at(n_words.ravel(), sample.labels[cut][rows] << _BUCKET_BITS | buckets, counts)
-    totals = n_words.sum(axis=1, keepdims=True)
-    seen = np.flatnonzero(n_words[1])
-    seen = seen[n_words[1, seen] * totals[0] > n_words[0, seen] * totals[1]]
-    counts = n_words[:, seen]
-    expected = counts.sum(axis=0) * totals / max(totals.sum(), 1)
+    for rows, buckets, counts in _bags(_counted_words(sample.texts)):
+        counts = np.minimum(counts, _MOST_PER_TEXT).astype(np.int32)
+        np.add.at(n_words.ravel(), sample.labels[rows] << _BUCKET_BITS | buckets, counts)
+    seen = np.flatnonzero(n_words.any(axis=0)).astype(np.int32)
+    counts, totals = n_words[:, seen], n_words.sum(axis=1, keepdims=True)
+    expected = counts.sum(axis=0) * np.maximum(totals, 1) / max(totals.sum(), 1)
     evidence = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:_MOST_VECTORS]
-    return np.sort(seen[best[evidence[best] >= _LEAST_EVIDENCE]])
+    contrast = np.abs(np.diff(np.log(counts / expected + 1 / counts.sum(axis=0)), axis=0)[0])
+    trust = 1 - 1 / (1 + (evidence / _HALF_EVIDENCE) ** 3)
+    return seen, (_LEAST_FREEDOM + trust * np.tanh(contrast / _FULL_CONTRAST)).astype(np.float32)

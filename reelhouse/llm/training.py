@@ -78,3 +78,23 @@ class Adam:
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             parameter -= rate * mean / (np.sqrt(square) + 1e-8)
+
+
+class SparseAdam:
+    """Like ``Adam`` for a table of which a step changes only some rows, and without momentum.
+
+    A row keeps a single mean square, and counts only the steps that it takes part in.
+    """
+
+    def __init__(self, table: np.ndarray, rate: float, n_steps: int) -> None:
+        self.table, self.rate, self.n_steps, self.done = table, rate, n_steps, 0
+        self.squares, self.weights = np.zeros((2, len(table)), table.dtype)
+
+    def step(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        rate = self.rate * (1 - self.done / self.n_steps)
+        self.done += 1
+        latest = np.einsum("ij,ij->i", gradients, gradients) / gradients.shape[1]
+        squares = self.squares[rows] = 0.99 * self.squares[rows] + latest
+        weights = self.weights[rows] = 0.99 * self.weights[rows] + 1
+        sizes = rate / (np.sqrt(squares / weights) + 1e-8)
+        self.table[rows] = self.table.take(rows, axis=0) - sizes[:, None] * gradients
