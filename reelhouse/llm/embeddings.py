@@ -48,6 +48,22 @@ class Tables(NamedTuple):
     n_bits: int
 
 
+class _Hyperplanes:
+    """The normals of all tables in turn, and more if these don't fill a sketch.
+
+    Each task draws them itself, once for each length of vector that it meets.
+    """
+
+    def __init__(self, tables: Tables, seed: int):
+        self.tables, self._seed, self._by_width = tables, seed, {}
+
+    def signs(self, units: np.ndarray) -> np.ndarray:
+        if (width := units.shape[1]) not in self._by_width:
+            shape = max(self.tables.n_tables * self.tables.n_bits, _SKETCH_BITS), width
+            self._by_width[width] = np.random.default_rng([self._seed, width]).standard_normal(shape)
+        return units @ self._by_width[width].T >= 0
+
+
 def plan_tables(n_vectors: int, threshold: float, miss_rate: float) -> Tables:
     """Enough bits to keep buckets small, and enough tables to miss a link at most that often."""
     n_bits = math.ceil(math.log2(max(n_vectors / _BUCKET_ROWS, 1)))
@@ -85,7 +101,8 @@ def near_duplicate_vectors(
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing, and neither do vectors of different lengths link. Repeated rows link with each other.
     Rows that share a ``vec_id`` are each judged on their own vector, and a null ``vec_id`` links
-    but names no group. An empty table gives an empty result.
+    but names no group. An empty table gives an empty result. Long vectors are compared whole, and a
+    task holds up to twice ``tile_rows`` of them.
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
@@ -93,14 +110,15 @@ def near_duplicate_vectors(
     distinct = rows.where(_has_direction(F.col("embedding"))).groupBy("embedding")
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_rows"))
     tables = plan_tables(rows.count(), threshold, (1 - _SKETCH_SHARE) * miss_rate)
-    hashes = _hash_function(tables, seed)("embedding").alias("hashes")
+    planes = _Hyperplanes(tables, seed)
+    hashes = _hash_function(planes)("embedding").alias("hashes")
     nodes = distinct.select("*", F.monotonically_increasing_id().alias("node"), hashes)
     digest = _digest(F.col("embedding"))
     nodes = store(nodes.select(*distinct.columns, "node", digest, "hashes.*"))
 
     max_distance = sketch_distance(threshold, _SKETCH_SHARE * miss_rate)
     entries = _promising_entries(nodes, tables, max_distance, tile_rows)
-    verify = functools.partial(_verify, threshold=threshold, tables=tables, seed=seed)
+    verify = functools.partial(_verify, threshold=threshold, planes=planes)
     found = store(map_groups(_tiles(entries, tile_rows), _TILE, verify, "a long, b long, n long"))
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n_near"))
     groups = nodes.select("node", "first_id", "n_rows", "digest")
@@ -133,17 +151,6 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-@functools.lru_cache(maxsize=4)
-def _hyperplanes(width: int, tables: Tables, seed: int) -> np.ndarray:
-    """The normals of all tables in turn, and more if these don't fill a sketch."""
-    count = max(tables.n_tables * tables.n_bits, _SKETCH_BITS)
-    return np.random.default_rng([seed, width]).standard_normal((count, width))
-
-
-def _signs(units: np.ndarray, tables: Tables, seed: int) -> np.ndarray:
-    return units @ _hyperplanes(units.shape[1], tables, seed).T >= 0
-
-
 def _buckets(signs: np.ndarray, n_tables: int, n_bits: int) -> np.ndarray:
     """Each row's bucket in the first ``n_tables`` tables, as far as its signs cover them."""
     n_tables = min(n_tables, signs.shape[1] // n_bits)
@@ -151,7 +158,9 @@ def _buckets(signs: np.ndarray, n_tables: int, n_bits: int) -> np.ndarray:
     return by_table @ (1 << np.arange(n_bits, dtype=np.int32))
 
 
-def _hash_function(tables: Tables, seed: int) -> Callable[[str], Column]:
+def _hash_function(planes: _Hyperplanes) -> Callable[[str], Column]:
+    tables = planes.tables
+
     def hashes(vectors: pa.Array) -> pa.Array:
         widths = pc.list_value_length(vectors).to_numpy()
         buckets = np.zeros((len(vectors), tables.n_tables), np.int32)
@@ -159,7 +168,7 @@ def _hash_function(tables: Tables, seed: int) -> Callable[[str], Column]:
         for width in np.unique(widths).tolist():
             same = np.flatnonzero(widths == width)
             for piece in np.array_split(same, math.ceil(len(same) / _BUCKET_ROWS)):
-                signs = _signs(_unit_rows(vectors.take(piece)), tables, seed)
+                signs = planes.signs(_unit_rows(vectors.take(piece)))
                 buckets[piece] = _buckets(signs, *tables)
                 sketches[piece] = np.packbits(signs[:, :_SKETCH_BITS], axis=1)
         rows = np.repeat(np.arange(len(vectors)), tables.n_tables)
@@ -226,14 +235,14 @@ def _screen(tiles: pa.RecordBatch, max_distance: int, n_bits: int) -> pa.RecordB
     return tiles.select(["node", "table"]).filter(promising)
 
 
-def _verify(tiles: pa.RecordBatch, threshold: float, tables: Tables, seed: int) -> pa.RecordBatch:
+def _verify(tiles: pa.RecordBatch, threshold: float, planes: _Hyperplanes) -> pa.RecordBatch:
     """For each linked node ``a``: its leader ``b`` in a tile, and its ``n`` new linked rows."""
     nodes, weights = tiles["node"].to_numpy(), tiles["n_rows"].to_numpy()
     leaders, counts = np.arange(len(tiles)), np.zeros(len(tiles))
     for start, tile in _each_tile(tiles):
         units = _unit_rows(tile["embedding"])
         # Hashing again is cheaper than shuffling all of a vector's buckets with every entry.
-        earlier = _buckets(_signs(units, tables, seed), tile["table"][0].as_py(), tables.n_bits)
+        earlier = _buckets(planes.signs(units), tile["table"][0].as_py(), planes.tables.n_bits)
         linked = _new_pairs(_close_pairs(tile, units, threshold), earlier)
         these, those = (start + ends for ends in linked)
         if len(these):

@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -125,6 +126,16 @@ def test_vector_query_equals_all_pairs_on_the_sample(spark, sample_dir):
     assert bag(found) == bag(expected_vector_groups(rows))
 
 
+def test_recall_of_pairs_planted_just_above_the_threshold(spark):
+    near, across = np.random.default_rng(6).normal(size=(2, 5000, 64))
+    across -= near * ((across * near).sum(1) / (near * near).sum(1))[:, None]
+    near, across = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (near, across))
+    vectors = np.concatenate([near, 0.9005 * near + math.sqrt(1 - 0.9005**2) * across]).tolist()
+    table = spark.createDataFrame(pa.table({"vec_id": range(10_000), "embedding": vectors}))
+    found = embeddings.near_duplicate_vectors(table).where("component_id = vec_id - 5000")
+    assert found.count() >= 4995
+
+
 @pytest.mark.parametrize("n_vectors", [0, 10**4, 10**9])
 def test_tables_keep_the_miss_rate_at_every_size(n_vectors):
     n_tables, n_bits = embeddings.plan_tables(n_vectors, 0.9, 1e-4)
