@@ -14,10 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.rows import evaluate_once
+from reelhouse.llm.frames import store
+from reelhouse.operators.rows import evaluate_once, lookup
 
 TURN, BODY, END = "<turn>", "<body>", "</turn>"
 ATTACHMENT_TYPES = ("image", "audio", "document")
+SEGMENT_TURNS = 1024
 
 # A content part. Each type uses the fields that apply to it and leaves the others null.
 PART = (
@@ -61,7 +63,7 @@ def format_conversations(
     turns: DataFrame,
     loss_role: str = "assistant",
     costs: TokenCosts = TokenCosts(),
-    segment_turns: int = 1024,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """Format turns with ``conv_id``, ``turn``, ``role`` and ``parts``, an array of ``PART``.
 
@@ -79,7 +81,8 @@ def format_conversations(
     Turns go by number, null last, and ties by their formatted text; repeated rows all stay. A null
     role or text is empty, null parts are none, and a part without a type is text. A part of an
     unknown type becomes ``<attachment>``. Rows with a null ``conv_id`` form one conversation.
-    Other columns are ignored, and an empty table gives an empty result.
+    Other columns are ignored, and an empty table gives an empty result. A very long text is written
+    whole, so its task holds a few copies of its segment.
     """
     role = F.coalesce("role", F.lit(""))
     parts = F.array_compact(F.coalesce("parts", F.array()).cast(f"array<{PART}>"))
@@ -187,9 +190,20 @@ def read_back(turns: DataFrame) -> DataFrame:
         followed by a line break; ``loss_chars`` and ``loss_sha256``, of the text under the loss
         mask; and ``formatted_chars``.
 
-    SHA-256 can't be computed in parts, so unlike the formatting this gathers each conversation.
+    A long conversation is formatted and read back segment by segment, in many tasks. SHA-256 can't
+    be computed in parts, so what these read is then gathered. A short one is a single task's work
+    anyway, and is shuffled only once.
     """
-    segments = format_conversations(turns.repartition("conv_id"))
+    sizes = turns.groupBy("conv_id").count()
+    long = store(sizes.where(F.col("count") > SEGMENT_TURNS).select("conv_id"))
+    short = lookup(turns, long, ["conv_id"], "anti").repartition("conv_id")
+    described = _describe(format_conversations(short))
+    if long.isEmpty():
+        return described
+    return described.union(_describe(format_conversations(lookup(turns, long, ["conv_id"], "semi"))))
+
+
+def _describe(segments: DataFrame) -> DataFrame:
     read = evaluate_once(segments, turns=read_turns(F.col("formatted")))
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     contents = F.struct(
