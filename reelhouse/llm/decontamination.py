@@ -4,30 +4,36 @@ The method is that of Wu and Manber, "A Fast Algorithm for Multi-Pattern Searchi
 block of words under a cursor says how far the cursor may jump without passing the end of a
 pattern. Where it may not jump, the block's bucket and a hash of the first words select the
 patterns to test, and these are compared word for word. Many cursors advance together, each in its
-own lane of the text. Documents are never shuffled.
+own lane of the text.
+
+Tasks build the tables, block by block of the benchmark. The documents are read once and never
+shuffled or stored: a task holds some of them as word numbers and streams all blocks past these.
 """
 
-import functools
-from collections.abc import Iterator
+import io
+import itertools
+import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import arrays
 from reelhouse.llm.arrays import Texts
-from reelhouse.llm.frames import store
+from reelhouse.llm.frames import side_input
 
 # The bytes of words, once A-Z are in lower case: digits, a-z and all that is not ASCII.
 _LETTERS = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 
 _LANE_WORDS = 128
-_SCAN_BYTES = 1 << 21
+_SCAN_BYTES, _SCANS_HELD = 1 << 21, 16
 _PAIRS_AT_ONCE = 1 << 20
 _FOUND = "n_words long, spans array<struct<start: long, end: long>>, item_ids array<string>"
+_BLOCK = "vocabulary array<binary>, item_ids array<string>, patterns array<array<binary>>"
 
 
 class Patterns(NamedTuple):
@@ -61,8 +67,8 @@ def find_contamination(
 
     Args:
         benchmark: Items with ``item_id`` and ``text``.
-        block_bytes: How much benchmark text is shipped to the executors at once. A larger
-            benchmark takes one pass over the documents for each block, with the same result.
+        block_bytes: About how much benchmark text goes into one set of tables. A task holds one
+            such block at a time, and the result doesn't depend on it.
 
     Returns:
         For each row of ``docs`` its ``doc_id``, ``n_words``, ``n_hit`` (words within any
@@ -71,7 +77,8 @@ def find_contamination(
 
     Null and empty texts have no words. Every row is judged alone, whether its ``doc_id`` is null
     or repeated. An item with a null ``item_id`` hits words but isn't listed. An empty benchmark
-    hits nothing, and an empty table gives an empty result.
+    hits nothing, and an empty table gives an empty result. A very long text is searched whole,
+    which takes about ten times its size in memory.
     """
     found = _search_all(docs.select("doc_id", "text"), benchmark, window_words, block_bytes)
     sizes = F.transform("found.spans", lambda span: span["end"] - span["start"])
@@ -96,37 +103,53 @@ def _search_all(
     docs: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int
 ) -> DataFrame:
     """Each ``row`` with what was ``found`` in it, gathered over all blocks of the benchmark."""
-    nothing = F.lit(None).cast(f"struct<{_FOUND}>")
-    rows = docs.select(F.struct("*").alias("row"), nothing.alias("found"))
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        search = functools.partial(_search, benchmark=prepare(items, window_words))
-        latest = arrays.by_pieces(search, _FOUND, _SCAN_BYTES)("row.text", "found.spans")
-        rows = (store(rows) if number else rows).withColumn("latest", latest)
-        rows = rows.select("row", _add_items(F.col("latest"), F.col("found")).alias("found"))
-    return rows
-
-
-def _add_items(latest: Column, earlier: Column) -> Column:
-    items = F.concat(latest["item_ids"], F.coalesce(earlier["item_ids"], F.array()))
-    return latest.withField("item_ids", items)
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """At least one block; each has at most ``block_bytes`` of text before its last item."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text", F.octet_length("text"))
-    block, size = [], 0
-    for item_id, text, n_bytes in items.where(F.col("text") != "").toLocalIterator():
-        if size > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += n_bytes
-    yield block
-
-
-def prepare(items: list[tuple[str, str]], window_words: int) -> Benchmark:
-    """Build the shift tables and buckets for pairs of item id and text."""
-    item_ids, texts = (pa.array([item[i] for item in items], pa.string()) for i in (0, 1))
+    blocks = side_input(_blocks(benchmark, window_words, block_bytes))
+
+    def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = (column[cut] for column in columns for cut in arrays.text_cuts(column, _SCAN_BYTES))
+        while scans := [_Scan(piece) for piece in itertools.islice(pieces, _SCANS_HELD)]:
+            for block in map(_unpacked, blocks(1)):
+                for scan in scans:
+                    scan.search(block)
+            yield from (scan.found() for scan in scans)
+
+    arrays.limit_batches(docs.sparkSession)
+    # Otherwise the optimizer runs the function again for each filter on its result.
+    found = F.arrow_udf(search, _FOUND).asNondeterministic()("text")
+    return docs.select(F.struct("*").alias("row"), found.alias("found"))
+
+
+def _blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> DataFrame:
+    """One row with the tables of each block of items."""
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "")
+    n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+
+    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in arrays.pieces(batches, "text", 2 * block_bytes):
+            yield _packed(prepare(block["item_id"], block["text"], window_words))
+
+    return items.repartition(math.ceil(n_bytes / block_bytes)).mapInArrow(build, _BLOCK)
+
+
+def _packed(block: Benchmark) -> pa.RecordBatch:
+    def as_bytes(table: np.ndarray) -> bytes:
+        np.save(file := io.BytesIO(), table)
+        return file.getvalue()
+
+    tables = [[as_bytes(table) for table in patterns] for patterns in block.patterns]
+    fields = (*block[:2], pa.array(tables, pa.list_(pa.binary())))
+    lists = [pa.ListArray.from_arrays([0, len(field)], field) for field in fields]
+    return pa.record_batch(lists, list(Benchmark._fields))
+
+
+def _unpacked(row: pa.RecordBatch) -> Benchmark:
+    vocabulary, item_ids, tables = (row[name].flatten() for name in Benchmark._fields)
+    patterns = [Patterns(*map(np.load, map(io.BytesIO, packed))) for packed in tables.to_pylist()]
+    return Benchmark(vocabulary, item_ids, patterns)
+
+
+def prepare(item_ids: pa.Array, texts: pa.Array, window_words: int) -> Benchmark:
+    """Build the shift tables and buckets for some items."""
     words, bounds = _words(texts)
     encoded = words.dictionary_encode()
     numbers, sizes = encoded.indices.to_numpy() + 1, np.diff(bounds)
@@ -209,22 +232,38 @@ def _occurrences(
         yield starts, tested
 
 
-def _search(column: pa.Array, earlier_spans: pa.Array, benchmark: Benchmark) -> pa.Array:
-    words, bounds = _words(column)
-    numbers = pc.index_in(words, benchmark.vocabulary).fill_null(-1).to_numpy() + 1
-    hit, n_items = arrays.covered_by_spans(earlier_spans, bounds), len(benchmark.item_ids)
-    row_items = [np.zeros(0, np.int64)]
-    for patterns in benchmark.patterns:
-        for starts, found in _occurrences(numbers, bounds, patterns):
-            hit |= arrays.covered(starts, starts + patterns.words.shape[1], len(numbers))
-            pairs = np.unique(arrays.row_of(starts, bounds) * len(patterns.keys) + found)
-            rows, found = np.divmod(pairs, len(patterns.keys))
-            firsts = patterns.item_bounds[found]
-            owners, places = arrays.ranges(firsts, patterns.item_bounds[found + 1] - firsts)
-            row_items.append(np.unique(rows[owners] * n_items + patterns.items[places]))
-    rows, items = np.divmod(np.unique(np.concatenate(row_items)), max(n_items, 1))
-    return arrays.struct(
-        n_words=np.diff(bounds),
-        spans=arrays.spans_by_row(arrays.marked_runs(hit, bounds), bounds),
-        item_ids=arrays.to_lists(benchmark.item_ids.take(items), rows, len(column)),
-    )
+class _Scan:
+    """Some texts as numbered words, and what the blocks searched so far have found in them."""
+
+    def __init__(self, column: pa.Array):
+        words, self._bounds = _words(column)
+        self._words = words.dictionary_encode()
+        self._hit = np.zeros(len(words), bool)
+        self._rows, self._item_ids = [np.zeros(0, np.int64)], [pa.array([], pa.string())]
+
+    def search(self, block: Benchmark) -> None:
+        known = pc.index_in(self._words.dictionary, block.vocabulary).fill_null(-1).to_numpy() + 1
+        numbers, bounds = known[self._words.indices.to_numpy()], self._bounds
+        n_items, row_items = len(block.item_ids), [np.zeros(0, np.int64)]
+        for patterns in block.patterns:
+            for starts, found in _occurrences(numbers, bounds, patterns):
+                for word in range(patterns.words.shape[1]):
+                    self._hit[starts + word] = True
+                pairs = np.unique(arrays.row_of(starts, bounds) * len(patterns.keys) + found)
+                rows, found = np.divmod(pairs, len(patterns.keys))
+                firsts = patterns.item_bounds[found]
+                owners, places = arrays.ranges(firsts, patterns.item_bounds[found + 1] - firsts)
+                row_items.append(np.unique(rows[owners] * n_items + patterns.items[places]))
+        rows, items = np.divmod(np.unique(np.concatenate(row_items)), n_items)
+        self._rows.append(rows)
+        self._item_ids.append(block.item_ids.take(items))
+
+    def found(self) -> pa.Array:
+        rows, bounds = np.concatenate(self._rows), self._bounds
+        order = np.argsort(rows)
+        item_ids = pa.concat_arrays(self._item_ids).take(order)
+        return arrays.struct(
+            n_words=np.diff(bounds),
+            spans=arrays.spans_by_row(arrays.marked_runs(self._hit, bounds), bounds),
+            item_ids=arrays.to_lists(item_ids, rows[order], len(bounds) - 1),
+        )

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from reelhouse.llm import credentials, decontamination, queries
+from reelhouse.llm import credentials, decontamination, frames, queries
 from reelhouse.llm.frames import read
 from tests.llm.corpora import bag, documents, prose, runs
 
@@ -77,6 +77,24 @@ def test_scans_read_each_text_once_and_shuffle_nothing(spark, sample_dir, query)
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
 
 
+def test_twenty_blocks_take_one_scan_and_store_no_document(spark, sample_dir, monkeypatch):
+    docs, benchmark = (read(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    expected, blocks = bag(decontamination.find_contamination(docs, benchmark).collect()), []
+
+    def watched(rows):
+        blocks.append(rows.count())
+        return frames.side_input(rows)
+
+    monkeypatch.setattr(frames, "SHIPPED_BYTES", 0)
+    monkeypatch.setattr(decontamination, "side_input", watched)
+    n_bytes = benchmark.selectExpr("sum(octet_length(text))").first()[0]
+    found = decontamination.find_contamination(docs, benchmark, block_bytes=n_bytes // 20)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert blocks[0] >= 20 and plan.count("FileScan") == 1 and "Exchange" not in plan
+    assert found.inputFiles() == docs.inputFiles()
+    assert bag(found.collect()) == expected
+
+
 def test_empty_tables_give_no_findings(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     found = decontamination.find_contamination(documents(spark, [(1, "some text")]), benchmark)
@@ -136,6 +154,33 @@ def test_weak_parts_are_reported_only_with_a_complement_in_scope(spark):
     )
 
 
+def linked_by_all_pairs(text, reach):
+    kinds = credentials.KINDS
+    parts = [(kind, span) for kind in kinds for span in credentials._candidates(text, kind)]
+    base = [span for kind, span in parts if not kind.needs]
+
+    def in_scope(one, other):
+        (_, end), (start, _) = sorted([one, other])
+        return 0 <= start - end <= reach and not re.search(r"\n[ \t\r]*\n", text[end:start])
+
+    for kind, span in parts:
+        partners = (other for its_kind, other in parts if its_kind.name in kind.needs)
+        if not kind.needs or (span not in base and any(in_scope(span, p) for p in partners)):
+            yield kind.name, *span
+
+
+def test_linking_equals_trying_all_pairs_of_parts(spark):
+    rng = random.Random(5)
+    parts = [ACCESS, RANDOM_WORD, "user=ann", "pwd=op3n", "host=db.example.org", "token=abcdefg"]
+    parts += ["ab" * 12, "https://ann:op3n@example.org", "https://example.org", "é", "word"]
+    gaps = [" ", "\n", "\n \n", *(" " * n for n in range(10, 22))]
+    texts = ["".join(rng.choice(parts) + rng.choice(gaps) for _ in range(9)) for _ in range(400)]
+    found = credentials.scan_for_secrets(documents(spark, list(enumerate(texts))), 20).collect()
+    assert {kind for row in found for kind, *_ in row.findings} == {k.name for k in credentials.KINDS}
+    for doc_id, findings in found:
+        assert bag(findings) == bag(linked_by_all_pairs(texts[doc_id], 20))
+
+
 def test_texts_after_a_very_long_one_are_scanned_as_they_are(spark):
     texts = ["word " * 700_000, "word " * 700_000 + "token=abcdef", "clean", "a secret=ghijkl b"]
     table = documents(spark, list(enumerate(texts))).coalesce(1)
