@@ -141,14 +141,6 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(steps[:-1], dtype=np.int32) > 0
 
 
-def covered_by_spans(spans: pa.Array, bounds: np.ndarray) -> np.ndarray:
-    """``covered`` for one list of ``start`` and ``end``, or null, for each sequence."""
-    sizes = pc.list_value_length(spans).fill_null(0).to_numpy()
-    origins, flat = np.repeat(bounds[:-1], sizes), spans.flatten()
-    starts, ends = (origins + flat.field(name).to_numpy() for name in ("start", "end"))
-    return covered(starts, ends, bounds[-1])
-
-
 def spans_by_row(runs: Words, bounds: np.ndarray) -> pa.Array:
     """Runs as one list of ``start`` and ``end`` for each sequence, counted from its beginning."""
     rows = row_of(runs.starts, bounds)

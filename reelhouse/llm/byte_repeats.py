@@ -9,8 +9,9 @@ One index of a whole corpus fits no task, so the corpus is dealt out by content:
    matches. A group holds variants of one passage, which is what makes the transform's runs long.
 3. The marks are merged into maximal spans and cut out.
 
-The fragments of a crowded anchor are cut into single windows and dealt out by those, so no group
-outgrows a task.
+A crowded anchor gets several indexes, so that none outgrows a task. Each marks the repeats among its
+own fragments and passes on only the first occurrences. These are dealt out by their windows and
+indexed once more, which finds the repeats between the indexes.
 """
 
 import functools
@@ -18,25 +19,21 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import arrays, removal, run_index
 from reelhouse.llm.anchors import Fragments, Winnowing, gram_hashes, winnow
 from reelhouse.llm.arrays import Texts
 from reelhouse.llm.frames import keyed_texts, map_groups, store
-from reelhouse.llm.segments import (
-    EXCERPT,
-    MARK_COLUMNS,
-    distinct_segments,
-    excerpts,
-    grouped_by,
-    settle_copies,
-)
-from reelhouse.operators.rows import lookup
+from reelhouse.llm.segments import EXCERPT, MARK_COLUMNS, distinct_segments, excerpts
+from reelhouse.operators.rows import lookup, union_all
 
 _SHORTEST = 16
 
+# A longer text is cut into overlapping pieces, each of this many windows.
+PIECE_WINDOWS = 1 << 19
+
 # Anchors are sized from a share of the segments in which a crowded one shows this often.
 _WITNESSES = 200
 
@@ -59,38 +56,60 @@ def remove_repeated_bytes(
 
     A null text is empty. Rows that share a ``doc_id`` don't precede each other, and each is judged
     on its own text. A row with a null ``doc_id`` loses nothing and makes no other row lose
-    anything. An empty table gives an empty result.
+    anything. An empty table gives an empty result. A very long text is searched in overlapping
+    pieces, and only cutting its spans out takes a few copies of the whole.
     """
     if min_bytes < _SHORTEST:
         raise ValueError(f"min_bytes must be at least {_SHORTEST}")
     texts, gram_length = keyed_texts(docs), min_bytes // 16 * 8
     cut = functools.partial(_fragments, length=min_bytes, gram_length=gram_length)
-    segments, copies = distinct_segments(texts, Winnowing(cut, min_bytes, gram_length, 1))
+    winnowing = Winnowing(cut, min_bytes, gram_length, 1)
+    segments, copies = distinct_segments(_pieces(texts, min_bytes), winnowing, "piece_id")
+
+    def indexed(fragments: DataFrame) -> DataFrame:
+        mark = functools.partial(_mark, length=min_bytes)
+        return store(map_groups(fragments, ["group"], mark, EXCERPT))
 
-    fragments = _recut(segments, cut)
     crowded = _crowded_anchors(segments, cut, max_group)
+    shard = F.pmod(F.xxhash64("doc_id", "start"), "n_indexes")
+    fragments = lookup(_recut(segments, cut), crowded, ["group"], "left").withColumn("shard", shard)
+    group = F.coalesce(F.col("group").bitwiseXOR(F.col("shard")), "group")
+    dealt = fragments.withColumns({"group": group, "is_partial": F.isnotnull("shard")})
+    found = indexed(dealt.drop("n_indexes", "shard"))
+    marks = [copies, found.where(F.isnull("text"))]
     if not crowded.isEmpty():
-        fragments = _split_crowded(store(fragments), crowded, min_bytes)
-    dealt = grouped_by(fragments, F.col("group"))
-    marks = map_groups(dealt, ["group"], functools.partial(_mark, length=min_bytes), removal.MARK)
-    return removal.without_bytes(texts, copies.unionByName(store(marks)))
+        singly = functools.partial(_fragments, length=min_bytes, gram_length=min_bytes)
+        windows = _recut(found.where(F.isnotnull("text")), singly)
+        marks.append(indexed(windows.withColumn("is_partial", F.lit(False))))
+    return removal.without_bytes(texts, union_all(rows.select(MARK_COLUMNS) for rows in marks))
+
+
+def _pieces(texts: DataFrame, length: int) -> DataFrame:
+    """Texts in pieces, each with its ``start`` and a ``piece_id``, that share out their windows."""
+    last = F.greatest(F.octet_length("text") - length, F.lit(0)).cast("long")
+    starts, size = F.sequence(F.lit(0), last, F.lit(PIECE_WINDOWS)), PIECE_WINDOWS + length - 1
+
+    def cut(data: Column) -> Column:
+        def piece(start: Column) -> Column:
+            return F.struct(start.alias("start"), F.substring(data, start + 1, size).alias("text"))
+
+        return F.transform(starts, piece)
+
+    # As the argument of a function the text is turned into bytes once, and not for each piece.
+    pieces = F.inline(F.transform(F.array(F.col("text").cast("binary")), cut)[0])
+    rows = texts.where(F.isnotnull("doc_id")).select("doc_id", "text_key", pieces)
+    later_id = F.when(F.col("start") > 0, F.xxhash64("doc_id", "start"))
+    return rows.withColumn("piece_id", F.coalesce(later_id, "doc_id"))
 
 
 def _crowded_anchors(
     segments: DataFrame, cut: Callable[[Texts], Fragments], max_group: int
 ) -> DataFrame:
-    """The anchors with about ``max_group`` fragments or more. It only picks the way they go."""
+    """The anchors with about ``max_group`` fragments or more, and their ``n_indexes``."""
     share = min(1.0, _WITNESSES / max_group)
     witnesses = _recut(segments.sample(share, seed=0), cut).groupBy("group")
-    return store(witnesses.count().where(F.col("count") > share * max_group))
-
-
-def _split_crowded(fragments: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
-    flagged = lookup(fragments, crowded, ["group"], "left")
-    is_crowded = F.isnotnull("count") & F.isnotnull("text")
-    windows = functools.partial(_fragments, length=length, gram_length=length)
-    singles = grouped_by(_recut(flagged.where(is_crowded), windows), F.xxhash64("text"))
-    return flagged.where(~is_crowded).drop("count").unionByName(singles)
+    n_indexes = F.ceil(F.count("*") / (share * max_group)).alias("n_indexes")
+    return store(witnesses.agg(n_indexes).where(F.col("n_indexes") > 1))
 
 
 def _fragments(texts: Texts, length: int, gram_length: int) -> Fragments:
@@ -99,32 +118,40 @@ def _fragments(texts: Texts, length: int, gram_length: int) -> Fragments:
 
 
 def _recut(source: DataFrame, cut: Callable[[Texts], Fragments]) -> DataFrame:
-    """Excerpts cut into smaller ones, of which copies that meet in a task are settled at once."""
+    """Excerpts cut into smaller ones, each in the group of its anchor."""
 
     def recut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in arrays.pieces(batches, "text"):
             texts = arrays.flatten(piece["text"])
-            yield settle_copies(excerpts(piece, texts, cut(texts)))
+            yield excerpts(piece, texts, cut(texts))
 
     return source.mapInArrow(recut, EXCERPT)
 
 
 def _mark(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The ranges within whole groups of fragments that repeat an earlier document."""
-    rows = settle_copies(rows)
-    settled, firsts = rows.filter(rows["text"].is_null()), rows.filter(rows["text"].is_valid())
-    marks = [settled.select(MARK_COLUMNS)]
-    doc_ids, groups = firsts["doc_id"].to_numpy(), arrays.run_starts(firsts["group"].to_numpy())
+    """The excerpts of whole groups that the index finds to repeat an earlier document, without text.
+
+    Of a group that ``is_partial`` the remaining windows are returned too, with their text.
+    """
+    doc_ids, groups = rows["doc_id"].to_numpy(), arrays.run_starts(rows["group"].to_numpy())
     least, most = (arrays.over_runs(end, doc_ids, groups) for end in (np.minimum, np.maximum))
-    variants = firsts.filter(least != most)
-    if len(variants):
-        texts = arrays.flatten(variants["text"])
-        starts = run_index.repeats_earlier(texts, variants["doc_id"].to_numpy(), length)
-        repeated = arrays.covered(starts, starts + length, len(texts.data))
-        runs = arrays.marked_runs(repeated, texts.bounds)
-        owners = arrays.row_of(runs.starts, texts.bounds)
-        shifts = variants["start"].to_numpy()[owners] - texts.bounds[owners]
-        keys = [variants[name].take(owners) for name in ("doc_id", "text_key")]
-        columns = [*keys, runs.starts + shifts, runs.ends + shifts]
-        marks.append(pa.record_batch(columns, marks[0].schema))
-    return pa.concat_batches(marks)
+    is_partial = rows["is_partial"].to_numpy(zero_copy_only=False)
+    matters = (least != most) | is_partial
+    rows = rows.filter(matters)
+    texts = arrays.flatten(rows["text"])
+    repeats = np.zeros(len(texts.data), bool)
+    if len(rows):
+        repeats[run_index.repeats_earlier(texts, doc_ids[matters], length)] = True
+    lows, highs = texts.bounds[:-1][is_partial[matters]], texts.bounds[1:][is_partial[matters]]
+    remains = arrays.covered(lows, highs - length + 1, len(repeats)) & ~repeats
+
+    def windows(starts_here: np.ndarray) -> pa.RecordBatch:
+        runs = arrays.marked_runs(starts_here, texts.bounds)
+        owners, ends = arrays.row_of(runs.starts, texts.bounds), runs.ends + length - 1
+        within = runs.starts - texts.bounds[owners], ends - texts.bounds[owners]
+        no_anchors = np.zeros_like(owners)
+        return excerpts(rows, texts, Fragments(owners, no_anchors, *within, runs.starts, ends))
+
+    marks = windows(repeats).drop_columns("text")
+    marks = marks.append_column("text", pa.nulls(len(marks), pa.binary()))
+    return pa.concat_batches([marks, windows(remains)])

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,34 +44,46 @@ def _sums(runs: arrays.Words) -> np.ndarray:
     return np.diff(arrays.bounds_of(runs.ends - runs.starts)[runs.bounds])
 
 
-def _rest(texts: Texts, gone: np.ndarray, runs: arrays.Words) -> pa.Array:
-    bounds = arrays.bounds_of(np.diff(texts.bounds) - _sums(runs))
-    return arrays.to_binary(Texts(texts.data[~gone], bounds))
+def _merged(marks: pa.Array, bounds: np.ndarray) -> arrays.Words:
+    """The maximal runs that each sequence's list of ``start`` and ``end``, or null, covers."""
+    rows = np.repeat(np.arange(len(marks)), pc.list_value_length(marks).fill_null(0).to_numpy())
+    starts, ends = (bounds[rows] + marks.flatten().field(n).to_numpy() for n in ("start", "end"))
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    firsts = arrays.run_starts(rows, np.cumsum(starts > np.roll(reach, 1)))
+    lasts = firsts + np.diff(firsts, append=len(starts)) - 1
+    return arrays.Words(starts[firsts], reach[lasts], np.searchsorted(starts[firsts], bounds))
+
+
+def _rest(texts: Texts, holes: arrays.Words) -> pa.Array:
+    edges = np.column_stack([holes.starts, holes.ends]).ravel()
+    sizes = np.diff(edges, prepend=0, append=len(texts.data))
+    stays = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
+    bounds = arrays.bounds_of(np.diff(texts.bounds) - _sums(holes))
+    return arrays.to_binary(Texts(texts.data[stays], bounds))
 
 
 def _cut_bytes(column: pa.Array, marks: pa.Array) -> pa.Array:
     texts = arrays.flatten(column)
-    gone = arrays.covered_by_spans(marks, texts.bounds)
-    runs = arrays.marked_runs(gone, texts.bounds)
+    runs = _merged(marks, texts.bounds)
     return arrays.struct(
         n_bytes=np.diff(texts.bounds),
         n_removed=_sums(runs),
         spans=arrays.spans_by_row(runs, texts.bounds),
-        kept=_rest(texts, gone, runs),
+        kept=_rest(texts, runs),
     )
 
 
 def _cut_words(column: pa.Array, marks: pa.Array) -> pa.Array:
     texts = arrays.flatten(column)
     words = arrays.find_words(texts)
-    runs = arrays.marked_runs(arrays.covered_by_spans(marks, words.bounds), words.bounds)
+    runs = _merged(marks, words.bounds)
     text_ends = texts.bounds[arrays.row_of(runs.starts, words.bounds) + 1]
     next_words = np.append(words.starts, len(texts.data))[runs.ends]
     holes = arrays.Words(words.starts[runs.starts], np.minimum(next_words, text_ends), runs.bounds)
-    gone = arrays.covered(holes.starts, holes.ends, len(texts.data))
     return arrays.struct(
         n_words=np.diff(words.bounds),
         n_removed=_sums(runs),
         spans=arrays.spans_by_row(runs, words.bounds),
-        kept=_rest(texts, gone, holes).view(pa.string()),
+        kept=_rest(texts, holes).view(pa.string()),
     )

@@ -2,8 +2,8 @@
 
 It follows the r-index of Gagie, Navarro and Prezza, "Fully Functional Suffix Trees and Optimal
 Text Searching in BWT-Runs Bounded Space" (2020): the suffix array is kept only at the ends of the
-transform's runs. Text is compared only at those samples. Every other match is one byte longer
-than the one before it, so long repeats cost no comparisons.
+transform's runs. Text is compared, and a match is located, only at those samples. Every other match
+is one byte longer than the one before it and starts one byte earlier, so long repeats cost neither.
 """
 
 from collections.abc import Iterator
@@ -21,14 +21,29 @@ class RunIndex(NamedTuple):
     Attributes:
         first_rows: Where the run begins.
         targets: The row of the suffix that is one byte longer than the run's first.
-        seam_matches: How many bytes that longer suffix shares with the one in the row above it.
+        samples: Where in the strings the suffix in the row above that target starts. It is the
+            lengthened last suffix of another run.
+        seam_matches: How many bytes these two suffixes share.
     """
 
     first_rows: np.ndarray
     targets: np.ndarray
+    samples: np.ndarray
     seam_matches: np.ndarray
 
 
+class Matches(NamedTuple):
+    """For suffixes at ``positions`` and in ``rows``: their longest matches with any row above.
+
+    These have the ``lengths``, and start at ``partners``, the suffixes directly above.
+    """
+
+    positions: np.ndarray
+    rows: np.ndarray
+    lengths: np.ndarray
+    partners: np.ndarray
+
+
 def build(texts: Texts) -> RunIndex:
     """Index strings, each closed by an end mark of its own so that no match crosses it."""
     n_texts = len(texts.bounds) - 1
@@ -41,11 +56,14 @@ def build(texts: Texts) -> RunIndex:
 
     # Lengthened by their symbols, the runs lie in the order of these, each below its predecessor.
     order = np.argsort(transform[first_rows], kind="stable")
-    targets, seam_matches = np.zeros_like(first_rows), np.zeros_like(first_rows)
+    targets, samples, seam_matches = np.zeros((3, len(first_rows)), np.int64)
     targets[order] = arrays.bounds_of(sizes[order])[:-1]
     below, above = first_samples[order[1:]] - 1, last_samples[order[:-1]] - 1
     seam_matches[order[1:]] = _common_prefixes(symbols, below, above)
-    return RunIndex(first_rows, targets, seam_matches)
+    samples[order[1:]] = above - np.cumsum(symbols < n_texts, dtype=np.int32)[above]
+    # End marks sort by their strings, so the last string's lies above the first other suffix.
+    samples[targets == n_texts] = len(texts.data)
+    return RunIndex(first_rows, targets, samples, seam_matches)
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -65,39 +83,39 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         depth *= n_parts
 
 
-def matching_statistics(
-    index: RunIndex, bounds: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Stream all indexed strings backwards through the index, one byte of each at a time.
-
-    Yields:
-        Positions in the strings' data, their rows, and the length of the longest match that each
-        has with any suffix in a row above.
-    """
+def matching_statistics(index: RunIndex, bounds: np.ndarray) -> Iterator[Matches]:
+    """Stream all indexed strings backwards through the index, one byte of each at a time."""
     stops, positions = bounds[:-1], bounds[1:]
-    rows, lengths = np.arange(len(stops)), np.zeros(len(stops), np.int64)
+    rows, lengths, partners = np.arange(len(stops)), np.zeros_like(stops), np.roll(positions, 1)
     while (going := positions > stops).any():
         stops, positions, rows = stops[going], positions[going] - 1, rows[going]
         runs = arrays.row_of(rows, index.first_rows)
         into_run = rows - index.first_rows[runs]
         lengths = np.where(into_run > 0, lengths[going] + 1, index.seam_matches[runs])
+        partners = np.where(into_run > 0, partners[going] - 1, index.samples[runs])
         rows = index.targets[runs] + into_run
-        yield positions, rows, lengths
+        yield Matches(positions, rows, lengths, partners)
 
 
 def repeats_earlier(texts: Texts, owners: np.ndarray, length: int) -> np.ndarray:
-    """The positions from which ``length`` bytes also occur in a string with a smaller owner."""
-    n_rows = len(texts.data) + len(owners)
-    position_of, continues = np.zeros(n_rows, np.int64), np.zeros(n_rows, bool)
-    for positions, rows, lengths in matching_statistics(build(texts), texts.bounds):
-        position_of[rows], continues[rows] = positions, lengths >= length
-
-    # Rows that are chained by long matches begin with the same string.
-    chained = np.flatnonzero(continues | np.append(continues[1:], False))
-    positions = position_of[chained]
-    owner_of = np.repeat(owners, np.diff(texts.bounds))[positions]
-    earliest = arrays.over_runs(np.minimum, owner_of, np.flatnonzero(~continues[chained]))
-    return positions[owner_of > earliest]
+    """The positions from which ``length`` bytes also occur in a string with a smaller owner.
+
+    Only the long matches are kept from the stream. They chain all occurrences of a window to the
+    one that sorts first.
+    """
+    links = [np.zeros((2, 0), np.int64)]
+    for found in matching_statistics(build(texts), texts.bounds):
+        is_long = found.lengths >= length
+        links.append(np.stack([found.positions[is_long], found.partners[is_long]]))
+    positions, ends = np.unique(np.hstack(links).ravel(), return_inverse=True)
+    heads, (below, above) = np.arange(len(positions)), np.split(ends, 2)
+    heads[below] = above
+    while not np.array_equal(jumped := heads[heads], heads):
+        heads = jumped
+    owner_of = owners[arrays.row_of(positions, texts.bounds)]
+    earliest = owner_of.copy()
+    np.minimum.at(earliest, heads, owner_of)
+    return positions[owner_of > earliest[heads]]
 
 
 def _common_prefixes(symbols: np.ndarray, these: np.ndarray, those: np.ndarray) -> np.ndarray:

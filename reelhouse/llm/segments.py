@@ -25,13 +25,16 @@ _FRAGMENTS_PER_SEGMENT = 16
 _TASKS_PER_GROUP = 1024
 
 
-def distinct_segments(texts: DataFrame, winnowing: Winnowing) -> tuple[DataFrame, DataFrame]:
+def distinct_segments(
+    texts: DataFrame, winnowing: Winnowing, key: str = "doc_id"
+) -> tuple[DataFrame, DataFrame]:
     """The segments that need a closer look, and the marks of those that repeat an earlier one.
 
-    Every window that documents with different ids have in common lies in one of the two.
+    Every window that documents with different ids have in common lies in one of the two. If the
+    texts are pieces of documents, they have a ``start`` and a ``key`` of their own.
     """
-    listed = shared_anchors(texts, winnowing).groupBy("doc_id")
-    listed = listed.agg(F.collect_list("anchor").alias("shared"))
+    listed = shared_anchors(texts.select(F.col(key).alias("doc_id"), "text"), winnowing)
+    listed = listed.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list("anchor").alias("shared"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in arrays.pieces(batches, "text", MERGE_BYTES):
@@ -42,7 +45,7 @@ def distinct_segments(texts: DataFrame, winnowing: Winnowing) -> tuple[DataFrame
         return map(settle_copies, arrays.pieces(batches, "text", MERGE_BYTES))
 
     # A copy that stays unsettled is merely looked at again, so a large group may be divided.
-    segments = lookup(texts, listed, ["doc_id"]).mapInArrow(cut, EXCERPT)
+    segments = lookup(texts, listed, [key]).mapInArrow(cut, EXCERPT)
     salt = F.floor(F.spark_partition_id() / _TASKS_PER_GROUP)
     dealt = grouped_by(segments, F.xxhash64("text", salt)).repartition("group")
     stored = store(dealt.sortWithinPartitions("group").mapInArrow(settle, EXCERPT))

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +10,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelhouse.llm import arrays, queries, run_index
+from reelhouse.llm import arrays, byte_repeats, queries, run_index
 from reelhouse.llm.anchors import winnow
 from reelhouse.llm.byte_repeats import remove_repeated_bytes
 from reelhouse.llm.frames import read
 from reelhouse.llm.passages import remove_repeated_passages
-from tests.llm.corpora import bag, documents, removed_by_brute_force, repetitive_corpus, runs
+from tests.llm.corpora import (
+    bag,
+    documents,
+    prose,
+    removed_by_brute_force,
+    repetitive_corpus,
+    runs,
+)
 
 
 def expected_cuts(docs, split, length):
@@ -47,6 +55,24 @@ def test_bytes_equal_brute_force(spark, min_bytes, max_group):
     )
 
 
+def test_long_texts_in_pieces_and_crowds_in_bounded_indexes(spark, monkeypatch):
+    rng, sizes, map_groups = random.Random(5), [], byte_repeats.map_groups
+    common = prose(rng, 8)
+    docs = [(i, f"{prose(rng, 2)} {common} {prose(rng, 2)}") for i in rng.sample(range(9000), 3000)]
+    long = prose(rng, 400)
+    docs += [(-1, long), (9001, f"{long[7:]} {common}")]
+
+    def watched(rows, *arguments):
+        sizes.append(rows.groupBy("group").count().agg({"count": "max"}).first()[0])
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(byte_repeats, "PIECE_WINDOWS", 300)
+    monkeypatch.setattr(byte_repeats, "map_groups", watched)
+    found = remove_repeated_bytes(documents(spark, docs), max_group=100).collect()
+    assert bag((*row[:4], list(row.kept)) for row in found) == bag(expected_cuts(docs, bytes, 50))
+    assert len(sizes) == 2 and max(sizes) < 150
+
+
 def test_passages_leave_the_other_white_space(spark):
     docs = documents(spark, [(1, "b c d"), (2, " a\n\nb c\td e\n"), (3, "a b c")])
     found = remove_repeated_passages(docs, min_words=3).collect()
@@ -86,7 +112,9 @@ def test_matching_statistics_are_the_longest_matches_above(strings):
         if suffix
     }
     steps = run_index.matching_statistics(run_index.build(texts), texts.bounds)
-    assert {triple for step in steps for triple in zip(*step, strict=True)} == expected
+    matches = [match for step in steps for match in zip(*step, strict=True)]
+    assert {match[:3] for match in matches} == expected
+    assert all(partner == suffixes[row - 1][2] for _, row, _, partner in matches)
 
 
 def test_index_grows_with_the_variants_not_the_copies():
