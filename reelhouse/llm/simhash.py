@@ -13,6 +13,8 @@ links that it verifies.
 import functools
 import itertools
 import math
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +25,16 @@ from pyspark.sql import functions as F
 from reelhouse.llm import arrays
 from reelhouse.llm.clusters import all_blocks, n_blocks, own_block, unite, with_components
 from reelhouse.llm.frames import keyed_texts, map_groups, store, text_key
-from reelhouse.operators.rows import lookup
+from reelhouse.operators.rows import first, lookup
 
 _BITS = 64
 _HASH_SEED = 42
 _PAIRS_AT_ONCE = 1 << 20
 _CELL = ["segment", "value"]
 
+# Up to 64 KB of a text, and the rest of the word in which these end.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
+
 # From this many fingerprints on, two long segments save more comparisons than their probes cost.
 _TWO_SEGMENTS_FROM = 1 << 31
 
@@ -62,6 +67,7 @@ def near_duplicates(
     Null and empty texts have the fingerprint zero and link like any other. Rows that share a
     ``doc_id`` are each judged on their own text. A null ``doc_id`` links but names no group, so a
     group with only such rows has a null ``component_id``. An empty table gives an empty result.
+    A very long text is hashed 64 KB at a time, so its task needs little more than the text.
     """
     grouped = _grouped(docs, shingle_words, max_distance, tile_rows)
     return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
@@ -73,13 +79,21 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each group of ``near_duplicates``.
 
     It is one with the least ``doc_id``, also where rows are repeated or their ids tie or are null.
+    The texts are joined only to the keys that go or repeat, so they are shuffled at most once, and
+    not at all if these keys are few enough to broadcast.
     """
+    keys = ["doc_id", "text_key"]
     grouped = _grouped(docs, shingle_words, max_distance, tile_rows)
-    firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keepers = firsts.groupBy("root", "doc_id").agg(F.min("text_key").alias("text_key"))
+    members = store(grouped.groupBy("root", *keys).agg(F.count("*").alias("n_rows")))
+    keepers = first(members, ["root"], F.asc_nulls_last("doc_id"), "text_key")
+    repeated = store(keepers.where("n_rows > 1").select(keys))
+    special = store(lookup(members, keepers.where("n_rows = 1"), keys, "anti").select(keys))
+
     rows = docs.select(F.col("doc_id").cast("long"), text_key(), F.struct("*").alias("row"))
-    keys = ["doc_id", "text_key"]
-    return lookup(rows, keepers.select(keys), keys, "semi").dropDuplicates(keys).select("row.*")
+    kept = lookup(rows, special, keys, "anti")
+    if not repeated.isEmpty():
+        kept = kept.union(lookup(rows, repeated, keys, "semi").dropDuplicates(keys))
+    return kept.select("row.*")
 
 
 def hamming_links(
@@ -142,16 +156,28 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
 def _fingerprints(column: pa.Array, shingle_words: int) -> pa.Array:
     prints = np.zeros(len(column), np.int64)
     for row, text in enumerate(column.cast(pa.large_binary()).to_pylist()):
-        words = text.lower().split() if text else []
-        parts = (words[start:] for start in range(min(shingle_words, len(words))))
-        shingles = map(b" ".join, zip(*parts, strict=False))
-        digests = map(xxhash.xxh64_intdigest, shingles, itertools.repeat(_HASH_SEED))
-        hashes = np.fromiter(digests, "<u8")
-        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS)
-        prints[row] = np.packbits(bits.sum(0, dtype=np.uint32) > len(hashes) // 2).view("<i8")[0]
+        votes, n_shingles = np.zeros(_BITS, np.int64), 0
+        for shingles in _shingles(text or b"", shingle_words):
+            digests = map(xxhash.xxh64_intdigest, shingles, itertools.repeat(_HASH_SEED))
+            bits = np.unpackbits(np.fromiter(digests, "<u8").view(np.uint8)).reshape(-1, _BITS)
+            votes += bits.sum(0, dtype=np.uint32)
+            n_shingles += len(bits)
+        prints[row] = np.packbits(votes > n_shingles // 2).view("<i8")[0]
     return pa.array(prints)
 
 
+def _shingles(text: bytes, length: int) -> Iterator[Iterator[bytes]]:
+    """A text's shingles in portions. Each portion begins with the last words of the one before."""
+    carried, is_short = [], True
+    for stretch in _STRETCH.finditer(text):
+        words = carried + stretch[0].lower().split()
+        is_short &= len(words) < length
+        yield map(b" ".join, zip(*(words[start:] for start in range(length)), strict=False))
+        carried = words[max(len(words) - length + 1, 0) :]
+    if is_short and carried:
+        yield iter([b" ".join(carried)])
+
+
 def _segments(n_segments: int, max_distance: int) -> list[Segment]:
     """Segments with radii such that exceeding all of them exceeds the distance."""
     edges = [math.ceil(_BITS * i / n_segments) for i in range(n_segments + 1)]
