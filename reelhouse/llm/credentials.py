@@ -98,7 +98,8 @@ def scan_for_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     """The ``doc_id`` and the ``findings`` of each row. Other columns are ignored.
 
     Null and empty texts have no findings. Every row is judged alone, whether its ``doc_id`` is
-    null or repeated, and an empty table gives an empty result.
+    null or repeated, and an empty table gives an empty result. A very long text is scanned whole;
+    only if it may hold a secret is it copied, as a Python string.
     """
     return docs.select("doc_id", findings("text", reach).alias("findings"))
 

@@ -61,7 +61,8 @@ def plan_mix(
     The same input and seed give the same plan, however the rows are partitioned. A null text has
     size 0, null is a source and a ``doc_id`` like any other, and a source without words is not
     taken. Rows that agree in id, source and text are drawn as one document, and each gets its
-    copies. An empty table gives an empty result.
+    copies. An empty table gives an empty result. A very long text is taken whole or not at all, and
+    counting its words takes about seven times its size in memory.
     """
     units = _draw(docs, weights, share, max_repeats, seed)
     rows = units.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))

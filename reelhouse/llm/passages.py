@@ -41,7 +41,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     A null or empty text has no words and keeps the empty text. Rows that share a ``doc_id`` don't
     precede each other, and each is judged on its own text. A row with a null ``doc_id`` loses
-    nothing and makes no other row lose anything. An empty table gives an empty result.
+    nothing and makes no other row lose anything. An empty table gives an empty result. A very long
+    text is winnowed whole, which takes about twelve times its size in memory.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")

@@ -52,7 +52,10 @@ def train_quality_model(
 
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:
-    """The probability of label 1, from the whole text and nothing else. Null scores as empty."""
+    """The probability of label 1, from the whole text and nothing else. Null scores as empty.
+
+    A very long text is convolved a few chunks at a time; all its chunks take eight times its size.
+    """
     return arrays.by_pieces(lambda column: pa.array(predict(model, column)), "double")(text)
 
 

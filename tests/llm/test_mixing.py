@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.llm import mixing, queries
 from tests.llm.corpora import bag, documents
@@ -50,6 +51,27 @@ def test_sources_come_near_their_capped_targets(table):
     )
 
 
+def test_copies_equal_a_plain_walk_along_each_source(table, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    plan, one = mixing.plan_mix(table, mixing.cyclic_weights(table, [1, 2, 3])).collect(), 1 << 24
+    rates = {row.source: row.target / max(row.source_size, 1) for row in plan}
+    luck = F.xxhash64(F.lit(0), "doc_id", "source", F.xxhash64("text")).alias("luck")
+    offset = F.xxhash64(F.lit(0), "source").alias("offset")
+    units = table.groupBy("doc_id", "source", "text", luck, offset).count().collect()
+    points, expected = {row.source: row.offset % one for row in units}, []
+    for row in sorted(units, key=lambda r: (len((r.text or "").split()) * r["count"], r.luck)):
+        start = points[row.source]
+        points[row.source] += round(rates[row.source] * one)
+        expected += [(row.doc_id, points[row.source] // one - start // one)] * row["count"]
+    assert bag((row.doc_id, row.copies) for row in plan) == bag(expected)
+
+
+def test_a_column_named_copy_is_replaced(spark):
+    docs = documents(spark, [(1, "one word")], ["a"]).withColumn("copy", F.lit("old"))
+    mixed = mixing.mix(docs, mixing.cyclic_weights(docs, [1]), share=2)
+    assert mixed.columns == docs.columns and bag(mixed.select("copy").collect()) == bag([[0], [1]])
+
+
 def test_a_mix_stays_smaller_if_no_source_has_room(spark, table):
     weights = spark.createDataFrame([("a", 1.0)], "source string, weight double")
     mixed = mixing.mix(table, weights, max_repeats=2)
