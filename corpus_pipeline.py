@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the ``labels``
 and the ``benchmark``. All stages keep the columns of ``docs``, extra ones included, and the last
 adds ``copy``. A null text counts as empty, an empty table stays empty, and null or repeated ids
-are handled as the operators describe.
+are handled as the operators describe. No stage shortens a text, however long: the task that holds
+it needs up to about ten times its size in memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
