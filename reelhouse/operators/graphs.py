@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.rows import lookup, union_all
-from reelhouse.sinks.scratch import save
+from reelhouse.sinks.scratch import discard, save
 
 # How many propagation steps form one plan before the lineage is cut.
 _STEPS_PER_SAVE = 5
@@ -19,7 +19,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     links = save(_links(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")))
     while not _is_flat(links):
-        links = save(_small_star(_large_star(links)))
+        before, links = links, save(_small_star(_large_star(links)))
+        discard(before)
     return links
 
 

@@ -11,7 +11,7 @@ from reelhouse.operators.files import (
     with_verdict,
 )
 from reelhouse.operators.rows import lookup, no_rows
-from reelhouse.sinks.scratch import save, temporary
+from reelhouse.sinks.scratch import discard, save
 from reelhouse.sinks.storage import Storage
 from reelhouse.sinks.table import Table
 from reelhouse.sources.files import list_files, read_csv_pieces
@@ -55,7 +55,7 @@ class Intake:
         return self._register.read() if self._register.exists() else no_rows(self._spark, _REGISTER)
 
     def records(self) -> DataFrame:
-        """The loaded records: their file's ``path``, ``record_no`` and the seven landing columns."""
+        """The loaded records: their file's ``path``, ``record_no`` and the landing columns."""
         return self._records.read()
 
     def sweep(self, drop_folder: str) -> DataFrame:
@@ -79,12 +79,14 @@ class Intake:
         checked = with_verdict(read_csv_pieces(files)).withColumn("path", F.col("name"))
         checked = checked.withColumn("content", F.when(is_sound(), F.col("content")))
         # The delivered files are read once, so what is loaded is what was judged.
-        with temporary(checked) as pieces:
-            self._decided.replace(self._decide(pieces, number), number)
-            loaded = self._decided.read().where(F.col("outcome") == LOADED).select("path")
-            originals = lookup(pieces, loaded, ["path"], "semi")
-            self._records.append(file_records(originals, ["path"]), number)
+        pieces = save(checked)
+        self._decided.replace(self._decide(pieces, number), number)
+        loaded = self._decided.read().where(F.col("outcome") == LOADED).select("path")
+        originals = lookup(pieces, loaded, ["path"], "semi")
+        self._records.append(file_records(originals, ["path"]), number)
         self._complete_register()
+        self._decided.free_unused()
+        discard(pieces)
 
     def _decide(self, pieces: DataFrame, number: int) -> DataFrame:
         """Only digests are shuffled, and any number of copies reduce to one row before that."""

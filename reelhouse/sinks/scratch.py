@@ -5,13 +5,15 @@ Nothing here lives on an executor, so losing one never loses a result that has b
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.sinks.storage import Storage
 
+# Where each saved frame that is still in use has its files.
+_saved = weakref.WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may do without a configured one."""
@@ -43,16 +45,17 @@ def save(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. Loops use this instead, because there
     every join would multiply that estimate again.
     """
-    path = work_folder(rows.sparkSession, "rows")
+    spark = rows.sparkSession
+    parent = f"{shared_folder(spark)}/reelhouse"
+    storage = Storage(spark, parent)
+    path = storage.new_path(parent, "rows-")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    saved = spark.read.schema(rows.schema).parquet(path)
+    _saved[saved] = storage, path
+    return saved
 
 
-@contextmanager
-def temporary(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``save``, for a large result whose files can go when the block ends."""
-    spark = rows.sparkSession
-    parent = f"{shared_folder(spark)}/reelhouse"
-    with Storage(spark, parent).staging_folder(parent, "temporary-") as folder:
-        rows.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+def discard(saved: DataFrame) -> None:
+    """Free the files of a frame that ``save`` returned, once nothing is going to read it again."""
+    storage, path = _saved.pop(saved)
+    storage.remove_own(path)

@@ -22,6 +22,7 @@ class Storage:
     def __init__(self, spark: SparkSession, location: str):
         self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop
+        self._path_class = self._hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(self._settings)
         self._scheme = self._fs.getUri().getScheme()
@@ -82,7 +83,7 @@ class Storage:
         if len(filled) < 2:
             return (filled or paths)[0]
         if self._scheme == "hdfs":
-            rest = self._array(self._hadoop.fs.Path, [self._path(p) for p in filled[1:]])
+            rest = self._array(self._path_class, [self._path(p) for p in filled[1:]])
             self._fs.concat(self._path(filled[0]), rest)
             return filled[0]
         joined = f"{filled[0]}.joined"
@@ -137,7 +138,7 @@ class Storage:
 
     def _path(self, path: str) -> JavaObject:
         """A colon in a relative path is part of a name, where Hadoop would end a scheme."""
-        return self._hadoop.fs.Path(f"./{path}" if re.match(r"[^/:]*:(?!/)", path) else path)
+        return self._path_class(f"./{path}" if re.match(r"[^/:]*:(?!/)", path) else path)
 
     def _array(self, java_class: object, values: Sequence[JavaObject]) -> JavaObject:
         array = self._gateway.new_array(java_class, len(values))
