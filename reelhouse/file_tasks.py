@@ -2,20 +2,24 @@
 
 Spark's file index lives on the driver, passes over names that start with ``_`` or ``.``, and fails
 on a colon. These functions go through PyArrow on the executors instead and take every path
-literally. They only move bytes; CSV is parsed and encoded in the JVM. Any of them may run twice for
-the same rows, as happens when an executor is lost.
+literally. Any of them may run twice for the same rows, as happens when an executor is lost.
 """
 
 import contextlib
 import itertools
+import os
 import posixpath
 import re
+import stat
 import sys
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.csv as pa_csv
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import TaskContext, cloudpickle
 
@@ -46,8 +50,25 @@ RANGE_COUNTS = ("n_quotes", "n_if_outside", "first_if_outside", "n_if_inside", "
 # No row of Spark or Arrow can be counted on to hold more.
 LONGEST_PIECE = 1 << 30
 
-_ROWS_PER_BATCH, _BYTES_PER_BATCH = 2000, 1 << 22
-_ADDRESS = re.compile(r"([\w+.-]+:(?://[^/]*)?)(/.*)", re.DOTALL)
+_ROWS_PER_BATCH, _RECORDS_PER_BATCH, _BYTES_PER_BATCH = 2000, 20_000, 1 << 22
+_ADDRESS = re.compile(r"([\w+.-]+:(?://[^/]*)?)?(/.*)", re.DOTALL)
+
+# A local name may hold bytes that aren't UTF-8. In its address a private-use character stands for
+# each of them, and for each byte of such a character if the name really has one.
+_STAND_INS = {0xDC00 + byte: 0x10FE00 + byte for byte in range(128, 256)}
+_TO_NAME = {stand_in: escape for escape, stand_in in _STAND_INS.items()}
+_TO_ADDRESS = _STAND_INS | {
+    code: "".join(chr(0x10FE00 + byte) for byte in chr(code).encode()) for code in _TO_NAME
+}
+
+
+class Entry(NamedTuple):
+    """What lies at a path. Only a file has a size and a time."""
+
+    path: str
+    n_bytes: int | None = None
+    arrived_at: int | None = None
+    is_folder: bool = False
 
 
 class Files:
@@ -57,17 +78,29 @@ class Files:
         self._roots = {"file:": (LocalFileSystem(), ""), "file://": (LocalFileSystem(), "")}
         self._folders_made = set()
 
-    def info(self, address: str) -> FileInfo:
+    def entry(self, address: str) -> Entry:
         storage, location = self._locate(address)
-        return storage.get_file_info(location)
-
-    def entries(self, folder: str) -> Iterator[tuple[str, FileInfo]]:
-        storage, location = self._locate(folder)
-        found = storage.get_file_info(FileSelector(location, allow_not_found=True))
-        return ((f"{folder.rstrip('/')}/{info.base_name}", info) for info in found)
+        if isinstance(storage, LocalFileSystem):
+            return _local_entry(address, _local_name(location))
+        return _remote_entry(address, storage.get_file_info(location))
+
+    def entries(self, folder: str) -> Iterator[Entry]:
+        """What a folder holds. A local one is streamed, and its links to folders are left out."""
+        (storage, location), folder = self._locate(folder), folder.rstrip("/")
+        if not isinstance(storage, LocalFileSystem):
+            found = storage.get_file_info(FileSelector(location, allow_not_found=True))
+            yield from (_remote_entry(f"{folder}/{info.base_name}", info) for info in found)
+            return
+        with contextlib.suppress(FileNotFoundError), os.scandir(_local_name(location)) as items:
+            for item in items:
+                if not (item.is_symlink() and item.is_dir()):
+                    name = item.name.decode(errors="surrogateescape").translate(_TO_ADDRESS)
+                    yield _local_entry(f"{folder}/{name}", item.path)
 
     def open(self, address: str) -> pa.NativeFile:
         storage, location = self._locate(address)
+        if isinstance(storage, LocalFileSystem):
+            return pa.OSFile(_local_name(location))
         return storage.open_input_file(location)
 
     def create(self, address: str) -> pa.NativeFile:
@@ -84,7 +117,7 @@ class Files:
             storage.delete_file(location)
 
     def _locate(self, address: str) -> tuple[FileSystem, str]:
-        root, path = _ADDRESS.fullmatch(f"file:{address}" if address[0] == "/" else address).groups()
+        root, path = _ADDRESS.fullmatch(address).groups("file:")
         if root not in self._roots:
             storage, base = FileSystem.from_uri(re.sub("^s3a:", "s3:", root) + "/")
             self._roots[root] = storage, base.rstrip("/")
@@ -102,7 +135,7 @@ class Files:
 def describe(batches: Batches) -> Batches:
     """An ``ENTRY`` for each ``path``. Its size is null unless it is a file."""
     files = Files()
-    return _batched((_entry(path, files.info(path)) for (path,) in _rows(batches, "path")), ENTRY)
+    return _batched((files.entry(path)._asdict() for (path,) in _rows(batches, "path")), ENTRY)
 
 
 def walk(batches: Batches, skips: Callable[[str], bool], budget: int) -> Batches:
@@ -113,18 +146,18 @@ def walk(batches: Batches, skips: Callable[[str], bool], budget: int) -> Batches
     """
     files, open_folders = Files(), [path for (path,) in _rows(batches, "path")]
 
-    def entries() -> Iterator[dict]:
+    def entries() -> Iterator[Entry]:
         n_seen = 0
         while open_folders and n_seen < budget:
-            for path, info in files.entries(open_folders.pop()):
+            for entry in files.entries(open_folders.pop()):
                 n_seen += 1
-                if info.is_file:
-                    yield _entry(path, info)
-                elif info.type == FileType.Directory and not skips(path):
-                    open_folders.append(path)
-        yield from ({"path": path, "is_folder": True} for path in open_folders)
+                if entry.n_bytes is not None:
+                    yield entry
+                elif entry.is_folder and not skips(entry.path):
+                    open_folders.append(entry.path)
+        yield from (Entry(path, is_folder=True) for path in open_folders)
 
-    return _batched(entries(), ENTRY)
+    return _batched(map(Entry._asdict, entries()), ENTRY)
 
 
 def count_ranges(batches: Batches) -> Batches:
@@ -181,6 +214,30 @@ def read_pieces(batches: Batches) -> Batches:
             yield some.append_column("is_stale", pa.array(stale))
 
 
+def read_records(
+    batches: Batches, names: Sequence[str], header: bytes, keep: Sequence[str]
+) -> Batches:
+    """For pieces of files that this library wrote: ``keep``, ``record_no`` and the ``names``.
+
+    Small files are parsed together, so that each costs little more than opening it.
+    """
+    for batch in read_pieces(batches):
+        bodies = []
+        for path, text in _rows([batch], "path", "content"):
+            if text is None or not text.startswith(header) or not text.endswith(b"\n"):
+                raise ValueError(f"{path} is missing, has changed or has other columns")
+            bodies.append(text[len(header) :])
+        text = b"".join([header, *bodies])
+        starts, parities, _ = _line_starts(text)
+        starts, borders = starts[parities == 0] + 1, np.cumsum([len(header), *map(len, bodies)])
+        firsts = np.searchsorted(starts, borders)
+        pieces = np.repeat(np.arange(len(batch)), np.diff(firsts))
+        shifts = batch["first_record"].to_numpy() - (firsts[:-1] - firsts[0])
+        numbers = np.arange(len(pieces)) + shifts[pieces]
+        columns = [*batch.select(keep).take(pieces).columns, numbers, *_parse(text, names)]
+        yield from pa.table(columns, [*keep, "record_no", *names]).to_batches(_RECORDS_PER_BATCH)
+
+
 def write_named(batches: Batches, folder: str, drafts: str, written: pa.Schema) -> Batches:
     """Write each ``text`` to its ``file_name`` below ``folder``; without a name, to the one before.
 
@@ -255,7 +312,8 @@ def switch(batches: Batches, folder: str, drafts: str, header: str) -> Batches:
     """
     files = Files()
     for batch in batches:
-        for name, draft, n_bytes, is_own in _rows([batch], "file_name", "draft", "n_bytes", "is_own"):
+        steps = _rows([batch], "file_name", "draft", "n_bytes", "is_own")
+        for name, draft, n_bytes, is_own in steps:
             source, target = f"{drafts}/{draft or uuid.uuid4().hex}", f"{folder}/{name}"
             if is_own:
                 files.remove(target)
@@ -263,9 +321,9 @@ def switch(batches: Batches, folder: str, drafts: str, header: str) -> Batches:
                 with files.create(source) as output:
                     output.write(header.encode())
                 files.move(source, target)
-            elif files.info(source).is_file:
+            elif files.entry(source).n_bytes is not None:
                 files.move(source, target)
-            elif files.info(target).size != n_bytes:
+            elif files.entry(target).n_bytes != n_bytes:
                 raise FileNotFoundError(f"the draft of {target} is lost; publish the rows again")
         yield batch
 
@@ -280,20 +338,54 @@ def _batched(rows: Iterator[dict], schema: pa.Schema) -> Batches:
         yield pa.RecordBatch.from_pylist(some, schema)
 
 
-def _entry(path: str, info: FileInfo) -> dict:
-    about = {"n_bytes": info.size, "arrived_at": info.mtime} if info.is_file else {}
-    return {"path": path, "is_folder": info.type == FileType.Directory, **about}
+def _local_name(location: str) -> bytes:
+    return location.translate(_TO_NAME).encode(errors="surrogateescape")
+
+
+def _local_entry(address: str, name: bytes) -> Entry:
+    try:
+        status = os.stat(name)
+    except (FileNotFoundError, NotADirectoryError):
+        return Entry(address)
+    if stat.S_ISREG(status.st_mode):
+        return Entry(address, status.st_size, status.st_mtime_ns // 1000)
+    return Entry(address, is_folder=stat.S_ISDIR(status.st_mode))
+
+
+def _remote_entry(address: str, info: FileInfo) -> Entry:
+    if info.is_file:
+        return Entry(address, info.size, info.mtime_ns // 1000)
+    return Entry(address, is_folder=info.type == FileType.Directory)
 
 
 def _buffers(texts: pa.Array) -> tuple[np.ndarray, memoryview]:
     """Where each of some strings begins in their bytes, and these bytes, without a copy."""
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
-    return np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset), memoryview(data or b"")
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return bounds, memoryview(data or b"")
+
+
+def _parse(text: bytes, names: Sequence[str]) -> list[pa.ChunkedArray]:
+    """The columns of a well-formed CSV text with a header, as strings. Empty fields are null.
+
+    In a long text Arrow's parser overlooks delimiters that follow a NUL. So it is shown another
+    byte in its place, one that UTF-8 never uses.
+    """
+    as_bytes = dict.fromkeys(names, pa.binary())
+    columns = pa_csv.read_csv(
+        pa.py_buffer(text.replace(b"\0", b"\xff")),
+        pa_csv.ReadOptions(use_threads=False, block_size=len(text) + 1),
+        pa_csv.ParseOptions(newlines_in_values=True),
+        pa_csv.ConvertOptions(column_types=as_bytes, null_values=[""], strings_can_be_null=True),
+    ).columns
+    if b"\0" in text:
+        columns = [pc.replace_substring(column, b"\xff", b"\0") for column in columns]
+    return [column.cast(pa.string()) for column in columns]
 
 
 def _line_starts(text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
-    """Where in ``text[1:]`` lines begin that aren't blank, and the parity of the quotes before each.
+    """Where in ``text[1:]`` filled lines begin, and the parity of the quotes before each.
 
     The third result is the number of all quotes.
     """

@@ -1,10 +1,12 @@
 """The CSV dialect of all landed and published files: RFC 4180 in UTF-8, written with LF.
 
-Spark's own CSV reader repairs bad quoting without saying so. Files from outside are therefore
-checked and split with the patterns below. Their groups never give back what they matched, so
-matching takes linear time and constant stack however large a file is.
+Spark's own CSV reader repairs bad quoting without saying so, and loses a NUL before a quote. Files
+from outside are therefore checked and split with the patterns below. Their groups never give back
+what they matched, so matching takes linear time and constant stack however large a file is.
 """
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -27,6 +29,7 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+_NEEDS_QUOTES = ',"\n\r'
 _LINE_END = r"(?:\r?\n)"
 # A doubled quote reads as the end of one quoted stretch and the start of the next.
 _QUOTED = r'"[^"]*"'
@@ -98,15 +101,31 @@ def csv_value(cell: Column) -> Column:
     )
 
 
+def csv_record(columns: Sequence[str]) -> Column:
+    """The columns of these names as one record, without a line end. Null is an empty field.
+
+    Unlike ``to_csv`` this is compiled with the rest of its stage. A record is never a blank line.
+    """
+
+    def cell(name: str) -> Column:
+        text = F.coalesce(F.col(f"`{name.replace('`', '``')}`").cast("string"), F.lit(""))
+        is_special = functools.reduce(operator.or_, map(text.contains, _NEEDS_QUOTES))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(is_special, quoted).otherwise(text)
+
+    record = F.concat_ws(",", *map(cell, columns))
+    return record if len(columns) > 1 else F.when(record == "", '""').otherwise(record)
+
+
 def csv_line(columns: Sequence[str]) -> Column:
-    """The given columns as one record, with its line end."""
-    return F.concat(F.to_csv(F.struct(*columns), WRITE_OPTIONS), F.lit("\n"))
+    """``csv_record`` with its line end."""
+    return F.concat(csv_record(columns), F.lit("\n"))
 
 
 def header_line(columns: Sequence[str]) -> str:
     """The header record for the given column names, with its line end."""
 
     def cell(name: str) -> str:
-        return '"' + name.replace('"', '""') + '"' if set(name) & set('",\r\n') else name
+        return '"' + name.replace('"', '""') + '"' if set(name) & set(_NEEDS_QUOTES) else name
 
     return ",".join(map(cell, columns)) + "\n"

@@ -51,7 +51,7 @@ class SnapshotStore:
     def load(self, files: DataFrame) -> None:
         """Load the files that the ledger doesn't list yet, so a batch may be repeated or recut.
 
-        A load that had stopped is finished first. Files in a folder are opened only if they are new.
+        A load that had stopped is finished first. Only the new files of a folder are opened.
         """
         self._apply_incoming()
         batch_id = (self._incoming.last_batch() or 0) + 1

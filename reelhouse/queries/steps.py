@@ -203,5 +203,6 @@ def empty_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     reported = unreadable.limit(0)
     for _ in range(2):
         write_single_csv(unreadable.exceptAll(reported), path)
-        reported = reported.union(save(read_single_csv(spark, path, schemas.WIDE).drop("record_no")))
+        exported = read_single_csv(spark, path, schemas.WIDE).drop("record_no")
+        reported = reported.union(save(exported))
     return reported

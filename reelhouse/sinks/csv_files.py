@@ -16,7 +16,7 @@ from reelhouse.functions import csv_text
 from reelhouse.sinks.scratch import save
 from reelhouse.sinks.storage import Storage
 
-_PART_FILE = re.compile(r"part-(\d+)-.*-c(\d+)\.csv")
+_PART_FILE = re.compile(r"part-(\d+)-.*-c(\d+)\.txt")
 
 # Keeps a part small enough for one task to copy.
 _RECORDS_PER_PART = 500_000
@@ -58,7 +58,8 @@ def write_single_csv(
 
 def _write_parts(rows: DataFrame, storage: Storage, folder: str) -> list[str]:
     """Write with Spark's own writer, and return the files in the order of the rows."""
-    rows.write.options(**csv_text.WRITE_OPTIONS, maxRecordsPerFile=_RECORDS_PER_PART).csv(folder)
+    records = rows.select(csv_text.csv_record(rows.columns).alias("record"))
+    records.write.options(maxRecordsPerFile=_RECORDS_PER_PART, compression="none").text(folder)
     parts = filter(None, map(_PART_FILE.fullmatch, storage.names(folder)))
     return [f"{folder}/{part[0]}" for part in sorted(parts, key=lambda p: (int(p[1]), int(p[2])))]
 
@@ -97,8 +98,7 @@ def write_named_csv_files(
     """Publish one file per name below ``folder``, each in the place of any earlier one.
 
     Args:
-        files: The ``key`` and ``file_name`` of each file; one without records gets the header
-            alone. They are read twice, so they should be a scan or stored.
+        files: The ``key`` and ``file_name`` of each. One without records gets the header alone.
         records: The ``columns``, their file's ``key`` and a ``position`` that orders the file.
         columns: The header.
         folder: Created if need be.
@@ -106,21 +106,17 @@ def write_named_csv_files(
     Returns:
         The rows of ``files`` with their ``n_bytes`` and ``n_records``.
     """
-    headers = files.select(
-        *key,
-        F.lit(None).cast("bigint").alias("position"),
-        F.col("file_name").alias("opens"),
-        F.lit(csv_text.header_line(columns)).alias("text"),
-    )
+    headers = files.withColumn("text", F.lit(csv_text.header_line(columns)))
     lines = records.select(*key, "position", csv_text.csv_line(columns).alias("text"))
     ordered = (
-        headers.unionByName(lines, allowMissingColumns=True)
+        headers.withColumn("is_header", F.lit(True))
+        .unionByName(lines, allowMissingColumns=True)
         .repartition(*key)
-        .sortWithinPartitions(*key, F.asc_nulls_first("position"))
-        .select(F.col("opens").alias("file_name"), "text")
+        .sortWithinPartitions(F.xxhash64(*key), *key, F.asc_nulls_last("is_header"), "position")
     )
-    written = write_files(ordered, folder).withColumnRenamed("n_appended", "n_records")
-    return files.join(written, "file_name")
+    about = (F.when(F.col("is_header"), F.col(name)).alias(name) for name in files.columns)
+    written = write_files(ordered.select(*about, "text"), folder)
+    return written.withColumnRenamed("n_appended", "n_records")
 
 
 def write_files(texts: DataFrame, folder: str) -> DataFrame:

@@ -12,11 +12,11 @@ class Journal:
     def __init__(self, storage: Storage, folder: str):
         self._storage = storage
         self._folder = folder
-        self._known: dict | None = None
+        self._known = {}
 
     def last(self) -> dict:
         """The entry with the highest ``number``; empty if there is none."""
-        if self._known is None or self._storage.exists(self._path(self._known.get("number", 0) + 1)):
+        if not self._known or self._storage.exists(self._path(self._known["number"] + 1)):
             names = self._storage.names(self._folder)
             numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
             text = self._storage.read_text(self._path(max(numbers))) if numbers else "{}"

@@ -16,7 +16,7 @@ from reelhouse.sinks.storage import Storage
 from reelhouse.sources.files import describe_files, list_files, read_csv_files, spread
 
 # Keeps a file small enough for a reader that takes it whole.
-ROWS_PER_FILE = 500_000
+ROWS_PER_FILE = 250_000
 
 SWITCHING, PUBLISHED = "switching", "published"
 
@@ -89,7 +89,8 @@ class PublishedFolder:
     def prepare(self, rows: DataFrame) -> None:
         """Store ``rows`` as drafts and record them, in the place of any unfinished publication."""
         before = self.last()
-        file_list, drafts = (self._storage.new_path(self._records, k) for k in ("files-", "drafts-"))
+        file_list = self._storage.new_path(self._records, "files-")
+        drafts = self._storage.new_path(self._records, "drafts-")
         try:
             totals = self._write_drafts(rows, file_list, drafts)
         except BaseException:
@@ -169,7 +170,7 @@ class PublishedFolder:
             stored = self._list(posixpath.basename(file_list))
             return tuple(stored.agg(F.count("*"), F.sum("n_rows"), F.sum("n_bytes")).first())
 
-        totals = write(rows.select(csv_line(["*"]).alias("line")))
+        totals = write(rows.select(csv_line(rows.columns).alias("line")))
         return totals if totals[0] else write(self._spark.sql("SELECT string(NULL) AS line"))
 
     def _switch(self, look_for_earlier: bool) -> Publication:

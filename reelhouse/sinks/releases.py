@@ -71,7 +71,7 @@ class Releases:
         return self.folder().read()
 
     def publish(self, rows: DataFrame) -> Release:
-        """Put ``rows`` in force. After a stop they become the stopped release, and not a new one."""
+        """Put ``rows`` in force. After a stop they become the stopped release, not a new one."""
         self.start(rows)
         return self.finish()
 

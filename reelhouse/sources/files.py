@@ -15,13 +15,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelhouse import file_tasks
-from reelhouse.functions.csv_text import csv_cells, csv_records, csv_value, header_line
-from reelhouse.operators.rows import evaluate_once, union_all
+from reelhouse.functions.csv_text import header_line
+from reelhouse.operators.rows import union_all
 from reelhouse.sinks.scratch import save
 from reelhouse.sinks.storage import Storage
 
-# A piece of a file ends with the record that crosses a multiple of this size.
-PIECE_BYTES = 8 << 20
+# A piece of a file ends with the record that crosses a multiple of this size. A piece that
+# becomes one row in the JVM is kept smaller than one that is parsed where it is read.
+PIECE_BYTES, OWN_PIECE_BYTES = 8 << 20, 32 << 20
 
 # A task that has listed this many entries hands its remaining folders on.
 ENTRIES_PER_TASK = 20_000
@@ -81,7 +82,7 @@ def list_files(
 
 
 def spread(files: DataFrame, n_files: int, n_bytes: int = 0) -> DataFrame:
-    """Rows that stand for files, dealt evenly to as many tasks as opening and reading them needs."""
+    """Rows that stand for files, dealt evenly to as many tasks as these files need."""
     needed = math.ceil((n_bytes + n_files * _OPENING_BYTES) / _BYTES_PER_TASK)
     n_cores = files.sparkSession.sparkContext.defaultParallelism
     return files.repartition(max(needed, min(n_files, n_cores), 1))
@@ -100,42 +101,27 @@ def read_csv_pieces(files: DataFrame) -> DataFrame:
         null if it isn't UTF-8, can't be read, or is stale: the file is gone or has another size. A
         file is sound exactly if all of its pieces are.
     """
-    size = F.col("n_bytes")
-    n_ranges = F.greatest(F.ceil(size / PIECE_BYTES), F.lit(1))
-    totals = files.agg(F.count("*"), F.sum(n_ranges), F.sum(size)).first()
-    n_files, n_pieces, n_bytes = (total or 0 for total in totals)
-    whole = {"start": F.lit(0).cast("bigint"), "end": size, "first_record": F.lit(1).cast("bigint")}
-    pieces = files.where(n_ranges == 1).withColumns(whole)
-    if n_pieces > n_files:
-        starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(PIECE_BYTES)))
-        ranges = files.where(n_ranges > 1).withColumn("start", starts)
-        pieces = pieces.unionByName(save(_cut_at_records(spread(ranges, n_pieces, n_bytes))))
+    pieces = _pieces(files, PIECE_BYTES)
     layout = _extended(pieces, "content binary, is_stale boolean")
-    read = spread(pieces, n_pieces, n_bytes).mapInArrow(file_tasks.read_pieces, layout)
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    return read.withColumn("content", text).drop("start", "end")
+    read = pieces.mapInArrow(file_tasks.read_pieces, layout).drop("start", "end")
+    return read.withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
 
 
 def read_csv_files(files: DataFrame, schema: str | StructType, *keep: str) -> DataFrame:
-    """The records of files that this library wrote: ``keep``, ``record_no`` and the typed fields.
+    """The records of files that this library encoded: ``keep``, ``record_no`` and the typed fields.
 
+    Such files need no verdict, so whatever their size they are parsed by the task that reads them.
     Empty fields are null. A file that has gone or changed, or doesn't fit the schema, is an error.
     """
     layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def checked(value: Column, is_right: Column) -> Column:
-        fault = F.concat("path", F.lit(" is missing, has changed or has other columns"))
-        return F.when(is_right, value).otherwise(F.raise_error(fault))
-
-    content = checked(F.col("content"), F.col("content").startswith(header_line(layout.names)))
-    numbered = F.posexplode_outer(csv_records(content)).alias("place", "record")
-    records = read_csv_pieces(files).select("*", numbered).drop("content").where("place > 0")
-    cells = checked(F.col("cells"), F.size("cells") == len(layout))
-    return evaluate_once(records, cells=csv_cells(F.col("record"))).select(
-        *keep,
-        (F.col("first_record") + F.col("place") - 1).alias("record_no"),
-        *(csv_value(F.get(cells, i)).cast(f.dataType).alias(f.name) for i, f in enumerate(layout)),
-    )
+    header = header_line(layout.names).encode()
+    task = functools.partial(file_tasks.read_records, names=layout.names, header=header, keep=keep)
+    texts = _extended(files.select(*keep), "record_no bigint")
+    for place in range(len(layout)):
+        texts.add(f"_{place}", "string")
+    typed = (F.col(f"_{i}").cast(f.dataType).alias(f.name) for i, f in enumerate(layout))
+    pieces = _pieces(files.select(*dict.fromkeys(["path", "n_bytes", *keep])), OWN_PIECE_BYTES)
+    return pieces.mapInArrow(task, texts).select(*keep, "record_no", *typed)
 
 
 def read_single_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -144,13 +130,28 @@ def read_single_csv(spark: SparkSession, path: str, schema: str | StructType) ->
     return read_csv_files(path_table(spark, path).withColumn("n_bytes", size), schema)
 
 
+def _pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Files as pieces from ``start`` to ``end``, each with its ``first_record``, dealt to tasks."""
+    size = F.col("n_bytes")
+    n_ranges = F.greatest(F.ceil(size / piece_bytes), F.lit(1))
+    totals = files.agg(F.count("*"), F.sum(n_ranges), F.sum(size)).first()
+    n_files, n_pieces, n_bytes = (total or 0 for total in totals)
+    whole = {"start": F.lit(0).cast("bigint"), "end": size, "first_record": F.lit(1).cast("bigint")}
+    pieces = files.where(n_ranges == 1).withColumns(whole)
+    if n_pieces > n_files:
+        starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(piece_bytes)))
+        ranges = files.where(n_ranges > 1).withColumn("start", starts)
+        ranges = ranges.withColumn("end", F.least(F.col("start") + piece_bytes, size))
+        pieces = pieces.unionByName(save(_cut_at_records(spread(ranges, n_pieces, n_bytes))))
+    return spread(pieces, n_pieces, n_bytes)
+
+
 def _cut_at_records(ranges: DataFrame) -> DataFrame:
     """Move each range's ``start`` to the first record in it, and drop the ranges without one.
 
     A line break ends a record only outside quotes, which the count of all earlier quotes tells. The
     windows here see one small row for each range.
     """
-    ranges = ranges.withColumn("end", F.least(F.col("start") + PIECE_BYTES, "n_bytes"))
     counts = ", ".join(f"{name} bigint" for name in file_tasks.RANGE_COUNTS)
     counted = ranges.mapInArrow(file_tasks.count_ranges, _extended(ranges, counts))
     in_file = Window.partitionBy("path").orderBy("start")

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import random
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from reelhouse.sinks import csv_files
 from reelhouse.sinks.publication import publish_csv_folder
 from reelhouse.sources import files
 from tests.comparing import rows_of
-from tests.tables import HEADER, csv_content, record
+from tests.tables import HEADER, csv_content, read_csv_file, record
 from tests.test_publishing import plain_records, write_files
 
 AWKWARD_NAMES = [
@@ -55,6 +56,15 @@ def test_files_of_any_name_are_listed(spark, tmp_path):
     assert files.list_files(spark, f"{tmp_path}/absent").isEmpty()
 
 
+def test_names_that_are_no_text_are_read_and_links_lead_into_no_loop(spark, tmp_path):
+    names = [b"caf\xe9/\xff.csv", "caf\U0010fee9/\U0010feff.csv".encode()]
+    folder = write_files(tmp_path, {os.fsdecode(name): str(n) for n, name in enumerate(names)})
+    (tmp_path / "loop").symlink_to(tmp_path)
+    (tmp_path / "dangling").symlink_to(tmp_path / "absent")
+    read = files.read_csv_pieces(files.list_files(spark, folder))
+    assert rows_of(read.select("content")) == [("0",), ("1",)]
+
+
 def test_a_large_tree_is_shared_among_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "ENTRIES_PER_TASK", 3)
     names = [f"{a}/{b}/{c}" for a in "abcde" for b in "xy" for c in "12"]
@@ -81,7 +91,8 @@ def test_a_relative_path_may_hold_a_colon(spark):
 
 def random_content(rng: random.Random) -> str:
     """A landing file full of quotes and line breaks, damaged in about every other case."""
-    titles = ["".join(rng.choices('ab",\n\ré', k=rng.randrange(40))) for _ in range(rng.randrange(9))]
+    lengths = rng.choices(range(40), k=rng.randrange(9))
+    titles = ["".join(rng.choices('ab",\n\ré', k=length)) for length in lengths]
     dialect = {"lineterminator": "\r\n", "quoting": rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])}
     text = csv_content([record(str(n), title) for n, title in enumerate(titles)], **dialect)
     text = "\n" * rng.choice([0, 0, 70]) + text + "\n" * rng.choice([0, 0, 90])
@@ -91,12 +102,13 @@ def random_content(rng: random.Random) -> str:
 
 
 @pytest.mark.parametrize("piece_bytes", [5, 64])
-def test_a_file_read_in_pieces_gives_what_the_whole_gives(spark, tmp_path, monkeypatch, piece_bytes):
+def test_pieces_give_what_the_whole_file_gives(spark, tmp_path, monkeypatch, piece_bytes):
     monkeypatch.setattr(files, "PIECE_BYTES", piece_bytes)
     rng = random.Random(piece_bytes)
     contents = {str(n): random_content(rng) for n in range(150)} | {"blank": "\n" * 200, "zero": ""}
     folder = write_files(tmp_path, contents)
-    table = pa.table({"path": [f"file:{folder}/{n}" for n in contents], "content": contents.values()})
+    paths = [f"file:{folder}/{name}" for name in contents]
+    table = pa.table({"path": paths, "content": contents.values()})
     whole = with_verdict(spark.createDataFrame(table))
 
     scanned = staging.scan_files(spark, whole.select("path"))
@@ -124,7 +136,7 @@ def test_a_large_file_is_staged_by_name_whole_or_not_at_all(spark, tmp_path, mon
 @pytest.mark.parametrize("is_large", [False, True])
 def test_awkward_titles_come_back_at_every_size(spark, tmp_path, monkeypatch, is_large):
     if is_large:
-        monkeypatch.setattr(files, "PIECE_BYTES", 16)
+        monkeypatch.setattr(files, "OWN_PIECE_BYTES", 16)
         monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 0)
     expected = list(enumerate(AWKWARD_TITLES, 1))
     rows = spark.createDataFrame(expected, "n bigint, title string").select("title", "n")
@@ -135,6 +147,16 @@ def test_awkward_titles_come_back_at_every_size(spark, tmp_path, monkeypatch, is
     assert sorted(folder.select("n", "title").collect()) == expected
 
 
+def test_a_long_export_full_of_nul_and_quotes_comes_back(spark, tmp_path):
+    rng, weights = random.Random(0), [20, 20, 1, 1, 1, 1, 1]
+    titles = ["".join(rng.choices('aé,"\n\r\0', weights, k=40)) for _ in range(60_000)]
+    rows = spark.createDataFrame(pa.table({"n": range(len(titles)), "title": titles}))
+    csv_files.write_single_csv(rows, f"{tmp_path}/out.csv", ["n"])
+    read = files.read_single_csv(spark, f"{tmp_path}/out.csv", rows.schema).toArrow()
+    assert read.sort_by("record_no")["title"].to_pylist() == titles
+    assert [title for _, title in read_csv_file(tmp_path / "out.csv")[1:]] == titles
+
+
 def test_a_file_that_changes_after_it_was_listed_is_stale(spark, tmp_path):
     folder = write_files(tmp_path, dict.fromkeys(["same", "grown", "gone"], "id\n1\n"))
     listed = files.list_files(spark, folder)
@@ -151,11 +173,11 @@ def test_remote_addresses_are_taken_literally(monkeypatch):
 
     class Remote:
         from_uri = staticmethod(lambda uri: asked.append(uri) or (Remote, "bucket/"))
-        get_file_info = staticmethod(lambda location: location)
+        open_input_file = staticmethod(lambda location: location)
 
     monkeypatch.setattr(file_tasks, "FileSystem", Remote)
     reachable = file_tasks.Files()
-    assert [reachable.info(f"s3a://bucket/{key}") for key in ("a b%20#?.csv", "c")] == [
+    assert [reachable.open(f"s3a://bucket/{key}") for key in ("a b%20#?.csv", "c")] == [
         "bucket/a b%20#?.csv",
         "bucket/c",
     ]

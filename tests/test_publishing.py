@@ -157,7 +157,7 @@ def test_a_large_export_is_read_back_by_several_tasks(spark, awkward_dir, tmp_pa
     path = f"{tmp_path}/catalog.csv"
     exports.export_catalog(read_table(spark, awkward_dir, "landing_videos"), path)
     in_one_task = file_source.read_single_csv(spark, path, schemas.LANDING)
-    monkeypatch.setattr(file_source, "PIECE_BYTES", 300)
+    monkeypatch.setattr(file_source, "OWN_PIECE_BYTES", 300)
     by_parts = file_source.read_single_csv(spark, path, schemas.LANDING)
     assert by_parts.select(F.spark_partition_id()).distinct().count() > 1
     assert by_parts.dtypes == in_one_task.dtypes

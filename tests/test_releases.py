@@ -39,7 +39,7 @@ def stop_at_record(patch: pytest.MonkeyPatch, number: int) -> None:
 def test_the_record_lists_every_file_and_the_driver_moves_none(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(publication, "ROWS_PER_FILE", 4)
     publish, moved = Storage.publish, []
-    monkeypatch.setattr(Storage, "publish", lambda *given: moved.append(given[2]) or publish(*given))
+    monkeypatch.setattr(Storage, "publish", lambda *args: moved.append(args[2]) or publish(*args))
     record = PublishedFolder(spark, str(tmp_path)).publish(spark.range(0, 30, 1, 3))
     on_disk = {f"file:{path}": path.stat().st_size for path in tmp_path.glob("*.csv")}
     assert (record.n_files, record.n_rows, record.n_bytes) == (9, 30, sum(on_disk.values()))
@@ -111,7 +111,7 @@ def test_a_retried_task_publishes_its_rows_once(spark, tmp_path, monkeypatch, co
 
 
 @pytest.mark.parametrize("stop_at", [2, 3, 4, 5])
-def test_a_stop_at_any_step_leaves_one_whole_release(spark, tmp_path, monkeypatch, restart, stop_at):
+def test_any_stop_leaves_one_whole_release(spark, tmp_path, monkeypatch, restart, stop_at):
     new = spark.range(10, 14, 1, 2)
     Releases(spark, str(tmp_path)).publish(spark.range(0, 3, 1, 1))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -92,7 +92,7 @@ def test_named_files(spark, tmp_path):
         "sub/long.csv": long,
     }
     assert sorted(os.listdir(tmp_path)) == ["empty.csv", "foreign.txt", "sub"]
-    assert dict(written.collect()) == {"empty.csv": 3, "sub/long.csv": len(long)}
+    assert rows_of(written) == [("empty.csv", 3, 0), ("sub/long.csv", len(long), 25_000)]
 
 
 def test_table_survives_a_failed_write(spark, tmp_path):
