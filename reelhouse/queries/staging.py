@@ -52,7 +52,7 @@ def staged_republish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Release the earlier dates, start on the latest, finish that and roll back, reading each time."""
+    """Release the earlier dates, start and finish the latest, and roll back, reading each time."""
     landed, target = read_table(spark, data_dir, "landing_videos"), work_folder(spark, "releases")
     is_latest, seen = F.col("snapshot_date") == latest_date(landed), []
     acts = [
@@ -136,6 +136,15 @@ def landing_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.withColumn("n_staged", F.when(F.col("is_current"), F.nvl("n_staged", F.lit(0))))
 
 
+def stage_fallback_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the history, rerun the latest date without rows, and stage what is current then."""
+    landed, folder = read_table(spark, data_dir, "landing_videos"), work_folder(spark, "landing")
+    dates = distinct_dates(landed)
+    landing.land_days(landed, folder, dates)
+    landing.land_days(landed.limit(0), folder, dates[-1:])
+    return staging.stage_current(spark, folder, work_folder(spark, "stage")).rows
+
+
 def landing_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the files, and scan the latest date's by the paths that the ledger has for them."""
     folder = work_folder(spark, "landing")
