@@ -9,8 +9,8 @@ One index of a whole corpus fits no task, so the corpus is dealt out by content:
    matches. A group holds variants of one passage, which is what makes the transform's runs long.
 3. The marks are merged into maximal spans and cut out.
 
-A crowded anchor gets several indexes, so that none outgrows a task. Each marks the repeats among its
-own fragments and passes on only the first occurrences. These are dealt out by their windows and
+A crowded anchor gets several indexes, so that none outgrows a task. Each marks the repeats among
+its own fragments and passes on only the first occurrences. These are dealt out by their windows and
 indexed once more, which finds the repeats between the indexes.
 """
 
@@ -129,7 +129,7 @@ def _recut(source: DataFrame, cut: Callable[[Texts], Fragments]) -> DataFrame:
 
 
 def _mark(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The excerpts of whole groups that the index finds to repeat an earlier document, without text.
+    """The excerpts of whole groups that the index finds in an earlier document, without text.
 
     Of a group that ``is_partial`` the remaining windows are returned too, with their text.
     """

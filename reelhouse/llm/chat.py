@@ -200,7 +200,8 @@ def read_back(turns: DataFrame) -> DataFrame:
     described = _describe(format_conversations(short))
     if long.isEmpty():
         return described
-    return described.union(_describe(format_conversations(lookup(turns, long, ["conv_id"], "semi"))))
+    in_segments = format_conversations(lookup(turns, long, ["conv_id"], "semi"))
+    return described.union(_describe(in_segments))
 
 
 def _describe(segments: DataFrame) -> DataFrame:

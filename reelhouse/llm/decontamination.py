@@ -106,7 +106,7 @@ def _search_all(
     blocks = side_input(_blocks(benchmark, window_words, block_bytes))
 
     def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = (column[cut] for column in columns for cut in arrays.text_cuts(column, _SCAN_BYTES))
+        pieces = (texts[cut] for texts in columns for cut in arrays.text_cuts(texts, _SCAN_BYTES))
         while scans := [_Scan(piece) for piece in itertools.islice(pieces, _SCANS_HELD)]:
             for block in map(_unpacked, blocks(1)):
                 for scan in scans:

@@ -60,7 +60,8 @@ class _Hyperplanes:
     def signs(self, units: np.ndarray) -> np.ndarray:
         if (width := units.shape[1]) not in self._by_width:
             shape = max(self.tables.n_tables * self.tables.n_bits, _SKETCH_BITS), width
-            self._by_width[width] = np.random.default_rng([self._seed, width]).standard_normal(shape)
+            random = np.random.default_rng([self._seed, width])
+            self._by_width[width] = random.standard_normal(shape)
         return units @ self._by_width[width].T >= 0
 
 

@@ -80,7 +80,7 @@ def side_input(rows: DataFrame) -> Callable[[int], Iterator[pa.RecordBatch]]:
 
     def stream(batch_rows: int) -> Iterator[pa.RecordBatch]:
         files = Files()
-        for path in sorted(path for path, _ in files.entries(address) if path.endswith(".parquet")):
+        for path in sorted(e.path for e in files.entries(address) if e.path.endswith(".parquet")):
             with files.open(path) as file:
                 yield from pq.ParquetFile(file).iter_batches(batch_rows, use_threads=False)
 

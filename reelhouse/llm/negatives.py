@@ -167,7 +167,7 @@ def _vectors(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Vectors]]:
     for same, values in _by_width(batch["vector"]):
         packed = arrays.flatten(batch["summary"].take(same)).data.view(np.float32)
         ids, labels = (batch[name].to_numpy()[same] for name in ("vec_id", "label"))
-        yield same, Vectors(ids, labels, values, packed.reshape(len(same), len(packed) // len(same)))
+        yield same, Vectors(ids, labels, values, packed.reshape(len(same), -1))
 
 
 def _padded_bands(anchors: pa.RecordBatch) -> list[np.ndarray]:

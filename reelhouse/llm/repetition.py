@@ -4,8 +4,8 @@ The rules are the repetition filters of Rae et al., "Scaling Language Models" (2
 a text that lie in duplicated word n-grams of several lengths, and in duplicated lines.
 
 One prefix sum over a piece of texts gives the rolling hash of any run of words. Equal hashes are
-found by sorting and confirmed word for word, so the counts are exact. An n-gram can only recur where
-its shorter beginning does, so each length looks at what the one before left. Nothing is shuffled.
+found by sorting and confirmed word for word, so the counts are exact. An n-gram can only recur
+where its beginning does, so each length looks at what the one before left. Nothing is shuffled.
 """
 
 import functools
@@ -64,7 +64,7 @@ def repetition_measures(text: Column | str, lengths: Sequence[int]) -> Column:
     """A struct of counts over a whole text, in which ASCII white space separates words.
 
     It has ``n_words``, their ``word_chars`` and ``n_symbols``; ``n_lines`` with a word, the
-    ``n_dup_lines`` that equal an earlier one and their ``dup_line_chars``; and for each length n the
+    ``n_dup_lines`` that equal an earlier one and their ``dup_line_chars``; and for each n the
     ``dup_<n>gram_words`` and ``dup_<n>gram_chars`` within n-grams that the text has more than
     once, the first occurrence included.
     """

@@ -122,7 +122,8 @@ class BandSearch:
 
         near = (scores >= widest[0][these]) & (scores <= widest[1][these])
         these, those, scores = these[near], those[near], scores[near, None]
-        hits, bands = np.nonzero((scores >= self._floors[these]) & (scores <= self._ceilings[these]))
+        fits = (scores >= self._floors[these]) & (scores <= self._ceilings[these])
+        hits, bands = np.nonzero(fits)
         slots = these[hits] * self._floors.shape[1] + bands
         self._keep_best(np.stack([slots, rows.ids[those[hits]], scores[hits, 0]]))
 

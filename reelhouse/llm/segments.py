@@ -33,8 +33,8 @@ def distinct_segments(
     Every window that documents with different ids have in common lies in one of the two. If the
     texts are pieces of documents, they have a ``start`` and a ``key`` of their own.
     """
-    listed = shared_anchors(texts.select(F.col(key).alias("doc_id"), "text"), winnowing)
-    listed = listed.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list("anchor").alias("shared"))
+    shared = shared_anchors(texts.select(F.col(key).alias("doc_id"), "text"), winnowing)
+    listed = shared.toDF(key, "anchor").groupBy(key).agg(F.collect_list("anchor").alias("shared"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in arrays.pieces(batches, "text", MERGE_BYTES):

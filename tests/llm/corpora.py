@@ -99,6 +99,7 @@ def assert_matches_statement(
     with duckdb.connect() as connection:
         connection.read_parquet(table_path(data_dir, table)).create_view(table)
         actual, expected = rows.toArrow(), connection.sql(sql).to_arrow_table()
-    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     as_bag = lambda result: bag(list(row.values()) for row in result.to_pylist())
     assert len(actual) and as_bag(actual) == as_bag(expected)

@@ -19,7 +19,8 @@ import corpus_pipeline
 from reelhouse.llm import chat, frames, negatives, queries
 from reelhouse.queries import staging
 
-settings = {"spark.ui.enabled": False, "spark.sql.shuffle.partitions": 2, "spark.checkpoint.dir": shared}
+settings = {"spark.ui.enabled": False, "spark.sql.shuffle.partitions": 2}
+settings["spark.checkpoint.dir"] = shared
 spark = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
 frames.SHIPPED_BYTES = 0
 jobs = [
@@ -31,7 +32,8 @@ jobs = [
     lambda *place: chat.read_back(
         frames.read(*place, "conversations").withColumn("parts", chat.text_parts("text"))),
 ]
-print(spark.range(1).select(F.udf(lambda: bool(find_spec("corpus_pipeline")), "boolean")()).first()[0])
+is_importable = F.udf(lambda: bool(find_spec("reelhouse")), "boolean")
+print(spark.range(1).select(is_importable()).first()[0])
 with ThreadPoolExecutor(6) as pool:
     print(*pool.map(lambda job: len(job(spark, data_dir).collect()), jobs))
 """

@@ -49,7 +49,8 @@ def expected_example(doc_id, text, unit, percent):
 @pytest.mark.parametrize("unit, percent", [("token", 50), ("token", 100), ("character", 100)])
 def test_examples_equal_brute_force_and_restore_their_text(spark, unit, percent):
     rng = random.Random(percent)
-    texts = ["".join(rng.choices("ab é😱\n\t\x0b\xa0\0<PM>", k=rng.randrange(30))) for _ in range(300)]
+    letters = "ab é😱\n\t\x0b\xa0\0<PM>"
+    texts = ["".join(rng.choices(letters, k=rng.randrange(30))) for _ in range(300)]
     texts += [None, "", " ", "one", " a  b ", "a <S> b", "x" * 200_000, " " * 70_000 + "é"]
     texts += [prose(rng, 90_000), ("y" * 900 + " ") * 200]
     docs = [*enumerate(texts, -5), (None, "no id"), (7, texts[12]), (7, "the same id")]
