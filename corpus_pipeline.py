@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm import credentials, decontamination, mixing, quality, simhash
 from reelhouse.llm.frames import read, store
 from reelhouse.llm.queries import SOURCE_WEIGHTS
+from reelhouse.sinks.scratch import discard
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, each written as Parquet and read again."""
+    """Apply all stages to the folder's ``documents``, each written as Parquet and read again.
+
+    A stage's files are freed once the next stage has been written.
+    """
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        before, docs = docs, store(stage(spark, docs, sf_dir))
+        if number:
+            discard(before)
     return docs
