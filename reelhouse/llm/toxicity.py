@@ -58,12 +58,16 @@ class ToxicityModel(NamedTuple):
 
 
 class _Minibatch(NamedTuple):
-    """Texts as sparse bags: each has ``sizes`` entries, of a place in ``used`` and a share."""
+    """Texts as sparse bags: each has ``sizes`` entries, of a place in ``used`` and a count.
+
+    ``shares`` is what one n-gram weighs in the mean of each text.
+    """
 
     used: np.ndarray
     places: np.ndarray
-    shares: np.ndarray
+    counts: np.ndarray
     sizes: np.ndarray
+    shares: np.ndarray
     labels: np.ndarray
 
 
@@ -135,9 +139,10 @@ def fit(sample: training.Sample, seed: int = 0) -> ToxicityModel:
     for step in range(_N_STEPS if batches else 0):
         batch, direction = batches[step % len(batches)], np.diff(output)[:, 0]
         used, scales = vectors.take(batch.used, axis=0), freedom[batch.used]
-        margins = _sums(batch.shares * (used @ direction * scales).take(batch.places), batch.sizes)
+        terms = batch.counts * (used @ direction * scales).take(batch.places)
+        margins = batch.shares * _sums(terms, batch.sizes)
         errors = (training.sigmoid(margins + np.diff(bias)) - batch.labels) / len(batch.labels)
-        weights = batch.shares * np.repeat(errors, batch.sizes)
+        weights = batch.counts * np.repeat(errors * batch.shares, batch.sizes)
         pulls = scales * np.bincount(batch.places, weights, len(used)).astype(np.float32)
         of_vectors.step(batch.used, np.outer(pulls, direction) + decay * used)
         signs = np.array([-1, 1])
@@ -175,7 +180,7 @@ def bucket_of(grams: np.ndarray) -> np.ndarray:
 
 
 def _bags(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The text, bucket and count of each distinct n-gram of each text, in portions of whole texts."""
+    """The text, bucket and count of each distinct n-gram of each text, some texts at a time."""
     for cut in arrays.text_cuts(column):
         rows = np.arange(cut.start, cut.stop) << _BUCKET_BITS
         keys = [np.repeat(rows, sizes) | buckets for buckets, sizes in _grams(column[cut])]
@@ -195,10 +200,12 @@ def _minibatches(
         rows, found, counts = map(np.concatenate, zip(*_bags(sample.texts.take(chosen))))
         found, is_used = numbers[found], np.zeros(len(buckets), bool)
         is_used[found] = True
-        places = (np.cumsum(is_used, dtype=np.int32) - 1)[found]
-        shares = _GAIN * counts / (np.bincount(rows, counts) + _EXTRA_GRAMS)[rows]
+        used = np.flatnonzero(is_used).astype(np.int32)
+        places = (np.cumsum(is_used) - 1).astype(np.min_scalar_type(len(used)))[found]
+        shares = _GAIN / (np.bincount(rows, counts, len(chosen)) + _EXTRA_GRAMS)
+        counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
         sizes, labels = np.bincount(rows, minlength=len(chosen)), sample.labels[chosen]
-        yield _Minibatch(np.flatnonzero(is_used), places, shares.astype(np.float32), sizes, labels)
+        yield _Minibatch(used, places, counts, sizes, shares, labels)
 
 
 def _counted_words(column: pa.Array) -> pa.Array:
