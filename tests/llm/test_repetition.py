@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import queries, repetition, statements
 from reelhouse.llm.frames import read
-from tests.llm.corpora import assert_matches_statement, bag, documents, prose, repetitive_corpus
+from tests.llm.corpora import assert_matches_statement, bag, documents, repetitive_corpus
 
 
 def words_of(text):
