@@ -5,13 +5,14 @@ a text that lie in duplicated word n-grams of several lengths, and in duplicated
 
 One prefix sum over a piece of texts gives the rolling hash of any run of words. Equal hashes are
 found by sorting and confirmed word for word, so the counts are exact. An n-gram can only recur
-where its beginning does, so each length looks at what the one before left. Nothing is shuffled.
+where its beginning does, so each length looks at what the one before left. A long text is scanned
+and sorted in blocks, whose distinct n-grams then meet by ranges of hashes. Nothing is shuffled.
 """
 
 import functools
 import itertools
 import operator
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,12 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import arrays
-from reelhouse.llm.arrays import Texts, Words
+from reelhouse.llm.arrays import Texts
 
 # Characters that are typical of markup and rare in prose.
 SYMBOLS = "#*$%&|<>"
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
+_CONTINUES_CHARACTER = ~arrays.starts_character(np.arange(256, dtype=np.uint8))
+_IN_LINE = np.arange(256) != ord("\n")
+
+# This many bytes are scanned, and this many words hashed or sorted, at a time.
+_BLOCK = 1 << 18
+
 _BASE = 0x9E3779B97F4A7C15
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "dup_line_chars")
 
@@ -86,8 +93,9 @@ def judge_repetition(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     Null and empty texts have no words and fail the base rule. A share that ties with its limit
     passes. Every row is judged alone, whether its ``doc_id`` is null or repeated, and an empty
-    table gives an empty result. A very long text is measured whole, because a repeat may lie at
-    any distance; its task needs about twenty times its size in memory.
+    table gives an empty result. A very long text is worked through in blocks, and its repeats are
+    found at any distance. Its task keeps a few numbers for each word and line, which for prose
+    comes to about five times its size.
     """
     measures = repetition_measures("text", rules.lengths).alias("measures")
     return _with_verdict(docs.select("doc_id", measures).select("doc_id", "measures.*"), rules)
@@ -119,64 +127,121 @@ def _with_verdict(measured: DataFrame, rules: Rules) -> DataFrame:
 
 def _measure(column: pa.Array, lengths: Sequence[int]) -> pa.Array:
     texts = arrays.flatten(column)
-    words = arrays.find_words(texts)
-    continuations = np.flatnonzero(~arrays.starts_character(texts.data))
-    chars = words.ends - words.starts
-    chars -= np.bincount(arrays.row_of(continuations, words.starts), minlength=len(chars))
-    chars_before = arrays.bounds_of(chars)
+    starts, ends = _runs(texts, arrays.NOT_SPACE)
+    bounds = np.searchsorted(starts, texts.bounds.astype(np.int32))
+    numbers, chars_before = _numbered(texts.data, starts, ends), _chars_before(texts, starts, ends)
     measures = {
-        "n_words": np.diff(words.bounds),
-        "word_chars": np.diff(chars_before[words.bounds]),
-        "n_symbols": np.diff(np.searchsorted(np.flatnonzero(_IS_SYMBOL[texts.data]), texts.bounds)),
-        **_line_measures(texts, words, chars_before),
+        "n_words": np.diff(bounds),
+        "word_chars": np.diff(chars_before[bounds]),
+        "n_symbols": np.diff(_count_before(texts.data, _IS_SYMBOL, texts.bounds)),
+        **_line_measures(texts, starts, chars_before),
     }
-    numbers = _numbered(texts.data, words.starts, words.ends)
-    for length, starts in duplicated_ngrams(numbers, words.bounds, lengths):
-        fresh = np.minimum(np.diff(starts, append=len(numbers)), length)
-        inside = arrays.ranges(starts, fresh)[1]
-        by_text = np.searchsorted(inside, words.bounds)
-        measures[f"dup_{length}gram_words"] = np.diff(by_text)
-        measures[f"dup_{length}gram_chars"] = np.diff(arrays.bounds_of(chars[inside])[by_text])
-    return arrays.struct(**measures)
-
-
-def _numbered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A number for each of some disjoint byte ranges, the same only where their bytes are."""
-    with_gaps = Texts(data, np.append(np.column_stack([starts, ends]), len(data)))
-    strings = arrays.to_binary(with_gaps).take(np.arange(0, 2 * len(starts), 2))
-    return strings.dictionary_encode().indices.to_numpy()
-
-
-def _line_measures(texts: Texts, words: Words, chars_before: np.ndarray) -> dict[str, np.ndarray]:
-    lines = arrays.marked_runs(texts.data != ord("\n"), texts.bounds)
-    before, through = (chars_before[np.searchsorted(words.starts, end)] for end in lines[:2])
+    del starts, ends
+    for length, found in duplicated_ngrams(numbers, bounds, lengths):
+        lows, highs = _merged(found, length)
+        chars = chars_before[highs] - chars_before[lows]
+        measures[f"dup_{length}gram_words"] = _totals(highs - lows, lows, bounds)
+        measures[f"dup_{length}gram_chars"] = _totals(chars, lows, bounds)
+    return arrays.struct(**{name: counts.astype(np.int64) for name, counts in measures.items()})
+
+
+def _line_measures(
+    texts: Texts, word_starts: np.ndarray, chars_before: np.ndarray
+) -> dict[str, np.ndarray]:
+    starts, ends = _runs(texts, _IN_LINE)
+    before, through = (chars_before[np.searchsorted(word_starts, end)] for end in (starts, ends))
     has_word = through > before
-    starts, ends, chars = lines.starts[has_word], lines.ends[has_word], (through - before)[has_word]
+    starts, ends, chars = starts[has_word], ends[has_word], (through - before)[has_word]
+    # No other line can equal one that fills over half of the piece, so its bytes aren't copied.
+    ends = np.where(ends - starts > len(texts.data) // 2, starts, ends)
     keys = arrays.row_of(starts, texts.bounds) << 32 | _numbered(texts.data, starts, ends)
     is_repeat = np.ones(len(keys), bool)
     is_repeat[np.unique(keys, return_index=True)[1]] = False
-    by_text = np.searchsorted(starts, texts.bounds)
     return {
-        "n_lines": np.diff(by_text),
-        "n_dup_lines": np.diff(arrays.bounds_of(is_repeat)[by_text]),
-        "dup_line_chars": np.diff(arrays.bounds_of(chars * is_repeat)[by_text]),
+        "n_lines": np.diff(np.searchsorted(starts, texts.bounds)),
+        "n_dup_lines": _totals(is_repeat, starts, texts.bounds),
+        "dup_line_chars": _totals(chars * is_repeat, starts, texts.bounds),
     }
 
 
+def _blocks(size: int) -> list[tuple[int, int]]:
+    """Where the blocks of so many items begin and end. No items are one empty block."""
+    return [(low, min(low + _BLOCK, size)) for low in range(0, size or 1, _BLOCK)]
+
+
+def _runs(texts: Texts, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends that ``find_words`` gives, in 32 bits and found block by block."""
+    starts, ends = [], []
+    for low, high in _blocks(len(texts.data)):
+        # One more byte on each side tells whether a run goes on there.
+        origin = max(low - 1, 0)
+        data = texts.data[origin : high + 1]
+        runs = arrays.marked_runs(letters.take(data), np.clip(texts.bounds - origin, 0, len(data)))
+        for found, edges, first in ((starts, runs.starts, low), (ends, runs.ends, low + 1)):
+            edges = (edges + origin).astype(np.int32)
+            found.append(edges[(edges >= first) & (edges < first + high - low)])
+    return np.concatenate(starts), np.concatenate(ends)
+
+
+def _count_before(data: np.ndarray, counted: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """How many of the bytes that the table ``counted`` marks precede each ascending position."""
+    counts, total = np.zeros(len(positions), np.int32), 0
+    for low, high in _blocks(len(data)):
+        here = slice(*np.searchsorted(positions, np.array([low, high], np.int32), "right"))
+        marked = np.flatnonzero(counted.take(data[low:high]))
+        counts[here] = total + np.searchsorted(marked, positions[here] - low)
+        total += len(marked)
+    return counts
+
+
+def _chars_before(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The code points in all words before each word, and at last those in all of them."""
+    before = np.zeros(len(starts) + 1, np.int32)
+    np.cumsum(ends - starts, dtype=np.int32, out=before[1:])
+    before[1:] -= _count_before(texts.data, _CONTINUES_CHARACTER, ends)
+    return before
+
+
+def _numbered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A number for each of some disjoint byte ranges, the same only where their bytes are."""
+
+    def strings(low: int, high: int) -> pa.Array:
+        with_gaps = np.append(np.column_stack([starts[low:high], ends[low:high]]), len(data))
+        return arrays.to_binary(Texts(data, with_gaps)).take(np.arange(0, 2 * (high - low), 2))
+
+    coded = pa.chunked_array(itertools.starmap(strings, _blocks(len(starts)))).dictionary_encode()
+    return pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32()).to_numpy()
+
+
+def _merged(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Disjoint ranges that cover what equally long ones do. Those that only touch stay apart."""
+    is_apart = np.ones(len(starts) + 1, bool)
+    is_apart[1:-1] = np.diff(starts) >= length
+    return starts[is_apart[:-1]], starts[is_apart[1:]] + length
+
+
+def _totals(values: np.ndarray, positions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each sequence, the sum of the values whose ascending positions lie in it."""
+    return np.diff(arrays.bounds_of(values)[np.searchsorted(positions, bounds)])
+
+
 class RollingHash:
     """Polynomial hashes, modulo 2**64, of the runs of any length in a sequence of numbers."""
 
     def __init__(self, numbers: np.ndarray, seed: int):
-        def powers(base: int) -> np.ndarray:
-            return np.cumprod(np.full(len(numbers), base, np.uint64))
-
-        values = arrays.scramble(arrays.scramble(numbers.astype(np.uint64) + np.uint64(seed << 32)))
-        self._sums = np.zeros(len(numbers) + 1, np.uint64)
-        np.cumsum(values * powers(_BASE), out=self._sums[1:])
-        self._inverse_powers = powers(pow(_BASE, -1, 1 << 64))
+        powers, inverses = (
+            np.cumprod(np.full(min(len(numbers), _BLOCK), base, np.uint64))
+            for base in (_BASE, pow(_BASE, -1, 1 << 64))
+        )
+        self._prefixes = np.zeros(len(numbers) + 1, np.uint64)
+        for low, high in _blocks(len(numbers)):
+            seeded = numbers[low:high].astype(np.uint64) + np.uint64(seed << 32)
+            sums = np.cumsum(arrays.scramble(arrays.scramble(seeded)) * inverses[: high - low])
+            self._prefixes[low + 1 : high + 1] = (sums + self._prefixes[low]) * powers[: high - low]
 
     def of(self, starts: np.ndarray, length: int) -> np.ndarray:
-        return (self._sums[starts + length] - self._sums[starts]) * self._inverse_powers[starts]
+        shift = np.uint64(pow(_BASE, length, 1 << 64))
+        return self._prefixes.take(starts + length) - self._prefixes.take(starts) * shift
 
 
 def duplicated_ngrams(
@@ -186,21 +251,50 @@ def duplicated_ngrams(
 
     Should two different n-grams share a hash, that length is done again with another seed.
     """
-    rows = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint32), np.diff(bounds))
+    ends = bounds[1:].astype(np.int32)
+    rows = np.repeat(np.arange(len(ends), dtype=np.min_scalar_type(len(ends))), np.diff(bounds))
     hashings = (RollingHash(numbers, seed) for seed in itertools.count(1))
     rolling, starts = next(hashings), np.arange(len(numbers), dtype=np.int32)
+
+    def confirmed(length: int) -> np.ndarray | None:
+        recurs = np.zeros(len(numbers), bool)
+        for these, those in _ties(starts, lambda some: rolling.of(some, length) + rows.take(some)):
+            differing = (numbers.take(these + i) != numbers.take(those + i) for i in range(length))
+            if any(map(np.any, differing)):
+                return None
+            recurs[these] = recurs[those] = True
+        return starts[recurs[starts]]
+
     for length in lengths:
-        starts = starts[starts + length <= bounds[1:][rows[starts]]]
-        while True:
-            hashes = rolling.of(starts, length) + rows[starts]
-            order = np.argsort(hashes)
-            ties = np.flatnonzero(np.diff(hashes[order]) == 0)
-            these, those = starts[order[ties]], starts[order[ties + 1]]
-            alike = (np.array_equal(numbers[these + i], numbers[those + i]) for i in range(length))
-            if all(alike):
-                break
+        starts = starts[starts <= (ends - length)[rows[starts]]]
+        while (found := confirmed(length)) is None:
             rolling = next(hashings)
-        recurs = np.zeros(len(starts), bool)
-        recurs[order[ties]] = recurs[order[ties + 1]] = True
-        starts = starts[recurs]
+        starts = found
         yield length, starts
+
+
+def _ties(
+    starts: np.ndarray, hashes_of: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of starts with equal hashes, among which is every start whose hash another one has.
+
+    Each block passes on one start for each of its hashes, so a frequent n-gram crowds no range.
+    """
+
+    def by_hash(some: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes = hashes_of(some)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        return some[order], hashes, np.flatnonzero(hashes[1:] == hashes[:-1])
+
+    blocks, passed_on = _blocks(len(starts)), []
+    borders = np.array([(n << 64) // len(blocks) for n in range(1, len(blocks))], np.uint64)
+    for low, high in blocks:
+        some, hashes, ties = by_hash(starts[low:high])
+        yield some[ties], some[ties + 1]
+        if len(blocks) > 1:
+            cuts = np.searchsorted(np.delete(hashes, ties), borders)
+            passed_on.append(np.split(np.delete(some, ties), cuts))
+    for in_range in zip(*passed_on, strict=True):
+        some, _, ties = by_hash(np.concatenate(in_range))
+        yield some[ties], some[ties + 1]

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.llm import byte_repeats, removal, simhash, toxicity, training
+from reelhouse.llm import byte_repeats, infilling, removal, repetition, simhash, toxicity, training
 from reelhouse.llm.frames import keyed_texts
 from tests.llm.corpora import prose
 
@@ -30,6 +30,8 @@ def toxicity_of(column):
         lambda column: simhash._fingerprints(column, 4),
         lambda column: removal._cut_bytes(column, pa.array([[{"start": 5, "end": 20_000_000}]])),
         toxicity_of,
+        lambda column: repetition._measure(column, [5, 10]),
+        lambda column: infilling._cuts(column, pa.array([5]), pa.array([4_000_000]), unit="token"),
     ],
 )
 def test_a_task_needs_only_a_few_copies_of_the_text(huge, work):

@@ -4,7 +4,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelhouse.llm import queries, repetition, statements
@@ -44,6 +47,28 @@ def test_measures_equal_brute_force(spark):
     assert bag(found) == bag((i, expected_measures(text or "", lengths)) for i, text in docs)
 
 
+TEXTS = st.lists(st.sampled_from(["a", "é😱", "#", " ", "\n", "a b ", "b a\n"]), max_size=40)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.none() | TEXTS.map("".join), max_size=4), st.integers(1, 9))
+def test_the_size_of_the_blocks_changes_nothing(texts, block):
+    lengths = [1, 2, 3, 5]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(repetition, "_BLOCK", block)
+        found = repetition._measure(pa.array(texts, pa.string()), lengths).to_pylist()
+    expected = [expected_measures(text or "", lengths) for text in texts]
+    assert [list(measures.values()) for measures in found] == expected
+
+
+def test_a_repeat_is_found_across_a_million_words():
+    run = "a bb é d e f"
+    text = f"{run}\n{' '.join(map(str, range(1_000_000)))}\n{run}"
+    (found,) = repetition._measure(pa.array([text]), [6, 7]).to_pylist()
+    assert (found["dup_6gram_words"], found["dup_6gram_chars"]) == (12, 14)
+    assert (found["dup_7gram_words"], found["dup_line_chars"]) == (0, 7)
+
+
 def test_each_rule_takes_effect_only_above_its_limit(spark):
     def filler(n, width=4):
         return " ".join(f"{i:0{width}d}" for i in range(n))
