@@ -90,8 +90,10 @@ def clear_date(spark: SparkSession, args: Arguments) -> None:
 
 
 def ledger(spark: SparkSession, args: Arguments) -> None:
-    """Sum up a landing folder's ledger, hold it against storage, or enter the files it lacks."""
-    if args.action == "adopt":
+    """Sum up or audit a landing folder's ledger, enter the files it lacks, or finish a landing."""
+    if args.action == "finish":
+        LandingLedger(spark, args.landing).finish()
+    elif args.action == "adopt":
         landing.adopt_files(spark, args.landing, args.dates)
     elif args.action == "audit":
         _show_any(landing.audit_ledger(spark, args.landing, args.dates))
@@ -299,7 +301,7 @@ def _parser() -> argparse.ArgumentParser:
     add(land_files, "data", "landing")
     add(clear_date, "landing").add_argument("--date", type=date, required=True)
     keeping, releasing = add(ledger, "landing"), add(release, "target")
-    keeping.add_argument("action", choices=("show", "audit", "adopt"))
+    keeping.add_argument("action", choices=("show", "audit", "adopt", "finish"))
     releasing.add_argument("action", choices=RELEASE_ACTIONS)
     releasing.add_argument("--data", help=folders["data"])
     add(sweep, "drop", "target")

@@ -238,14 +238,15 @@ def read_records(
         yield from pa.table(columns, [*keep, "record_no", *names]).to_batches(_RECORDS_PER_BATCH)
 
 
-def write_named(batches: Batches, folder: str, drafts: str, written: pa.Schema) -> Batches:
+def write_named(batches: Batches, folder: str | None, drafts: str, written: pa.Schema) -> Batches:
     """Write each ``text`` to its ``file_name`` below ``folder``; without a name, to the one before.
 
     A file is written in ``drafts`` and moved into place when it is whole. It is reported with the
     other columns of its first row, its ``n_bytes``, and ``n_appended``, its number of further rows.
+    Without a ``folder`` it stays in ``drafts``, under the name that is reported as its ``draft``.
     """
     # A folder for each attempt keeps attempts apart, and tasks from waiting on one folder.
-    files, draft = Files(), f"{drafts}/{uuid.uuid4().hex}/draft"
+    files, attempt = Files(), uuid.uuid4().hex
 
     def stretches() -> Iterator[tuple[int, dict | None, memoryview, int]]:
         number = 0
@@ -258,18 +259,20 @@ def write_named(batches: Batches, folder: str, drafts: str, written: pa.Schema)
                 if low < high:
                     yield number, first, data[offsets[low] : offsets[high]], high - low
 
-    def write(parts: Iterable[tuple]) -> dict:
-        report = {"n_bytes": 0, "n_appended": -1}
-        with files.create(draft) as output:
+    def write(number: int, parts: Iterable[tuple]) -> dict:
+        draft = f"{attempt}/{number}"
+        report = {"draft": draft, "n_bytes": 0, "n_appended": -1}
+        with files.create(f"{drafts}/{draft}") as output:
             for _, first, text, n_rows in parts:
                 report |= first or {}
                 report["n_bytes"] += output.write(text)
                 report["n_appended"] += n_rows
-        files.move(draft, f"{folder}/{report['file_name']}")
+        if folder is not None:
+            files.move(f"{drafts}/{draft}", f"{folder}/{report['file_name']}")
         return report
 
     by_file = itertools.groupby(stretches(), key=lambda stretch: stretch[0])
-    return _batched((write(parts) for _, parts in by_file), written)
+    return _batched(itertools.starmap(write, by_file), written)
 
 
 def write_drafts(batches: Batches, drafts: str, header: str, rows_per_file: int) -> Batches:
@@ -321,13 +324,32 @@ def switch(batches: Batches, folder: str, drafts: str, header: str) -> Batches:
                 with files.create(source) as output:
                     output.write(header.encode())
                 files.move(source, target)
-            elif files.entry(source).n_bytes is not None:
-                files.move(source, target)
-            elif files.entry(target).n_bytes != n_bytes:
-                raise FileNotFoundError(f"the draft of {target} is lost; publish the rows again")
+            else:
+                _move_once(files, source, target, n_bytes)
         yield batch
 
 
+def move_drafts(batches: Batches, folder: str, drafts: str) -> Batches:
+    """Move each ``draft`` to its ``file_name`` in ``folder``, unless that has been done already."""
+    files = Files()
+    for batch in batches:
+        for name, draft, n_bytes in _rows([batch], "file_name", "draft", "n_bytes"):
+            _move_once(files, f"{drafts}/{draft}", f"{folder}/{name}", n_bytes)
+        yield batch
+
+
+def _move_once(files: Files, draft: str, target: str, n_bytes: int) -> None:
+    """The move is tried first, so that two attempts of a task may run side by side."""
+    try:
+        files.move(draft, target)
+    except OSError as error:
+        if files.entry(draft).n_bytes is not None:
+            raise
+        if files.entry(target).n_bytes != n_bytes:
+            lost = f"the draft of {target} is lost; write the rows again"
+            raise FileNotFoundError(lost) from error
+
+
 def _rows(batches: Batches, *names: str) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(batch[name].to_pylist() for name in names), strict=True)

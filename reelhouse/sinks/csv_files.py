@@ -106,6 +106,14 @@ def write_named_csv_files(
     Returns:
         The rows of ``files`` with their ``n_bytes`` and ``n_records``.
     """
+    written = write_files(csv_texts(files, records, columns, key), folder)
+    return written.withColumnRenamed("n_appended", "n_records")
+
+
+def csv_texts(
+    files: DataFrame, records: DataFrame, columns: Sequence[str], key: Sequence[str]
+) -> DataFrame:
+    """The arguments of ``write_named_csv_files`` as the rows that ``write_files`` takes."""
     headers = files.withColumn("text", F.lit(csv_text.header_line(columns)))
     lines = records.select(*key, "position", csv_text.csv_line(columns).alias("text"))
     ordered = (
@@ -115,8 +123,7 @@ def write_named_csv_files(
         .sortWithinPartitions(F.xxhash64(*key), *key, F.asc_nulls_last("is_header"), "position")
     )
     about = (F.when(F.col("is_header"), F.col(name)).alias(name) for name in files.columns)
-    written = write_files(ordered.select(*about, "text"), folder)
-    return written.withColumnRenamed("n_appended", "n_records")
+    return ordered.select(*about, "text")
 
 
 def write_files(texts: DataFrame, folder: str) -> DataFrame:
@@ -130,8 +137,14 @@ def write_files(texts: DataFrame, folder: str) -> DataFrame:
         continued it in ``n_appended``.
     """
     storage = Storage(texts.sparkSession, folder)
-    layout = texts.drop("text").schema.toNullable().add("n_bytes", "long").add("n_appended", "long")
     with storage.staging_folder(folder) as drafts:
-        places = {"folder": storage.absolute(folder), "drafts": drafts}
-        task = functools.partial(file_tasks.write_named, written=to_arrow_schema(layout), **places)
-        return save(texts.mapInArrow(task, layout))
+        return save(draft_files(texts, drafts, move_to=storage.absolute(folder)).drop("draft"))
+
+
+def draft_files(texts: DataFrame, drafts: str, move_to: str | None = None) -> DataFrame:
+    """The rows of ``write_files`` with each file's ``draft``. Computing them writes the drafts."""
+    layout = texts.drop("text").schema.toNullable()
+    layout = layout.add("draft", "string").add("n_bytes", "long").add("n_appended", "long")
+    places = {"folder": move_to, "drafts": drafts}
+    task = functools.partial(file_tasks.write_named, written=to_arrow_schema(layout), **places)
+    return texts.mapInArrow(task, layout)
