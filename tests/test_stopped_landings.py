@@ -1,10 +1,12 @@
 """A bulk landing that stops at any of its steps is noticed, and can be finished or redone."""
 
+from argparse import Namespace
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse import file_tasks
+from reelhouse import cli, file_tasks
 from reelhouse.plans import landing, staging
 from reelhouse.sinks.ledger import LandingLedger, UnfinishedLanding
 from reelhouse.sinks.pending import PendingLanding
@@ -87,6 +89,12 @@ def test_landing_another_date_finishes_the_stopped_one_first(spark, tmp_path):
     assert landing.audit_ledger(spark, str(tmp_path)).isEmpty()
 
 
+def test_the_ledger_command_finishes_a_landing(spark, tmp_path):
+    land_and_stop(spark, tmp_path, RERUN, PendingLanding, "move_to")
+    cli.ledger(spark, Namespace(action="finish", landing=str(tmp_path)))
+    assert on_disk(tmp_path) == ["new and longer a", "new c"]
+
+
 def test_moves_can_be_repeated_but_a_lost_draft_is_an_error(tmp_path):
     def move(n_bytes):
         step = pa.record_batch({"file_name": ["sub/a.csv"], "draft": ["d"], "n_bytes": [n_bytes]})
