@@ -28,6 +28,7 @@ from reelhouse.sinks.csv_files import write_single_csv
 from reelhouse.sinks.ledger import LandingLedger
 from reelhouse.sinks.publication import PublishedFolder
 from reelhouse.sinks.releases import Releases
+from reelhouse.sinks.scratch import save
 from reelhouse.sinks.storage import Storage
 from reelhouse.sources.archive import ArchivedReplies
 from reelhouse.sources.landing import find_landing_files
@@ -96,7 +97,7 @@ def ledger(spark: SparkSession, args: Arguments) -> None:
     elif args.action == "adopt":
         landing.adopt_files(spark, args.landing, args.dates)
     elif args.action == "audit":
-        _show_any(landing.audit_ledger(spark, args.landing, args.dates))
+        _show_any(landing.audit_ledger(spark, args.landing, args.dates, args.verify))
     else:
         snapshots = LandingLedger(spark, args.landing).snapshots(args.dates)
         days = snapshots.groupBy("snapshot_date", "state").agg(
@@ -105,6 +106,12 @@ def ledger(spark: SparkSession, args: Arguments) -> None:
         _show_any(days.orderBy(F.desc("snapshot_date"), "state"))
 
 
+def repair_files(spark: SparkSession, args: Arguments) -> None:
+    """Verify a landing folder, and write its damaged files again from the packed table."""
+    files = read_table(spark, args.data, "landing_files")
+    _show_any(landing.repair_files(files, args.landing, args.dates).orderBy("repaired"))
+
+
 def sweep(spark: SparkSession, args: Arguments) -> None:
     """Load the new files of a drop folder, each content once, and register all of them."""
     _show_any(Intake(spark, args.target).sweep(args.drop).groupBy("outcome", "cause").count())
@@ -137,6 +144,14 @@ def finish_publication(spark: SparkSession, args: Arguments) -> None:
     _show_any(folder.leftovers())
 
 
+def verify_publication(spark: SparkSession, args: Arguments) -> None:
+    """Hold published CSV files against their recorded checksums, and fail if any is damaged."""
+    damaged = save(PublishedFolder(spark, args.target).damaged_files(verify=True))
+    if n_damaged := damaged.count():
+        damaged.show(truncate=False)
+        raise SystemExit(f"damaged files in {args.target}: {n_damaged}")
+
+
 def release(spark: SparkSession, args: Arguments) -> None:
     """Publish staged rows as a release, finish or abandon a stopped one, or roll one back."""
     releases, rows = Releases(spark, args.target), None
@@ -147,8 +162,10 @@ def release(spark: SparkSession, args: Arguments) -> None:
         raise SystemExit(f"release {args.action} needs --data")
     if args.action in ("publish", "start", "finish"):
         getattr(releases, args.action)(rows)
-    elif args.action != "list":
-        getattr(releases, args.action.replace("-", "_"))()
+    elif args.action == "roll-back":
+        releases.roll_back(args.verify)
+    elif args.action == "abandon":
+        releases.abandon()
     print(*releases.history(), sep="\n")
 
 
@@ -304,8 +321,12 @@ def _parser() -> argparse.ArgumentParser:
     keeping.add_argument("action", choices=("show", "audit", "adopt", "finish"))
     releasing.add_argument("action", choices=RELEASE_ACTIONS)
     releasing.add_argument("--data", help=folders["data"])
+    keeping.add_argument("--verify", action="store_true", help="audit the checksums too")
+    releasing.add_argument("--verify", action="store_true", help="check checksums to roll back")
+    repairing = add(repair_files, "data", "landing")
     add(sweep, "drop", "target")
     add(finish_publication, "target")
+    add(verify_publication, "target")
     add(schedule, "data", "target").add_argument("--quota", type=int, required=True)
     add(stage_files, "target").add_argument("files", nargs="+")
     history = add(backfill, "data", "target")
@@ -314,7 +335,7 @@ def _parser() -> argparse.ArgumentParser:
     add(load_typed, "data", "target")
     merging, loading = add(merge, "data", "target"), add(load_files, "landing", "target")
     merging.add_argument("table", choices=MERGED_TABLES)
-    for command in (loading, keeping, releasing, add(land_days, "data", "landing")):
+    for command in (loading, keeping, releasing, repairing, add(land_days, "data", "landing")):
         command.add_argument("--dates", type=date, nargs="+", help="default: all")
     for command in (merging, loading, add(load_warehouse, "data", "target")):
         command.add_argument("--batches", type=int, default=1, help="commits for the backlog")

@@ -13,6 +13,7 @@ import re
 import stat
 import sys
 import uuid
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ import pyarrow.csv as pa_csv
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import TaskContext, cloudpickle
 
+from reelhouse import file_bytes
+
 # This module travels with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -43,10 +46,15 @@ DRAFT = pa.schema(
         "draft": pa.string(),
         "n_bytes": pa.int64(),
         "n_rows": pa.int64(),
+        "crc32": pa.int64(),
     }
 )
 RANGE_COUNTS = ("n_quotes", "n_if_outside", "first_if_outside", "n_if_inside", "first_if_inside")
 
+# A piece of a large file knows whether that ``is_altered``. A small file is its only piece, and
+# is held against its ``expected_crc32`` when it is read.
+PIECE = ("start", "end", "first_record", "expected_crc32", "is_altered")
+
 # No row of Spark or Arrow can be counted on to hold more.
 LONGEST_PIECE = 1 << 30
 
@@ -71,6 +79,14 @@ class Entry(NamedTuple):
     is_folder: bool = False
 
 
+class _Read(NamedTuple):
+    """A piece of a file as it was found."""
+
+    first_record: int
+    content: bytes | None
+    is_stale: bool = False
+
+
 class Files:
     """The files that one task can reach, by addresses such as ``file:/a`` or ``s3a://b/c``."""
 
@@ -103,6 +119,13 @@ class Files:
             return pa.OSFile(_local_name(location))
         return storage.open_input_file(location)
 
+    def holds(self, address: str, n_bytes: int, crc32: int | None) -> bool:
+        """Whether there is a file of this size and, if one is given, this checksum."""
+        if self.entry(address).n_bytes != n_bytes:
+            return False
+        with self.open(address) as file:
+            return crc32 is None or file_bytes.crc32_of(file) == crc32
+
     def create(self, address: str) -> pa.NativeFile:
         storage, location = self._with_parent(address)
         return storage.open_output_stream(location, compression=None)
@@ -164,64 +187,73 @@ def count_ranges(batches: Batches) -> Batches:
     """The ``RANGE_COUNTS`` of the bytes from ``start`` to ``end`` of each ``path``.
 
     Whether a range begins outside or inside quotes depends on all ranges before it. So the records
-    that start in it are counted, and the first is located, for both cases.
+    that start in it are counted, and the first is located, for both cases. In a compressed file
+    none can be located. The same pass gives the range's ``crc32_share``.
     """
-    files = Files()
 
-    def counts(path: str, start: int, end: int) -> list[int | None]:
-        try:
-            with files.open(path) as file:
-                before = file.read_at(1, start - 1) if start else b"\n"
-                starts, parities, n_quotes = _line_starts(before + file.read_at(end - start, start))
-        except (FileNotFoundError, PermissionError):
-            return [0, 0, None, 0, None]
+    def counts(file: pa.NativeFile, start: int, data: bytes) -> list[int | None]:
+        if file_bytes.compression_of(file):
+            return [None] * len(RANGE_COUNTS)
+        before = file.read_at(1, start - 1) if start else b"\n"
+        starts, parities, n_quotes = _line_starts(before + data)
         found = [n_quotes]
         for chosen in (starts[parities == 0], starts[parities == 1]):
             found += [len(chosen), start + int(chosen[0]) if len(chosen) else None]
         return found
 
-    for batch in batches:
-        rows = list(itertools.starmap(counts, _rows([batch], "path", "start", "end")))
-        for place, name in enumerate(RANGE_COUNTS):
-            batch = batch.append_column(name, pa.array([row[place] for row in rows], pa.int64()))
-        yield batch
+    return _measured_ranges(batches, RANGE_COUNTS, counts)
 
 
-def read_pieces(batches: Batches) -> Batches:
-    """Add the ``content`` from ``start`` to ``end`` of each ``path``, after the file's header.
+def checksum_ranges(batches: Batches) -> Batches:
+    """The ``crc32_share`` of the bytes from ``start`` to ``end`` of each ``path``."""
+    return _measured_ranges(batches, (), lambda file, start, data: ())
 
-    It is null if the file can't be read, or ``is_stale``: gone or no longer ``n_bytes`` long.
+
+def read_pieces(batches: Batches, piece_bytes: int) -> Batches:
+    """Add the ``content`` of each ``PIECE`` of a ``path``, after the file's header.
+
+    It is null if the file can't be read, or ``is_stale``: gone, no longer ``n_bytes`` long, or not
+    of its recorded checksum. A compressed file comes as one piece and may leave as several.
     """
     files = Files()
 
-    def read(path: str, n_bytes: int, start: int, end: int) -> tuple[bytes | None, bool]:
+    def read(path: str, n_bytes: int, *piece: int | None) -> Iterator[_Read]:
+        start, end, first_record, crc32, is_altered = piece
         try:
-            with files.open(path) as file:
-                if file.size() != n_bytes or end - start > LONGEST_PIECE:
-                    return None, file.size() != n_bytes
-                return _header(file, start) + file.read_at(end - start, start), False
+            with files.open(path) as stored:
+                is_stale = is_altered or stored.size() != n_bytes
+                is_small = not is_stale and n_bytes <= piece_bytes
+                file = pa.BufferReader(stored.read_at(n_bytes, 0)) if is_small else stored
+                if is_stale or (crc32 is not None and file_bytes.crc32_of(file) != crc32):
+                    yield _Read(first_record, None, is_stale=True)
+                elif start == 0 and file_bytes.compression_of(file):
+                    yield from _unpacked_pieces(file, piece_bytes)
+                elif end - start > LONGEST_PIECE:
+                    yield _Read(first_record, None)
+                else:
+                    text = _header(file, start) + file.read_at(end - start, start)
+                    yield _Read(first_record, text)
         except (FileNotFoundError, PermissionError) as error:
-            return None, isinstance(error, FileNotFoundError)
+            yield _Read(first_record, None, isinstance(error, FileNotFoundError))
 
     for batch in batches:
-        sizes = batch["end"].to_numpy() - batch["start"].to_numpy()
-        firsts = np.unique((np.cumsum(sizes) - sizes) // _BYTES_PER_BATCH, return_index=True)[1]
-        for low, high in itertools.pairwise([*firsts, len(batch)]):
-            some = batch[low:high]
-            found = itertools.starmap(read, _rows([some], "path", "n_bytes", "start", "end"))
-            contents, stale = zip(*found, strict=True)
+        pieces = enumerate(_rows([batch], "path", "n_bytes", *PIECE))
+        for portion in _portions((n, found) for n, piece in pieces for found in read(*piece)):
+            numbers, firsts, contents, stale = zip(*portion, strict=True)
+            some = batch.drop_columns(list(PIECE)).take(list(numbers))
+            some = some.append_column("first_record", pa.array(firsts, pa.int64()))
             some = some.append_column("content", pa.array(contents, pa.binary()))
             yield some.append_column("is_stale", pa.array(stale))
 
 
 def read_records(
-    batches: Batches, names: Sequence[str], header: bytes, keep: Sequence[str]
+    batches: Batches, names: Sequence[str], header: bytes, keep: Sequence[str], piece_bytes: int
 ) -> Batches:
     """For pieces of files that this library wrote: ``keep``, ``record_no`` and the ``names``.
 
     Small files are parsed together, so that each costs little more than opening it.
     """
-    for batch in read_pieces(batches):
+    for batch in read_pieces(batches, piece_bytes):
         bodies = []
         for path, text in _rows([batch], "path", "content"):
             if text is None or not text.startswith(header) or not text.endswith(b"\n"):
@@ -242,8 +274,8 @@ def write_named(batches: Batches, folder: str | None, drafts: str, written: pa.S
     """Write each ``text`` to its ``file_name`` below ``folder``; without a name, to the one before.
 
     A file is written in ``drafts`` and moved into place when it is whole. It is reported with the
-    other columns of its first row, its ``n_bytes``, and ``n_appended``, its number of further rows.
-    Without a ``folder`` it stays in ``drafts``, under the name that is reported as its ``draft``.
+    other columns of its first row, its ``n_bytes`` and ``crc32``, and ``n_appended``, its number of
+    further rows. Without a ``folder`` it stays in ``drafts``, under the name in its ``draft``.
     """
     # A folder for each attempt keeps attempts apart, and tasks from waiting on one folder.
     files, attempt = Files(), uuid.uuid4().hex
@@ -261,12 +293,13 @@ def write_named(batches: Batches, folder: str | None, drafts: str, written: pa.S
 
     def write(number: int, parts: Iterable[tuple]) -> dict:
         draft = f"{attempt}/{number}"
-        report = {"draft": draft, "n_bytes": 0, "n_appended": -1}
+        report = {"draft": draft, "n_bytes": 0, "n_appended": -1, "crc32": 0}
         with files.create(f"{drafts}/{draft}") as output:
             for _, first, text, n_rows in parts:
                 report |= first or {}
                 report["n_bytes"] += output.write(text)
                 report["n_appended"] += n_rows
+                report["crc32"] = zlib.crc32(text, report["crc32"])
         if folder is not None:
             files.move(f"{drafts}/{draft}", f"{folder}/{report['file_name']}")
         return report
@@ -296,12 +329,13 @@ def write_drafts(batches: Batches, drafts: str, header: str, rows_per_file: int)
         attempt, n_rows = uuid.uuid4().hex, 0
         name = f"{attempt[:2]}/{attempt}"
         with files.create(f"{drafts}/{name}") as output:
-            n_bytes = output.write(header.encode())
+            n_bytes, crc32 = output.write(header.encode()), zlib.crc32(header.encode())
             for _, lines in parts:
                 offsets, data = _buffers(lines)
-                n_bytes += output.write(data[offsets[0] : offsets[-1]])
+                text = data[offsets[0] : offsets[-1]]
+                n_bytes, crc32 = n_bytes + output.write(text), zlib.crc32(text, crc32)
                 n_rows += len(lines) - lines.null_count
-        return dict(zip(DRAFT.names, (task, sequence, name, n_bytes, n_rows), strict=True))
+        return dict(zip(DRAFT.names, (task, sequence, name, n_bytes, n_rows, crc32), strict=True))
 
     by_file = itertools.groupby(stretches(), key=lambda stretch: stretch[0])
     return _batched(itertools.starmap(write, by_file), DRAFT)
@@ -315,8 +349,8 @@ def switch(batches: Batches, folder: str, drafts: str, header: str) -> Batches:
     """
     files = Files()
     for batch in batches:
-        steps = _rows([batch], "file_name", "draft", "n_bytes", "is_own")
-        for name, draft, n_bytes, is_own in steps:
+        steps = _rows([batch], "file_name", "draft", "n_bytes", "crc32", "is_own")
+        for name, draft, n_bytes, crc32, is_own in steps:
             source, target = f"{drafts}/{draft or uuid.uuid4().hex}", f"{folder}/{name}"
             if is_own:
                 files.remove(target)
@@ -325,7 +359,7 @@ def switch(batches: Batches, folder: str, drafts: str, header: str) -> Batches:
                     output.write(header.encode())
                 files.move(source, target)
             else:
-                _move_once(files, source, target, n_bytes)
+                _move_once(files, source, target, n_bytes, crc32)
         yield batch
 
 
@@ -333,23 +367,80 @@ def move_drafts(batches: Batches, folder: str, drafts: str) -> Batches:
     """Move each ``draft`` to its ``file_name`` in ``folder``, unless that has been done already."""
     files = Files()
     for batch in batches:
-        for name, draft, n_bytes in _rows([batch], "file_name", "draft", "n_bytes"):
-            _move_once(files, f"{drafts}/{draft}", f"{folder}/{name}", n_bytes)
+        for name, draft, *recorded in _rows([batch], "file_name", "draft", "n_bytes", "crc32"):
+            _move_once(files, f"{drafts}/{draft}", f"{folder}/{name}", *recorded)
         yield batch
 
 
-def _move_once(files: Files, draft: str, target: str, n_bytes: int) -> None:
-    """The move is tried first, so that two attempts of a task may run side by side."""
+def _move_once(files: Files, draft: str, target: str, n_bytes: int, crc32: int | None) -> None:
+    """The move is tried first, so that two attempts of a task may run side by side.
+
+    If the draft is gone, the checksum tells it from an earlier file of the same size.
+    """
     try:
         files.move(draft, target)
     except OSError as error:
         if files.entry(draft).n_bytes is not None:
             raise
-        if files.entry(target).n_bytes != n_bytes:
+        if not files.holds(target, n_bytes, crc32):
             lost = f"the draft of {target} is lost; write the rows again"
             raise FileNotFoundError(lost) from error
 
 
+def _unpacked_pieces(file: pa.NativeFile, piece_bytes: int) -> Iterator[_Read]:
+    """A compressed file as a stream of the very pieces that its content would give uncompressed."""
+    held, header, first_record, n_records, parity = [], b"", 1, 0, 0
+    try:
+        for block in file_bytes.unpacked_blocks(file, piece_bytes):
+            starts, parities, n_quotes = _line_starts((held[-1][-1:] if held else b"\n") + block)
+            starts, parity = starts[parities == parity], (parity + n_quotes) % 2
+            if n_records and len(starts):
+                text = b"".join([*held, block[: starts[0]]])
+                yield _Read(first_record, header + text)
+                header = header or _header(pa.BufferReader(text), len(text))
+                held, first_record, block = [], n_records, block[starts[0] :]
+            held.append(block)
+            n_records += len(starts)
+            if len(held) * piece_bytes > LONGEST_PIECE:
+                raise file_bytes.DamagedStream("a record has no end")
+        yield _Read(first_record, b"".join([header, *held]))
+    except file_bytes.DamagedStream:
+        yield _Read(first_record, None)
+
+
+def _measured_ranges(
+    batches: Batches, names: Sequence[str], measure: Callable[..., Sequence[int | None]]
+) -> Batches:
+    """Add what ``measure`` finds in each range, and its ``crc32_share``; null without the file."""
+    files = Files()
+
+    def figures(path: str, n_bytes: int, start: int, end: int) -> list[int | None]:
+        try:
+            with files.open(path) as file:
+                data = file.read_at(end - start, start)
+                return [*measure(file, start, data), file_bytes.crc32_share(data, n_bytes - end)]
+        except (FileNotFoundError, PermissionError):
+            return [None] * (len(names) + 1)
+
+    for batch in batches:
+        rows = list(itertools.starmap(figures, _rows([batch], "path", "n_bytes", "start", "end")))
+        for place, name in enumerate([*names, "crc32_share"]):
+            batch = batch.append_column(name, pa.array([row[place] for row in rows], pa.int64()))
+        yield batch
+
+
+def _portions(found: Iterable[tuple[int, _Read]]) -> Iterator[list[tuple]]:
+    """Numbered pieces in lists that each end with the piece that fills a batch."""
+    portion, n_bytes = [], 0
+    for number, piece in found:
+        portion.append((number, *piece))
+        if (n_bytes := n_bytes + len(piece.content or b"")) >= _BYTES_PER_BATCH:
+            yield portion
+            portion, n_bytes = [], 0
+    if portion:
+        yield portion
+
+
 def _rows(batches: Batches, *names: str) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(batch[name].to_pylist() for name in names), strict=True)

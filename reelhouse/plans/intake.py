@@ -28,8 +28,9 @@ class Intake:
 
     A sweep takes the files that the register lacks, at any depth and of any name, and never changes
     them. One that isn't sound landing CSV is rejected. One with the same bytes as an earlier file,
-    by sweep and then by path, is a duplicate. The others are loaded. A file that changes while it
-    is swept is left for the next sweep; once its path is registered, it isn't looked at again.
+    by sweep and then by path, is a duplicate. The others are loaded. A compressed file is judged by
+    its unpacked bytes. A file that changes while it is swept is left for the next sweep; once its
+    path is registered, it isn't looked at again.
 
     A sweep stores its decisions, then appends the records, then the register. Appending the
     records is what makes it count: after a stop before that it is done again, and after a later

@@ -113,6 +113,6 @@ class SnapshotStore:
             return
         records = file_records(checked.where(is_sound()), FILE_SET, LARGE_FILE_BYTES)
         self._records.append(self._prepare(records), batch_id)
-        broken = checked.where(~is_sound()).drop("n_bytes", "first_record")
+        broken = checked.where(~is_sound()).drop("n_bytes", "crc32", "first_record")
         self.quarantine.append(broken, batch_id)
         self.ledger.append(checked.select(*FILE_SET, "verdict"), batch_id)

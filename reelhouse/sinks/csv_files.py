@@ -104,7 +104,7 @@ def write_named_csv_files(
         folder: Created if need be.
 
     Returns:
-        The rows of ``files`` with their ``n_bytes`` and ``n_records``.
+        The rows of ``files`` with their ``n_bytes``, ``n_records`` and ``crc32``.
     """
     written = write_files(csv_texts(files, records, columns, key), folder)
     return written.withColumnRenamed("n_appended", "n_records")
@@ -133,8 +133,8 @@ def write_files(texts: DataFrame, folder: str) -> DataFrame:
     all, and a repeated task writes the same bytes again.
 
     Returns:
-        For each file the other columns of its first row, its ``n_bytes``, and how many rows
-        continued it in ``n_appended``.
+        For each file the other columns of its first row, its ``n_bytes``, how many rows
+        continued it in ``n_appended``, and its ``crc32``.
     """
     storage = Storage(texts.sparkSession, folder)
     with storage.staging_folder(folder) as drafts:
@@ -143,8 +143,8 @@ def write_files(texts: DataFrame, folder: str) -> DataFrame:
 
 def draft_files(texts: DataFrame, drafts: str, move_to: str | None = None) -> DataFrame:
     """The rows of ``write_files`` with each file's ``draft``. Computing them writes the drafts."""
-    layout = texts.drop("text").schema.toNullable()
-    layout = layout.add("draft", "string").add("n_bytes", "long").add("n_appended", "long")
+    layout = texts.drop("text").schema.toNullable().add("draft", "string")
+    layout = layout.add("n_bytes", "long").add("n_appended", "long").add("crc32", "long")
     places = {"folder": move_to, "drafts": drafts}
     task = functools.partial(file_tasks.write_named, written=to_arrow_schema(layout), **places)
     return texts.mapInArrow(task, layout)

@@ -1,7 +1,6 @@
 """Small numbered records in a folder, of which the last says what is in force."""
 
 import json
-import uuid
 
 from reelhouse.sinks.storage import Storage
 
@@ -25,12 +24,8 @@ class Journal:
 
     def add(self, entry: dict) -> None:
         """Add an entry under its ``number``. It is an error if another writer has taken that."""
-        path = self._path(entry["number"])
-        if self._storage.exists(path):
+        if not self._storage.claim(self._path(entry["number"]), json.dumps(entry)):
             raise FileExistsError(f"another writer changed {self._folder} during this write")
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        self._storage.write_text(draft, json.dumps(entry))
-        self._storage.publish(draft, path)
         self._known = entry
 
     def _path(self, number: int) -> str:

@@ -13,7 +13,13 @@ from reelhouse import file_tasks
 from reelhouse.functions.csv_text import csv_line, header_line
 from reelhouse.sinks.journal import Journal
 from reelhouse.sinks.storage import Storage
-from reelhouse.sources.files import describe_files, list_files, read_csv_files, spread
+from reelhouse.sources.files import (
+    altered_files,
+    describe_files,
+    list_files,
+    read_csv_files,
+    spread,
+)
 
 # Keeps a file small enough for a reader that takes it whole.
 ROWS_PER_FILE = 250_000
@@ -21,7 +27,7 @@ ROWS_PER_FILE = 250_000
 SWITCHING, PUBLISHED = "switching", "published"
 
 _RECORDS = "_publications"
-_FILE_LIST = "file_name string, draft string, n_bytes bigint, n_rows bigint"
+_FILE_LIST = "file_name string, draft string, n_bytes bigint, n_rows bigint, crc32 bigint"
 _PUBLISHED_FILE = r"/(staged-part-[0-9]+(?:-[0-9]+)?\.csv)\z"
 
 
@@ -114,20 +120,25 @@ class PublishedFolder:
         return self._switch(look_for_earlier=True) if self.is_unfinished() else self._published()
 
     def files(self) -> DataFrame:
-        """The ``path``, ``n_bytes`` and ``n_rows`` of the published files, as recorded."""
+        """The recorded ``path``, ``n_bytes``, ``n_rows`` and ``crc32`` of the published files."""
         path = F.concat(F.lit(f"{self.folder}/"), "file_name").alias("path")
-        return self._list(self._published().file_list).select(path, "n_bytes", "n_rows")
+        return self._list(self._published().file_list).select(path, "n_bytes", "n_rows", "crc32")
 
     def read(self) -> DataFrame:
-        """The published rows. Empty text comes back null."""
+        """The published rows. Empty text comes back null, and a damaged file is an error."""
         schema = StructType.fromJson(self._published().schema)
         return read_csv_files(self.files(), schema).toDF("_place", *schema.names).drop("_place")
 
-    def damaged_files(self) -> DataFrame:
-        """The ``path`` of each published file that is gone or has another size than recorded."""
+    def damaged_files(self, verify: bool = False) -> DataFrame:
+        """The ``path`` of each published file that is gone or has another size than recorded.
+
+        Args:
+            verify: Also read all files, to find those with another checksum.
+        """
         recorded = self.files()
         found = describe_files(spread(recorded, self._published().n_files))
-        return recorded.join(found, ["path", "n_bytes"], "anti").select("path")
+        damaged = recorded.join(found, ["path", "n_bytes"], "anti").select("path")
+        return damaged.union(altered_files(recorded)).distinct() if verify else damaged
 
     def leftovers(self) -> DataFrame:
         """The ``path`` and ``n_bytes`` of what other runs left and no reader needs any more."""
@@ -165,7 +176,7 @@ class PublishedFolder:
 
         def write(lines: DataFrame) -> tuple[int, int, int]:
             written = lines.mapInArrow(task, from_arrow_schema(file_tasks.DRAFT))
-            listed = written.repartition("task").select(file_name, "draft", "n_bytes", "n_rows")
+            listed = written.repartition("task").select(file_name, "*").drop("task", "sequence")
             listed.write.mode("append").parquet(file_list)
             stored = self._list(posixpath.basename(file_list))
             return tuple(stored.agg(F.count("*"), F.sum("n_rows"), F.sum("n_bytes")).first())

@@ -100,12 +100,16 @@ class Releases:
         before = self.in_force()
         return self._switch(replace(release, replaces=before and before.number), before, REPLACED)
 
-    def roll_back(self) -> Release:
-        """Return to the release that the one in force replaced. Nothing is written again."""
+    def roll_back(self, verify: bool = False) -> Release:
+        """Return to the release that the one in force replaced. Nothing is written again.
+
+        Args:
+            verify: First hold its files against their checksums, and not only against their sizes.
+        """
         current = self.in_force()
         if current is None or current.replaces is None:
             raise ReleaseError(f"there is no earlier release to return to at {self.target}")
-        return self._switch(self.history()[current.replaces - 1], current, ROLLED_BACK)
+        return self._switch(self.history()[current.replaces - 1], current, ROLLED_BACK, verify)
 
     def abandon(self) -> None:
         """Give up the unfinished release, if there is one."""
@@ -134,8 +138,10 @@ class Releases:
         self._record(release)
         return release
 
-    def _switch(self, release: Release, before: Release | None, fate: str) -> Release:
-        if damaged := self.folder(release).damaged_files().first():
+    def _switch(
+        self, release: Release, before: Release | None, fate: str, verify: bool = False
+    ) -> Release:
+        if damaged := self.folder(release).damaged_files(verify).first():
             raise ReleaseError(f"release {release.number} is damaged at {damaged.path}")
         release = replace(release, state=IN_FORCE)
         self._record(release, *([replace(before, state=fate)] if before else []))

@@ -5,7 +5,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -74,6 +74,24 @@ class Storage:
         with closing(self._fs.create(self._path(path), False)) as stream:
             stream.write(bytearray(text.encode()))
 
+    def claim(self, path: str, text: str) -> bool:
+        """Create a small file that appears whole, and tell whether ``path`` was still free.
+
+        Of several writers only one succeeds, given hard links or a rename that never replaces.
+        """
+        draft = self.new_path(self.parent(path), "_draft-")
+        try:
+            self.write_text(draft, text)
+            origin, destination = self._path(draft), self._path(path)
+            if self._scheme == "file":
+                # If this fails, the name is taken or the mount has no hard links.
+                with suppress(OSError):
+                    os.link(*(self._fs.pathToFile(p).getPath() for p in (origin, destination)))
+                    return True
+            return not self.exists(path) and self._fs.rename(origin, destination)
+        finally:
+            self.remove_own(draft)
+
     def concatenate(self, paths: Sequence[str]) -> str:
         """Return a file with the bytes of ``paths``, which lie in one folder and may be used up.
 

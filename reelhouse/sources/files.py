@@ -1,7 +1,8 @@
 """Files as rows of a DataFrame, listed and read by tasks whatever their names and sizes.
 
-No list of paths passes through the driver, and no file through a single task: a large CSV file is
-cut where records start, and each piece is read as a small file with the same header.
+No list of paths passes through the driver, and no plain file through a single task: a large CSV
+file is cut where records start, and each piece is read as a small file with the same header. A
+compressed file can only be unpacked from its start, so one task streams it into the same pieces.
 """
 
 import functools
@@ -88,22 +89,47 @@ def spread(files: DataFrame, n_files: int, n_bytes: int = 0) -> DataFrame:
     return files.repartition(max(needed, min(n_files, n_cores), 1))
 
 
+def with_crc32(files: DataFrame) -> DataFrame:
+    """Files with their recorded ``crc32``, which is null if they come without one."""
+    unknown = F.lit(None).cast("bigint")
+    return files if "crc32" in files.columns else files.withColumn("crc32", unknown)
+
+
+def checksums(files: DataFrame) -> DataFrame:
+    """Each ``path`` with the ``crc32`` of its first ``n_bytes``; null if it can't be opened.
+
+    A large file is shared among tasks, and only one number for each range is shuffled. ``files``
+    are read twice, so they should be a scan or stored.
+    """
+    _, n_ranges, n_bytes = _totals(files, OWN_PIECE_BYTES)
+    ranges = spread(_ranges(files.select("path", "n_bytes"), OWN_PIECE_BYTES), n_ranges, n_bytes)
+    shares = ranges.mapInArrow(file_tasks.checksum_ranges, _extended(ranges, "crc32_share bigint"))
+    return shares.groupBy("path").agg(F.bit_xor("crc32_share").alias("crc32"))
+
+
+def altered_files(files: DataFrame) -> DataFrame:
+    """The ``path`` of each file that has a recorded ``crc32`` and isn't found to match it."""
+    recorded = files.dropna(subset="crc32")
+    return recorded.join(checksums(recorded), ["path", "crc32"], "anti").select("path")
+
+
 def read_csv_pieces(files: DataFrame) -> DataFrame:
     """The text of CSV files, in one row for each small file and several for a large one.
 
     Args:
         files: ``path``, ``n_bytes`` and any other columns. They are read more than once, so they
-            should be a scan or stored.
+            should be a scan or stored. A file that has a ``crc32`` is held against it. Files in
+            gzip, bzip2, Zstandard or LZ4 are recognised by their first bytes and unpacked.
 
     Returns:
         The columns of ``files``; ``content``, which is the file's header and some whole records;
         ``first_record``, the number of the first of these in the file; and ``is_stale``. Content is
-        null if it isn't UTF-8, can't be read, or is stale: the file is gone or has another size. A
-        file is sound exactly if all of its pieces are.
+        null if it isn't UTF-8, can't be read, or is stale: the file is gone or has another size or
+        checksum. A file is sound exactly if all of its pieces are.
     """
-    pieces = _pieces(files, PIECE_BYTES)
-    layout = _extended(pieces, "content binary, is_stale boolean")
-    read = pieces.mapInArrow(file_tasks.read_pieces, layout).drop("start", "end")
+    task = functools.partial(file_tasks.read_pieces, piece_bytes=PIECE_BYTES)
+    layout = _extended(files, "first_record bigint, content binary, is_stale boolean")
+    read = _pieces(files, PIECE_BYTES).mapInArrow(task, layout)
     return read.withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
 
 
@@ -114,13 +140,14 @@ def read_csv_files(files: DataFrame, schema: str | StructType, *keep: str) -> Da
     Empty fields are null. A file that has gone or changed, or doesn't fit the schema, is an error.
     """
     layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    header = header_line(layout.names).encode()
-    task = functools.partial(file_tasks.read_records, names=layout.names, header=header, keep=keep)
+    options = {"header": header_line(layout.names).encode(), "piece_bytes": OWN_PIECE_BYTES}
+    task = functools.partial(file_tasks.read_records, names=layout.names, keep=keep, **options)
     texts = _extended(files.select(*keep), "record_no bigint")
     for place in range(len(layout)):
         texts.add(f"_{place}", "string")
     typed = (F.col(f"_{i}").cast(f.dataType).alias(f.name) for i, f in enumerate(layout))
-    pieces = _pieces(files.select(*dict.fromkeys(["path", "n_bytes", *keep])), OWN_PIECE_BYTES)
+    needed = with_crc32(files).select(*dict.fromkeys(["path", "n_bytes", "crc32", *keep]))
+    pieces = _pieces(needed, OWN_PIECE_BYTES)
     return pieces.mapInArrow(task, texts).select(*keep, "record_no", *typed)
 
 
@@ -131,28 +158,43 @@ def read_single_csv(spark: SparkSession, path: str, schema: str | StructType) ->
 
 
 def _pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """Files as pieces from ``start`` to ``end``, each with its ``first_record``, dealt to tasks."""
+    """Files as pieces with the columns ``file_tasks.PIECE``, dealt to tasks."""
+    n_files, n_pieces, n_bytes = _totals(files, piece_bytes)
+    files = with_crc32(files).select(*files.columns, F.col("crc32").alias("expected_crc32"))
     size = F.col("n_bytes")
-    n_ranges = F.greatest(F.ceil(size / piece_bytes), F.lit(1))
-    totals = files.agg(F.count("*"), F.sum(n_ranges), F.sum(size)).first()
-    n_files, n_pieces, n_bytes = (total or 0 for total in totals)
     whole = {"start": F.lit(0).cast("bigint"), "end": size, "first_record": F.lit(1).cast("bigint")}
-    pieces = files.where(n_ranges == 1).withColumns(whole)
+    is_large = _n_ranges(piece_bytes) > 1
+    pieces = files.where(~is_large).withColumns({**whole, "is_altered": F.lit(False)})
     if n_pieces > n_files:
-        starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(piece_bytes)))
-        ranges = files.where(n_ranges > 1).withColumn("start", starts)
-        ranges = ranges.withColumn("end", F.least(F.col("start") + piece_bytes, size))
-        pieces = pieces.unionByName(save(_cut_at_records(spread(ranges, n_pieces, n_bytes))))
+        ranges = spread(_ranges(files.where(is_large), piece_bytes), n_pieces, n_bytes)
+        pieces = pieces.unionByName(save(_cut_at_records(ranges)), allowMissingColumns=True)
     return spread(pieces, n_pieces, n_bytes)
 
 
+def _n_ranges(range_bytes: int) -> Column:
+    return F.greatest(F.ceil(F.col("n_bytes") / range_bytes), F.lit(1))
+
+
+def _totals(files: DataFrame, range_bytes: int) -> list[int]:
+    """How many files, ranges and bytes there are."""
+    totals = files.agg(F.count("*"), F.sum(_n_ranges(range_bytes)), F.sum("n_bytes")).first()
+    return [total or 0 for total in totals]
+
+
+def _ranges(files: DataFrame, range_bytes: int) -> DataFrame:
+    """Each file once for each of its ranges from ``start`` to ``end``. An empty file has one."""
+    starts = F.sequence(F.lit(0), (_n_ranges(range_bytes) - 1) * range_bytes, F.lit(range_bytes))
+    ranges = files.withColumn("start", F.explode(starts))
+    return ranges.withColumn("end", F.least(F.col("start") + range_bytes, "n_bytes"))
+
+
 def _cut_at_records(ranges: DataFrame) -> DataFrame:
     """Move each range's ``start`` to the first record in it, and drop the ranges without one.
 
     A line break ends a record only outside quotes, which the count of all earlier quotes tells. The
     windows here see one small row for each range.
     """
-    counts = ", ".join(f"{name} bigint" for name in file_tasks.RANGE_COUNTS)
+    counts = ", ".join(f"{name} bigint" for name in (*file_tasks.RANGE_COUNTS, "crc32_share"))
     counted = ranges.mapInArrow(file_tasks.count_ranges, _extended(ranges, counts))
     in_file = Window.partitionBy("path").orderBy("start")
 
@@ -165,13 +207,17 @@ def _cut_at_records(ranges: DataFrame) -> DataFrame:
             F.col(f"{name}_if_outside")
         )
 
-    placed = counted.withColumn("is_inside", before(F.col("n_quotes")) % 2 == 1)
+    all_ranges = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_altered = F.bit_xor("crc32_share").over(all_ranges) != F.col("expected_crc32")
+    is_inside = before(F.col("n_quotes")) % 2 == 1
+    placed = counted.withColumns({"is_inside": is_inside, "is_altered": is_altered})
     placed = placed.withColumn("n_before", before(actual("n")))
     # The header is record 0 and stays in the first piece, wherever it starts.
     cut = F.when(F.col("start") == 0, 0).when(F.col("n_before") > 0, actual("first"))
     cuts = placed.withColumn("cut", cut).where(F.col("cut").isNotNull())
     return cuts.select(
-        *ranges.drop("start", "end").columns,
+        *ranges.drop("start", "end", "expected_crc32").columns,
+        "is_altered",
         F.coalesce(F.lead("cut").over(in_file), "n_bytes").alias("end"),
         F.greatest("n_before", F.lit(1)).alias("first_record"),
         "cut",

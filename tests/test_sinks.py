@@ -1,6 +1,7 @@
 """What ends up on disk, also after failures."""
 
 import os
+import zlib
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -92,7 +93,10 @@ def test_named_files(spark, tmp_path):
         "sub/long.csv": long,
     }
     assert sorted(os.listdir(tmp_path)) == ["empty.csv", "foreign.txt", "sub"]
-    assert rows_of(written) == [("empty.csv", 3, 0), ("sub/long.csv", len(long), 25_000)]
+    assert rows_of(written) == [
+        ("empty.csv", 3, 0, zlib.crc32(b"id\n")),
+        ("sub/long.csv", len(long), 25_000, zlib.crc32(long)),
+    ]
 
 
 def test_table_survives_a_failed_write(spark, tmp_path):

@@ -1,5 +1,6 @@
 """A bulk landing that stops at any of its steps is noticed, and can be finished or redone."""
 
+import zlib
 from argparse import Namespace
 
 import pyarrow as pa
@@ -96,13 +97,15 @@ def test_the_ledger_command_finishes_a_landing(spark, tmp_path):
 
 
 def test_moves_can_be_repeated_but_a_lost_draft_is_an_error(tmp_path):
-    def move(n_bytes):
-        step = pa.record_batch({"file_name": ["sub/a.csv"], "draft": ["d"], "n_bytes": [n_bytes]})
+    def move(content):
+        recorded = {"n_bytes": [len(content)], "crc32": [zlib.crc32(content)]}
+        step = pa.record_batch({"file_name": ["sub/a.csv"], "draft": ["d"], **recorded})
         list(file_tasks.move_drafts([step], str(tmp_path), str(tmp_path)))
 
     (tmp_path / "d").write_text("new")
-    move(3)
-    move(3)
+    move(b"new")
+    move(b"new")
     assert files_below(tmp_path) == {"sub/a.csv": b"new"}
-    with pytest.raises(FileNotFoundError, match="is lost"):
-        move(4)
+    for other in (b"newer", b"NEW"):
+        with pytest.raises(FileNotFoundError, match="is lost"):
+            move(other)
