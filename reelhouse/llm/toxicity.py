@@ -7,7 +7,8 @@ known one. Every bucket has a vector, and all are trained together with the soft
 that update only the vectors which they use.
 
 With few labels, most n-grams could only help to memorise the sample. So a vector is penalised the
-more, the less its n-gram's frequency differs between the classes.
+more, the less its n-gram's frequency differs between the classes. N-grams that are too rare to show
+that alone are judged together, so that a wide range of insults is learnt from few examples of each.
 """
 
 from collections import Counter
@@ -42,6 +43,9 @@ _HALF_EVIDENCE, _FULL_CONTRAST, _LEAST_FREEDOM = 10.83, 3, 0.002
 # These limits keep a repeated word or one long text from giving all of it.
 _MOST_PER_WORD, _MOST_PER_TEXT = 2, 6
 
+# Up to this many n-grams may be found in toxic texts alone just because a few long words are.
+_STRAY_GRAMS = 100
+
 _N_STEPS, _TEXTS_PER_STEP, _RATE, _PENALTY = 200, 128, 0.06, 0.02
 
 
@@ -224,14 +228,29 @@ def _freedom(sample: training.Sample) -> tuple[np.ndarray, np.ndarray]:
     That grows with the log ratio of its frequencies in the two classes, as in Wang and Manning,
     "Baselines and Bigrams" (2012), and with the likelihood-ratio evidence that this is no chance.
     """
-    n_words = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
+    n_words, n_texts = np.zeros((2, 2, 1 << _BUCKET_BITS), np.int32)
     for rows, buckets, counts in _bags(_counted_words(sample.texts)):
-        counts = np.minimum(counts, _MOST_PER_TEXT).astype(np.int32)
-        np.add.at(n_words.ravel(), sample.labels[rows] << _BUCKET_BITS | buckets, counts)
+        places = sample.labels[rows] << _BUCKET_BITS | buckets
+        np.add.at(n_words.ravel(), places, np.minimum(counts, _MOST_PER_TEXT).astype(np.int32))
+        np.add.at(n_texts.ravel(), places, np.int32(1))
     seen = np.flatnonzero(n_words.any(axis=0)).astype(np.int32)
     counts, totals = n_words[:, seen], n_words.sum(axis=1, keepdims=True)
     expected = counts.sum(axis=0) * np.maximum(totals, 1) / max(totals.sum(), 1)
     evidence = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
     contrast = np.abs(np.diff(np.log(counts / expected + 1 / counts.sum(axis=0)), axis=0)[0])
     trust = 1 - 1 / (1 + (evidence / _HALF_EVIDENCE) ** 3)
-    return seen, (_LEAST_FREEDOM + trust * np.tanh(contrast / _FULL_CONTRAST)).astype(np.float32)
+    earned = np.maximum(trust * np.tanh(contrast / _FULL_CONTRAST), _joint_trust(n_texts[:, seen]))
+    return seen, (_LEAST_FREEDOM + earned).astype(np.float32)
+
+
+def _joint_trust(n_texts: np.ndarray) -> np.ndarray:
+    """For each bucket that only toxic texts have, how likely that is to be no chance.
+
+    That is the share of such buckets, among those in equally many texts, that exceeds what random
+    labels would give: one minus the local false discovery rate of Efron et al. (2001).
+    """
+    n_holders, is_only_toxic = n_texts.sum(axis=0), n_texts[0] == 0
+    n_buckets, found = np.bincount(n_holders), np.bincount(n_holders, is_only_toxic)
+    toxic_share = n_texts[1].sum() / max(n_texts.sum(), 1)
+    by_chance = n_buckets * toxic_share ** np.arange(len(n_buckets)) + _STRAY_GRAMS
+    return is_only_toxic * (1 - by_chance / np.maximum(found, by_chance))[n_holders]
