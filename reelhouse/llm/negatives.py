@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import arrays
 from reelhouse.llm.frames import side_input, store
-from reelhouse.llm.score_bounds import SCORE_LIMIT, BandSearch, Vectors, summarise
+from reelhouse.llm.score_bounds import SCORE_LIMIT, BandSearch, Vectors, in_exact_type, summarise
 from reelhouse.operators.rows import evaluate_once, first, top, union_all
+from reelhouse.sinks.scratch import discard
 
 # Bounds are computed for this many anchors and rows at a time, which keeps them in the cache.
 _ANCHORS_AT_ONCE, _ROWS_AT_ONCE = 256, 512
@@ -71,14 +72,16 @@ def mine_hard_negatives(
 
     def mine(block: DataFrame) -> DataFrame:
         any_score = {"floors": F.lit([-SCORE_LIMIT]), "ceilings": F.lit([SCORE_LIMIT])}
-        found = _search(index, block.withColumns(any_score), n_positives, True, segment_lengths)
+        # Anchors that are searched together then have few labels, and pass over all other rows.
+        by_label = block.withColumns(any_score).orderBy("label", "vec_id")
+        found = _search(index, by_label, n_positives, True, segment_lengths)
         listed = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score")))
         positives = store(found.groupBy("anchor_id").agg(listed.alias("positives")))
         banded = block.join(positives, F.col("vec_id") == F.col("anchor_id"))
         banded = banded.withColumns(_bands(F.col("positives.score"), *band_percent))
         negatives = _search(index, banded, n_negatives, False, segment_lengths)
         positive = F.get("positives", F.col("band").cast("int"))
-        return negatives.join(positives, "anchor_id").select(
+        triplets = negatives.join(positives, "anchor_id").select(
             "anchor_id",
             positive["vec_id"].alias("positive_id"),
             F.col("rank").cast("int"),
@@ -86,9 +89,14 @@ def mine_hard_negatives(
             positive["score"].alias("positive_score"),
             F.col("score").alias("negative_score"),
         )
+        mined = store(triplets)
+        discard(positives)
+        return mined
 
     block_of = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))
-    return union_all(store(mine(anchors.where(block_of == number))) for number in range(n_blocks))
+    blocks = [mine(anchors.where(block_of == number)) for number in range(n_blocks)]
+    discard(index)
+    return union_all(blocks)
 
 
 def summary_index(
@@ -167,7 +175,7 @@ def _vectors(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Vectors]]:
     for same, values in _by_width(batch["vector"]):
         packed = arrays.flatten(batch["summary"].take(same)).data.view(np.float32)
         ids, labels = (batch[name].to_numpy()[same] for name in ("vec_id", "label"))
-        yield same, Vectors(ids, labels, values, packed.reshape(len(same), -1))
+        yield same, Vectors(ids, labels, in_exact_type(values), packed.reshape(len(same), -1))
 
 
 def _padded_bands(anchors: pa.RecordBatch) -> list[np.ndarray]:

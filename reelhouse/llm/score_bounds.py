@@ -30,6 +30,14 @@ class Vectors(NamedTuple):
         return Vectors(*(field[wanted] for field in self))
 
 
+def in_exact_type(values: np.ndarray) -> np.ndarray:
+    """Integer vectors in single precision, which is faster, if that loses nothing of any score.
+
+    No partial sum of a score exceeds the greater of the two vectors' scores with themselves.
+    """
+    return values.astype(np.float32) if (np.vecdot(values, values) < 1 << 24).all() else values
+
+
 def summarise(values: np.ndarray, segment_lengths: Sequence[int]) -> np.ndarray:
     """For each level its segments' means and then their deviations, all times the root of L.
 
@@ -82,10 +90,23 @@ def open_pairs(
             live, allowed = live[wanted], allowed[:, wanted]
         least, greatest = score_bounds(anchors.summaries[:, level], rows.summaries[live, level])
         allowed = allowed & (greatest >= floors) & (least <= ceilings)
-    these, those = np.nonzero(allowed)
+    these, those = np.divmod(np.flatnonzero(allowed), max(len(live), 1))
     return these, live[those]
 
 
+def _exact_scores(
+    anchors: np.ndarray, rows: np.ndarray, these: np.ndarray, those: np.ndarray
+) -> np.ndarray:
+    """The inner products of ``these`` anchors with ``those`` rows, pair by pair."""
+    if anchors.dtype != rows.dtype:
+        anchors, rows = anchors.astype(np.int64), rows.astype(np.int64)
+    scores = np.zeros(len(these), np.int64)
+    for start in range(0, len(these), _PAIRS_AT_ONCE):
+        part = slice(start, start + _PAIRS_AT_ONCE)
+        scores[part] = np.vecdot(anchors.take(these[part], 0), rows.take(those[part], 0))
+    return scores
+
+
 class BandSearch:
     """The best ``k`` rows so far in each band of some anchors, higher scores and smaller ids first.
 
@@ -114,10 +135,7 @@ class BandSearch:
         allowed &= anchors.ids[:, None] != rows.ids
         widest = self._floors.min(axis=1), self._ceilings.max(axis=1)
         these, those = open_pairs(anchors, rows, allowed, *widest, self._segment_lengths)
-        scores = np.zeros(len(these), np.int64)
-        for start in range(0, len(these), _PAIRS_AT_ONCE):
-            part = slice(start, start + _PAIRS_AT_ONCE)
-            scores[part] = np.vecdot(anchors.values[these[part]], rows.values[those[part]])
+        scores = _exact_scores(anchors.values, rows.values, these, those)
         self.n_scored += len(scores)
 
         near = (scores >= widest[0][these]) & (scores <= widest[1][these])
@@ -125,7 +143,8 @@ class BandSearch:
         fits = (scores >= self._floors[these]) & (scores <= self._ceilings[these])
         hits, bands = np.nonzero(fits)
         slots = these[hits] * self._floors.shape[1] + bands
-        self._keep_best(np.stack([slots, rows.ids[those[hits]], scores[hits, 0]]))
+        if len(hits):
+            self._keep_best(np.stack([slots, rows.ids[those[hits]], scores[hits, 0]]))
 
     def results(self) -> dict[str, np.ndarray]:
         """The ``anchor_id``, ``band``, ``vec_id`` and ``score`` of the best rows."""
