@@ -411,16 +411,15 @@ def _unpacked_pieces(file: pa.NativeFile, piece_bytes: int) -> Iterator[_Read]:
 def _measured_ranges(
     batches: Batches, names: Sequence[str], measure: Callable[..., Sequence[int | None]]
 ) -> Batches:
-    """Add what ``measure`` finds in each range, and its ``crc32_share``; null without the file."""
+    """Add what ``measure`` finds in each range, and its ``crc32_share``; null in a stale file."""
     files = Files()
 
     def figures(path: str, n_bytes: int, start: int, end: int) -> list[int | None]:
-        try:
-            with files.open(path) as file:
+        with contextlib.suppress(FileNotFoundError, PermissionError), files.open(path) as file:
+            if file.size() == n_bytes:
                 data = file.read_at(end - start, start)
                 return [*measure(file, start, data), file_bytes.crc32_share(data, n_bytes - end)]
-        except (FileNotFoundError, PermissionError):
-            return [None] * (len(names) + 1)
+        return [None] * (len(names) + 1)
 
     for batch in batches:
         rows = list(itertools.starmap(figures, _rows([batch], "path", "n_bytes", "start", "end")))

@@ -96,7 +96,7 @@ def with_crc32(files: DataFrame) -> DataFrame:
 
 
 def checksums(files: DataFrame) -> DataFrame:
-    """Each ``path`` with the ``crc32`` of its first ``n_bytes``; null if it can't be opened.
+    """Each ``path`` with its ``crc32``; null if it can't be opened or isn't ``n_bytes`` long.
 
     A large file is shared among tasks, and only one number for each range is shuffled. ``files``
     are read twice, so they should be a scan or stored.

@@ -53,12 +53,14 @@ def test_the_shares_of_any_ranges_give_the_standard_checksum(data, cuts):
 
 
 def test_checksums_of_files(spark, tmp_path, any_size):
-    contents = {tmp_path / str(n): random.Random(n).randbytes(n) for n in (0, 1, 16, 17, 999, 5)}
+    contents = {tmp_path / str(n): random.Random(n).randbytes(n) for n in (0, 1, 16, 17, 99, 50, 5)}
     for path, content in contents.items():
         path.write_bytes(content)
     listed = files.list_files(spark, str(tmp_path))
     (tmp_path / "5").unlink()
-    expected = {f"file:{p}": zlib.crc32(c) if p.exists() else None for p, c in contents.items()}
+    (tmp_path / "50").write_bytes(b"shrunk")
+    expected = {f"file:{path}": zlib.crc32(content) for path, content in contents.items()}
+    expected |= {f"file:{tmp_path}/{name}": None for name in ("5", "50")}
     assert dict(files.checksums(listed).collect()) == expected
 
 
