@@ -209,7 +209,7 @@ def test_secrets_query_equals_plain_patterns_on_the_sample(spark, sample_dir):
     expected = []
     for doc_id, text in read(spark, sample_dir, "documents").select("doc_id", "text").collect():
         spans = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, group, shortest) in enumerate(kinds)
             for match in re.finditer(pattern, text)
             if len(match[group]) >= shortest
@@ -218,3 +218,11 @@ def test_secrets_query_equals_plain_patterns_on_the_sample(spark, sample_dir):
         expected.append((doc_id, *counts, sha256(",".join(span[2] for span in spans))))
     found = queries.secret_findings(spark, sample_dir).drop("spans").collect()
     assert bag(found) == bag(expected)
+
+
+def test_secrets_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    text = f"😀 Token: '{'0a' * 12}' secret=short apikey={ACCESS}"
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:34,hex:10:34,assign:49:76,access:56:76"
+    found = queries.secret_findings(spark, str(tmp_path)).collect()
+    assert bag(found) == bag([(1, 2, 1, 1, sha256(spans), spans)])
