@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelhouse.operators import rows as row_operators
+from reelhouse.plans import landing
 from reelhouse.plans.warehouse import Warehouse
 from tests.tables import day, frame, landed
 
@@ -65,3 +66,12 @@ def test_facts_are_joined_once_and_never_shuffled_by_date(spark, history, writes
     assert warehouse.read().count() == 600 and max(sized_shuffles(plan_of(warehouse.read()))) >= 20
     corrected = warehouse.read().where((F.col("video_id") == "v0") & (F.col("views") == 1))
     assert rows_of(corrected.select("snapshot_date", "channel", "title")) == [(day(9), "h1", "new")]
+
+
+def test_landing_shuffles_its_records_only_once(spark, history, writes, configure, tmp_path):
+    # Less than the list of all snapshots takes, and more than an empty list.
+    configure("spark.sql.autoBroadcastJoinThreshold", 2000)
+    landing.land_days(history.withColumn("handle", F.sha2("video_id", 256)), str(tmp_path))
+    (plan,) = [plan for path, plan, _ in writes if path.endswith("/list")]
+    assert "BroadcastHashJoin" in plan and not re.search("SortMergeJoin.*LeftOuter", plan)
+    assert landing.read_landed_days(spark, str(tmp_path)).count() == 600
