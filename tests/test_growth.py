@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from reelhouse.models import forecast
 from reelhouse.operators import rows as row_operators
 from reelhouse.plans import landing
 from reelhouse.plans.warehouse import Warehouse
@@ -75,3 +76,12 @@ def test_landing_shuffles_its_records_only_once(spark, history, writes, configur
     (plan,) = [plan for path, plan, _ in writes if path.endswith("/list")]
     assert "BroadcastHashJoin" in plan and not re.search("SortMergeJoin.*LeftOuter", plan)
     assert landing.read_landed_days(spark, str(tmp_path)).count() == 600
+
+
+def test_forecast_features_are_computed_by_many_small_tasks(history, writes):
+    backtest = forecast.backtest_views(history)
+    ((_, plan, _),) = writes
+    assert min(sized_shuffles(plan)) >= 20 and plan.count("Sort [") == 2
+    assert rows_of(backtest.select("base_views", "actual_views")) == [
+        (n, n + 420) for n in range(120, 180)
+    ]
