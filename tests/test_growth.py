@@ -85,3 +85,12 @@ def test_forecast_features_are_computed_by_many_small_tasks(history, writes):
     assert rows_of(backtest.select("base_views", "actual_views")) == [
         (n, n + 420) for n in range(120, 180)
     ]
+
+
+def test_landed_lines_are_sorted_by_many_small_tasks(spark, history, writes, tmp_path):
+    landing.land_days(history, str(tmp_path))
+    (plan,) = [plan for path, plan, _ in writes if path.endswith("/list")]
+    assert min(sized_shuffles(plan)) >= 20
+    columns = ["handle", "snapshot_date", "video_id", "viewCount"]
+    found = landing.read_landed_days(spark, str(tmp_path))
+    assert rows_of(found.select(columns)) == rows_of(history.select(columns))
