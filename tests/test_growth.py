@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse.models import forecast
 from reelhouse.operators import rows as row_operators
 from reelhouse.plans import landing
+from reelhouse.plans.retention import SnapshotHistory
 from reelhouse.plans.warehouse import Warehouse
 from tests.tables import day, frame, landed
 
@@ -94,3 +95,17 @@ def test_landed_lines_are_sorted_by_many_small_tasks(spark, history, writes, tmp
     columns = ["handle", "snapshot_date", "video_id", "viewCount"]
     found = landing.read_landed_days(spark, str(tmp_path))
     assert rows_of(found.select(columns)) == rows_of(history.select(columns))
+
+
+def test_snapshots_are_stored_without_a_shuffle_and_thinned_with_one(
+    spark, history, writes, configure, tmp_path
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = SnapshotHistory(spark, str(tmp_path))
+    stored.store(history)
+    stored.thin(keep_days=2)
+    storing, thinning = (plan for path, plan, _ in writes if "/snapshots/" in path)
+    assert "Exchange" not in storing
+    assert "SortMergeJoin" not in thinning and "REBALANCE" not in thinning
+    days = stored.snapshots.read().groupBy("snapshot_date").count()
+    assert rows_of(days) == [(day(n), 60) for n in (2, 8, 9)]
