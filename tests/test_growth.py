@@ -1,12 +1,15 @@
 """More rows make more tasks, not larger ones, and no row is shuffled or sorted without need."""
 
 import re
+import tracemalloc
 from collections.abc import Callable
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from reelhouse import file_tasks
 from reelhouse.models import forecast
 from reelhouse.operators import rows as row_operators
 from reelhouse.plans import landing
@@ -109,3 +112,38 @@ def test_snapshots_are_stored_without_a_shuffle_and_thinned_with_one(
     assert "SortMergeJoin" not in thinning and "REBALANCE" not in thinning
     days = stored.snapshots.read().groupBy("snapshot_date").count()
     assert rows_of(days) == [(day(n), 60) for n in (2, 8, 9)]
+
+
+@pytest.mark.parametrize("n_skipped", [0, 1000])
+def test_a_large_piece_of_a_file_is_parsed_in_little_memory(tmp_path, n_skipped):
+    header, title = b"id,title\n", 'a "b",\n' * 100
+    quoted = title.replace('"', '""')
+    lines = [f'{n},"{quoted}"\n'.encode() for n in range(1, 50_001)]
+    size = (tmp_path / "large.csv").write_bytes(b"".join([header, *lines]))
+    start = n_skipped and len(b"".join([header, *lines[:n_skipped]]))
+    piece = dict(zip(file_tasks.PIECE, (start, size, n_skipped + 1, None, False), strict=True))
+    piece |= {"path": f"{tmp_path}/large.csv", "n_bytes": size}
+    pieces = [pa.RecordBatch.from_pylist([piece])]
+    n_read = n_skipped
+    tracemalloc.start()
+    try:
+        for batch in file_tasks.read_records(pieces, ["id", "title"], header, ["path"], size // 2):
+            numbers = list(range(n_read + 1, n_read + 1 + len(batch)))
+            assert batch["record_no"].to_pylist() == numbers
+            assert batch["id"].to_pylist() == list(map(str, numbers))
+            assert batch["title"].unique().to_pylist() == [title]
+            n_read += len(batch)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_read == len(lines) and peak < 2 * size
+
+
+def test_records_are_counted_across_the_blocks_of_a_range(tmp_path, monkeypatch):
+    size = (tmp_path / "a.csv").write_bytes(b'h\n"a\n""\nb"\n\nc\r\n"\n"\nd\n')
+    whole = {"path": f"{tmp_path}/a.csv", "n_bytes": size, "end": size}
+    ranges = pa.RecordBatch.from_pylist([whole | {"start": start} for start in range(size)])
+    expected = list(file_tasks.count_ranges([ranges]))
+    for block_bytes in (1, 2, 3, 7):
+        monkeypatch.setattr(file_tasks, "_BLOCK_BYTES", block_bytes)
+        assert list(file_tasks.count_ranges([ranges])) == expected
