@@ -13,6 +13,7 @@ from reelhouse import file_tasks
 from reelhouse.models import forecast
 from reelhouse.operators import rows as row_operators
 from reelhouse.plans import landing
+from reelhouse.plans.history import VideoHistory
 from reelhouse.plans.retention import SnapshotHistory
 from reelhouse.plans.warehouse import Warehouse
 from tests.tables import day, frame, landed
@@ -147,3 +148,12 @@ def test_records_are_counted_across_the_blocks_of_a_range(tmp_path, monkeypatch)
     for block_bytes in (1, 2, 3, 7):
         monkeypatch.setattr(file_tasks, "_BLOCK_BYTES", block_bytes)
         assert list(file_tasks.count_ranges([ranges])) == expected
+
+
+def test_observations_and_first_versions_take_one_shuffle_each(spark, history, writes, tmp_path):
+    versions = VideoHistory(spark, str(tmp_path))
+    versions.merge(history, 599)
+    assert [plan.count("Exchange ") for _, plan, _ in writes] == [1, 1]
+    assert all(min(sized_shuffles(plan)) >= 20 for _, plan, _ in writes)
+    counts = versions.read().groupBy("title", "valid_from", "valid_to").count()
+    assert rows_of(counts) == [("t0", day(0), day(5), 60), ("t1", day(5), None, 60)]
