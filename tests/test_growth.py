@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelhouse import file_tasks
 from reelhouse.models import forecast
 from reelhouse.operators import rows as row_operators
-from reelhouse.plans import landing
+from reelhouse.plans import landing, staging
 from reelhouse.plans.history import VideoHistory
 from reelhouse.plans.retention import SnapshotHistory
 from reelhouse.plans.warehouse import Warehouse
@@ -157,3 +157,11 @@ def test_observations_and_first_versions_take_one_shuffle_each(spark, history, w
     assert all(min(sized_shuffles(plan)) >= 20 for _, plan, _ in writes)
     counts = versions.read().groupBy("title", "valid_from", "valid_to").count()
     assert rows_of(counts) == [("t0", day(0), day(5), 60), ("t1", day(5), None, 60)]
+
+
+def test_typed_rows_are_written_as_they_come(spark, history, writes, tmp_path):
+    spoiled = frame(spark, "landing_videos", [landed(600, "v", duration="P0D")])
+    loaded = staging.load_typed(history.union(spoiled), str(tmp_path))
+    ((_, plan, sorts),) = writes
+    assert not sorts and "Exchange" not in plan and spark.conf.get(OPEN_FILES, None) is None
+    assert (loaded.rows.count(), loaded.rejected.count()) == (600, 1)
