@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelhouse import file_tasks
 from reelhouse.models import forecast
 from reelhouse.operators import rows as row_operators
+from reelhouse.operators.snapshots import current_videos
 from reelhouse.plans import landing, staging
 from reelhouse.plans.history import VideoHistory
 from reelhouse.plans.retention import SnapshotHistory
@@ -165,3 +166,10 @@ def test_typed_rows_are_written_as_they_come(spark, history, writes, tmp_path):
     ((_, plan, sorts),) = writes
     assert not sorts and "Exchange" not in plan and spark.conf.get(OPEN_FILES, None) is None
     assert (loaded.rows.count(), loaded.rejected.count()) == (600, 1)
+
+
+def test_current_videos_are_picked_by_many_small_tasks(history):
+    current = current_videos(history)
+    plan = plan_of(current)
+    assert min(sized_shuffles(plan)) >= 20 and "Sort [" not in plan.partition("Exchange ")[2]
+    assert rows_of(current.select("row_id")) == [(n,) for n in range(540, 600)]
