@@ -17,6 +17,7 @@ from reelhouse.plans import landing, staging
 from reelhouse.plans.history import VideoHistory
 from reelhouse.plans.retention import SnapshotHistory
 from reelhouse.plans.warehouse import Warehouse
+from reelhouse.reports import growth
 from tests.tables import day, frame, landed
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -173,3 +174,11 @@ def test_current_videos_are_picked_by_many_small_tasks(history):
     plan = plan_of(current)
     assert min(sized_shuffles(plan)) >= 20 and "Sort [" not in plan.partition("Exchange ")[2]
     assert rows_of(current.select("row_id")) == [(n,) for n in range(540, 600)]
+
+
+def test_gains_are_ranked_by_many_small_tasks(history):
+    ranked = growth.trending(history, n=2)
+    assert min(sized_shuffles(plan_of(ranked))) >= 20
+    assert rows_of(ranked.select("snapshot_date", "place", "video_id", "gain")) == [
+        (day(n), place, f"v{place - 1}", 60) for n in range(1, 10) for place in (1, 2)
+    ]
