@@ -17,7 +17,7 @@ from reelhouse.plans import landing, staging
 from reelhouse.plans.history import VideoHistory
 from reelhouse.plans.retention import SnapshotHistory
 from reelhouse.plans.warehouse import Warehouse
-from reelhouse.reports import growth
+from reelhouse.reports import growth, videos
 from tests.tables import day, frame, landed
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -182,3 +182,13 @@ def test_gains_are_ranked_by_many_small_tasks(history):
     assert rows_of(ranked.select("snapshot_date", "place", "video_id", "gain")) == [
         (day(n), place, f"v{place - 1}", 60) for n in range(1, 10) for place in (1, 2)
     ]
+
+
+def test_reuploads_are_found_among_videos_that_many_tasks_picked(history, monkeypatch):
+    plans, checkpoint = [], videos.checkpoint
+    monkeypatch.setattr(
+        videos, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows)
+    )
+    groups = videos.reuploads(history).groupBy("original_id", "group_size").count()
+    assert min(sized_shuffles(plans[0])) >= 20
+    assert rows_of(groups) == [("v0", 60, 60)]
