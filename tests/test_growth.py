@@ -184,6 +184,34 @@ def test_gains_are_ranked_by_many_small_tasks(history):
     ]
 
 
+@pytest.mark.parametrize("n_videos, n_days", [(4, 150), (30, 20)])
+def test_a_long_history_is_ranked_by_many_small_tasks(spark, monkeypatch, n_videos, n_days):
+    def views(video: int, on: int) -> int:
+        return on * on * (video + 1) % 7
+
+    rows = [
+        landed(on * n_videos + video, f"v{video}", on, viewCount=str(views(video, on)))
+        for on in range(n_days)
+        for video in range(n_videos)
+    ]
+    expected, places = [], {}
+    for on in range(1, n_days):
+        gains = {f"v{video}": views(video, on) - views(video, on - 1) for video in range(n_videos)}
+        best = sorted((-gain, video) for video, gain in gains.items() if gain > 0)[:2]
+        before, places = places, {video: place for place, (_, video) in enumerate(best, 1)}
+        expected += [(day(on), p, v, "a", "t", gains[v], before.get(v)) for v, p in places.items()]
+
+    def shuffles_by_date(rows_per_task: int) -> list[int]:
+        monkeypatch.setattr(row_operators, "ROWS_PER_TASK", rows_per_task)
+        ranked = growth.trending(frame(spark, "landing_videos", rows), n=2)
+        by_date = re.findall(r"hashpartitioning\(snapshot_date.*", plan_of(ranked))
+        assert rows_of(ranked) == expected
+        return sized_shuffles("\n".join(by_date))
+
+    assert min(shuffles_by_date(30), default=0) >= 20
+    assert shuffles_by_date(300) == []
+
+
 def test_reuploads_are_found_among_videos_that_many_tasks_picked(history, monkeypatch):
     plans, checkpoint = [], videos.checkpoint
     monkeypatch.setattr(
