@@ -220,3 +220,32 @@ def test_reuploads_are_found_among_videos_that_many_tasks_picked(history, monkey
     groups = videos.reuploads(history).groupBy("original_id", "group_size").count()
     assert min(sized_shuffles(plans[0])) >= 20
     assert rows_of(groups) == [("v0", 60, 60)]
+
+
+def test_reuploads_are_grouped_by_many_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(row_operators, "ROWS_PER_TASK", 30)
+    rows = [landed(n, f"v{n:03}", 0, f"h{n % 3}", title=f"t{n % 400}") for n in range(600)]
+    found = videos.reuploads(frame(spark, "landing_videos", rows))
+    plan = plan_of(found)
+    assert plan.count("Exchange ") == 1 and min(sized_shuffles(plan)) >= 20
+    assert rows_of(found) == [
+        (f"v{n:03}", f"h{n % 3}", f"v{n % 400:03}", 2, n < 400) for n in range(600) if n % 400 < 200
+    ]
+
+
+def test_a_huge_group_of_reuploads_is_split_between_tasks(spark, monkeypatch, configure, hot_above):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    monkeypatch.setattr(row_operators, "ROWS_PER_TASK", 60)
+    hot_above(50)
+    rows = [landed(n, f"v{n:03}", publishedAt=None) for n in range(7)]
+    rows += [landed(n, f"v{n:03}") for n in range(7, 900)]
+    rows += [landed(900 + n, f"w{n}", title=title) for n, title in enumerate(["x", " X", "y"])]
+    found = videos.reuploads(frame(spark, "landing_videos", rows))
+    placed = rows_of(found.select("video_id", "original_id", "group_size", F.spark_partition_id()))
+    assert [row[:3] for row in placed] == [
+        *((f"v{n:03}", "v007", 900) for n in range(900)),
+        *((f"w{n}", "w0", 2) for n in range(2)),
+    ]
+    assert len({row[3] for row in placed[:900]}) > 4
